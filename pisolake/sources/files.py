@@ -26,6 +26,8 @@ _READ_OPTIONS = {
     "csv": {
         "header": True,
         "escape": '"',
+        # By default the NUL character plays this part, and is lost from quoted fields.
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": True,
         "enforceSchema": False,
         "mode": "FAILFAST",

@@ -19,3 +19,8 @@ def spec_sql(name: str) -> str:
             text = path.read_text(encoding="utf-8")
             return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{spec_sql(match[1])})", text)
     raise KeyError(f"No SQL is named {name}.")
+
+
+def spec_names() -> list[str]:
+    """The names of all statements, including the parts that several jobs share."""
+    return [path.name.removesuffix(".sql") for folder in _FOLDERS for path in folder.iterdir()]

@@ -34,7 +34,7 @@ def run_sql(name: str, lake: str, **replaced: pa.Table) -> pa.Table:
                 database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         for table_name, table in replaced.items():
             database.register(table_name, table)
-        return database.execute(spec_sql(name)).to_arrow_table()
+        return database.sql(spec_sql(name)).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, name: str, lake: str, **replaced: pa.Table) -> None:
