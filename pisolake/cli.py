@@ -11,7 +11,17 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from pisolake.plans import cards, crawls, estimates, ingest, investing, market, site, timeline, towns
+from pisolake.plans import (
+    cards,
+    crawls,
+    estimates,
+    ingest,
+    investing,
+    market,
+    site,
+    timeline,
+    towns,
+)
 from pisolake.session import build_session
 from pisolake.streaming import jobs as streams
 

@@ -6,7 +6,14 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pisolake.functions.text import extract_integer, remove, sentence_case, squeeze, to_integer
+from pisolake.functions.text import (
+    extract_integer,
+    is_plainly_spaced,
+    remove,
+    sentence_case,
+    squeeze,
+    to_integer,
+)
 
 # The portal's wording in titles and detail texts.
 FOR_SALE_PHRASE = "en venta en "
@@ -49,11 +56,10 @@ def without_separator(suffix: Column) -> Column:
 
 def display_name(name: Column) -> Column:
     """Sentence-case a name and drop its lead-in: `Piso en venta en calle SOL` is `Calle sol`."""
-    cased = sentence_case(name)
-    phrase_at = F.instr(cased, FOR_SALE_PHRASE)
-    address = sentence_case(F.substr(cased, phrase_at + len(FOR_SALE_PHRASE)))
-    has_lead_in = (phrase_at > 0) & name.contains(FOR_SALE_PHRASE)
-    return F.coalesce(F.when(has_lead_in, address), cased, F.lit(UNTITLED))
+    # A name that starts with the phrase has no lead-in, so the search begins after one character.
+    address = F.lower(F.regexp_replace(name, rf"(?si)\A.+?{FOR_SALE_PHRASE}", ""))
+    shown = F.when(name.contains(FOR_SALE_PHRASE), address).otherwise(name)
+    return F.coalesce(sentence_case(shown), F.lit(UNTITLED))
 
 
 def price(text: Column) -> Column:
@@ -108,7 +114,8 @@ def lift_or_unknown(details: Column, description: Column) -> Column:
 
 def clean_description(description: Column) -> Column:
     """One line of text. Line feeds are deleted, not spaced, so the words around them join."""
-    return F.coalesce(squeeze(remove(description, "\n")), F.lit(""))
+    already_tidy = F.when(is_plainly_spaced(description), F.trim(description))
+    return F.coalesce(already_tidy, squeeze(remove(description, "\n")), F.lit(""))
 
 
 def status(lower_case_description: Column) -> Column:

@@ -24,6 +24,11 @@ def squeeze(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, _UNTIDY_SPACE, " "))
 
 
+def is_plainly_spaced(text: Column) -> Column:
+    """A cheap test that most texts pass, and which proves that they hold only single spaces."""
+    return ~text.contains("  ") & text.rlike(r"\A(?>[ -~\xa1-\u167f]*)\z")
+
+
 def remove(text: Column, *fragments: str) -> Column:
     """Delete every occurrence of the literal fragments."""
     for fragment in fragments:

@@ -1,4 +1,4 @@
-"""The chance, judged at first sight, that a seller will lower the price."""
+"""The chance, estimated at first sight, that a seller will lower the price."""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
@@ -55,13 +55,13 @@ def price_cut_risk(cards: DataFrame) -> DataFrame:
 def _first_sightings(cards: DataFrame) -> DataFrame:
     seen = observations(cards, ["p_id", *SIGHTING_ORDER, *_FIRST_SIGHT], is_priced())
     lives = seen.groupBy("p_id").agg(
-        F.min_by(F.struct(*_FIRST_SIGHT), F.struct(*SIGHTING_ORDER)).alias("first"),
+        F.min(F.struct(*SIGHTING_ORDER, *_FIRST_SIGHT)).alias("first"),
         F.min("precio").alias("lowest"),
     )
     return add_town_keys(
         lives.select(
             "p_id",
-            "first.*",
+            *(f"first.{name}" for name in _FIRST_SIGHT),
             F.col("first.precio").alias("first_price"),
             (F.col("lowest") < F.col("first.precio")).alias("was_cut"),
             is_held_out().alias("is_held_out"),

@@ -12,7 +12,9 @@ from pisolake.models.regression import (
     is_held_out,
 )
 from pisolake.operators.listings import priced_homes
-from pisolake.operators.scoring import add_town_keys
+from pisolake.operators.scoring import DEFAULTS, Assumptions, add_town_keys, score_homes
+from pisolake.sources.scratch import write_scratch_table
+from pisolake.sources.tables import SCORED_LISTINGS
 
 MIN_HOMES_PER_TOWN = 5
 MIN_RATED_TOWNS = 5
@@ -94,6 +96,29 @@ def missing_rent_rates(listings: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def score_with_estimates(
+    listings: DataFrame, rates: DataFrame, assumptions: Assumptions = DEFAULTS
+) -> DataFrame:
+    """Score every listing, with learned values standing in for a missing area or rent rate."""
+    areas = missing_areas(listings).where(F.col("row_role") == "missing")
+    learned_area = F.rint("predicted_metros").try_cast("int").alias("learned_area")
+    homes = listings.join(areas.select("p_id", learned_area), "p_id", "left").withColumn(
+        "metros", F.coalesce("learned_area", "metros")
+    )
+    learned_rates = (
+        missing_rent_rates(listings, rates)
+        .where(F.isnull("rent_m2") & F.isnotnull("predicted_rent_m2"))
+        .select("town_key", F.col("predicted_rent_m2").alias("rent_m2"))
+        .withColumn("learned_rate", F.lit(True))
+    )
+    all_rates = write_scratch_table(rates.unionByName(learned_rates, allowMissingColumns=True))
+    return score_homes(homes, all_rates, assumptions).select(
+        *SCORED_LISTINGS.columns,
+        F.isnotnull("learned_area").alias("area_is_estimated"),
+        F.isnotnull("learned_rate").alias("rate_is_estimated"),
+    )
+
+
 def _predict(model: TownModel | None, homes: DataFrame) -> DataFrame:
     """The homes with their `prediction`; none of them if there was nothing to learn from."""
     if model is None:

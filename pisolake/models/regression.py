@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from pisolake.functions.adverts import HAS_LIFT, STATUS_PHRASES
 from pisolake.operators.listings import LOWEST_REAL_PRICE, SMALLEST_REAL_AREA
-from pisolake.sources.scratch import checkpoint
+from pisolake.sources.scratch import write_scratch_table
 
-# One listing in this many is kept out of training, so that a model can be judged on unseen rows.
+# One listing in this many is kept out of training, so that a model can be measured on unseen rows.
 HOLD_OUT_EVERY = 5
 
 _HIGHEST_REAL_PRICE_M2 = 50_000
@@ -34,7 +34,7 @@ class TownModel:
     target_range: tuple[float, float]
 
     def predict(self, homes: DataFrame, name: str) -> DataFrame:
-        """Add the prediction, within the range seen in training. A new town has the overall level."""
+        """Add the prediction, kept within the training range. A new town has the overall level."""
         level = F.coalesce("level", F.lit(self.overall_level))
         prediction = clamp(level + _weighted_sum(self.features, self.slopes), *self.target_range)
         placed = homes.join(self.towns.select("town_key", "level"), "town_key", "left")
@@ -52,7 +52,7 @@ def fit_town_model(
     terms = {**features, "target": target}
     weight = F.when(has_real_figures(), 1.0).otherwise(_PLACEHOLDER_WEIGHT)
     rows = homes.select("town_key", weight.alias("weight"), *_named(terms))
-    means = checkpoint(
+    means = write_scratch_table(
         rows.groupBy("town_key").agg(
             F.struct(*(_weighted_mean(name, "weight").alias(name) for name in terms)).alias("mean"),
             F.sum("weight").alias("mass"),

@@ -65,7 +65,8 @@ def _fit_centres(points: DataFrame, segments: int, seed: int) -> list[list[float
     if cells.isEmpty():
         return [[0.0] * len(_AXES)]
     k_means = KMeans(k=segments, weightCol="homes", seed=seed, maxIter=40, tol=5e-3, solver="row")
-    return [centre.tolist() for centre in k_means.fit(assemble(cells, list(_AXES))).clusterCenters()]
+    model = k_means.fit(assemble(cells, list(_AXES)))
+    return [centre.tolist() for centre in model.clusterCenters()]
 
 
 def _squared_distance(centre: list[float] | list[Column]) -> Column:

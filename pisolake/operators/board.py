@@ -12,14 +12,14 @@ BOARD_CAP = 100
 
 
 def newest_listings(listings: DataFrame, cap: int = BOARD_CAP) -> DataFrame:
-    """The `cap` listings seen last. Each task keeps only its own top rows; nothing is sorted whole."""
+    """The `cap` listings seen last. Each task passes on only its own top rows."""
     return listings.orderBy(*_newest_first()).limit(cap)
 
 
 def page_count(listings: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """One row: the number of listings, and of pages that they would fill."""
-    total = F.count("*")
-    return listings.agg(total.alias("total_listings"), _pages(total, page_size).alias("total_pages"))
+    total = listings.agg(F.count("*").alias("total_listings"))
+    return total.withColumn("total_pages", _pages(F.col("total_listings"), page_size))
 
 
 def listing_pages(

@@ -88,7 +88,9 @@ def answer_requests(
 def _answer_ids(requests: DataFrame, listings: DataFrame) -> DataFrame:
     homes = listings.select("p_id", F.struct(*_HOME, "url").alias("home"))
     outcome = (
-        F.when(F.isnull("p_id"), "missing_id").when(F.isnull("home"), "not_found").otherwise("found")
+        F.when(F.isnull("p_id"), "missing_id")
+        .when(F.isnull("home"), "not_found")
+        .otherwise("found")
     )
     matched = requests.join(homes, "p_id", "left")
     return matched.select("request_id", outcome.alias("outcome"), "home.*")

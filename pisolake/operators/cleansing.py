@@ -4,7 +4,7 @@ Every step only adds columns, so the steps work on batches and streams alike, ne
 are skipped by Spark when nothing uses their result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,21 +95,18 @@ def is_walk_up(floor: Column, lift: Column) -> Column:
 
 def check_cards(cards: DataFrame) -> DataFrame:
     """Normalize cards and add `reject_reason`, which is null for those that may be stored."""
-    values = {name: F.col(name) for name in (*LISTINGS.int32, "nombre", "poblacion", "url")}
-    # Cleaning never lengthens a description, so jobs that don't read it clean only the long ones.
-    raw = F.col("description")
-    is_long = F.octet_length(raw) > LISTINGS.max_lengths["descripcion"]
-    values["descripcion"] = F.when(is_long, adverts.clean_description(raw))
-    reason = (
-        F.when(F.isnull("p_id"), "no_id")
-        .when(is_walk_up(F.col("planta"), F.col("ascensor")), "walk_up")
-        .otherwise(violation(LISTINGS, values))
-    )
-    checked = normalize_cards(cards).withColumn("reject_reason", reason)
+    values = {name: F.col(name) for name in (*LISTINGS.int32, "poblacion", "url")}
+    # Only a long raw text can give too long a value, so jobs that don't use these two columns
+    # clean just the few long ones.
+    for name, raw in (("nombre", "title"), ("descripcion", "description")):
+        values[name] = F.when(F.octet_length(raw) >= LISTINGS.max_lengths[name], F.col(name))
+    checked = normalize_cards(cards).withColumn("reject_reason", _reject_reason(values))
     return checked.withColumns({name: F.col(name).try_cast("int") for name in _FIGURES})
 
 
-def observations(cards: DataFrame, columns: Sequence[str], where: Column | None = None) -> DataFrame:
+def observations(
+    cards: DataFrame, columns: Sequence[str], where: Column | None = None
+) -> DataFrame:
     """The given columns of the accepted cards that satisfy `where`.
 
     Redelivered cards stay repeated, because most aggregates don't mind and removing them costs a
@@ -124,3 +121,17 @@ def observations(cards: DataFrame, columns: Sequence[str], where: Column | None
 def refused_cards(cards: DataFrame) -> DataFrame:
     """Each card that must not be stored, once and whole, with its `reject_reason`."""
     return refused(check_cards(cards)).select(REFUSED_CARDS.columns).distinct()
+
+
+def audit_listings(listings: DataFrame) -> DataFrame:
+    """The stored listings that would be refused if they arrived as cards today."""
+    reason = _reject_reason({name: F.col(name) for name in LISTINGS.columns})
+    return refused(listings.withColumn("reject_reason", reason))
+
+
+def _reject_reason(values: Mapping[str, Column]) -> Column:
+    return (
+        F.when(F.isnull("p_id"), "no_id")
+        .when(is_walk_up(F.col("planta"), F.col("ascensor")), "walk_up")
+        .otherwise(violation(LISTINGS, values))
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pisolake.operators.listings import add_price_per_m2, filter_towns, is_priced, label_months
 from pisolake.operators.scoring import add_town_keys
 from pisolake.scaling.ordering import number_rows
+from pisolake.sources.scratch import write_scratch_table
 
 # The towns that the dashboard offers.
 DASHBOARD_TOWNS = ("Mataró", "Granollers", "Cabrera de Mar")
@@ -46,19 +47,18 @@ def histogram(
     """
     if bins < 1:
         raise ValueError("A histogram needs at least one bin.")
-    value, low, width = F.col(column), F.col("low"), F.col("width")
+    value, low, width = F.col(column), F.col("axis.low"), F.col("axis.width")
     values = df.select(*keys, column).where(value.isNotNull())
-    ranges = values.groupBy(*keys).agg(
-        F.min(value).alias("low"), (F.max(value) - F.min(value)).alias("width")
-    )
+    extent = (F.min(value).alias("low"), (F.max(value) - F.min(value)).alias("width"))
+    axes = values.groupBy(*keys).agg(F.struct(*keys, *extent).alias("axis"))
     position = F.zeroifnull(F.floor(F.try_divide((value - low) * bins, width)))
-    # Spark splits a large group's side of this join, or broadcasts the ranges if they are few.
+    # Counting by the axis rather than by the join keys leaves Spark free to split a large group.
     return (
-        values.join(ranges, list(keys))
-        .groupBy(*keys, low, width, F.least(position + 1, F.lit(bins)).cast("int").alias("bin"))
+        values.join(write_scratch_table(axes), list(keys))
+        .groupBy("axis", F.least(position + 1, F.lit(bins)).cast("int").alias("bin"))
         .agg(F.count("*").alias("listings"))
         .select(
-            *keys,
+            *(f"axis.{key}" for key in keys),
             "bin",
             (low + width * (F.col("bin") - 1) / bins).alias("bin_from"),
             (low + width * F.col("bin") / bins).alias("bin_to"),

@@ -12,8 +12,9 @@ from pisolake.operators.listings import (
     stored_status,
 )
 from pisolake.operators.scoring import scorable
-from pisolake.scaling.ordering import running
-from pisolake.scaling.quantiles import median, rank_values, row_count, value_bands
+from pisolake.scaling.ordering import running, value_bands
+from pisolake.scaling.quantiles import medians
+from pisolake.sources.scratch import write_scratch_table
 
 
 def top_deals(scored: DataFrame, per_town: int = 10, criteria: Criteria = SHORTLIST) -> DataFrame:
@@ -53,38 +54,28 @@ def price_yield_frontier(scored: DataFrame) -> DataFrame:
         value_bands(F.col("precio")),
         before={"best_cheaper": (F.max, F.col("r_bruta"))},
     ).where(F.isnull("best_cheaper") | (F.col("r_bruta") > F.col("best_cheaper")))
-    unbeaten = candidates.join(frontier, ["town_key", "precio", "r_bruta"], "left_semi")
+    unbeaten = candidates.join(write_scratch_table(frontier), best_at_price.columns, "left_semi")
     return unbeaten.select(candidates.columns)
 
 
 def town_yield_summary(scored: DataFrame) -> DataFrame:
     """Per town: exact median yields, and the share of homes that pay for themselves."""
-    counts = (F.col("score_status") == "ok") & is_priced()
-    # Every home has one value per measure, so that a single ranking serves all three.
-    measures = F.create_map(
-        F.lit("gross"),
-        F.col("r_bruta"),
-        F.lit("net"),
-        F.col("r_neta"),
-        F.lit("cash"),
-        F.signum("c_flow"),
-    )
+    counts, is_gross = (F.col("score_status") == "ok") & is_priced(), F.col("measure") == 0
+    # Each home has a row for either yield, so that the same two passes find both medians.
     stacked = scored.where(F.isnotnull("poblacion")).select(
-        "town_key", counts.alias("counts"), F.explode(measures).alias("measure", "amount")
+        "*", F.posexplode(F.array("r_bruta", "r_neta")).alias("measure", "fraction")
+    )
+    measures = medians(
+        stacked,
+        ["town_key", "measure"],
+        F.when(counts, F.col("fraction")),
+        listings=F.lit(1),
+        earning=F.when(counts & (F.col("c_flow") > 0), 1).otherwise(0),
     )
-    is_gross, is_net, is_cash = (F.col("measure") == name for name in ("gross", "net", "cash"))
-    scored_homes = row_count(is_cash & F.isnotnull("value"))
-    earning_homes = row_count(is_cash & (F.col("value") > 0))
-    return (
-        rank_values(stacked, ["town_key", "measure"], F.when(F.col("counts"), F.col("amount")))
-        .groupBy("town_key")
-        .agg(
-            row_count(is_cash).alias("listings"),
-            scored_homes.alias("scored"),
-            median(is_gross).alias("median_r_bruta"),
-            median(is_net).alias("median_r_neta"),
-            F.try_divide(earning_homes, scored_homes).alias("positive_share"),
-        )
+    return measures.groupBy("town_key", "listings", F.col("size").alias("scored")).agg(
+        F.max(F.when(is_gross, F.col("median"))).alias("median_r_bruta"),
+        F.max(F.when(~is_gross, F.col("median"))).alias("median_r_neta"),
+        F.max(F.try_divide("earning", "size")).alias("positive_share"),
     )
 
 

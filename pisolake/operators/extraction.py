@@ -32,6 +32,12 @@ def parse_result_pages(pages: DataFrame) -> DataFrame:
     return _read_html(fetches, markup.read_result_page, _RESULT_FIELDS)
 
 
+def next_links(pages: DataFrame) -> DataFrame:
+    """Like `parse_result_pages` without the cards, at well under half the cost."""
+    fetches = pages.select("url", "crawl_id", "html")
+    return _read_html(fetches, markup.read_next_link, "next_url string")
+
+
 def unpack_cards(parsed_pages: DataFrame, keep_empty_pages: bool = False) -> DataFrame:
     """One row per card. With `keep_empty_pages`, a page without any has a null `card_pos`."""
     explode = F.posexplode_outer if keep_empty_pages else F.posexplode
@@ -63,8 +69,11 @@ def extract_details(pages: DataFrame) -> DataFrame:
 
 def parse_update_dates(pages: DataFrame) -> DataFrame:
     """Each detail page's last-updated note, and its date in the year of the fetch."""
-    notes = _parse_detail_pages(pages).select("url", "fetched_at", strip(F.col("note")).alias("note"))
-    return notes.withColumn("updated_on", update_date(F.col("note"), F.year("fetched_at")))
+    return (
+        _parse_detail_pages(pages)
+        .select("url", "fetched_at", strip(F.col("note")).alias("note"))
+        .withColumn("updated_on", update_date(F.col("note"), F.year("fetched_at")))
+    )
 
 
 def _parse_detail_pages(pages: DataFrame) -> DataFrame:
@@ -74,5 +83,6 @@ def _parse_detail_pages(pages: DataFrame) -> DataFrame:
 
 def _read_html(pages: DataFrame, read_page: Callable[[str, str], tuple], fields: str) -> DataFrame:
     found = StructType.fromDDL(fields)
-    read = partial(markup.read_batches, read_page=read_page, fields=pa.struct(to_arrow_schema(found)))
+    arrow_fields = pa.struct(to_arrow_schema(found))
+    read = partial(markup.read_batches, read_page=read_page, fields=arrow_fields)
     return pages.mapInArrow(read, StructType([*pages.drop("html").schema, *found]))

@@ -15,7 +15,8 @@ def max_offer_price(rented: DataFrame, assumptions: Assumptions = DEFAULTS) -> D
     then tried in the scoring formulas themselves, so the answer is exact to the euro.
     """
     rent, max_loan = F.col("alquiler"), F.col("max_loan")
-    loan_estimate = F.try_divide(rent - assumptions.yearly_costs / 12, assumptions.payment(F.lit(1)))
+    payment_per_euro = assumptions.payment(F.lit(1))
+    loan_estimate = F.try_divide(rent - assumptions.yearly_costs / 12, payment_per_euro)
     price_estimate = F.try_divide(max_loan + 1.0, F.lit(assumptions.financiado / 100))
     affordable_loans = [
         F.when((loan >= 0) & (assumptions.cash_flow(rent, assumptions.payment(loan)) >= 0), loan)
@@ -65,8 +66,8 @@ def investment_irr(
     """The yearly internal rate of return of buying, letting and selling at the purchase price."""
     if not 0 < years_held <= assumptions.plazo:
         raise ValueError("The home must be sold after a year or more, within the loan's term.")
-    months = years_held * 12
-    debt = remaining_debt(F.col("hipoteca"), F.col("cuota"), assumptions.monthly_rate, F.lit(months))
+    months, rate = years_held * 12, assumptions.monthly_rate
+    debt = remaining_debt(F.col("hipoteca"), F.col("cuota"), rate, F.lit(months))
     monthly = log_return(F.col("a_aportar"), F.col("c_flow"), months, F.col("equity"))
     return (
         scorable(scored)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pisolake.functions.towns import town_key
 from pisolake.operators.cleansing import observations
 from pisolake.scaling.ordering import as_of_join, is_heavy, minute_slices, running
-from pisolake.scaling.quantiles import median, rank_values
+from pisolake.scaling.quantiles import medians
 from pisolake.sources.scratch import checkpoint
 from pisolake.sources.tables import SIGHTING_ORDER
 
@@ -75,8 +75,8 @@ def status_transitions(cards: DataFrame) -> DataFrame:
     counts = moves.groupBy(*kind).agg(
         F.count("*").alias("transitions"), F.count_distinct("p_id").alias("listings")
     )
-    ratios = rank_values(moves, kind, F.col("ratio")).groupBy(*kind)
-    return counts.join(ratios.agg(median().alias("median_price_ratio")), kind)
+    ratios = medians(moves, kind, F.col("ratio"))
+    return counts.join(ratios.select(*kind, F.col("median").alias("median_price_ratio")), kind)
 
 
 def listing_lifetimes(cards: DataFrame) -> DataFrame:
@@ -88,15 +88,15 @@ def listing_lifetimes(cards: DataFrame) -> DataFrame:
         cards,
         ["p_id", *SIGHTING_ORDER, "crawl_id", "municipio_id", "poblacion", "estatus", "precio"],
     )
-    order, day = F.struct(*SIGHTING_ORDER), F.to_date("fetched_at")
-    order_if_priced = F.when(F.isnotnull("precio"), order)
+    day = F.to_date("fetched_at")
+    priced = F.when(F.isnotnull("precio"), F.struct(*SIGHTING_ORDER, "precio"))
     lives = seen.groupBy("p_id").agg(
-        F.max_by(F.struct("municipio_id", "poblacion", "estatus"), order).alias("last"),
+        F.max(F.struct(*SIGHTING_ORDER, "municipio_id", "poblacion", "estatus")).alias("last"),
         F.min(day).alias("first_seen"),
         F.max(day).alias("last_seen"),
         F.count_distinct("crawl_id").alias("runs"),
-        F.min_by("precio", order_if_priced).alias("first_price"),
-        F.max_by("precio", order_if_priced).alias("last_price"),
+        F.min(priced)["precio"].alias("first_price"),
+        F.max(priced)["precio"].alias("last_price"),
     )
     last_visits = cards.groupBy("municipio_id").agg(F.max(day).alias("last_visit"))
     return (

@@ -5,8 +5,11 @@ raw texts and links out of a page; all cleaning happens afterwards in column exp
 """
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from html import unescape
+from operator import attrgetter
 
 import pyarrow as pa
 
@@ -26,55 +29,48 @@ ROLES = {
 }
 
 _ROLE_TAGS = {tag for tag, _ in ROLES}
-_VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?:>|\Z)"""
+# Void elements, and those whose content `_MARKUP` takes in one piece with the tag.
+_EMPTY_TAGS = set(
+    "area base br col embed hr img input link meta param source track wbr script style".split()
+)
+_TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+>?"""
 _MARKUP = re.compile(
     rf"""(<(?:
-        !--.*?(?:-->|\Z)
-      | script(?=[\s/>]){_TAG_REST}.*?(?:</script(?=[\s/>])[^>]*>|\Z)
-      | style(?=[\s/>]){_TAG_REST}.*?(?:</style(?=[\s/>])[^>]*>|\Z)
-      | /?[a-z]{_TAG_REST}
-      | [!?/][^>]*+(?:>|\Z)
+        /[^>]*+>?
+      | (?i:script)(?=[\s/>]){_TAG_REST}.*?(?:</(?i:script)(?=[\s/>])[^>]*+>?|\Z)
+      | (?i:style)(?=[\s/>]){_TAG_REST}.*?(?:</(?i:style)(?=[\s/>])[^>]*+>?|\Z)
+      | [a-zA-Z]{_TAG_REST}
+      | !--.*?(?:-->|\Z)
+      | [!?][^>]*+>?
     ))""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
-_UNQUOTED_END = re.compile(r"""=\s*[^\s"']*>\Z""", re.ASCII)
+_UNQUOTED_END = re.compile(r"""=\s*+[^\s"'=]*+\Z""", re.ASCII)
 _CLASS_NAME = re.compile(r"\S+", re.ASCII)
 # Scheme, authority, path, query and fragment with their delimiters, after RFC 3986, appendix B.
 _URL = re.compile(r"([a-zA-Z][a-zA-Z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?", re.DOTALL)
 _AUTHORITY = re.compile(r"[^\[\]]*|//(?:[^\[\]]*@)?\[[0-9a-fA-F:.]+\](?::[0-9]*)?")
 
 # A tag's name, whether it closes an element, whether it has no content, its roles and its link.
-Tag = tuple[str | None, bool, bool, tuple[str, ...], str | None]
+Tag = tuple[str, bool, bool, set[str], str | None]
 
 # Most tags recur on every page, so a worker reads them only once.
 _REMEMBERED_TAGS = 4096
+_LONGEST_REMEMBERED_TAG = 500
 _seen_tags: dict[str, Tag] = {}
 
 
 class Element:
-    """An element that has a role or lies in one that has. Its texts are still escaped."""
+    """A page's pieces from `start` to `end`. `texts` are the direct ones, with their positions."""
 
-    __slots__ = ("tag", "roles", "href", "content")
+    __slots__ = ("tag", "roles", "href", "start", "end", "texts")
 
-    def __init__(self, tag: str, roles: tuple[str, ...], href: str | None):
+    def __init__(self, tag: str, roles: set[str], href: str | None, start: int, end: int):
         self.tag, self.roles, self.href = tag, roles, href
-        self.content: list[Element | str] = []
-
-    def walk(self) -> Iterator[tuple["Element", "Element | str"]]:
-        """All elements and texts inside, each after its parent, in document order."""
-        stack = [(self, iter(self.content))]
-        while stack:
-            parent, nodes = stack[-1]
-            for node in nodes:
-                yield parent, node
-                if not isinstance(node, str):
-                    stack.append((node, iter(node.content)))
-                    break
-            else:
-                stack.pop()
+        self.start, self.end = start, end
+        self.texts: list[tuple[int, str]] = []
 
 
 def read_batches(
@@ -90,20 +86,35 @@ def read_batches(
 
 def read_result_page(url: str, html: str) -> tuple[list[tuple], str | None]:
     """The page's cards and the URL of the next page."""
-    elements = _find_elements(html)
-    cards = [_read_card(url, element) for element in elements if "card" in element.roles]
-    links = (element.href for element in elements if "next" in element.roles)
-    return cards, resolve_link(url, next((href for href in links if href is not None), None))
+    elements = _find_elements(_MARKUP.split(html))
+    cards = [
+        _read_card(url, _inside(elements, index))
+        for index, element in enumerate(elements)
+        if "card" in element.roles
+    ]
+    return cards, _first_link(url, [link.href for link in elements if "next" in link.roles])
+
+
+def read_next_link(url: str, html: str) -> tuple[str | None]:
+    """Only the URL of the next page, for which nesting doesn't matter."""
+    anchors = (markup for markup in _MARKUP.findall(html) if markup[1] in "aA")
+    tags = (_seen_tags.get(markup) or _remember_tag(markup) for markup in anchors)
+    return (_first_link(url, [href for *_, roles, href in tags if "next" in roles]),)
 
 
 def read_detail_page(_url: str, html: str) -> tuple[str | None, ...]:
-    """The texts of the title, place, price, area and update note."""
-    first = {role: element for element in reversed(_find_elements(html)) for role in element.roles}
+    """All text in the title, the place, the price, the area and the update note."""
+    pieces = _MARKUP.split(html)
+    elements = _find_elements(pieces)
+    first = {role: element for element in reversed(elements) for role in element.roles}
     if "features" in first:
-        inside = (node for _, node in first["features"].walk() if not isinstance(node, str))
-        first["area"] = next((element for element in inside if element.tag == "span"), None)
+        features = _inside(elements, elements.index(first["features"]))
+        first["area"] = next((element for element in features if element.tag == "span"), None)
     wanted = (first.get(role) for role in ("heading", "place", "asking", "area", "note"))
-    return tuple(element and _all_text(element) for element in wanted)
+    return tuple(
+        element and "".join(map(unescape, pieces[element.start + 1 : element.end : 2]))
+        for element in wanted
+    )
 
 
 def resolve_link(base: str, href: str | None) -> str | None:
@@ -143,72 +154,85 @@ def _remove_dot_segments(path: str) -> str:
     return "/".join([root, *kept])
 
 
-def _read_card(page_url: str, card: Element) -> tuple:
-    href, texts = None, {}
-    for parent, node in card.walk():
-        if isinstance(node, str):
-            for role in parent.roles:
-                texts.setdefault(role, []).append(unescape(node))
-        elif href is None and "link" in node.roles:
-            href = node.href
+def _first_link(base: str, hrefs: list[str | None]) -> str | None:
+    return resolve_link(base, next((href for href in hrefs if href is not None), None))
+
+
+def _read_card(page_url: str, elements: list[Element]) -> tuple:
+    texts = defaultdict(list)
+    for element in elements:
+        for role in element.roles:
+            texts[role] += element.texts
+
+    def first_text(role: str) -> str | None:
+        return unescape(min(texts[role])[1]) if texts[role] else None
+
     return (
-        resolve_link(page_url, href),
-        texts.get("link", [None])[0],
-        texts.get("price", [None])[0],
-        texts.get("detail", []),
-        texts.get("description", [""])[0],
+        _first_link(page_url, [link.href for link in elements if "link" in link.roles]),
+        first_text("link"),
+        first_text("price"),
+        [unescape(text) for _, text in sorted(texts["detail"])],
+        first_text("description") or "",
     )
 
 
-def _all_text(element: Element) -> str:
-    return "".join(unescape(node) for _, node in element.walk() if isinstance(node, str))
+def _inside(elements: list[Element], index: int) -> list[Element]:
+    end = bisect_left(elements, elements[index].end, key=attrgetter("start"))
+    return elements[index + 1 : end]
 
 
-def _find_elements(html: str) -> list[Element]:
-    """The elements with a role, in document order. An unclosed one ends with its parent."""
-    pieces = _MARKUP.split(html)
-    found, open_tags, parents, current = [], [], [], None
-    for markup, text in zip(pieces[1::2], pieces[2::2], strict=True):
+def _find_elements(pieces: list[str]) -> list[Element]:
+    """The spans and the elements with a role, from pieces that alternate between text and markup.
+
+    An unclosed element ends with its parent or the page, and a stray end tag doesn't split a text.
+    """
+    found, parents, open_tags = [], [], defaultdict(int)
+    current_tag, current = "", None
+    for index in range(1, len(pieces), 2):
+        markup, text = pieces[index], pieces[index + 1]
         tag, closes, is_empty, roles, href = _seen_tags.get(markup) or _remember_tag(markup)
-        if closes:
-            if tag in open_tags:
-                while open_tags.pop() != tag:
-                    parents.pop()
-                current = parents.pop()
-        elif tag:
-            element = Element(tag, roles, href) if roles or current else None
-            if roles:
+        if not closes:
+            element = None
+            if roles or tag == "span":
+                element = Element(tag, roles, href, index, index if is_empty else len(pieces))
                 found.append(element)
-            if current:
-                current.content.append(element)
             if not is_empty:
-                open_tags.append(tag)
-                parents.append(current)
-                current = element
-        if text and current:
-            current.content.append(text)
+                open_tags[tag] += 1
+                parents.append((current_tag, current))
+                current_tag, current = tag, element
+        elif open_tags[tag]:
+            remaining = open_tags[tag] - 1
+            while open_tags[tag] > remaining:
+                open_tags[current_tag] -= 1
+                if current:
+                    current.end = index
+                current_tag, current = parents.pop()
+        elif current and current.texts and current.texts[-1][0] == index - 2:
+            text = current.texts.pop()[1] + text
+        if current and text:
+            current.texts.append((index, text))
     return found
 
 
 def _remember_tag(markup: str) -> Tag:
     if len(_seen_tags) >= _REMEMBERED_TAGS:
         _seen_tags.clear()
-    return _seen_tags.setdefault(markup, _read_tag(markup))
+    tag = _read_tag(markup)
+    if len(markup) <= _LONGEST_REMEMBERED_TAG:
+        _seen_tags[markup] = tag
+    return tag
 
 
 def _read_tag(markup: str) -> Tag:
     start = _TAG_NAME.match(markup)
-    if not start or not markup.endswith(">"):
-        return None, False, True, (), None
-    tag, attributes = start[2].lower(), {}
+    if not start or markup[-1] != ">":
+        return "", False, True, set(), None
+    tag, roles, href = start[2].lower(), set(), None
     if tag in _ROLE_TAGS:
-        for name, *value in _ATTRIBUTE.findall(markup, start.end()):
-            attributes.setdefault(name.lower(), unescape("".join(value)))
-    classes = set(_CLASS_NAME.findall(attributes.get("class", "")))
-    roles = tuple(ROLES[tag, name] for name in classes if (tag, name) in ROLES)
-    is_empty = (
-        tag in _VOID_TAGS
-        or tag in ("script", "style")
-        or (markup.endswith("/>") and not _UNQUOTED_END.search(markup))
-    )
-    return tag, bool(start[1]), is_empty, roles, attributes.get("href")
+        last_to_first = reversed(_ATTRIBUTE.findall(markup, start.end()))
+        attributes = {name.lower(): unescape("".join(value)) for name, *value in last_to_first}
+        classes = _CLASS_NAME.findall(attributes.get("class", ""))
+        roles = {ROLES[tag, name] for name in classes if (tag, name) in ROLES}
+        href = attributes.get("href")
+    is_empty = tag in _EMPTY_TAGS or (markup[-2] == "/" and not _UNQUOTED_END.search(markup))
+    return tag, bool(start[1]), is_empty, roles, href

@@ -17,8 +17,7 @@ from pisolake.operators.scoring import (
     add_yields,
     estimate_rents,
 )
-from pisolake.scaling.quantiles import median, rank_values, row_count
-from pisolake.scaling.rows import keep_where
+from pisolake.scaling.quantiles import medians
 
 # Tasks receive the scenarios in blocks of about this many, and the homes are read once per block.
 SCENARIOS_PER_BLOCK = 5_000
@@ -85,19 +84,20 @@ def score_scenarios(
 
 def stress_summary(scored_scenarios: DataFrame) -> DataFrame:
     """Per scenario and town: how many homes lose money each month, and how much."""
-    keys = ["scenario_id", "town_key"]
-    known = keep_where(scored_scenarios, F.isnotnull("c_flow") & F.isnotnull("town_key"))
-    is_losing = F.col("value") < 0
-    shortfall = F.when(is_losing, F.try_multiply("value", -F.col("rows"))).otherwise(0)
-    return (
-        rank_values(known, keys, F.col("c_flow"))
-        .groupBy(*keys)
-        .agg(
-            row_count().alias("listings"),
-            row_count(is_losing).alias("losing"),
-            F.try_sum(shortfall).alias("monthly_shortfall"),
-            median().alias("median_c_flow"),
-        )
+    keys, cash_flow = ["scenario_id", "town_key"], F.col("c_flow")
+    groups = medians(
+        scored_scenarios,
+        keys,
+        cash_flow,
+        losing=(cash_flow < 0).cast("int"),
+        monthly_shortfall=F.greatest(F.try_subtract(F.lit(0), cash_flow), F.lit(0)),
+    )
+    return groups.where(F.isnotnull("town_key") & (F.col("size") > 0)).select(
+        *keys,
+        F.col("size").alias("listings"),
+        "losing",
+        "monthly_shortfall",
+        F.col("median").alias("median_c_flow"),
     )
 
 

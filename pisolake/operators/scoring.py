@@ -113,7 +113,10 @@ def add_yields(homes: DataFrame) -> DataFrame:
     gross = F.col("alquiler") * 12.0
     net = gross - F.col("total_gastos") - F.col("cuota_intereses") * 12.0
     return homes.withColumns(
-        {"r_bruta": F.try_divide(gross, "total_compra"), "r_neta": F.try_divide(net, "total_compra")}
+        {
+            "r_bruta": F.try_divide(gross, "total_compra"),
+            "r_neta": F.try_divide(net, "total_compra"),
+        }
     )
 
 

@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from pisolake.functions.dates import month_label, month_start
 from pisolake.operators.cleansing import observations
-from pisolake.operators.listings import is_priced
+from pisolake.operators.listings import add_price_per_m2, is_priced
 from pisolake.operators.scoring import add_town_keys
-from pisolake.scaling.quantiles import median, rank_values, row_count
+from pisolake.scaling.quantiles import medians
 from pisolake.scaling.rows import latest
+from pisolake.sources.scratch import checkpoint
 from pisolake.sources.tables import SIGHTING_ORDER
 
+# The overall rate of change counts as much as watching one listing for this many days.
+_PRIOR_LISTING_DAYS = 100
+
 
 def market_turnover(cards: DataFrame) -> DataFrame:
-    """For each day's visit to a search: how many listings arrived, stayed and went since the last."""
+    """For each day's visit to a search: the listings that arrived, stayed and went."""
     visit = ["municipio_id", "visit_date"]
     listing_visits = Window.partitionBy("municipio_id", "p_id").orderBy("visit_date")
     search_visits = Window.partitionBy("municipio_id").orderBy("visit_date")
@@ -53,6 +57,43 @@ def market_turnover(cards: DataFrame) -> DataFrame:
     )
 
 
+def recrawl_backlog(turnover: DataFrame) -> DataFrame:
+    """How many arrivals and departures each search has probably had since its last visit.
+
+    Time runs to the newest visit of any search. Each search's rate of change per listing and day
+    starts from the overall rate, so one that was seen only once or twice still gets an estimate.
+    """
+    is_revisit = F.isnotnull("previous_date")
+    listings_before = F.col("stayed") + F.col("departed")
+    searches = checkpoint(
+        turnover.groupBy("municipio_id").agg(
+            F.count("*").alias("visits"),
+            F.max("visit_date").alias("last_visit"),
+            F.max_by("listings", "visit_date").alias("listings"),
+            F.sum(F.when(is_revisit, F.col("arrived") + F.col("departed"))).alias("changes"),
+            F.sum(listings_before * F.datediff("visit_date", "previous_date")).alias("exposure"),
+        )
+    )
+    overall = searches.agg(
+        F.struct(
+            F.max("last_visit").alias("today"),
+            F.try_divide(F.sum("changes"), F.sum("exposure")).alias("rate"),
+        )
+    ).scalar()
+    changes = F.zeroifnull("changes") + F.col("overall.rate") * _PRIOR_LISTING_DAYS
+    per_day = F.col("listings") * changes / (F.zeroifnull("exposure") + _PRIOR_LISTING_DAYS)
+    idle_days = F.datediff("overall.today", "last_visit")
+    return searches.withColumn("overall", overall).select(
+        "municipio_id",
+        "visits",
+        "last_visit",
+        "listings",
+        idle_days.alias("idle_days"),
+        per_day.alias("changes_per_day"),
+        (per_day * idle_days).alias("expected_changes"),
+    )
+
+
 def daily_inventory(lifetimes: DataFrame) -> DataFrame:
     """The homes on the market in each town on every day, also between crawls.
 
@@ -91,16 +132,13 @@ def daily_inventory(lifetimes: DataFrame) -> DataFrame:
 
 def monthly_medians(cards: DataFrame) -> DataFrame:
     """Mean and exact median price per square metre by town and `month`, each listing once."""
-    keys = ["town_key", "month"]
-    homes = monthly_observations(cards, ["precio", "metros"], is_priced())
-    return (
-        rank_values(homes, keys, F.col("precio") / F.col("metros"))
-        .groupBy(*keys)
-        .agg(
-            row_count().alias("listings"),
-            (F.sum(F.col("value") * F.col("rows")) / row_count()).alias("mean_m2"),
-            median().alias("median_m2"),
-        )
+    keys, value = ["town_key", "month"], F.col("precio_m2")
+    homes = add_price_per_m2(monthly_observations(cards, ["precio", "metros"], is_priced()))
+    return medians(checkpoint(homes.select(*keys, value)), keys, value, total=value).select(
+        *keys,
+        F.col("size").alias("listings"),
+        (F.col("total") / F.col("size")).alias("mean_m2"),
+        F.col("median").alias("median_m2"),
     )
 
 

@@ -31,7 +31,7 @@ def violation(table: Table, values: Mapping[str, Column]) -> Column:
 
 
 def enforce_schema(df: DataFrame, table: Table) -> DataFrame:
-    """Add `reject_reason`, judging those of the table's columns that `df` has."""
+    """Add `reject_reason`, checking those of the table's columns that `df` has."""
     return df.withColumn("reject_reason", violation(table, {name: df[name] for name in df.columns}))
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pisolake.functions.adverts import FREE_STATUS
 from pisolake.operators.listings import priced_homes, stored_status
 from pisolake.scaling.ordering import running
-from pisolake.scaling.quantiles import median, rank_values, row_count, value_at
+from pisolake.scaling.quantiles import medians, order_statistics
+from pisolake.sources.scratch import write_scratch_table
 
 MIN_HOMES_FOR_QUARTILES = 8
 OUTLIER_FENCE = 1.5
@@ -17,7 +18,7 @@ _AREAS_PER_SLICE = 4096
 
 
 def comparable_valuation(listings: DataFrame) -> DataFrame:
-    """Value each home from all others with its town and rooms and an area within a tenth of its own.
+    """Value each home from all others with its town, its rooms and its area, give or take a tenth.
 
     Homes are summed per distinct area. The sum over a range of areas is then the difference of two
     running totals, so no pair of homes is ever formed.
@@ -64,13 +65,10 @@ def comparable_valuation(listings: DataFrame) -> DataFrame:
 def price_outliers(listings: DataFrame) -> DataFrame:
     """Homes whose price per square metre lies beyond Tukey's fences for their town."""
     homes = priced_homes(listings).select("p_id", "town_key", "precio_m2")
-    value, size, q1, q3 = map(F.col, ("precio_m2", "size", "q1", "q3"))
-    quartiles = (
-        rank_values(homes, ["town_key"], value)
-        .where(size >= MIN_HOMES_FOR_QUARTILES)
-        .groupBy("town_key")
-        .agg(value_at(F.ceil(size / 4)).alias("q1"), value_at(F.ceil(size * 3 / 4)).alias("q3"))
-    )
+    value, q1, q3 = map(F.col, ("precio_m2", "q1", "q3"))
+    positions = {"q1": lambda size: F.ceil(size / 4), "q3": lambda size: F.ceil(size * 3 / 4)}
+    towns = order_statistics(homes, ["town_key"], value, positions)
+    quartiles = write_scratch_table(towns.where(F.col("size") >= MIN_HOMES_FOR_QUARTILES))
     reach = (q3 - q1) * OUTLIER_FENCE
     side = F.when(value < q1 - reach, "low").when(value > q3 + reach, "high")
     flagged = homes.join(quartiles, "town_key").where(side.isNotNull())
@@ -84,9 +82,8 @@ def status_discounts(listings: DataFrame) -> DataFrame:
     is_free, town = F.col("estatus") == FREE_STATUS, Window.partitionBy("town_key")
     free = F.max(F.when(is_free, F.struct("listings", "median_m2"))).over(town)
     return (
-        rank_values(homes, keys, F.col("precio_m2"))
-        .groupBy(*keys)
-        .agg(row_count().alias("listings"), median().alias("median_m2"))
+        medians(homes, keys, F.col("precio_m2"))
+        .withColumnsRenamed({"size": "listings", "median": "median_m2"})
         .withColumn("free", free)
         .where(~is_free)
         .withColumns(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pisolake.functions.urls import PORTAL_HOST
 from pisolake.operators import crawling
-from pisolake.operators.extraction import parse_result_pages
+from pisolake.operators.extraction import next_links, parse_result_pages
 from pisolake.plans.towns import active_seeds
 from pisolake.sources import tables
 from pisolake.sources.lake import Lake
@@ -15,20 +15,20 @@ def next_page_frontier(
     spark: SparkSession, lake: str, *, domains: tuple[str, ...] = (PORTAL_HOST,)
 ) -> DataFrame:
     """The next-page links that each run saw but never fetched, from which a crawl can go on."""
-    return crawling.next_page_frontier(_parsed_pages(spark, lake), domains)
+    return crawling.next_page_frontier(next_links(_pages(spark, lake)), domains)
 
 
 def reachable_pages(
     spark: SparkSession, lake: str, *, domains: tuple[str, ...] = (PORTAL_HOST,)
 ) -> DataFrame:
     """The archived pages that each run reaches from the active searches, with their depth."""
-    links = checkpoint(_parsed_pages(spark, lake).select("crawl_id", "url", "next_url"))
+    links = checkpoint(next_links(_pages(spark, lake)))
     return crawling.reachable_pages(active_seeds(spark, lake), links, domains)
 
 
 def crawl_run_report(spark: SparkSession, lake: str) -> DataFrame:
     """A health report per run, to spot blocked pages, changed markup and rising refusals."""
-    return crawling.crawl_run_report(_parsed_pages(spark, lake))
+    return crawling.crawl_run_report(parse_result_pages(_pages(spark, lake)))
 
 
 def seed_coverage(spark: SparkSession, lake: str) -> DataFrame:
@@ -37,5 +37,5 @@ def seed_coverage(spark: SparkSession, lake: str) -> DataFrame:
     return crawling.seed_coverage(active_seeds(spark, lake), pages)
 
 
-def _parsed_pages(spark: SparkSession, lake: str) -> DataFrame:
-    return parse_result_pages(Lake(spark, lake).read_spread(tables.RESULT_PAGES))
+def _pages(spark: SparkSession, lake: str) -> DataFrame:
+    return Lake(spark, lake).read_spread(tables.RESULT_PAGES)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pisolake.models import distress, forecast, price_cuts, prices, segments
+from pisolake.operators.scoring import DEFAULTS, Assumptions
 from pisolake.operators.trends import monthly_medians
 from pisolake.sources import tables
 from pisolake.sources.lake import Lake
@@ -24,6 +25,15 @@ def learn_missing_rent_rates(spark: SparkSession, lake: str) -> DataFrame:
     return prices.missing_rent_rates(store.read(tables.LISTINGS), store.read(tables.RENT_RATES))
 
 
+def score_with_estimates(
+    spark: SparkSession, lake: str, *, assumptions: Assumptions = DEFAULTS
+) -> DataFrame:
+    """Investment scores that also cover listings without an area and towns without a rate."""
+    store = Lake(spark, lake)
+    listings, rates = store.read(tables.LISTINGS), store.read(tables.RENT_RATES)
+    return prices.score_with_estimates(listings, rates, assumptions)
+
+
 def learn_price_cut_risk(spark: SparkSession, lake: str) -> DataFrame:
     """The chance that each seller lowers the price, so that a buyer knows where to bargain."""
     return price_cuts.price_cut_risk(Lake(spark, lake).read_spread(tables.CARDS))

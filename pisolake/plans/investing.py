@@ -1,4 +1,4 @@
-"""Jobs that judge homes as buy-to-let investments."""
+"""Jobs that rate homes as buy-to-let investments."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,7 +68,7 @@ def export_calculator_inputs(
 def score_scenarios(
     spark: SparkSession, lake: str, *, assumptions: Assumptions = DEFAULTS
 ) -> DataFrame:
-    """Every listing under every what-if scenario; `assumptions` fill what a scenario leaves open."""
+    """Every listing under every what-if scenario, with `assumptions` as the defaults."""
     return _scored_scenarios(Lake(spark, lake), assumptions).drop("town_key")
 
 
@@ -111,7 +111,7 @@ def score_detail_pages(
 def answer_calculator_requests(
     spark: SparkSession, lake: str, *, host: str = PORTAL_HOST, assumptions: Assumptions = DEFAULTS
 ) -> DataFrame:
-    """Answer the calculator's request log: find each home by id or URL and score it, or say why not."""
+    """Answer each calculator request: find the home by id or URL and score it, or say why not."""
     store = Lake(spark, lake)
     return calculator.answer_requests(
         store.read(tables.CALCULATOR_REQUESTS),

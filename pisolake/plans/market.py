@@ -33,7 +33,7 @@ def similar_listings(spark: SparkSession, lake: str, *, per_listing: int = 5) ->
 
 
 def rent_rate_gaps(spark: SparkSession, lake: str) -> DataFrame:
-    """Towns whose listings can't be scored for want of a rent rate, with the likely intended town."""
+    """Towns that can't be scored for want of a rent rate, with the likely intended town."""
     store = Lake(spark, lake)
     return matching.rent_rate_gaps(store.read(tables.LISTINGS), store.read(tables.RENT_RATES))
 

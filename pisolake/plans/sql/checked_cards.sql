@@ -8,10 +8,9 @@ WITH prepared AS (
             WHEN contains(lower(detail), 'planta') THEN 'floor'
             WHEN contains(lower(detail), 'con ascensor') THEN 'lift'
         END}) AS routed,
-        trim(
-            regexp_replace(replace(coalesce(description, ''), chr(10), ''), '[\s\v\x{85}\pZ]+', ' ', 'g'),
-            ' '
-        ) AS descripcion
+        trim(regexp_replace(
+            replace(coalesce(description, ''), chr(10), ''), '[\s\v\x{85}\pZ]+', ' ', 'g'
+        ), ' ') AS descripcion
     FROM cards
 ), divided AS (
     SELECT *,
@@ -33,15 +32,20 @@ WITH prepared AS (
     SELECT *,
         regexp_replace(parts.name, {{outer_space_pattern}}, '', 'g') AS raw_name,
         upper(raw_name[:1]) || lower(raw_name[2:]) AS cased_name,
-        regexp_extract(cased_name, '(?s)en venta en (.*)', 1) AS address
+        regexp_extract(cased_name, '(?s)en venta en (.*)', 1) AS address,
+        string_split(rtrim(href, '/'), '/')[-1] AS last_segment,
+        string_split(href, '/')[-2] AS second_last_segment,
+        translate(price_text, '$.', '') AS bare_price,
+        replace([r.text FOR r IN routed IF r.slot = 'area'][-1], 'm²', '') AS bare_area,
+        replace([r.text FOR r IN routed IF r.slot = 'rooms'][-1], 'hab.', '') AS bare_rooms,
+        [r.text FOR r IN routed IF r.slot = 'floor'][-1] AS floor_text,
+        lower(descripcion) AS wording
     FROM divided
 ), cleaned AS (
     SELECT page_url, fetched_at, card_pos, crawl_id, municipio_id, href, href AS url, descripcion,
         date_trunc('second', fetched_at) AS fecha_crawl,
-        try_cast(
-            regexp_extract(string_split(rtrim(href, '/'), '/')[-1], {{integer_pattern}}, 1) AS BIGINT
-        ) AS p_id,
-        try_cast(regexp_extract(string_split(href, '/')[-2], {{integer_pattern}}, 1) AS BIGINT) AS alt_p_id,
+        try_cast(regexp_extract(last_segment, {{integer_pattern}}, 1) AS BIGINT) AS p_id,
+        try_cast(regexp_extract(second_last_segment, {{integer_pattern}}, 1) AS BIGINT) AS alt_p_id,
         CASE
             WHEN contains(raw_name, 'en venta en ') AND contains(cased_name, 'en venta en ')
             THEN upper(address[:1]) || lower(address[2:])
@@ -51,22 +55,16 @@ WITH prepared AS (
             nullif(regexp_replace(parts.town, {{outer_space_pattern}}, '', 'g'), ''),
             'Ubicación no especificada'
         ) AS poblacion,
-        try_cast(regexp_extract(translate(price_text, '$.', ''), {{integer_pattern}}, 1) AS BIGINT) AS precio,
-        try_cast(regexp_extract(
-            replace([r.text FOR r IN routed IF r.slot = 'area'][-1], 'm²', ''), {{integer_pattern}}, 1
-        ) AS BIGINT) AS metros,
-        try_cast(regexp_extract(
-            replace([r.text FOR r IN routed IF r.slot = 'rooms'][-1], 'hab.', ''), {{integer_pattern}}, 1
-        ) AS BIGINT) AS habitaciones,
-        coalesce(
-            try_cast(regexp_extract([r.text FOR r IN routed IF r.slot = 'floor'][-1], '[0-9]+') AS BIGINT), 0
-        ) AS planta,
+        try_cast(regexp_extract(bare_price, {{integer_pattern}}, 1) AS BIGINT) AS precio,
+        try_cast(regexp_extract(bare_area, {{integer_pattern}}, 1) AS BIGINT) AS metros,
+        try_cast(regexp_extract(bare_rooms, {{integer_pattern}}, 1) AS BIGINT) AS habitaciones,
+        coalesce(try_cast(regexp_extract(floor_text, '[0-9]+') AS BIGINT), 0) AS planta,
         coalesce(list_contains([r.slot FOR r IN routed], 'lift'), false)::INT AS ascensor,
         CASE
-            WHEN regexp_matches(lower(descripcion), 'ocupado por persona|inmueble sin posesi|ocupada por')
+            WHEN regexp_matches(wording, 'ocupado por persona|inmueble sin posesi|ocupada por')
             THEN 'Ocupado'
-            WHEN contains(lower(descripcion), 'subasta') THEN 'Subasta'
-            WHEN contains(lower(descripcion), 'arrendado a tercero') THEN 'Arrendado'
+            WHEN contains(wording, 'subasta') THEN 'Subasta'
+            WHEN contains(wording, 'arrendado a tercero') THEN 'Arrendado'
             ELSE ''
         END AS estatus
     FROM named

@@ -16,6 +16,7 @@ WITH lives AS (
     GROUP BY p_id
 )
 SELECT *, EXISTS (
-    SELECT 1 FROM cards WHERE cards.municipio_id = lives.municipio_id AND fetched_at::DATE > last_seen
+    SELECT 1 FROM cards
+    WHERE cards.municipio_id = lives.municipio_id AND fetched_at::DATE > last_seen
 ) AS is_delisted
 FROM lives

@@ -16,4 +16,5 @@ SELECT later.town_key, strftime(later.month_start, '%Y-%m') AS month_label, late
     later.mean_m2, later.median_m2, later.median_m2 / earlier.median_m2 AS ratio_to_previous
 FROM months AS later
 LEFT JOIN months AS earlier
-    ON earlier.town_key = later.town_key AND earlier.month_start + INTERVAL 1 MONTH = later.month_start
+    ON earlier.town_key = later.town_key
+    AND earlier.month_start + INTERVAL 1 MONTH = later.month_start

@@ -6,7 +6,8 @@ WITH homes AS {{priced_homes}}, quartiles AS (
     GROUP BY town_key
     HAVING count(*) >= 8
 )
-SELECT p_id, town_key, precio_m2, q1, q3, CASE WHEN precio_m2 < q1 THEN 'low' ELSE 'high' END AS side
+SELECT p_id, town_key, precio_m2, q1, q3,
+    CASE WHEN precio_m2 < q1 THEN 'low' ELSE 'high' END AS side
 FROM homes
 JOIN quartiles USING (town_key)
 WHERE precio_m2 NOT BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)

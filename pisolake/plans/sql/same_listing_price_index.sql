@@ -13,5 +13,6 @@ WITH kept AS (
         ON earlier.p_id = later.p_id AND earlier.month_start + INTERVAL 1 MONTH = later.month_start
     GROUP BY ALL
 )
-SELECT *, 100 * product(monthly_link) OVER (PARTITION BY town_key ORDER BY month_label) AS price_index
+SELECT *,
+    100 * product(monthly_link) OVER (PARTITION BY town_key ORDER BY month_label) AS price_index
 FROM links

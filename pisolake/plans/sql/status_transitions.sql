@@ -1,5 +1,5 @@
 SELECT from_status, estatus AS to_status, count(*) AS transitions, count(DISTINCT p_id) AS listings,
-    median(CASE WHEN precio > 0 AND price_before > 0 THEN precio / price_before END) AS median_price_ratio
+    median(precio / price_before) FILTER (precio > 0 AND price_before > 0) AS median_price_ratio
 FROM (
     SELECT *, lag(estatus) OVER sightings AS from_status, lag(precio) OVER sightings AS price_before
     FROM {{accepted_observations}}

@@ -9,5 +9,6 @@ WITH lives AS {{listing_lifetimes}}, steps AS (
     FROM lives
     GROUP BY estatus, days_listed
 )
-SELECT *, product(1 - delisted / at_risk) OVER (PARTITION BY estatus ORDER BY days_listed) AS survival
+SELECT *,
+    product(1 - delisted / at_risk) OVER (PARTITION BY estatus ORDER BY days_listed) AS survival
 FROM steps

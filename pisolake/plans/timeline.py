@@ -43,6 +43,11 @@ def market_turnover(spark: SparkSession, lake: str) -> DataFrame:
     return trends.market_turnover(_cards(spark, lake))
 
 
+def recrawl_backlog(spark: SparkSession, lake: str) -> DataFrame:
+    """The changes that each search has probably had since its last visit, to spend fetches well."""
+    return trends.recrawl_backlog(market_turnover(spark, lake))
+
+
 def daily_inventory(spark: SparkSession, lake: str) -> DataFrame:
     """The stock of homes on the market in each town on every day, also between crawls."""
     return trends.daily_inventory(listing_lifetimes(spark, lake))

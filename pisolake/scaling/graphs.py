@@ -1,6 +1,6 @@
 """Distances and connected components in a number of passes that is logarithmic in path length."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pisolake.sources.scratch import write_scratch_table
@@ -16,34 +16,53 @@ def hop_distances(sources: DataFrame, edges: DataFrame) -> DataFrame:
     joins the hops to themselves to double that length, so a chain of a million nodes takes twenty
     passes. Where many paths cross and doubling would multiply the hops, their length stays.
     """
-    reached = write_scratch_table(sources.select("node", F.lit(0).alias("depth")).distinct())
-    hops = write_scratch_table(edges.select("src", "dst").distinct())
-    size, hop_budget, stride = reached.count(), MAX_HOP_GROWTH * hops.count(), 1
-    while True:
-        arrivals = hops.join(reached, F.col("src") == F.col("node")).select(
-            F.col("dst").alias("node"), (F.col("depth") + stride).alias("depth")
-        )
-        nearest = reached.unionByName(arrivals).groupBy("node").agg(F.min("depth").alias("depth"))
-        reached = write_scratch_table(nearest)
-        size, size_before = reached.count(), size
-        if size == size_before:
-            return reached
-        if _paths_of_two(hops) <= hop_budget:
-            doubled = hops.toDF("src", "via").join(hops.toDF("via", "dst"), "via")
-            hops, stride = write_scratch_table(doubled.select("src", "dst").distinct()), stride * 2
-
-
-def _paths_of_two(hops: DataFrame) -> int:
-    ends = hops.select(F.posexplode(F.array("src", "dst")).alias("is_dst", "node"))
-    through = ends.groupBy("node").agg((F.sum("is_dst") * F.sum(1 - F.col("is_dst"))).alias("n"))
-    return through.agg(F.sum("n")).first()[0] or 0
+    # A known depth is stored as a path without a `src`, so that one join extends depths and hops.
+    is_depth = F.isnull("src")
+    starts = sources.select(F.col("node").alias("dst"), F.lit(0).alias("length"))
+    hops = edges.select("src", "dst", F.lit(1).alias("length"))
+    paths = _shortest(hops.unionByName(starts, allowMissingColumns=True))
+    counts, reached = _count_paths(paths), 0
+    hop_budget = MAX_HOP_GROWTH * counts.hops
+    while counts.depths > reached:
+        depths, reached = paths.where(is_depth), counts.depths
+        if counts.hop_pairs <= hop_budget:
+            paths = _shortest(depths.union(_extended(paths, paths)))
+        else:
+            # Hops into known nodes are of no more use, and without them doubling may resume.
+            hops = paths.join(depths, "dst", "left_anti")
+            paths = _shortest(depths.union(_extended(depths, paths)).unionByName(hops))
+        counts = _count_paths(paths)
+    return paths.where(is_depth).select(F.col("dst").alias("node"), F.col("length").alias("depth"))
+
+
+def _extended(paths: DataFrame, hops: DataFrame) -> DataFrame:
+    joined = paths.toDF("src", "via", "first").join(hops.toDF("via", "dst", "second"), "via")
+    return joined.select("src", "dst", (F.col("first") + F.col("second")).alias("length"))
+
+
+def _shortest(paths: DataFrame) -> DataFrame:
+    return write_scratch_table(paths.groupBy("src", "dst").agg(F.min("length").alias("length")))
+
+
+def _count_paths(paths: DataFrame) -> Row:
+    """The number of known `depths`, of `hops`, and of `hop_pairs` that follow each other."""
+    is_hop, is_dst = F.isnotnull("src"), F.col("end") == 1
+    ends = paths.select("src", F.posexplode(F.array("src", "dst")).alias("end", "node"))
+    per_node = {
+        "depths": F.count_if(~is_hop & is_dst),
+        "hops": F.count_if(is_hop & is_dst),
+        "hop_pairs": F.count_if(is_hop & is_dst) * F.count_if(is_hop & ~is_dst).cast("double"),
+    }
+    nodes = ends.groupBy("node").agg(*(count.alias(name) for name, count in per_node.items()))
+    return nodes.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in per_node)).first()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each `node` of undirected edges (`src`, `dst`) with the least node of its `component`.
+    """For undirected edges (`src`, `dst`), label each `node` with its `component`'s least node.
 
-    This is the alternating large-star and small-star algorithm of Kiveris et al., "Connected
-    Components in MapReduce and Beyond" (2014). The number of edges never grows.
+    The least nodes themselves get no row. This is the alternating large-star and small-star
+    algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), in which
+    the number of edges never grows.
     """
     links = edges.where(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("component")

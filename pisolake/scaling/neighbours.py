@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pisolake.scaling.ordering import number_rows
+from pisolake.sources.scratch import write_scratch_table
 
 # The tile search travels with each task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -45,16 +46,16 @@ def nearest_neighbours(points: DataFrame, k: int, tile_size: int = TILE_SIZE) ->
         raise ValueError("k must be positive and less than half the tile size.")
     order = ["group", "curve", *_AXES, "id"]
     numbered = number_rows(_add_curve(points), order, "position")
-    groups = numbered.groupBy("group").agg(
-        F.min("position").alias("first"), F.count("*").alias("size")
+    groups = write_scratch_table(
+        numbered.groupBy("group").agg(F.min("position").alias("first"), F.count("*").alias("size"))
     )
     # Tiles of a group are equally large, so none is left with too few points.
-    tiles = F.ceil(F.col("size") / tile_size)
-    tile = F.floor((F.col("position") - F.col("first")) * tiles / F.col("size"))
+    first, size = F.col("first"), F.col("size")
+    tile = first + F.floor((F.col("position") - first) * F.ceil(size / tile_size) / size)
     return (
         numbered.join(groups, "group")
         .select("group", tile.alias("tile"), "position", "id", *_AXES)
-        .groupBy("group", "tile")
+        .groupBy("tile")
         .applyInArrow(
             lambda rows: _search_tile(rows, k),
             "group string, id bigint, rank int, neighbour bigint, distance double",

@@ -13,6 +13,10 @@ from pisolake.sources.scratch import checkpoint
 HEAVY_ROWS = 1_000
 MAX_HEAVY_KEYS = 10_000
 
+_BANDS_PER_DOUBLING = 64
+# Greater than minus the base-2 logarithm of any positive double, so that bands keep their sign.
+_EXPONENT_OFFSET = 1100
+
 # By result column: an aggregate that can be applied to its own results (sum, min or max), and
 # the value to aggregate.
 Aggregates = Mapping[str, tuple[Callable[[str], Column], Column]]
@@ -37,10 +41,10 @@ def running(
     before, after = before or {}, after or {}
     aggregates = {**before, **after}
 
-    def aggregated(partition: list[str], lead: list[Column], by: Sequence[str]) -> dict[str, Column]:
+    def aggregated(groups: list[str], lead: list[Column], by: Sequence[str]) -> dict[str, Column]:
         columns = {}
         for group, direction in ((before, F.asc), (after, F.desc)):
-            window = Window.partitionBy(*partition).orderBy(*lead, *map(direction, by))
+            window = Window.partitionBy(*groups).orderBy(*lead, *map(direction, by))
             frame = window.rowsBetween(Window.unboundedPreceding, -1)
             columns |= {name: function(name).over(frame) for name, (function, _) in group.items()}
         return columns
@@ -68,8 +72,8 @@ def running(
 def is_heavy(df: DataFrame, key: str) -> Column:
     """A condition that marks the most frequent values of `key`. Runs a job to count them."""
     counts = df.groupBy(key).count().where(F.col("count") > HEAVY_ROWS)
-    heaviest = counts.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect()
-    return F.col(key).isin([row[key] for row in heaviest])
+    heaviest = [row[key] for row in counts.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)]
+    return F.when(F.isnull(key), None in heaviest).otherwise(F.col(key).isin(heaviest))
 
 
 def minute_slices(moment: str) -> Column:
@@ -77,6 +81,12 @@ def minute_slices(moment: str) -> Column:
     return F.floor(elapsed_seconds(F.col(moment)) / 60)
 
 
+def value_bands(value: Column) -> Column:
+    """Slices for numbers: bands about one percent wide, at any sign and magnitude."""
+    magnitude = F.floor((F.log2(F.abs(value)) + _EXPONENT_OFFSET) * _BANDS_PER_DOUBLING)
+    return F.signum(value).cast("int") * F.zeroifnull(magnitude)
+
+
 def as_of_join(
     probes: DataFrame, facts: DataFrame, key: str, at: str, order: Sequence[str], name: str
 ) -> DataFrame:

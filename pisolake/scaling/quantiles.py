@@ -1,62 +1,79 @@
 """Exact medians and quartiles per group.
 
-Spark's `median` and `percentile` keep all of a group's values in the memory of one task. Here
-equal values are counted first and ranked in narrow bands, after which an ordinary aggregation
-picks the wanted positions:
-
-    rank_values(homes, ["town_key"], price).groupBy("town_key").agg(median(), row_count())
+Spark's `median` and `percentile` keep all of a group's values in the memory of one task. Here a
+first pass counts the values in narrow bands, which tells in which band each wanted position lies.
+A second pass keeps only those bands, about a hundredth of a large group, and ranks their distinct
+values. The input is read twice, so checkpoint it if it is costly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pisolake.scaling.ordering import running
-
-_BANDS_PER_DOUBLING = 64
-# Greater than minus the base-2 logarithm of any positive double, so that bands keep their sign.
-_EXPONENT_OFFSET = 1100
+from pisolake.scaling.ordering import value_bands
+from pisolake.sources.scratch import write_scratch_table
 
 
-def rank_values(df: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """One row per group and distinct `value`.
+def order_statistics(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    positions: Mapping[str, Callable[[Column], Column]],
+    **totals: Column,
+) -> DataFrame:
+    """One row per group: `size`, its number of non-null values, and its values at `positions`.
 
-    `rows` says how often the value occurs, `rank` is the position of its last occurrence, counted
-    from 1, and `size` is the group's number of values. Null is counted in `rows` but not ranked.
+    Each position is a function of the size and counts from 1. `totals` are further columns to sum
+    over all of the group's rows, at no extra pass.
     """
-    tallies = df.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("rows"))
-    weight = F.when(F.isnotnull("value"), F.col("rows"))
-    ranked = running(
-        tallies,
-        keys,
-        ["value"],
-        value_bands(F.col("value")),
-        before={"rank": (F.sum, weight)},
-        after={"size": (F.sum, weight)},
+    size, below, count = F.col("size"), F.col("_below"), F.col("_count")
+    # As fields of a struct, null keys match each other in the join.
+    rows = df.withColumn("_value", value).withColumn(
+        "_band", F.struct(*keys, value_bands(F.col("_value")).alias("band"))
+    )
+    by_band = Window.partitionBy(*(f"_band.{key}" for key in keys)).orderBy("_band.band")
+    whole = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    holds_position = [place(size).between(below + 1, below + count) for place in positions.values()]
+    wanted = write_scratch_table(
+        rows.groupBy("_band")
+        .agg(
+            F.count("_value").alias("_count"),
+            *(F.try_sum(column).alias(name) for name, column in totals.items()),
+        )
+        .withColumns(
+            {
+                "_below": F.sum(count).over(by_band) - count,
+                "size": F.sum(count).over(whole),
+                **{name: F.try_sum(name).over(whole) for name in totals},
+            }
+        )
+        .where(reduce(or_, holds_position, size == 0))
+        .drop("_count")
+    )
+    by_value = Window.partitionBy(*keys, "band").orderBy("_value")
+    return (
+        rows.select("_band", "_value")
+        .join(wanted, "_band")
+        .select("_band.*", "_value", "_below", "size", *totals)
+        .groupBy(*keys, "band", "_value", "_below", "size", *totals)
+        .agg(F.count("*").alias("_count"))
+        .repartition(*keys)
+        .withColumn("_rank", below + F.sum(count).over(by_value))
+        .groupBy(*keys, "size", *totals)
+        .agg(
+            *(
+                F.min(F.when(F.col("_rank") >= position(size), F.col("_value"))).alias(name)
+                for name, position in positions.items()
+            )
+        )
     )
-    rank = F.zeroifnull("rank") + weight
-    return ranked.withColumns({"rank": rank, "size": rank + F.zeroifnull("size")})
-
-
-def value_bands(value: Column) -> Column:
-    """Slices for `running` over numbers: bands about one percent wide, at any magnitude."""
-    magnitude = F.floor((F.log2(F.abs(value)) + _EXPONENT_OFFSET) * _BANDS_PER_DOUBLING)
-    return F.signum(value).cast("int") * F.zeroifnull(magnitude)
-
-
-def value_at(position: Column, only: Column | None = None) -> Column:
-    """Aggregate ranked values to the one at `position`, optionally of the rows that meet `only`."""
-    reached = F.col("rank") >= position
-    return F.min(F.when(reached if only is None else reached & only, F.col("value")))
-
-
-def median(only: Column | None = None) -> Column:
-    """Aggregate ranked values to their median, the mean of the middle two for an even count."""
-    half = F.col("size") / 2
-    return value_at(F.ceil(half), only) / 2 + value_at(F.floor(half) + 1, only) / 2
 
 
-def row_count(only: Column | None = None) -> Column:
-    """Aggregate ranked values to the number of rows behind them, or of those that meet `only`."""
-    return F.sum("rows") if only is None else F.sum(F.when(only, F.col("rows")).otherwise(0))
+def medians(df: DataFrame, keys: Sequence[str], value: Column, **totals: Column) -> DataFrame:
+    """`order_statistics` with the `median`: the mean of the middle two for an even size."""
+    middle = {"_low": lambda size: F.ceil(size / 2), "_high": lambda size: F.floor(size / 2) + 1}
+    groups = order_statistics(df, keys, value, middle, **totals)
+    return groups.withColumn("median", F.col("_low") / 2 + F.col("_high") / 2).drop(*middle)

@@ -11,12 +11,12 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
 
     Each task keeps one row per key before the shuffle, so a frequent key costs nothing extra.
     """
-    return _pick(df, keys, order, F.max_by)
+    return _pick(df, keys, order, F.max)
 
 
 def earliest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The least row of each key by `order`; see `latest`."""
-    return _pick(df, keys, order, F.min_by)
+    return _pick(df, keys, order, F.min)
 
 
 def keep_where(df: DataFrame, condition: Column) -> DataFrame:
@@ -29,11 +29,8 @@ def keep_where(df: DataFrame, condition: Column) -> DataFrame:
 
 
 def _pick(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    choose: Callable[[Column, Column], Column],
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[[Column], Column]
 ) -> DataFrame:
-    others = [name for name in df.columns if name not in keys]
-    chosen = choose(F.struct(*others), F.struct(*order)).alias("_row")
-    return df.groupBy(*keys).agg(chosen).select(*keys, "_row.*")
+    others = [name for name in df.columns if name not in (*keys, *order)]
+    chosen = df.groupBy(*keys).agg(choose(F.struct(*order, *others)).alias("_row"))
+    return chosen.select(*(name if name in keys else f"_row.{name}" for name in df.columns))

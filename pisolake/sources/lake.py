@@ -76,8 +76,9 @@ class Lake:
         return self.spark.createDataFrame([], table.schema).limit(0)
 
     def read_spread(self, table: Table) -> DataFrame:
-        """Read a fed table for parsing or cleaning, on all cores even if it has few files."""
-        return spread(self.read(table), table)
+        """Read a table for parsing or cleaning, on all cores even if it has few files."""
+        rows = self.read(table)
+        return spread(rows, table) if len(self.locations(table)) == 1 else rows
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as it was written."""

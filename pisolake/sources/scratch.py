@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,10 +21,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def write_scratch_table(df: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet.
+    """Like `checkpoint`, but as Parquet, of which Spark knows the real size.
 
-    Writing costs more. In return, readers skip the columns they don't need, and joins are planned
-    from the table's real size instead of an estimate that grows with every pass of a loop.
+    A join then broadcasts the table while it is below Spark's threshold, without first shuffling
+    the other side. Above it, both sides are shuffled and skewed partitions are split. In a loop,
+    the real size also replaces an estimate that would grow with every pass.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "table")
@@ -32,9 +34,10 @@ def write_scratch_table(df: DataFrame) -> DataFrame:
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(spark))
+    context, shared = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    current = context.getCheckpointDir()
+    if current is None or (shared and urlsplit(shared).path not in current):
+        context.setCheckpointDir(shared or _local_folder(spark))
     return context.getCheckpointDir()
 
 

@@ -165,6 +165,12 @@ PRICE_LEVELS = Table(
     "last_seen_at timestamp_ntz",
     key=("p_id",),
 )
+FETCH_VERDICTS = Table(
+    "fetch_verdicts",
+    "municipio_id bigint, page_url string, fetched_at timestamp_ntz, block bigint, "
+    "fetch_date date, accepted bigint, refused bigint",
+    key=("municipio_id", "page_url", "fetched_at", "block"),
+)
 DAILY_ACTIVITY = Table(
     "daily_activity",
     "municipio_id bigint, fetch_date date, fetches bigint, cards bigint, accepted bigint, "

@@ -1,4 +1,8 @@
-"""The stateful aggregates behind the streams. On a batch DataFrame each gives the final result."""
+"""The aggregates behind the streams.
+
+A stream can't count distinct values, so two results take two steps: a stateful aggregate at the
+grain of what is counted, and a summary of those rows that is redone where a batch changed any.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +16,8 @@ from pisolake.sources.tables import DEAL_ALERTS, SIGHTING_ORDER
 
 WINDOW_DAYS = 7
 
+_MASK_BITS = 64
+
 
 def deal_alerts(
     cards: DataFrame,
@@ -22,9 +28,9 @@ def deal_alerts(
 ) -> DataFrame:
     """The first sighting at which each unstored home met the criteria and paid for itself."""
     figures = ["poblacion", "precio", "metros", "habitaciones", "planta"]
-    shortlisted = screen_listings(observations(cards, ["p_id", *SIGHTING_ORDER, *figures]), criteria)
+    seen = observations(cards, ["p_id", *SIGHTING_ORDER, *figures])
     deals = (
-        score_homes(shortlisted, rates, assumptions)
+        score_homes(screen_listings(seen, criteria), rates, assumptions)
         .where(F.col("c_flow") > 0)
         .select(*DEAL_ALERTS.columns, "page_url", "card_pos")
     )
@@ -51,26 +57,40 @@ def price_levels(cards: DataFrame) -> DataFrame:
     )
 
 
-def daily_activity(cards: DataFrame) -> DataFrame:
-    """Distinct fetches, cards and refusals per search and day.
+def fetch_verdicts(cards: DataFrame) -> DataFrame:
+    """Which positions of each fetch held an `accepted` and which a `refused` card, as bit masks.
 
-    A stream can't count distinct values. So every card also stands in for its fetch, as a row
-    without a position, and one deduplication serves both counts.
+    Setting a bit twice changes nothing, so this removes redelivered cards with one entry of state
+    per fetch instead of one per card. A `block` covers 64 positions.
     """
-    is_card = F.isnotnull("card_pos")
-    positions = F.array("card_pos", F.lit(None))
+    position, is_accepted = F.col("card_pos"), F.isnull("reject_reason")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(position, _MASK_BITS))
+    block = F.floor(position / _MASK_BITS).alias("block")
     return (
         check_cards(cards)
-        .select("municipio_id", *SIGHTING_ORDER, F.isnull("reject_reason").alias("is_accepted"))
-        .withColumn("card_pos", F.explode(positions))
-        .dropDuplicates(["municipio_id", *SIGHTING_ORDER])
-        .groupBy("municipio_id", F.to_date("fetched_at").alias("fetch_date"))
+        .groupBy("municipio_id", "page_url", "fetched_at", block)
+        .agg(
+            F.bit_or(F.when(is_accepted, bit).otherwise(0)).alias("accepted"),
+            F.bit_or(F.when(is_accepted, 0).otherwise(bit)).alias("refused"),
+        )
+        .withColumn("fetch_date", F.to_date("fetched_at"))
+    )
+
+
+def daily_activity(verdicts: DataFrame, changed: DataFrame) -> DataFrame:
+    """Distinct fetches, cards and refusals for each search and day that has a changed fetch."""
+    day = ["municipio_id", "fetch_date"]
+    accepted, refused = (F.sum(F.bit_count(mask)) for mask in ("accepted", "refused"))
+    return (
+        verdicts.where(F.col("fetch_date") >= changed.agg(F.min("fetch_date")).scalar())
+        .groupBy(*day)
         .agg(
-            F.count_if(~is_card).alias("fetches"),
-            F.count_if(is_card).alias("cards"),
-            F.count_if(is_card & F.col("is_accepted")).alias("accepted"),
-            F.count_if(is_card & ~F.col("is_accepted")).alias("refused"),
+            F.count_distinct("page_url", "fetched_at").alias("fetches"),
+            (accepted + refused).alias("cards"),
+            accepted.alias("accepted"),
+            refused.alias("refused"),
         )
+        .join(changed.select(day).distinct(), day, "left_semi")
     )
 
 

@@ -13,11 +13,10 @@ from pisolake.operators.merging import effective_changes, reduce_cards
 from pisolake.operators.scoring import DEFAULTS, Assumptions
 from pisolake.sources import tables
 from pisolake.sources.files import spread, stream_files
-from pisolake.sources.lake import Lake, apply_changes
-from pisolake.sources.scratch import checkpoint
+from pisolake.sources.lake import Lake
 from pisolake.sources.tables import Table
 from pisolake.streaming import aggregates
-from pisolake.streaming.runner import drain
+from pisolake.streaming.runner import drain, keep_current, keep_summary_current
 
 
 def ingest_pages_stream(
@@ -66,7 +65,7 @@ def stream_deal_alerts(
         criteria,
         assumptions,
     )
-    return _keep_current(store, tables.DEAL_ALERTS, alerts)
+    return keep_current(store, tables.DEAL_ALERTS, alerts)
 
 
 def stream_price_cuts(
@@ -80,7 +79,7 @@ def stream_price_cuts(
     """Track every listing's price, and return those now offered below their highest one."""
     store = Lake(spark, lake, output)
     levels = aggregates.price_levels(_arriving(store, tables.CARDS, arrivals, files_per_batch))
-    return _keep_current(store, tables.PRICE_LEVELS, levels).where(F.col("cut") > 0)
+    return keep_current(store, tables.PRICE_LEVELS, levels).where(F.col("cut") > 0)
 
 
 def stream_daily_activity(
@@ -93,8 +92,10 @@ def stream_daily_activity(
 ) -> DataFrame:
     """Count pages, cards and refusals per search and day, unaffected by redelivered files."""
     store = Lake(spark, lake, output)
-    counts = aggregates.daily_activity(_arriving(store, tables.CARDS, arrivals, files_per_batch))
-    return _keep_current(store, tables.DAILY_ACTIVITY, counts)
+    verdicts = aggregates.fetch_verdicts(_arriving(store, tables.CARDS, arrivals, files_per_batch))
+    return keep_summary_current(
+        store, tables.FETCH_VERDICTS, verdicts, tables.DAILY_ACTIVITY, aggregates.daily_activity
+    )
 
 
 def stream_calculator_demand(
@@ -107,24 +108,14 @@ def stream_calculator_demand(
 ) -> DataFrame:
     """Track buyer interest per town as calculator lookups in sliding seven-day windows."""
     store = Lake(spark, lake, output)
-
-    def refresh(changed: DataFrame) -> None:
-        changed = checkpoint(changed)
-        known = store.read_or_empty(tables.DAILY_LOOKUPS)
-        lookups = apply_changes(tables.DAILY_LOOKUPS, known, changed)
-        windows = aggregates.demand_windows(lookups, changed)
-        store.commit(upsert={tables.DAILY_LOOKUPS: changed, tables.CALCULATOR_DEMAND: windows})
-
     requests = _arriving(store, tables.CALCULATOR_REQUESTS, arrivals, files_per_batch)
-    counts = aggregates.daily_lookups(requests, store.read(tables.LISTINGS))
-    drain(counts, store, tables.CALCULATOR_DEMAND.name, refresh)
-    return store.read_or_empty(tables.CALCULATOR_DEMAND)
+    lookups = aggregates.daily_lookups(requests, store.read(tables.LISTINGS))
+    return keep_summary_current(
+        store, tables.DAILY_LOOKUPS, lookups, tables.CALCULATOR_DEMAND, aggregates.demand_windows
+    )
 
 
-def _arriving(store: Lake, table: Table, path: str | None, files_per_batch: int | None) -> DataFrame:
+def _arriving(
+    store: Lake, table: Table, path: str | None, files_per_batch: int | None
+) -> DataFrame:
     return stream_files(store.spark, table, path or store.feed(table), None, files_per_batch)
-
-
-def _keep_current(store: Lake, table: Table, stream: DataFrame) -> DataFrame:
-    drain(stream, store, table.name, lambda changed: store.commit(upsert={table: changed}))
-    return store.read_or_empty(table)

@@ -5,7 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pisolake.sources.lake import Lake
+from pisolake.sources.lake import Lake, apply_changes
+from pisolake.sources.scratch import checkpoint
+from pisolake.sources.tables import Table
 
 # State is never expired, so it is kept on disk rather than on the executors' heap.
 _STATE_SETTINGS = {
@@ -32,6 +34,33 @@ def drain(stream: DataFrame, lake: Lake, name: str, apply: Callable[[DataFrame],
         writer.start().awaitTermination()
 
 
+def keep_current(lake: Lake, table: Table, stream: DataFrame) -> DataFrame:
+    """Upsert the rows that each batch changes into the table, and return it."""
+    drain(stream, lake, table.name, lambda changed: lake.commit(upsert={table: changed}))
+    return lake.read_or_empty(table)
+
+
+def keep_summary_current(
+    lake: Lake,
+    detail: Table,
+    stream: DataFrame,
+    summary: Table,
+    summarize: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Keep a table and a summary of it current in the same commits, and return the summary.
+
+    `summarize(all_rows, changed_rows)` gives the summary rows that the changed ones affect.
+    """
+
+    def refresh(changed: DataFrame) -> None:
+        changed = checkpoint(changed)
+        rows = apply_changes(detail, lake.read_or_empty(detail), changed)
+        lake.commit(upsert={detail: changed, summary: summarize(rows, changed)})
+
+    drain(stream, lake, summary.name, refresh)
+    return lake.read_or_empty(summary)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open, for as long as the stream runs."""

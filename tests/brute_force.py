@@ -136,12 +136,16 @@ def town_key(town: str | None) -> str | None:
     if town is None:
         return None
     compact = re.sub("[ ']", "", town.lower().rpartition(", ")[2])
-    letters = (char for char in unicodedata.normalize("NFD", compact) if not unicodedata.combining(char))
+    letters = (
+        char for char in unicodedata.normalize("NFD", compact) if not unicodedata.combining(char)
+    )
     return "".join({"’": "'", "\xa0": " "}.get(char, char) for char in letters)
 
 
 def listing_id(url: str | None) -> int | None:
-    match = re.fullmatch(r"https://listings\.example/inmueble/([0-9]{9})/(.*)", url or "", re.DOTALL)
+    match = re.fullmatch(
+        r"https://listings\.example/inmueble/([0-9]{9})/(.*)", url or "", re.DOTALL
+    )
     return int(match[1]) if match and not set(match[2]) & set("\n\r\u2028\u2029") else None
 
 

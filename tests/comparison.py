@@ -39,8 +39,8 @@ def run_sql(name: str, lake: str, **replaced: pa.Table) -> pa.Table:
 
 def assert_matches_sql(result: DataFrame, name: str, lake: str, **replaced: pa.Table) -> None:
     actual, expected = result.toArrow(), run_sql(name, lake, **replaced)
-    assert actual.schema.names == expected.schema.names, (actual.schema.names, expected.schema.names)
-    assert actual.schema.types == expected.schema.types, (actual.schema.types, expected.schema.types)
+    got, wanted = ((table.schema.names, table.schema.types) for table in (actual, expected))
+    assert got == wanted, f"{got} != {wanted}"
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 

@@ -104,7 +104,9 @@ _DESCRIPTIONS = [
 
 def arrow_table(table: Table, rows: Sequence[dict]) -> pa.Table:
     columns = map(str.split, table.schema.split(","))
-    return pa.Table.from_pylist(rows, pa.schema((name, _ARROW_TYPES[kind]) for name, kind in columns))
+    return pa.Table.from_pylist(
+        rows, pa.schema((name, _ARROW_TYPES[kind]) for name, kind in columns)
+    )
 
 
 def write_lake(folder: Path, rows: Mapping[Table, Sequence[dict]]) -> str:
@@ -117,6 +119,11 @@ def read_rows(lake: str, table: Table) -> list[dict]:
     return pq.read_table(f"{lake}/{table.name}.parquet").to_pylist()
 
 
+def distinct_fetches(lake: str, table: Table) -> list[dict]:
+    pages = {(page["url"], page["fetched_at"]): page for page in read_rows(lake, table)}
+    return list(pages.values())
+
+
 def listing_url(p_id: object) -> str:
     return f"{SITE}/inmueble/{p_id}/"
 
@@ -153,7 +160,9 @@ def card(p_id: object = 1, **changes) -> dict:
     } | changes
 
 
-def result_page(url: str, cards: Sequence[dict] = (), next_href: str | None = None, **changes) -> dict:
+def result_page(
+    url: str, cards: Sequence[dict] = (), next_href: str | None = None, **changes
+) -> dict:
     def tag(name: str, css_class: str, text: str | None, attributes: str = "") -> str:
         return f'<{name} class="{css_class}"{attributes}>{escape(text or "")}</{name}>'
 
@@ -268,11 +277,14 @@ def _awkward_cards(chance: random.Random) -> list[dict]:
     cards = []
     for position in range(4000):
         p_id = 100_000_001 if chance.random() < 0.4 else 100_000_000 + chance.randrange(2, 700, 2)
-        search, town, moment = chance.choice([1, 1, 4, 7, 10]), chance.choice(_TOWNS), _moment(chance)
+        search, town = chance.choice([1, 1, 4, 7, 10]), chance.choice(_TOWNS)
+        moment = _moment(chance)
         price = f"{chance.choice([60, 60, 60, 85, 119, 150])}.000"
         details = [
             mostly("3 hab.", "1 hab.", "dos hab.", "2 hab. 50 m²", "3 HAB.", None),
-            mostly(f"{chance.choice([45, 70, 90])} m²", "0 m²", "1.200 m²", "\n85\xa0m²\n", "-5 m²"),
+            mostly(
+                f"{chance.choice([45, 70, 90])} m²", "0 m²", "1.200 m²", "\n85\xa0m²\n", "-5 m²"
+            ),
             mostly("Planta 2ª", "PLANTA 4ª", "Planta -1", "Planta 5ª con ascensor", "Entreplanta"),
             mostly("Garaje", " CON ASCENSOR", "sin ascensor", "planta " + "9" * 20, "x m²"),
         ]
@@ -338,7 +350,9 @@ def _awkward_listings(chance: random.Random) -> list[dict]:
     ]
 
 
-def _awkward_result_pages(chance: random.Random, towns: list[dict], cards: list[dict]) -> list[dict]:
+def _awkward_result_pages(
+    chance: random.Random, towns: list[dict], cards: list[dict]
+) -> list[dict]:
     pages = []
     for run in range(2):
         for town in towns:
@@ -363,7 +377,9 @@ def _awkward_result_pages(chance: random.Random, towns: list[dict], cards: list[
                         crawl_id=f"run {run}",
                     )
                 )
-    pages.append(result_page(towns[1]["url"], html=None, fetched_at=DAYLIGHT_GAP, crawl_id="blocked"))
+    pages.append(
+        result_page(towns[1]["url"], html=None, fetched_at=DAYLIGHT_GAP, crawl_id="blocked")
+    )
     return _with_repeats(chance, pages)
 
 
@@ -378,7 +394,9 @@ def _awkward_detail_pages(chance: random.Random) -> list[dict]:
     pages = [
         detail_page(
             url,
-            price=chance.choice(["60.000", "85.000", "€ 85.000", "A consultar", "9&nbsp;", "9" * 20]),
+            price=chance.choice(
+                ["60.000", "85.000", "€ 85.000", "A consultar", "9&nbsp;", "9" * 20]
+            ),
             area=chance.choice(["45", "\n70", "1.200", "3000000000", ""]),
             place=chance.choice(_TOWNS),
             note=chance.choice(

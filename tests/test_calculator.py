@@ -7,21 +7,21 @@ from pisolake.sources import tables
 from pisolake.sources.lake import Lake
 from tests import brute_force
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import RATES, detail_page, listing_url, read_rows
-
-ANSWER = "nombre precio metros url town_key alquiler r_bruta r_neta c_flow c_oncash roce score_status"
+from tests.samples import RATES, detail_page, distinct_fetches, listing_url, read_rows
 
 
 def scored_pages(lake):
     """Each distinct fetch of a valid URL, scored by the SQL for stored listings."""
-    fetches = {(page["url"], page["fetched_at"]): page for page in read_rows(lake, tables.DETAIL_PAGES)}
-    valid = [page for page in fetches.values() if brute_force.listing_id(page["url"])]
+    fetches = distinct_fetches(lake, tables.DETAIL_PAGES)
+    valid = [page for page in fetches if brute_force.listing_id(page["url"])]
     details = [brute_force.details_of(page) for page in valid]
     homes = [
-        {"p_id": number, "precio": row["precio"], "metros": row["metros"], "poblacion": row["town_key"]}
+        dict(p_id=number, precio=row["precio"], metros=row["metros"], poblacion=row["town_key"])
         for number, row in enumerate(details)
     ]
-    scores = run_sql("score_listings", lake, propiedades=pa.Table.from_pylist(homes)).sort_by("p_id")
+    scores = run_sql(
+        "score_listings", lake, propiedades=pa.Table.from_pylist(homes)
+    ).sort_by("p_id")
     return [
         row | score | {"p_id": brute_force.listing_id(row["url"])}
         for row, score in zip(details, scores.to_pylist(), strict=True)
@@ -68,12 +68,13 @@ def test_answer_calculator_requests(spark, lake):
         ]
         return known[-1] if known else "not_fetched"
 
-    expected = set()
+    result, expected = investing.answer_calculator_requests(spark, lake), set()
+    answered = result.columns[2:]
     for request in read_rows(lake, tables.CALCULATOR_REQUESTS):
         found = answer(request)
         outcome, home = (found, {}) if isinstance(found, str) else ("found", found)
-        expected.add((request["request_id"], outcome, *map(home.get, ANSWER.split())))
-    assert_same_rows(investing.answer_calculator_requests(spark, lake), expected)
+        expected.add((request["request_id"], outcome, *map(home.get, answered)))
+    assert_same_rows(result, expected)
 
 
 def test_reconcile_detail_prices(spark, lake):

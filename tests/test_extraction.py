@@ -8,7 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pisolake.functions.dates import MONTH_NAMES
-from pisolake.operators.markup import read_detail_page, read_result_page, resolve_link
+from pisolake.operators.markup import (
+    read_detail_page,
+    read_next_link,
+    read_result_page,
+    resolve_link,
+)
 from pisolake.plans import cards
 from pisolake.sources import tables
 from tests import brute_force
@@ -50,11 +55,13 @@ def test_tag_soup_is_read_like_the_standard_parser_reads_it(fragments):
         [tuple(card[name] for name in fields) for card in expected],
         next_url,
     )
+    assert read_next_link(PAGE_URL, html) == (next_url,)
 
 
 def test_child_elements_split_texts_and_a_cut_off_page_keeps_its_card():
     html = (
-        '<div class="featured item-info-container"><a class="item-link" href="/inmueble/7/">Piso</a>'
+        '<div class="featured item-info-container">'
+        '<a class="item-link" href="/inmueble/7/">Piso</a>'
         '<span class="item-price">100.000<span>€</span></span>'
         '<p class="ellipsis">Sale a  subasta.<br>Segunda línea.</p>'
         '<span class="item-detail">Planta 5ª <small>exterior</small> con ascensor<span cla'
@@ -113,7 +120,8 @@ def test_details_match_brute_force(spark, lake):
 
 
 def test_update_dates_match_brute_force(spark, lake):
-    def updated_on(note, year):
+    def updated_on(note, fetched_at):
+        year = fetched_at.year
         try:
             day, word, month = (note or "").removeprefix("Anuncio actualizado el ").lower().split()
             is_well_formed = word == "de" and re.fullmatch("[0-9]{1,2}", day)
@@ -122,7 +130,7 @@ def test_update_dates_match_brute_force(spark, lake):
             return None
 
     expected = [
-        (row["url"], row["fetched_at"], row["note"], updated_on(row["note"], row["fetched_at"].year))
+        (row["url"], row["fetched_at"], row["note"], updated_on(row["note"], row["fetched_at"]))
         for row in map(brute_force.details_of, read_rows(lake, tables.DETAIL_PAGES))
     ]
     assert any(row[3] for row in expected)

@@ -49,7 +49,9 @@ def test_areas_beat_the_median_area(spark, large_lake):
 @pytest.mark.parametrize(
     ("learn", "target"), [(prices.asking_prices, "precio"), (prices.missing_areas, "metros")]
 )
-def test_held_out_values_do_not_leak_and_odd_rows_get_predictions(spark, awkward_lake, learn, target):
+def test_held_out_values_do_not_leak_and_odd_rows_get_predictions(
+    spark, awkward_lake, learn, target
+):
     listings = Lake(spark, awkward_lake).read(tables.LISTINGS)
     is_hidden = (F.col("p_id") % 5 == 0) & (F.col(target) > 0)
     altered = listings.withColumn(target, F.when(is_hidden, 77).otherwise(F.col(target)))
@@ -97,6 +99,17 @@ def test_rent_rates_are_not_guessed_from_too_few_towns(spark, make_lake):
     assert_same_rows(estimates.learn_missing_rent_rates(spark, lake), expected)
 
 
+def test_estimates_fill_gaps_and_leave_complete_listings_alone(spark, sample_lake):
+    plain = {row[0]: row for row in rows_of(run_sql("score_listings", sample_lake))}
+    rows = estimates.score_with_estimates(spark, sample_lake).collect()
+    untouched = [row[:-2] for row in rows if not any(row[-2:])]
+    assert len(rows) == len(plain)
+    assert_same_rows(untouched, [plain[row[0]] for row in untouched])
+    assert all(row.metros > 0 for row in rows if row.area_is_estimated)
+    unscored = sum(row.score_status != "ok" for row in rows)
+    assert unscored < sum(row[-1] != "ok" for row in plain.values()) / 2
+
+
 def test_price_cut_risk_ranks_held_out_listings(spark, large_lake):
     result = estimates.learn_price_cut_risk(spark, large_lake).toPandas().set_index("p_id")
     seen = run_sql("accepted_observations", large_lake).to_pandas()
@@ -129,7 +142,9 @@ def test_segments_are_tight_and_stable(spark, request, lake_name):
     result = estimates.learn_market_segments(spark, lake).toPandas().set_index("p_id")
     assert len(result) == len(homes) and set(result.segment) == set(range(6))
     result = result.loc[homes.index]
-    axes = np.column_stack([np.log(homes.metros), np.log(homes.precio / homes.metros), homes.habitaciones])
+    axes = np.column_stack(
+        [np.log(homes.metros), np.log(homes.precio / homes.metros), homes.habitaciones]
+    )
     points = (axes - axes.mean(axis=0)) / axes.std(axis=0)
     means = np.array([points[result.segment == segment].mean(axis=0) for segment in range(6)])
     distances = np.linalg.norm(points[:, None] - means, axis=2)
@@ -157,7 +172,9 @@ def test_hidden_distress_is_found_by_its_euphemisms(spark, make_lake):
         (status, factor, text), town = chance.choice(kinds), chance.randrange(12)
         price = (80_000 + 15_000 * town) * factor * chance.lognormvariate(0, 0.15)
         homes.append(
-            listing(p_id, precio=int(price), poblacion=f"Vila {town}", estatus=status, descripcion=text)
+            listing(
+                p_id, precio=int(price), poblacion=f"Vila {town}", estatus=status, descripcion=text
+            )
         )
         if factor == 0.65:
             hidden.add(p_id)

@@ -32,7 +32,9 @@ def test_upsert_towns(spark, lake, tmp_path):
     kept = []
     for town in read_rows(lake, tables.TOWNS):
         outcome = "updated" if town["url"] in names else "kept"
-        kept.append((*(town | {"nombre": names.pop(town["url"], town["nombre"])}).values(), outcome))
+        kept.append(
+            (*(town | {"nombre": names.pop(town["url"], town["nombre"])}).values(), outcome)
+        )
     added = [(name, url, "propiedades", "inserted") for url, name in names.items()]
 
     check_update(spark, towns.upsert_towns, lake, str(tmp_path), tables.TOWNS, kept, added)
@@ -70,7 +72,9 @@ def test_activate_towns(spark, lake, tmp_path):
 
 def test_an_empty_registry_numbers_from_one_at_the_given_time(spark, empty_lake):
     urls = spark.createDataFrame([("b",), ("a",)], "url string")
-    update = registry.register_urls(Lake(spark, empty_lake).read(tables.TOWNS), urls, now=DAYLIGHT_GAP)
+    update = registry.register_urls(
+        Lake(spark, empty_lake).read(tables.TOWNS), urls, now=DAYLIGHT_GAP
+    )
     expected = [(1, "a", DAYLIGHT_GAP), (2, "b", DAYLIGHT_GAP)]
     assert_same_rows(update.table.select("id", "url", "created_at"), expected)
 
@@ -81,5 +85,7 @@ def test_deleting_listed_towns_removes_their_activations(spark, awkward_lake, tm
     for _ in range(2):
         towns.delete_towns(spark, awkward_lake, ids_path=ids_path, output=output)
     for table, column in ((tables.TOWNS, "id"), (tables.ACTIVATIONS, "municipio_id")):
-        expected = [tuple(row.values()) for row in read_rows(awkward_lake, table) if row[column] != 1]
+        expected = [
+            tuple(row.values()) for row in read_rows(awkward_lake, table) if row[column] != 1
+        ]
         assert_same_rows(Lake(spark, output).read(table), expected)

@@ -28,9 +28,8 @@ class Inbox:
         pq.write_table(arrow_table(self.table, rows), self.arrivals / f"{number}.parquet")
 
     def run(self):
-        return self.job(
-            self.spark, self.lake, arrivals=str(self.arrivals), files_per_batch=1, output=self.output
-        )
+        places = {"arrivals": str(self.arrivals), "output": self.output}
+        return self.job(self.spark, self.lake, files_per_batch=1, **places)
 
     def run_roughly(self, monkeypatch):
         """Deliver the table in shuffled, overlapping parts, with a crash just after one write."""
@@ -45,9 +44,10 @@ class Inbox:
         self.deliver(rows[:third])
         self.run()
         self.deliver(rows[third // 2 : 2 * third])
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        with monkeypatch.context() as patch:
             patch.setattr(Lake, "commit", commit_and_crash)
-            self.run()
+            with pytest.raises(StreamingQueryException, match="power cut"):
+                self.run()
         self.deliver(rows[2 * third :] + rows[:20])
         return self.run()
 
