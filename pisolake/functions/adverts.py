@@ -38,13 +38,14 @@ NO_LIFT, HAS_LIFT, UNKNOWN_LIFT = 0, 1, 2
 
 
 def town_suffix(title: Column) -> Column:
-    """The end of a stripped title that names the town, with its separator; '' if there is none.
+    """The end of a title that names the town, with its separator; '' if there is none.
 
-    The separator is the last comma, else the first word `en`, else the first word `de`.
+    The separator is the last comma, else the first word `en`, else the first word `de`. After a
+    word, the town must be on one line.
     """
     after_comma = F.concat(F.lit(","), F.substring_index(title, ",", -1))
     after_words = [
-        F.regexp_substr(title, F.lit(rf"(?iU)\b{word}\s++[^\n]++\z")) for word in ("en", "de")
+        F.regexp_substr(title, F.lit(rf"(?iU)\b{word}\s++[^\n]++\s*+\z")) for word in ("en", "de")
     ]
     return F.coalesce(F.when(title.contains(","), after_comma), *after_words, F.lit(""))
 

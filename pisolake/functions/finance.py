@@ -1,10 +1,13 @@
 """Loans repaid in equal instalments, and the rate of return of a level cash flow."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NEWTON_STEPS = 12
+_NEWTON_STEPS = 20
 _SLOPE_INTERVAL = 1e-8
+_TOLERANCE = 1e-12
 
 
 def instalment(loan: Column, rate: float, periods: int) -> Column:
@@ -42,6 +45,7 @@ def log_return(outlay: Column, payment: Column, periods: int, resale: Column) ->
         (F.abs(payment) / lone).alias("level"),
         (far / lone).alias("far"),
         (F.log(lone / far) / periods).alias("guess"),
+        F.lit(math.inf).alias("last_guess"),
     )
 
     def imbalance(state: Column, guess: Column) -> Column:
@@ -52,8 +56,9 @@ def log_return(outlay: Column, payment: Column, periods: int, resale: Column) ->
     def improve(state: Column, _step: Column) -> Column:
         guess = state["guess"]
         ratio = F.try_divide(imbalance(state, guess + _SLOPE_INTERVAL), imbalance(state, guess))
-        step = F.try_divide(F.lit(_SLOPE_INTERVAL), ratio - 1)
-        return state.withField("guess", guess - F.coalesce(step, F.lit(0.0)))
+        step = F.coalesce(F.try_divide(F.lit(_SLOPE_INTERVAL), ratio - 1), F.lit(0.0))
+        improved = state.withField("last_guess", guess).withField("guess", guess - step)
+        return F.when(F.abs(guess - state["last_guess"]) > _TOLERANCE, improved).otherwise(state)
 
     solved = F.aggregate(F.array_repeat(F.lit(0), _NEWTON_STEPS), flows, improve)["guess"]
     return F.when((outlay > 0) & (last_flow > 0), solved * F.when(earning, -1).otherwise(1))

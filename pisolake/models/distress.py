@@ -2,8 +2,7 @@
 
 import math
 
-from pyspark.ml.feature import NGram
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pisolake.models.prices import fit_price_model, log_price_m2
@@ -17,6 +16,8 @@ DISTRESSED_STATUSES = ("Ocupado", "Subasta")
 
 # The chance of hidden distress before any evidence, and the most that wording alone can prove.
 _BASE_SHARE, _HIGHEST_SHARE = 0.005, 0.97
+# Matches each word, and captures it with the next one if only a space lies between them.
+_WORD_PAIR = r"(?=(\p{L}++ \p{L}++))\p{L}++ |\p{L}++"
 _MIN_PHRASE_USES = 5
 # A phrase's discount must exceed this many standard errors, as thousands of phrases are tried.
 _SIGNIFICANCE = 4.0
@@ -75,20 +76,16 @@ def _with_price_gaps(listings: DataFrame) -> DataFrame:
 
 def _strongest_clues(homes: DataFrame, effect: float, spread: float) -> DataFrame:
     """Per listing, the `clue`: its phrase whose users have the greatest `share` of distress."""
-    worded = homes.select("p_id", "gap", _words(F.col("descripcion")).alias("words"))
-    pairs = NGram(n=2, inputCol="words", outputCol="phrases").transform(worded)
-    uses = pairs.select("p_id", "gap", F.explode(F.array_distinct("phrases")).alias("phrase"))
-    is_significant = F.col("gap") * F.sqrt("uses") < -_SIGNIFICANCE * spread
-    # As a written table its size is known, so Spark broadcasts it while it is small.
+    phrases = F.regexp_extract_all(F.lower("descripcion"), F.lit(_WORD_PAIR))
+    distinct = F.array_remove(F.array_distinct(phrases), "")
+    uses = homes.select("p_id", "gap", F.explode(distinct).alias("phrase"))
+    error = F.try_divide(F.lit(spread), F.sqrt("uses"))
+    # Discounting one standard error keeps a rare phrase from outdoing a proven one by luck.
     telling = write_scratch_table(
         uses.groupBy("phrase")
         .agg(F.count("gap").alias("uses"), F.avg("gap").alias("gap"))
-        .where((F.col("uses") >= _MIN_PHRASE_USES) & is_significant)
-        .select("phrase", F.try_divide("gap", F.lit(effect)).alias("share"))
+        .where((F.col("uses") >= _MIN_PHRASE_USES) & (F.col("gap") < error * -_SIGNIFICANCE))
+        .select("phrase", F.try_divide(F.col("gap") + error, F.lit(effect)).alias("share"))
     )
     clues = uses.join(telling, "phrase").groupBy("p_id")
     return clues.agg(F.max(F.struct("share", "phrase")).alias("clue"))
-
-
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)

@@ -32,20 +32,18 @@ def derive_listing_ids(cards: DataFrame) -> DataFrame:
 
 
 def split_titles(cards: DataFrame) -> DataFrame:
-    """Split the title into the listing's name, `nombre`, and its town, `poblacion`."""
-    title, suffix = F.col("_title"), F.col("_suffix")
+    """Split the title into its town, `poblacion`, and a `raw_name`, which is tidied as `nombre`."""
+    title, suffix = F.coalesce("title", F.lit("")), F.col("_suffix")
     town = F.nullif(strip(adverts.without_separator(suffix)), F.lit(""))
+    parts = {
+        "raw_name": strip(F.left(title, F.length(title) - F.length(suffix))),
+        "poblacion": F.coalesce(town, F.lit(adverts.UNKNOWN_TOWN)),
+    }
     return (
-        cards.withColumn("_title", strip(F.coalesce("title", F.lit(""))))
-        .withColumn("_suffix", adverts.town_suffix(title))
-        .withColumn("_name", strip(F.left(title, F.length(title) - F.length(suffix))))
-        .withColumns(
-            {
-                "nombre": adverts.display_name(F.col("_name")),
-                "poblacion": F.coalesce(town, F.lit(adverts.UNKNOWN_TOWN)),
-            }
-        )
-        .drop("_title", "_suffix", "_name")
+        cards.withColumn("_suffix", adverts.town_suffix(title))
+        .withColumns(parts)
+        .withColumn("nombre", adverts.display_name(F.col("raw_name")))
+        .drop("_suffix")
     )
 
 
@@ -98,8 +96,11 @@ def check_cards(cards: DataFrame) -> DataFrame:
     values = {name: F.col(name) for name in (*LISTINGS.int32, "poblacion", "url")}
     # Only a long raw text can give too long a value, so jobs that don't use these two columns
     # clean just the few long ones.
-    for name, raw in (("nombre", "title"), ("descripcion", "description")):
-        values[name] = F.when(F.octet_length(raw) >= LISTINGS.max_lengths[name], F.col(name))
+    for name, raw, clean in (
+        ("nombre", F.col("raw_name"), adverts.display_name),
+        ("descripcion", F.col("description"), adverts.clean_description),
+    ):
+        values[name] = F.when(F.octet_length(raw) >= LISTINGS.max_lengths[name], clean(raw))
     checked = normalize_cards(cards).withColumn("reject_reason", _reject_reason(values))
     return checked.withColumns({name: F.col(name).try_cast("int") for name in _FIGURES})
 

@@ -179,8 +179,8 @@ DAILY_ACTIVITY = Table(
 )
 DAILY_LOOKUPS = Table(
     "daily_lookups",
-    "p_id bigint, lookup_date date, town_key string, requests bigint",
-    key=("p_id", "lookup_date"),
+    "p_id bigint, lookup_date date, block bigint, requests bigint",
+    key=("p_id", "lookup_date", "block"),
 )
 CALCULATOR_DEMAND = Table(
     "calculator_demand",

@@ -1,10 +1,13 @@
 """The aggregates behind the streams.
 
-A stream can't count distinct values, so two results take two steps: a stateful aggregate at the
-grain of what is counted, and a summary of those rows that is redone where a batch changed any.
+A stream can't count distinct values, so counts take two steps. The stream sets one bit for each
+card or request, which a redelivery doesn't change and which tasks combine before the shuffle. The
+bits are then counted again for the days that a batch touched.
 """
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pisolake.operators.calculator import id_lookups
@@ -16,8 +19,6 @@ from pisolake.sources.tables import DEAL_ALERTS, SIGHTING_ORDER
 
 WINDOW_DAYS = 7
 
-_MASK_BITS = 64
-
 
 def deal_alerts(
     cards: DataFrame,
@@ -58,14 +59,8 @@ def price_levels(cards: DataFrame) -> DataFrame:
 
 
 def fetch_verdicts(cards: DataFrame) -> DataFrame:
-    """Which positions of each fetch held an `accepted` and which a `refused` card, as bit masks.
-
-    Setting a bit twice changes nothing, so this removes redelivered cards with one entry of state
-    per fetch instead of one per card. A `block` covers 64 positions.
-    """
-    position, is_accepted = F.col("card_pos"), F.isnull("reject_reason")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(position, _MASK_BITS))
-    block = F.floor(position / _MASK_BITS).alias("block")
+    """Which positions of each fetch held an `accepted` and which a `refused` card, as bit masks."""
+    (block, bit), is_accepted = _block_and_bit("card_pos"), F.isnull("reject_reason")
     return (
         check_cards(cards)
         .groupBy("municipio_id", "page_url", "fetched_at", block)
@@ -78,51 +73,51 @@ def fetch_verdicts(cards: DataFrame) -> DataFrame:
 
 
 def daily_activity(verdicts: DataFrame, changed: DataFrame) -> DataFrame:
-    """Distinct fetches, cards and refusals for each search and day that has a changed fetch."""
-    day = ["municipio_id", "fetch_date"]
+    """Distinct fetches, cards and refusals per search, on the days that have a changed fetch."""
     accepted, refused = (F.sum(F.bit_count(mask)) for mask in ("accepted", "refused"))
     return (
-        verdicts.where(F.col("fetch_date") >= changed.agg(F.min("fetch_date")).scalar())
-        .groupBy(*day)
+        verdicts.where(F.col("fetch_date").isin(_days_around(changed, "fetch_date", 0, 0)))
+        .groupBy("municipio_id", "fetch_date")
         .agg(
             F.count_distinct("page_url", "fetched_at").alias("fetches"),
             (accepted + refused).alias("cards"),
             accepted.alias("accepted"),
             refused.alias("refused"),
         )
-        .join(changed.select(day).distinct(), day, "left_semi")
     )
 
 
-def daily_lookups(requests: DataFrame, listings: DataFrame) -> DataFrame:
-    """Distinct requests per stored listing and day, with the listing's town.
+def daily_lookups(requests: DataFrame) -> DataFrame:
+    """Which `requests` asked for each listing on each day, as bit masks of their ids."""
+    block, bit = _block_and_bit("request_id")
+    day = F.to_date("requested_at").alias("lookup_date")
+    return id_lookups(requests).groupBy("p_id", day, block).agg(F.bit_or(bit).alias("requests"))
 
-    Counting comes before the join, so a much-requested listing reaches it as one row a day.
-    """
+
+def demand_windows(lookups: DataFrame, changed: DataFrame, listings: DataFrame) -> DataFrame:
+    """Requests and distinct listings per town, in the sliding windows that hold a changed day."""
+    day, start, reach = F.col("lookup_date"), F.col("window_start"), WINDOW_DAYS - 1
     towns = add_town_keys(listings.where(F.isnotnull("poblacion"))).select("p_id", "town_key")
     return (
-        id_lookups(requests)
-        .select("request_id", "p_id", F.to_date("requested_at").alias("lookup_date"))
-        .dropDuplicates(["request_id"])
-        .groupBy("p_id", "lookup_date")
-        .agg(F.count("*").alias("requests"))
+        lookups.where(day.isin(_days_around(changed, "lookup_date", reach, reach)))
+        # A much-requested listing reaches the join as one row a day.
+        .groupBy("p_id", day)
+        .agg(F.sum(F.bit_count("requests")).alias("requests"))
         .join(towns, "p_id")
+        .withColumn("window_start", F.explode(F.sequence(F.date_sub(day, reach), day)))
+        .where(start.isin(_days_around(changed, "lookup_date", reach, 0)))
+        .groupBy("town_key", start)
+        .agg(F.sum("requests").alias("requests"), F.count_distinct("p_id").alias("listings"))
     )
 
 
-def demand_windows(lookups: DataFrame, changed: DataFrame) -> DataFrame:
-    """Requests and distinct listings in each town's sliding windows that hold a changed day."""
-    window = ["town_key", "window_start"]
+def _block_and_bit(number: str) -> tuple[Column, Column]:
+    """The `block` of 64 consecutive integers that a number lies in, and its bit in their mask."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, 64).cast("int"))
+    return F.shiftright(F.col(number).cast("bigint"), 6).alias("block"), bit
 
-    def in_windows(days: DataFrame) -> DataFrame:
-        starts = F.sequence(F.date_sub("lookup_date", WINDOW_DAYS - 1), "lookup_date")
-        return days.withColumn("window_start", F.explode(starts))
 
-    touched = in_windows(changed.select("town_key", "lookup_date").distinct())
-    since = changed.agg(F.date_sub(F.min("lookup_date"), WINDOW_DAYS)).scalar()
-    return (
-        in_windows(lookups.where(F.col("lookup_date") > since))
-        .groupBy(*window)
-        .agg(F.sum("requests").alias("requests"), F.count_distinct("p_id").alias("listings"))
-        .join(touched, window, "left_semi")
-    )
+def _days_around(rows: DataFrame, day: str, before: int, after: int) -> list[date]:
+    """The days near any row's day. As literals, they let the scan skip the files of other days."""
+    near = F.explode(F.sequence(F.date_sub(day, before), F.date_add(day, after)))
+    return [row[0] for row in rows.select(day).distinct().select(near).distinct().collect()]

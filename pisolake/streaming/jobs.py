@@ -4,6 +4,8 @@
 table in the lake. Run a job again with the same `output` to resume where it stopped.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,9 +111,10 @@ def stream_calculator_demand(
     """Track buyer interest per town as calculator lookups in sliding seven-day windows."""
     store = Lake(spark, lake, output)
     requests = _arriving(store, tables.CALCULATOR_REQUESTS, arrivals, files_per_batch)
-    lookups = aggregates.daily_lookups(requests, store.read(tables.LISTINGS))
+    lookups = aggregates.daily_lookups(requests)
+    windows = partial(aggregates.demand_windows, listings=store.read(tables.LISTINGS))
     return keep_summary_current(
-        store, tables.DAILY_LOOKUPS, lookups, tables.CALCULATOR_DEMAND, aggregates.demand_windows
+        store, tables.DAILY_LOOKUPS, lookups, tables.CALCULATOR_DEMAND, windows
     )
 
 
