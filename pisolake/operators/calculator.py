@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pisolake.functions.urls import PORTAL_HOST, detail_page_id
 from pisolake.operators.extraction import extract_details
 from pisolake.operators.scoring import DEFAULTS, Assumptions, score_homes
+from pisolake.scaling.heavy_keys import is_heavy, salted_lookup
 from pisolake.scaling.ordering import as_of_join
 from pisolake.sources.tables import SCORED_LISTINGS
 
@@ -66,13 +67,13 @@ def answer_requests(
 
     A URL is answered from the newest page that had been fetched when the request was made.
     """
-    requests, method = requests.distinct(), F.col("http_method")
+    method = F.col("http_method")
     by_id = _answer_ids(requests.where(method == BY_ID), listings)
     by_url = _answer_urls(requests.where(method == BY_URL), detail_homes(pages, host), host)
     others = requests.where(~method.isin(BY_ID, BY_URL)).select(
         "request_id", F.lit("bad_method").alias("outcome")
     )
-    answers = by_id.unionByName(by_url).unionByName(others, allowMissingColumns=True)
+    answers = by_id.unionByName(by_url).unionByName(others.distinct(), allowMissingColumns=True)
     return score_homes(answers, rates, assumptions).select(
         "request_id",
         "outcome",
@@ -92,13 +93,14 @@ def _answer_ids(requests: DataFrame, listings: DataFrame) -> DataFrame:
         .when(F.isnull("home"), "not_found")
         .otherwise("found")
     )
-    matched = requests.join(homes, "p_id", "left")
+    asked = requests.select("request_id", "p_id")
+    matched = salted_lookup(asked.distinct(), homes, "p_id", is_heavy(asked, "p_id"), "request_id")
     return matched.select("request_id", outcome.alias("outcome"), "home.*")
 
 
 def _answer_urls(requests: DataFrame, homes: DataFrame, host: str) -> DataFrame:
     matched = as_of_join(
-        requests.select("request_id", "url", "requested_at"),
+        requests.select("request_id", "url", "requested_at").distinct(),
         homes.select("url", "fetched_at", *_HOME),
         key="url",
         at="requested_at",

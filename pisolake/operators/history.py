@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pisolake.functions.towns import town_key
 from pisolake.operators.cleansing import observations
-from pisolake.scaling.ordering import as_of_join, is_heavy, minute_slices, running
+from pisolake.scaling.heavy_keys import is_heavy, salted_lookup
+from pisolake.scaling.ordering import as_of_join, minute_slices, running
 from pisolake.scaling.quantiles import medians
 from pisolake.sources.scratch import checkpoint
 from pisolake.sources.tables import SIGHTING_ORDER
@@ -79,45 +80,38 @@ def status_transitions(cards: DataFrame) -> DataFrame:
     return counts.join(ratios.select(*kind, F.col("median").alias("median_price_ratio")), kind)
 
 
-def listing_lifetimes(cards: DataFrame) -> DataFrame:
-    """When each listing was first and last seen, how its price moved and whether it has gone.
-
-    A listing has gone if the search that last showed it was crawled again on a later day.
-    """
-    seen = observations(
-        cards,
-        ["p_id", *SIGHTING_ORDER, "crawl_id", "municipio_id", "poblacion", "estatus", "precio"],
-    )
+def listing_spans(cards: DataFrame) -> DataFrame:
+    """When each listing was first and last seen, its first and last price, and its last state."""
+    state = ["municipio_id", "poblacion", "estatus"]
     day = F.to_date("fetched_at")
     priced = F.when(F.isnotnull("precio"), F.struct(*SIGHTING_ORDER, "precio"))
-    lives = seen.groupBy("p_id").agg(
-        F.max(F.struct(*SIGHTING_ORDER, "municipio_id", "poblacion", "estatus")).alias("last"),
-        F.min(day).alias("first_seen"),
-        F.max(day).alias("last_seen"),
-        F.count_distinct("crawl_id").alias("runs"),
-        F.min(priced)["precio"].alias("first_price"),
-        F.max(priced)["precio"].alias("last_price"),
-    )
-    last_visits = cards.groupBy("municipio_id").agg(F.max(day).alias("last_visit"))
+    last = F.max(F.struct(*SIGHTING_ORDER, *state))
     return (
-        lives.select("*", "last.*")
-        .join(last_visits, "municipio_id", "left")
-        .select(
-            "p_id",
-            "municipio_id",
-            town_key(F.col("poblacion")).alias("town_key"),
-            "estatus",
-            "first_seen",
-            "last_seen",
-            F.datediff("last_seen", "first_seen").alias("days_listed"),
-            "runs",
-            "first_price",
-            "last_price",
-            (F.col("last_visit") > F.col("last_seen")).alias("is_delisted"),
+        observations(cards, ["p_id", *SIGHTING_ORDER, *state, "crawl_id", "precio"])
+        .groupBy("p_id")
+        .agg(
+            last["municipio_id"].alias("municipio_id"),
+            town_key(last["poblacion"]).alias("town_key"),
+            last["estatus"].alias("estatus"),
+            F.min(day).alias("first_seen"),
+            F.max(day).alias("last_seen"),
+            F.datediff(F.max(day), F.min(day)).alias("days_listed"),
+            F.count_distinct("crawl_id").alias("runs"),
+            F.min(priced)["precio"].alias("first_price"),
+            F.max(priced)["precio"].alias("last_price"),
         )
     )
 
 
+def listing_lifetimes(cards: DataFrame) -> DataFrame:
+    """`listing_spans` with `is_delisted`: whether its last search was crawled on a later day."""
+    spans, search = listing_spans(cards), "municipio_id"
+    last_visits = cards.groupBy(search).agg(F.max(F.to_date("fetched_at")).alias("last_visit"))
+    visited = salted_lookup(spans, last_visits, search, is_heavy(cards, search), "p_id")
+    is_delisted = F.col("last_visit") > F.col("last_seen")
+    return visited.select(*spans.columns, is_delisted.alias("is_delisted"))
+
+
 def time_on_market_curve(lifetimes: DataFrame) -> DataFrame:
     """The Kaplan-Meier estimate, by status, of still being on the market after so many days."""
     status = Window.partitionBy("estatus")

@@ -94,7 +94,7 @@ def recrawl_backlog(turnover: DataFrame) -> DataFrame:
     )
 
 
-def daily_inventory(lifetimes: DataFrame) -> DataFrame:
+def daily_inventory(spans: DataFrame) -> DataFrame:
     """The homes on the market in each town on every day, also between crawls.
 
     Each listing adds three events to its town's calendar, however long it stays listed.
@@ -114,7 +114,7 @@ def daily_inventory(lifetimes: DataFrame) -> DataFrame:
     stock = F.sum(F.col("entered") - F.col("last_day")).over(calendar) + F.col("last_day")
     is_event_day = F.col("market_date") == F.col("day")
     return (
-        lifetimes.select("town_key", F.inline(events))
+        spans.select("town_key", F.inline(events))
         .groupBy("town_key", "day")
         .agg(F.sum("entered").alias("entered"), F.sum("last_day").alias("last_day"))
         .withColumns({"listings": stock, "until": F.date_sub(F.lead("day").over(calendar), 1)})

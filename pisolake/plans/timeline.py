@@ -50,7 +50,7 @@ def recrawl_backlog(spark: SparkSession, lake: str) -> DataFrame:
 
 def daily_inventory(spark: SparkSession, lake: str) -> DataFrame:
     """The stock of homes on the market in each town on every day, also between crawls."""
-    return trends.daily_inventory(listing_lifetimes(spark, lake))
+    return trends.daily_inventory(history.listing_spans(_cards(spark, lake)))
 
 
 def monthly_town_prices(spark: SparkSession, lake: str) -> DataFrame:

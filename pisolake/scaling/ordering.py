@@ -6,13 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pisolake.functions.dates import elapsed_seconds
+from pisolake.scaling.heavy_keys import is_heavy
 from pisolake.sources.scratch import checkpoint
 
-# A key is heavy above this many rows. Only the heaviest keys are listed, so any other key holds
-# less than one part in MAX_HEAVY_KEYS of the table and is processed whole.
-HEAVY_ROWS = 1_000
-MAX_HEAVY_KEYS = 10_000
-
 _BANDS_PER_DOUBLING = 64
 # Greater than minus the base-2 logarithm of any positive double, so that bands keep their sign.
 _EXPONENT_OFFSET = 1100
@@ -69,13 +65,6 @@ def running(
     )
 
 
-def is_heavy(df: DataFrame, key: str) -> Column:
-    """A condition that marks the most frequent values of `key`. Runs a job to count them."""
-    counts = df.groupBy(key).count().where(F.col("count") > HEAVY_ROWS)
-    heaviest = [row[key] for row in counts.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)]
-    return F.when(F.isnull(key), None in heaviest).otherwise(F.col(key).isin(heaviest))
-
-
 def minute_slices(moment: str) -> Column:
     """Slices for `running` over rows in time order."""
     return F.floor(elapsed_seconds(F.col(moment)) / 60)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pisolake.scaling.rows import latest
 from pisolake.sources import folders
 from pisolake.sources.files import read_files, spread, write_files
-from pisolake.sources.scratch import scratch_path
+from pisolake.sources.scratch import checkpoint, scratch_path
 from pisolake.sources.tables import Table
 
 # Readers apply at most this many change sets; the next write stores the whole table again.
@@ -112,10 +112,12 @@ class Lake:
 
     def _write_changes(self, table: Table, rows: DataFrame, version: str) -> None:
         locations = self.locations(table)
-        if 0 < len(locations) <= MAX_CHANGE_SETS:
+        if not locations:
+            self._write(table, rows, version)
+        elif len(locations) <= MAX_CHANGE_SETS:
             self._write(table, rows, version + _CHANGES)
         else:
-            layers = [*self._scan(table, locations), rows.select(table.columns)]
+            layers = [*self._scan(table, locations), checkpoint(rows.select(table.columns))]
             self._write(table, apply_changes(table, *layers), version)
 
     def _check_unchanged(self, tables: list[Table]) -> None:

@@ -76,6 +76,16 @@ def test_streamed_pages_equal_the_batch_load(spark, awkward_lake, tmp_path, monk
     assert_same_rows(Lake(spark, inbox.output).read(tables.REFUSED_CARDS), refused)
 
 
+def test_many_small_batches_are_folded_into_the_table(spark, awkward_lake, tmp_path, monkeypatch):
+    monkeypatch.setattr("pisolake.sources.lake.MAX_CHANGE_SETS", 1)
+    inbox = Inbox(spark, jobs.stream_price_cuts, awkward_lake, tables.CARDS, tmp_path)
+    rows = read_rows(awkward_lake, tables.CARDS)
+    for part in range(4):
+        inbox.deliver(rows[part::4])
+    assert_matches_sql(inbox.run(), "stream_price_cuts", awkward_lake)
+    assert len(Lake(spark, inbox.output).locations(tables.PRICE_LEVELS)) == 2
+
+
 def test_a_late_page_of_the_same_second_does_not_overwrite(spark, empty_lake, tmp_path):
     inbox = Inbox(spark, jobs.ingest_pages_stream, empty_lake, tables.RESULT_PAGES, tmp_path)
     for price, seconds in (("90.000", 0.75), ("95.000", 0.25)):
