@@ -85,4 +85,5 @@ def _read_html(pages: DataFrame, read_page: Callable[[str, str], tuple], fields:
     found = StructType.fromDDL(fields)
     arrow_fields = pa.struct(to_arrow_schema(found))
     read = partial(markup.read_batches, read_page=read_page, fields=arrow_fields)
-    return pages.mapInArrow(read, StructType([*pages.drop("html").schema, *found]))
+    decodable = pages.withColumns({name: F.make_valid_utf8(name) for name in ("url", "html")})
+    return decodable.mapInArrow(read, StructType([*pages.drop("html").schema, *found]))

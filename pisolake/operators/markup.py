@@ -112,7 +112,7 @@ def read_detail_page(_url: str, html: str) -> tuple[str | None, ...]:
         first["area"] = next((element for element in features if element.tag == "span"), None)
     wanted = (first.get(role) for role in ("heading", "place", "asking", "area", "note"))
     return tuple(
-        element and "".join(map(unescape, pieces[element.start + 1 : element.end : 2]))
+        element and "".join(map(_decode, pieces[element.start + 1 : element.end : 2]))
         for element in wanted
     )
 
@@ -165,17 +165,25 @@ def _read_card(page_url: str, elements: list[Element]) -> tuple:
             texts[role] += element.texts
 
     def first_text(role: str) -> str | None:
-        return unescape(min(texts[role])[1]) if texts[role] else None
+        return _decode(min(texts[role])[1]) if texts[role] else None
 
     return (
         _first_link(page_url, [link.href for link in elements if "link" in link.roles]),
         first_text("link"),
         first_text("price"),
-        [unescape(text) for _, text in sorted(texts["detail"])],
+        [_decode(text) for _, text in sorted(texts["detail"])],
         first_text("description") or "",
     )
 
 
+def _decode(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses to read a numeric entity with thousands of digits.
+        return text
+
+
 def _inside(elements: list[Element], index: int) -> list[Element]:
     end = bisect_left(elements, elements[index].end, key=attrgetter("start"))
     return elements[index + 1 : end]
@@ -230,7 +238,7 @@ def _read_tag(markup: str) -> Tag:
     tag, roles, href = start[2].lower(), set(), None
     if tag in _ROLE_TAGS:
         last_to_first = reversed(_ATTRIBUTE.findall(markup, start.end()))
-        attributes = {name.lower(): unescape("".join(value)) for name, *value in last_to_first}
+        attributes = {name.lower(): _decode("".join(value)) for name, *value in last_to_first}
         classes = _CLASS_NAME.findall(attributes.get("class", ""))
         roles = {ROLES[tag, name] for name in classes if (tag, name) in ROLES}
         href = attributes.get("href")

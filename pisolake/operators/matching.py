@@ -21,6 +21,8 @@ MAX_EDITS = 2
 # A price band is a little narrower than the tolerance, so a match lies at most two bands away.
 _BAND_WIDTH = 0.99 * math.log1p(1 / PRICE_TOLERANCE_PARTS)
 _BAND_REACH = 2
+# Cells meet their neighbours in square blocks of this many areas and bands.
+_BLOCK_SIDE = 16
 
 
 def duplicate_groups(listings: DataFrame) -> DataFrame:
@@ -44,32 +46,33 @@ def duplicate_groups(listings: DataFrame) -> DataFrame:
             F.count("*").alias("adverts"),
         )
     )
-    grouped = (
-        cells.join(connected_components(_matching_cells(cells)), "node", "left")
-        .select(*cell, "adverts", F.coalesce("component", "node").alias("group_id"))
-    )
+    labelled = cells.join(connected_components(_matching_cells(cells)), "node", "left")
+    grouped = labelled.select(*cell, "adverts", F.coalesce("component", "node").alias("group_id"))
     sizes = grouped.groupBy("group_id").agg(F.sum("adverts").alias("group_size"))
     repeated = grouped.join(sizes.where(F.col("group_size") > 1), "group_id")
     return homes.join(repeated, cell).select("p_id", "group_id", "group_size")
 
 
 def _matching_cells(cells: DataFrame) -> DataFrame:
-    """Edges between cells that hold matching adverts, found through a grid of blocks of cells."""
+    """Edges between cells that hold matching adverts.
+
+    One side of the join has each cell in its own block, the other in every block within reach.
+    """
     area, band = F.col("metros").cast("bigint"), F.col("band")
 
-    def blocks(value: Column, reach: int, radius: int) -> Column:
-        first, last = (F.floor((value + step) / (8 * reach)) for step in (-radius, radius))
+    def blocks_near(value: Column, radius: int) -> Column:
+        first, last = (F.floor((value + step) / _BLOCK_SIDE) for step in (-radius, radius))
         return F.explode(F.sequence(first, last))
 
     def placed(name: str, area_radius: int, band_radius: int) -> DataFrame:
         content = F.struct("node", area.alias("area"), "lowest", "highest").alias(name)
         return (
-            cells.withColumn("area_block", blocks(area, AREA_TOLERANCE, area_radius))
-            .withColumn("band_block", blocks(band, _BAND_REACH, band_radius))
+            cells.withColumn("area_block", blocks_near(area, area_radius))
+            .withColumn("band_block", blocks_near(band, band_radius))
             .select(*SAME_ADDRESS, "area_block", "band_block", content)
         )
 
-    # Where two price ranges overlap, the gap is negative and the cells share a band.
+    # The closest prices of two cells face each other. In one band they may overlap, which passes.
     lower, upper = F.least("a.highest", "b.highest"), F.greatest("a.lowest", "b.lowest")
     matches = (
         (F.col("a.node") < F.col("b.node"))

@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pisolake.sources import folders
 from pisolake.sources.tables import Table
 
 _WALL_CLOCK = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -53,8 +54,10 @@ def stream_files(
     file_format: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Read the files at `path` as a stream, by default all waiting ones in one batch."""
+    """Read a file or a folder as a stream, by default all waiting files in one batch."""
     file_format = _checked_format(file_format or table.file_format)
+    if not folders.exists(spark, path):
+        raise FileNotFoundError(f"There is no file or folder {path} to read {table.name} from.")
     reader = spark.readStream.schema(table.schema).options(**_READ_OPTIONS[file_format])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

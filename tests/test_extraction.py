@@ -6,8 +6,10 @@ from datetime import date
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pisolake.functions.dates import MONTH_NAMES
+from pisolake.operators.extraction import extract_cards
 from pisolake.operators.markup import (
     read_detail_page,
     read_next_link,
@@ -71,10 +73,17 @@ def test_child_elements_split_texts_and_a_cut_off_page_keeps_its_card():
     assert read_result_page(PAGE_URL, html) == ([card], None)
 
 
-@pytest.mark.parametrize(
-    "filler", ["<b>" * 60_000 + "</i>" * 60_000, "<a x='" * 60_000, "<" * 200_000, "<a =" * 60_000]
-)
-def test_hostile_pages_neither_hang_nor_overflow_the_stack(filler):
+HOSTILE = {
+    "deep nesting": "<b>" * 60_000 + "</i>" * 60_000,
+    "open quotes": "<a x='" * 60_000,
+    "bare brackets": "<" * 200_000,
+    "endless script": "<script>" + "</script " * 60_000,
+    "endless entity": "&#" + "9" * 5_000 + ";",
+}
+
+
+@pytest.mark.parametrize("filler", HOSTILE.values(), ids=HOSTILE)
+def test_hostile_pages_neither_hang_nor_fail(filler):
     html = f'<div class="item-info-container"><p class="ellipsis update-note">x{filler}'
     assert len(read_result_page(PAGE_URL, html)[0]) == 1
     assert read_detail_page(PAGE_URL, html)[-1].startswith("x")
@@ -108,6 +117,13 @@ def test_links_are_resolved_by_the_rfc(href, expected):
     assert resolve_link("http://a/b/c/d;p?q", href) == expected
 
 
+def test_a_page_in_the_wrong_encoding_keeps_its_cards(spark):
+    html = '<div class="item-info-container"><a class="item-link">Mataró'.encode("latin-1")
+    pages = spark.createDataFrame([result_page(PAGE_URL)], tables.RESULT_PAGES.schema)
+    found = extract_cards(pages.withColumn("html", F.lit(html).cast("string")))
+    assert found.first().title == "Matar\N{REPLACEMENT CHARACTER}"
+
+
 def test_cards_match_brute_force(spark, lake):
     pages = read_rows(lake, tables.RESULT_PAGES)
     expected = [tuple(card.values()) for page in pages for card in brute_force.cards_of(page)]

@@ -14,7 +14,7 @@ from pisolake.plans import estimates
 from pisolake.sources import tables
 from pisolake.sources.lake import Lake
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.samples import RATES, card, listing
+from tests.samples import RATES, card, listing, read_rows
 
 
 def median_error(predicted, actual):
@@ -153,6 +153,12 @@ def test_segments_are_tight_and_stable(spark, request, lake_name):
     assert (result.distance**2).sum() <= 0.37 * (points**2).sum()
 
 
+def test_an_outlier_that_dominates_an_axis_gets_a_segment(spark, sample_lake, make_lake):
+    homes = [*read_rows(sample_lake, tables.LISTINGS), listing(1, habitaciones=9999)]
+    result = estimates.learn_market_segments(spark, make_lake({tables.LISTINGS: homes})).toPandas()
+    assert (result.distance**2).sum() <= 0.37 * 3 * len(result)
+
+
 def test_equal_homes_share_one_segment(spark, make_lake):
     lake = make_lake({tables.LISTINGS: [listing(p_id) for p_id in range(7)]})
     assert {row[1:] for row in estimates.learn_market_segments(spark, lake).collect()} == {(0, 0.0)}

@@ -100,3 +100,8 @@ def test_a_listing_leaves_the_price_cuts_when_it_returns_to_its_peak(spark, empt
         inbox.deliver([card(price_text=price, fetched_at=START + timedelta(days=day))])
         cuts.append([row.cut for row in inbox.run().collect()])
     assert cuts == [[], [10_000], []]
+
+
+def test_a_mistyped_inbox_is_an_error_rather_than_an_empty_result(spark, empty_lake, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        jobs.stream_price_cuts(spark, empty_lake, arrivals=str(tmp_path / "missing"))
