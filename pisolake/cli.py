@@ -7,6 +7,7 @@ import json
 import types
 import typing
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -76,7 +77,7 @@ def _option(parameter: inspect.Parameter) -> dict:
         kind = typing.get_args(kind)[0]
     if dataclasses.is_dataclass(kind):
         names = ", ".join(field.name for field in dataclasses.fields(kind))
-        return {"type": lambda text: kind(**json.loads(text)), "help": f"JSON with any of {names}"}
+        return {"type": partial(_settings, kind), "help": f"JSON with any of {names}"}
     if typing.get_origin(kind) is Mapping:
         return {"type": lambda path: json.loads(Path(path).read_text()), "help": "a JSON file"}
     has_default = parameter.default not in (None, (), parameter.empty)
@@ -84,3 +85,10 @@ def _option(parameter: inspect.Parameter) -> dict:
     if typing.get_origin(kind) is tuple:
         return {"type": typing.get_args(kind)[0], "nargs": "+", **described}
     return {"type": kind, **described}
+
+
+def _settings(kind: type, text: str) -> object:
+    try:
+        return kind(**json.loads(text))
+    except (TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error

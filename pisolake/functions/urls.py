@@ -13,7 +13,7 @@ PORTAL_HOST = "listings.example"
 
 def last_segment_id(url: Column) -> Column:
     """The listing id in a card's link: its last segment, ignoring trailing slashes."""
-    return to_integer(F.substring_index(F.rtrim(url, F.lit("/")), "/", -1))
+    return to_integer(F.substring_index(F.btrim(url, F.lit("/")), "/", -1))
 
 
 def second_last_segment_id(url: Column) -> Column:

@@ -26,6 +26,7 @@ def listing_pages(
     listings: DataFrame, page: int | None = None, page_size: int = PAGE_SIZE, cap: int = BOARD_CAP
 ) -> DataFrame:
     """The newest listings with `board_rank` and `page`, both from 1; all pages or just one."""
+    # The window has no partitions, but sees only the `cap` rows that are left.
     ranked = newest_listings(listings, cap).withColumn(
         "board_rank", F.row_number().over(Window.orderBy(*_newest_first()))
     )

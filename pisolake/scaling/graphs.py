@@ -21,17 +21,18 @@ def hop_distances(sources: DataFrame, edges: DataFrame) -> DataFrame:
     starts = sources.select(F.col("node").alias("dst"), F.lit(0).alias("length"))
     hops = edges.select("src", "dst", F.lit(1).alias("length"))
     paths = _shortest(hops.unionByName(starts, allowMissingColumns=True))
-    counts, reached = _count_paths(paths), 0
-    hop_budget = MAX_HOP_GROWTH * counts.hops
-    while counts.depths > reached:
-        depths, reached = paths.where(is_depth), counts.depths
-        if counts.hop_pairs <= hop_budget:
-            paths = _shortest(depths.union(_extended(paths, paths)))
+    measures, horizon, stride = _measure(paths), 0, 1
+    hop_budget = MAX_HOP_GROWTH * (measures.hops or 0)
+    # All nodes up to the horizon are known, so if none lies on it, none lies beyond it.
+    while measures.deepest == horizon:
+        depths, horizon = paths.where(is_depth), horizon + stride
+        if measures.hop_pairs <= hop_budget:
+            paths, stride = _shortest(depths.union(_extended(paths, paths))), 2 * stride
         else:
             # Hops into known nodes are of no more use, and without them doubling may resume.
             hops = paths.join(depths, "dst", "left_anti")
             paths = _shortest(depths.union(_extended(depths, paths)).unionByName(hops))
-        counts = _count_paths(paths)
+        measures = _measure(paths)
     return paths.where(is_depth).select(F.col("dst").alias("node"), F.col("length").alias("depth"))
 
 
@@ -44,17 +45,24 @@ def _shortest(paths: DataFrame) -> DataFrame:
     return write_scratch_table(paths.groupBy("src", "dst").agg(F.min("length").alias("length")))
 
 
-def _count_paths(paths: DataFrame) -> Row:
-    """The number of known `depths`, of `hops`, and of `hop_pairs` that follow each other."""
+def _measure(paths: DataFrame) -> Row:
+    """The `deepest` known depth, the number of `hops`, and the `hop_pairs` that doubling forms."""
     is_hop, is_dst = F.isnotnull("src"), F.col("end") == 1
-    ends = paths.select("src", F.posexplode(F.array("src", "dst")).alias("end", "node"))
-    per_node = {
-        "depths": F.count_if(~is_hop & is_dst),
-        "hops": F.count_if(is_hop & is_dst),
-        "hop_pairs": F.count_if(is_hop & is_dst) * F.count_if(is_hop & ~is_dst).cast("double"),
-    }
-    nodes = ends.groupBy("node").agg(*(count.alias(name) for name, count in per_node.items()))
-    return nodes.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in per_node)).first()
+    return (
+        paths.select("*", F.posexplode(F.array("src", "dst")).alias("end", "node"))
+        .groupBy("node")
+        .agg(
+            F.max(F.when(~is_hop, F.col("length"))).alias("depth"),
+            F.count_if(is_hop & is_dst).alias("arriving"),
+            F.count_if(is_hop & ~is_dst).cast("double").alias("leaving"),
+        )
+        .agg(
+            F.max("depth").alias("deepest"),
+            F.sum("arriving").alias("hops"),
+            F.sum(F.col("arriving") * F.col("leaving")).alias("hop_pairs"),
+        )
+        .first()
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 HEAVY_ROWS = 1_000
 MAX_HEAVY_KEYS = 10_000
 
+# Fewer than a heavy key has rows, so copying its lookup row never costs more than the key itself.
+_SHARES = 256
+
 
 def is_heavy(df: DataFrame, key: str) -> Column:
     """A condition that marks the most frequent values of `key`. Runs a job to count them."""
@@ -24,7 +27,7 @@ def salted_lookup(
     A heavy key's rows are dealt out by the column `spread_by`, and its lookup row is copied to
     each share. Other keys join as usual.
     """
-    shares = F.when(heavy, rows.sparkSession.sparkContext.defaultParallelism * 4).otherwise(1)
+    shares = F.when(heavy, _SHARES).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), shares))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return dealt.join(copied, [key, "_salt"], "left").drop("_salt")
