@@ -55,6 +55,7 @@ def log_return(outlay: Column, payment: Column, periods: int, resale: Column) ->
 
     def improve(state: Column, _step: Column) -> Column:
         guess = state["guess"]
+        # Newton's step, imbalance over slope, with the slope taken across a tiny interval.
         ratio = F.try_divide(imbalance(state, guess + _SLOPE_INTERVAL), imbalance(state, guess))
         step = F.coalesce(F.try_divide(F.lit(_SLOPE_INTERVAL), ratio - 1), F.lit(0.0))
         improved = state.withField("last_guess", guess).withField("guess", guess - step)
