@@ -7,6 +7,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -25,11 +26,16 @@ def write_scratch_table(df: DataFrame) -> DataFrame:
 
     A join then broadcasts the table while it is below Spark's threshold, without first shuffling
     the other side. Above it, both sides are shuffled and skewed partitions are split. In a loop,
-    the real size also replaces an estimate that would grow with every pass.
+    the real size also replaces an estimate that would grow with every pass. Spark is asked to
+    release the shuffles behind the table at once, as nothing will read them again.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, "table")
-    df.write.parquet(path)
+    path, setting = scratch_path(spark, "table"), spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, setting)
     return spark.read.schema(df.schema).parquet(path)
 
 
