@@ -9,6 +9,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from html import unescape
+from html.entities import html5
 from operator import attrgetter
 
 import pyarrow as pa
@@ -29,12 +30,12 @@ ROLES = {
 }
 
 _ROLE_TAGS = {tag for tag, _ in ROLES}
-# Void elements, and those whose content `_MARKUP` takes in one piece with the tag.
+# Void elements, and those whose content `MARKUP` takes in one piece with the tag.
 _EMPTY_TAGS = set(
     "area base br col embed hr img input link meta param source track wbr script style".split()
 )
 _TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+>?"""
-_MARKUP = re.compile(
+MARKUP = re.compile(
     rf"""(<(?:
         /[^>]*+>?
       | (?i:script)(?=[\s/>]){_TAG_REST}.*?(?:</(?i:script)(?=[\s/>])[^>]*+>?|\Z)
@@ -45,9 +46,10 @@ _MARKUP = re.compile(
     ))""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
-_TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)", re.ASCII)
+TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _UNQUOTED_END = re.compile(r"""=\s*+[^\s"'=]*+\Z""", re.ASCII)
+_NAMED_REFERENCE = re.compile(r"&(?=([a-zA-Z0-9]+[;=]?))")
 _CLASS_NAME = re.compile(r"\S+", re.ASCII)
 # Scheme, authority, path, query and fragment with their delimiters, after RFC 3986, appendix B.
 _URL = re.compile(r"([a-zA-Z][a-zA-Z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?", re.DOTALL)
@@ -86,7 +88,7 @@ def read_batches(
 
 def read_result_page(url: str, html: str) -> tuple[list[tuple], str | None]:
     """The page's cards and the URL of the next page."""
-    elements = _find_elements(_MARKUP.split(html))
+    elements = _find_elements(MARKUP.split(html))
     cards = [
         _read_card(url, _inside(elements, index))
         for index, element in enumerate(elements)
@@ -97,14 +99,14 @@ def read_result_page(url: str, html: str) -> tuple[list[tuple], str | None]:
 
 def read_next_link(url: str, html: str) -> tuple[str | None]:
     """Only the URL of the next page, for which nesting doesn't matter."""
-    anchors = (markup for markup in _MARKUP.findall(html) if markup[1] in "aA")
+    anchors = (markup for markup in MARKUP.findall(html) if markup[1] in "aA")
     tags = (_seen_tags.get(markup) or _remember_tag(markup) for markup in anchors)
     return (_first_link(url, [href for *_, roles, href in tags if "next" in roles]),)
 
 
 def read_detail_page(_url: str, html: str) -> tuple[str | None, ...]:
     """All text in the title, the place, the price, the area and the update note."""
-    pieces = _MARKUP.split(html)
+    pieces = MARKUP.split(html)
     elements = _find_elements(pieces)
     first = {role: element for element in reversed(elements) for role in element.roles}
     if "features" in first:
@@ -112,7 +114,7 @@ def read_detail_page(_url: str, html: str) -> tuple[str | None, ...]:
         first["area"] = next((element for element in features if element.tag == "span"), None)
     wanted = (first.get(role) for role in ("heading", "place", "asking", "area", "note"))
     return tuple(
-        element and "".join(map(_decode, pieces[element.start + 1 : element.end : 2]))
+        element and "".join(map(decode, pieces[element.start + 1 : element.end : 2]))
         for element in wanted
     )
 
@@ -165,18 +167,18 @@ def _read_card(page_url: str, elements: list[Element]) -> tuple:
             texts[role] += element.texts
 
     def first_text(role: str) -> str | None:
-        return _decode(min(texts[role])[1]) if texts[role] else None
+        return decode(min(texts[role])[1]) if texts[role] else None
 
     return (
         _first_link(page_url, [link.href for link in elements if "link" in link.roles]),
         first_text("link"),
         first_text("price"),
-        [_decode(text) for _, text in sorted(texts["detail"])],
+        [decode(text) for _, text in sorted(texts["detail"])],
         first_text("description") or "",
     )
 
 
-def _decode(text: str) -> str:
+def decode(text: str) -> str:
     try:
         return unescape(text)
     except ValueError:
@@ -184,6 +186,15 @@ def _decode(text: str) -> str:
         return text
 
 
+def read_attributes(source: str) -> dict[str, str]:
+    """As in HTML, `&region=5` and `&copy=1` stay: a reference must be a whole name without `=`."""
+    attributes = {}
+    for name, *value in reversed(_ATTRIBUTE.findall(source)):
+        guarded = _NAMED_REFERENCE.sub(lambda m: "&" if m[1] in html5 else "&amp;", "".join(value))
+        attributes[name.lower()] = decode(guarded)
+    return attributes
+
+
 def _inside(elements: list[Element], index: int) -> list[Element]:
     end = bisect_left(elements, elements[index].end, key=attrgetter("start"))
     return elements[index + 1 : end]
@@ -232,13 +243,12 @@ def _remember_tag(markup: str) -> Tag:
 
 
 def _read_tag(markup: str) -> Tag:
-    start = _TAG_NAME.match(markup)
+    start = TAG_NAME.match(markup)
     if not start or markup[-1] != ">":
         return "", False, True, set(), None
     tag, roles, href = start[2].lower(), set(), None
     if tag in _ROLE_TAGS:
-        last_to_first = reversed(_ATTRIBUTE.findall(markup, start.end()))
-        attributes = {name.lower(): _decode("".join(value)) for name, *value in last_to_first}
+        attributes = read_attributes(markup[start.end() :])
         classes = _CLASS_NAME.findall(attributes.get("class", ""))
         roles = {ROLES[tag, name] for name in classes if (tag, name) in ROLES}
         href = attributes.get("href")
