@@ -24,6 +24,8 @@ MAX_RULES = 12
 BAD, ABSTAIN, GOOD = VOTES = (-1, 0, 1)
 
 _WORD = r"[^\x20\x09-\x0D]+"
+# Words in lower case or with one capital, each with at most one mark of punctuation after it.
+_PLAIN_WORDS = r"(?<!\S)(?:\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+[.,;:?]?(?:\s++|\z))++"
 _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-6
 # Before seeing any document, each rule counts as having been right, silent and wrong so often.
@@ -51,8 +53,8 @@ RULES = (
     Rule("repeated_phrases", bad="n_repeat_words > 0.2 * n_words"),
     Rule("vocabulary", bad="n_distinct_words < 2 * sqrt(n_words)"),
     Rule("word_length", bad="word_chars NOT BETWEEN 3 * n_words AND 12 * n_words"),
-    Rule("letters", bad="n_letters < 0.75 * word_chars", good="n_letters > 0.9 * word_chars"),
-    Rule("plain_words", bad="n_odd_words > 0.3 * n_words", good="n_odd_words < 0.1 * n_words"),
+    Rule("signs", bad="n_signs > 0.25 * word_chars", good="n_signs < 0.1 * word_chars"),
+    Rule("plain_words", bad="n_odd_words > 0.3 * n_words", good="n_odd_words < 0.15 * n_words"),
     Rule("sentences", bad="n_ended_lines < 0.2 * n_lines", good="n_ended_lines > 0.6 * n_lines"),
 )
 
@@ -119,17 +121,19 @@ def measure(docs: DataFrame) -> DataFrame:
 
     The base counts are `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines with a word that
     equal an earlier line) and `n_repeat_words` (words in a window that the text has twice or more).
+    Signs and capitals are counted in the odd words, which are those that plain prose wouldn't have.
     """
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     split = texts.withColumns(
         {
             "words": F.regexp_extract_all("text", F.lit(_WORD), 0),
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD)),
+            "odd_words": F.regexp_replace("text", _PLAIN_WORDS, ""),
         }
     )
 
     def characters(members: str) -> Column:
-        return F.length(F.regexp_replace("text", f"[^{members}]+", ""))
+        return F.length(F.regexp_replace("odd_words", f"[^{members}]+", ""))
 
     counts = {
         "n_words": F.size("words"),
@@ -138,12 +142,10 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("words")),
         "n_lines": F.size("lines"),
-        "n_ended_lines": F.regexp_count("text", F.lit(r"(?md)[.?!。](?<![?!].)[\"')”»]?[ \t\r]*$")),
+        "n_ended_lines": F.size(F.filter("lines", _ends_a_sentence)),
         "n_distinct_words": F.size(F.array_distinct("words")),
-        "n_odd_words": F.regexp_count(
-            "text", F.lit(r"(?<!\S)(?!\p{P}?\p{L}[\p{L}\p{M}'’-]*+\p{P}?(?!\S))\S+")
-        ),
-        "n_letters": characters(r"\p{L}\p{M}"),
+        "n_odd_words": F.regexp_count("odd_words", F.lit(_WORD)),
+        "n_signs": characters(r"\p{N}\p{P}\p{S}"),
         "n_capitals": characters(r"\p{Lu}"),
         "n_exclamations": characters("!"),
     }
@@ -183,16 +185,17 @@ def _most_likely_model(patterns: list[tuple], beliefs: list[float], n_rules: int
     )
 
 
+def _ends_a_sentence(line: Column) -> Column:
+    return F.right(F.rtrim(line), F.lit(4)).rlike(r"(?<![?!])[.?!。][\"')”»]?\s*$")
+
+
 def _repeated_words(words: Column) -> Column:
     """Sort the text's windows, so that equal ones are neighbours, and measure what they cover."""
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
-
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["words"] for step in (-1, 1))
-            return (entry["words"] == before) | (entry["words"] == after)
+            before, after = (F.get(ordered, at + step)["hash"] for step in (-1, 1))
+            return (entry["hash"] == before) | (entry["hash"] == after)
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -203,9 +206,25 @@ def _repeated_words(words: Column) -> Column:
         return F.aggregate(F.transform(starts, gain), F.lit(0), lambda total, more: total + more)
 
     def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda w, at: F.struct(w.alias("words"), at.alias("start")))
+        entries = F.transform(windows, lambda w, at: F.struct(w.alias("hash"), at.alias("start")))
         has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(has_repeats, let(let(F.sort_array(entries), repeated_starts), covered))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window)
-    return F.coalesce(F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)), F.lit(0))
+    return F.zeroifnull(F.when(F.size(words) > REPEAT_WINDOW, let(_window_hashes(words), count)))
+
+
+def _window_hashes(words: Column) -> Column:
+    """A 64-bit hash of each window, built from those of ever longer halves."""
+
+    def joined(hashes: Column, step: int) -> Column:
+        def pairs(parts: Column) -> Column:
+            left, right = (F.slice(parts, first, F.size(parts) - step) for first in (1, 1 + step))
+            return F.zip_with(left, right, lambda a, b: F.xxhash64(a, b))
+
+        return let(hashes, pairs)
+
+    hashes, covered = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while covered < REPEAT_WINDOW:
+        step = min(covered, REPEAT_WINDOW - covered)
+        hashes, covered = joined(hashes, step), covered + step
+    return hashes
