@@ -29,6 +29,7 @@ INSULTS = tuple(
 ABUSIVE_INSULTS = 3
 
 _STEM_LENGTHS = (4, 5, 6, 7)
+_COMMON_STEM_SHARE = 0.01
 _ANY_INSULT = "<insult>"
 _MIN_TERM_EXAMPLES = 2
 
@@ -44,25 +45,32 @@ class SeverityModel:
         """The probabilities that the text's grade is above 0, above 1 and so on."""
         known = F.lit(list(self.weights)).cast("array<string>")
         weights = F.map_from_arrays(known, F.lit([*self.weights.values()]).cast("array<double>"))
-        present = F.array_intersect(terms(text), known)
+        present = terms(text, list(self.weights))
         return let(
             F.aggregate(present, F.lit(0.0), lambda total, term: total + weights[term]),
             lambda score: F.array(*(1 / (1 + F.exp(bound - score)) for bound in self.thresholds)),
         )
 
 
-def terms(text: Column) -> Column:
-    """The text's sparse features, with repeats: words, stems marked by a dash, and any insult."""
+def terms(text: Column, vocabulary: Sequence[str] | None = None) -> Column:
+    """The text's distinct sparse features, or those of them that are in the `vocabulary`.
 
-    def of_words(words: Column) -> Column:
-        def stems(length: int) -> Column:
-            long_enough = F.filter(words, lambda word: F.length(word) >= length)
-            return F.transform(long_enough, lambda w: F.concat(w.substr(1, length), F.lit("-")))
+    They are its words, their stems followed by "-", the stems that many of its words share followed
+    by "-+", and a mark if it holds any of the INSULTS.
+    """
 
-        insult = F.array_repeat(F.lit(_ANY_INSULT), F.least(_count_insults(words), F.lit(1)))
-        return F.concat(words, insult, *map(stems, _STEM_LENGTHS))
+    def of_words(words: Column) -> Column:
+        many = F.greatest(F.ceil(_COMMON_STEM_SHARE * F.size(words)).cast("int"), F.lit(2))
+        if vocabulary is not None:
+            shortest = min(_STEM_LENGTHS)
+            starts = sorted({term[:shortest] for term in (*vocabulary, *INSULTS)})
+            words = F.filter(words, lambda word: word.substr(1, shortest).isin(starts))
+        return let(F.sort_array(words), lambda ordered: _features(ordered, many))
 
-    return let(_words(text), of_words)
+    found = let(_words(text), of_words)
+    if vocabulary is None:
+        return F.array_distinct(found)
+    return F.array_intersect(found, F.lit(list(vocabulary)).cast("array<string>"))
 
 
 def graded_examples(
@@ -110,7 +118,7 @@ def fit_severity_model(
 
     vocabulary = _telling_terms(graded, n_toxic / max(n_examples, 1), max_terms)
     known = F.lit(vocabulary).cast("array<string>")
-    present = F.array_intersect(terms(F.col("text")), known)
+    present = terms(F.col("text"), vocabulary)
     features = F.sort_array(F.transform(present, lambda term: F.array_position(known, term) - 1))
     rows = sorted(graded.groupBy(features.alias("features"), "grade").count().collect())
     weights, thresholds = fit_cumulative_link(
@@ -156,7 +164,7 @@ def _telling_terms(graded: DataFrame, toxic_share: float, max_terms: int) -> lis
     """The terms whose documents are toxic more often than chance, by a likelihood-ratio test."""
     if toxic_share in (0, 1):
         return []
-    term = F.explode(F.array_distinct(terms(F.col("text")))).alias("term")
+    term = F.explode(terms(F.col("text"))).alias("term")
     counts = (
         graded.select(term, "grade")
         .groupBy("term")
@@ -171,6 +179,21 @@ def _telling_terms(graded: DataFrame, toxic_share: float, max_terms: int) -> lis
     return [row.term for row in frequent.orderBy(surprise.desc(), "term").take(max_terms)]
 
 
+def _features(ordered_words: Column, many: Column) -> Column:
+    def stems(length: int) -> Column:
+        long_enough = F.filter(ordered_words, lambda word: F.length(word) >= length)
+        return F.transform(long_enough, lambda word: F.concat(word.substr(1, length), F.lit("-")))
+
+    def with_common(found: Column) -> Column:
+        # Equal stems stand in a row, so a common one equals the stem that many places on.
+        ahead = F.slice(found, many, F.size(found))
+        common = F.zip_with(found, ahead, lambda a, b: F.when(a == b, F.concat(a, F.lit("+"))))
+        return F.concat(found, F.array_compact(common))
+
+    insult = F.array_repeat(F.lit(_ANY_INSULT), F.least(_count_insults(ordered_words), F.lit(1)))
+    return F.concat(ordered_words, insult, let(F.concat(*map(stems, _STEM_LENGTHS)), with_common))
+
+
 def _words(text: Column) -> Column:
     words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     return F.array_distinct(F.transform(words, lambda word: F.lower(word)))
