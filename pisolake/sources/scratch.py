@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +32,23 @@ def write_scratch_table(df: DataFrame) -> DataFrame:
     release the shuffles behind the table at once, as nothing will read them again.
     """
     spark = df.sparkSession
-    path, setting = scratch_path(spark, "table"), spark.conf.get(_RELEASE_SHUFFLES)
+    path = scratch_path(spark, "table")
+    with _releasing_shuffles(spark):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Only the caller that turns the setting on turns it off, so threads can't leave it on."""
+    if spark.conf.get(_RELEASE_SHUFFLES) == "true":
+        yield
+        return
     spark.conf.set(_RELEASE_SHUFFLES, True)
     try:
-        df.write.parquet(path)
+        yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, setting)
-    return spark.read.schema(df.schema).parquet(path)
+        spark.conf.set(_RELEASE_SHUFFLES, False)
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
