@@ -17,9 +17,37 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; it is an error if the file exists."""
+    """Make sure that there is an empty file of that name."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    file_system.create(location).close()
+
+
+def claim(spark: SparkSession, path: str, name: str) -> str:
+    """Try to put a unique `name` into a new folder, and return the name that got there first.
+
+    The folder is prepared aside and then renamed, which only one contender can do.
+    """
+    draft = f"{path.rpartition('/')[0]}/_{name}"
+    create_marker(spark, f"{draft}/{name}")
+    file_system, location = _locate(spark, path)
+    file_system.rename(_locate(spark, draft)[1], location)
+    return next(entry for entry in list_names(spark, path) if not entry.startswith("_"))
+
+
+def replace_content(spark: SparkSession, source: str, target: str) -> None:
+    """Move a finished file to its final name in one step, whether or not that name is in use."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    file_system, location = _locate(spark, target)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(_locate(spark, source)[1], location, options)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has just made under a random name."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -4,6 +4,7 @@
     <lake>/<table>.versions/<version>          the whole table as a job wrote it
     <lake>/<table>.versions/<version>.changes  rows that replace those with the same key
     <lake>/_commits/<version>                  an empty file that makes a version visible
+    <lake>/_claims/<number>/<version>          the one writer that won the right to that commit
 
 Nothing is overwritten or removed, so a failed job leaves the previous state readable.
 """
@@ -103,8 +104,8 @@ class Lake:
             self._write(table, rows, version)
         for table, rows in (upsert or {}).items():
             self._write_changes(table, rows, version)
-        self._check_unchanged([*(replace or {}), *(upsert or {})])
-        folders.create_marker(self.spark, f"{self.output}/_commits/{version}")
+        while self._settle_next_commit(version, [*(replace or {}), *(upsert or {})]) != version:
+            continue
         known.append(version)
 
     def _write(self, table: Table, rows: DataFrame, name: str) -> None:
@@ -120,11 +121,16 @@ class Lake:
             layers = [*self._scan(table, locations), checkpoint(rows.select(table.columns))]
             self._write(table, apply_changes(table, *layers), version)
 
-    def _check_unchanged(self, tables: list[Table]) -> None:
-        foreign = sorted(set(self._list_commits(self.output)) - set(self._commits[self.output]))
+    def _settle_next_commit(self, version: str, tables: list[Table]) -> str:
+        """Contend for the next commit, and show the winner's version in case its job has died."""
+        commits = self._list_commits(self.output)
+        foreign = sorted(set(commits) - {version, *self._commits[self.output]})
         for table in tables:
             if self._versions(self.output, table, foreign):
                 raise ConcurrentWriteError(f"{table.name} changed while this job was running.")
+        winner = folders.claim(self.spark, f"{self.output}/_claims/{len(commits)}", version)
+        folders.create_marker(self.spark, f"{self.output}/_commits/{winner}")
+        return winner
 
     def _list_commits(self, folder: str) -> list[str]:
         return folders.list_names(self.spark, f"{folder}/_commits")

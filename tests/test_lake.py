@@ -1,12 +1,13 @@
 """Versions, change sets and file formats."""
 
 import csv
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from pisolake.sources import tables
+from pisolake.sources import folders, tables
 from pisolake.sources.lake import MAX_CHANGE_SETS, ConcurrentWriteError, Lake
 from pisolake.sources.scratch import CHECKPOINT_SETTING, scratch_path
 from pisolake.sources.tables import Table
@@ -43,6 +44,37 @@ def test_an_open_lake_keeps_its_view_and_refuses_to_overwrite_newer_work(spark,
     assert Lake(spark, path).read(COUNTS).collect() == [(0, 2)]
 
 
+@pytest.mark.parametrize("rival_table", [COUNTS, TOTALS])
+def test_a_rival_between_the_check_and_the_commit_is_never_lost(
+    spark, tmp_path, monkeypatch, rival_table
+):
+    path, claim = str(tmp_path), folders.claim
+
+    def claim_after_a_rival(*arguments):
+        monkeypatch.undo()
+        Lake(spark, path, path).commit({rival_table: counts(spark, 0, 1, 1)})
+        return claim(*arguments)
+
+    monkeypatch.setattr(folders, "claim", claim_after_a_rival)
+    with pytest.raises(ConcurrentWriteError) if rival_table is COUNTS else nullcontext():
+        assert Lake(spark, path, path).publish(COUNTS, counts(spark, 0, 1, 2)).first() == (0, 2)
+    assert Lake(spark, path).read(rival_table).collect() == [(0, 1)]
+
+
+def test_a_job_that_dies_after_its_claim_does_not_block_the_next(spark, tmp_path, monkeypatch):
+    path, claim = str(tmp_path), folders.claim
+
+    def claim_and_die(*arguments):
+        claim(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(folders, "claim", claim_and_die)
+        Lake(spark, path, path).commit({COUNTS: counts(spark, 0, 1, 1)})
+    Lake(spark, path, path).commit({TOTALS: counts(spark, 0, 1, 2)})
+    assert [Lake(spark, path).read(table).first() for table in (COUNTS, TOTALS)] == [(0, 1), (0, 2)]
+
+
 def test_change_sets_replace_by_key_and_are_folded_in(spark, tmp_path):
     lake, expected, layers = Lake(spark, str(tmp_path), str(tmp_path)), {}, []
     for step in range(MAX_CHANGE_SETS + 3):
