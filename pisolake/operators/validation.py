@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pisolake.scaling.rows import keep_where
-from pisolake.sources.tables import Table
+from pisolake.sources.tables import RESULT_PAGES, Table
 
 _INT32_RANGE = (-(2**31), 2**31 - 1)
 
@@ -35,6 +35,26 @@ def enforce_schema(df: DataFrame, table: Table) -> DataFrame:
     return df.withColumn("reject_reason", violation(table, {name: df[name] for name in df.columns}))
 
 
+def split_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of arriving result pages, the readable ones, and each other one once with its reason.
+
+    A page without address or time can't be ordered among the others.
+    """
+    reason = (
+        F.when(F.isnotnull("_corrupt_record"), "unreadable")
+        .when(F.isnull("url"), "no_url")
+        .otherwise("no_time")
+    )
+    is_readable = F.isnull("_corrupt_record") & F.isnotnull("url") & F.isnotnull("fetched_at")
+    refusals = pages.where(~is_readable).select(
+        F.sha2(F.to_json(F.struct("*", F.col("fetched_at").cast("string"))), 256).alias("digest"),
+        *RESULT_PAGES.columns,
+        F.col("_corrupt_record").alias("source_line"),
+        reason.alias("reject_reason"),
+    )
+    return pages.where(is_readable).select(RESULT_PAGES.columns), refusals.distinct()
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     """The rows without a `reject_reason`."""
     return keep_where(checked, F.isnull("reject_reason")).drop("reject_reason")

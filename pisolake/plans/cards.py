@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pisolake.operators import cleansing, extraction
 from pisolake.sources import tables
 from pisolake.sources.lake import Lake
+from pisolake.sources.scratch import checkpoint
 
 _CARD_KEY = ("page_url", "fetched_at", "card_pos")
 
@@ -54,12 +55,11 @@ def infer_lifts(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def quarantine_cards(spark: SparkSession, lake: str, *, output: str | None = None) -> DataFrame:
-    """Set aside the cards that must not be stored, and list the quarantine with its reasons."""
+    """Set aside the cards that must not be stored, and list them with their reasons."""
     store = Lake(spark, lake, output)
-    refused = cleansing.refused_cards(store.read_spread(tables.CARDS))
+    refused = checkpoint(cleansing.refused_cards(store.read_spread(tables.CARDS)))
     store.commit(upsert={tables.REFUSED_CARDS: refused})
-    quarantine = store.read(tables.REFUSED_CARDS)
-    return quarantine.select(*_CARD_KEY, "crawl_id", "href", "p_id", "reject_reason")
+    return refused.select(*_CARD_KEY, "crawl_id", "href", "p_id", "reject_reason")
 
 
 def accepted_observations(

@@ -44,7 +44,8 @@ def read_files(
 ) -> DataFrame:
     """Read a file or a folder of files under the table's declared schema."""
     file_format = _checked_format(file_format or table.file_format)
-    return spark.read.load(path, file_format, table.schema, **_READ_OPTIONS[file_format])
+    rows = spark.read.load(path, file_format, table.schema, **_READ_OPTIONS[file_format])
+    return rows.select(table.columns) if table.partition_by else rows
 
 
 def stream_files(
@@ -69,7 +70,12 @@ def stream_files(
 def write_files(df: DataFrame, table: Table, path: str, file_format: str | None = None) -> None:
     """Write the table's columns to a new folder. An existing folder is an error."""
     file_format = _checked_format(file_format or table.file_format)
-    df.select(table.columns).write.save(path, file_format, **_WRITE_OPTIONS[file_format])
+    rows, partition_by = df.select(table.columns), list(table.partition_by)
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    if table.sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *table.sort_by)
+    rows.write.partitionBy(partition_by).save(path, file_format, **_WRITE_OPTIONS[file_format])
 
 
 def spread(scan: DataFrame, table: Table) -> DataFrame:

@@ -10,6 +10,8 @@ class Table:
 
     In a fed table, rows that agree on `key` are redelivered copies. In a maintained table the key
     is unique. `required`, `int32` and `max_lengths` are the limits that new rows are checked for.
+    Written files lie in folders by `partition_by` and hold their rows in the order of `sort_by`, so
+    that filters on those columns skip data.
     """
 
     name: str
@@ -19,6 +21,8 @@ class Table:
     required: tuple[str, ...] = ()
     int32: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
+    partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -52,6 +56,8 @@ RESULT_PAGES = Table(
     "url string, html string, fetched_at timestamp_ntz, crawl_id string",
     key=("url", "fetched_at"),
 )
+# Result pages as they are loaded. Spark puts a JSON line that it can't read into the last column.
+ARRIVING_PAGES = replace(RESULT_PAGES, schema=f"{RESULT_PAGES.schema}, _corrupt_record string")
 DETAIL_PAGES = Table(
     "detail_pages", "url string, html string, fetched_at timestamp_ntz", key=("url", "fetched_at")
 )
@@ -82,8 +88,9 @@ LISTINGS = Table(
     required=("p_id",),
     int32=("p_id", "precio", "metros", "habitaciones", "planta"),
     max_lengths={"nombre": 255, "poblacion": 255, "url": 255, "descripcion": 4000, "estatus": 255},
+    sort_by=("poblacion", "fecha_crawl"),
 )
-# The listings with the sighting that each row came from, which is null unless a stream wrote it.
+# The listings with the sighting that each row came from, which is null for a fed row.
 TRACED_LISTINGS = replace(LISTINGS, schema=f"{_LISTING}, {_SIGHTING}")
 TOWNS = Table(
     "municipios",
@@ -105,6 +112,11 @@ ACTIVATIONS = Table(
 REFUSED_CARDS = Table(
     "refused_cards", f"{_CARD}, p_id bigint, reject_reason string", key=SIGHTING_ORDER
 )
+REFUSED_PAGES = Table(
+    "refused_pages",
+    f"digest string, {RESULT_PAGES.schema}, source_line string, reject_reason string",
+    key=("digest",),
+)
 REFUSED_DETAIL_PAGES = Table("refused_detail_pages", f"{DETAIL_PAGES.schema}, reject_reason string")
 REFUSED_TOWN_REQUESTS = Table(
     "refused_town_requests", f"{TOWN_REQUESTS.schema}, reject_reason string"
@@ -120,13 +132,17 @@ OBSERVATIONS = Table(
     "observations",
     f"{_SIGHTING}, crawl_id string, municipio_id bigint, {_LISTING}",
     key=SIGHTING_ORDER,
+    sort_by=("fetched_at",),
 )
 LISTING_HISTORY = Table(
     "listing_history",
     "p_id bigint, version_no int, precio int, estatus string, valid_from timestamp_ntz, "
     "valid_to timestamp_ntz, observations bigint",
     key=("p_id", "version_no"),
+    sort_by=("p_id", "version_no"),
 )
+WITHDRAWN_LISTINGS = replace(LISTINGS, name="withdrawn_listings")
+REMAINING_LISTINGS = replace(LISTINGS, name="remaining_listings")
 SCORED_LISTINGS = Table(
     "scored_listings",
     "p_id bigint, precio int, metros int, town_key string, itp bigint, total_compra bigint, "
@@ -135,13 +151,15 @@ SCORED_LISTINGS = Table(
     "c_flow double, c_oncash double, roce double, score_status string",
     key=("p_id",),
 )
-CALCULATOR_INPUTS = Table(
-    "calculator_inputs",
-    "p_id bigint, nombre string, url string, p_compra bigint, itp bigint, reforma bigint, "
-    "notaria bigint, registro bigint, agencia bigint, tasacion bigint, ibi bigint, "
-    "basuras bigint, comunidad bigint, seguros bigint, otros_gastos bigint, alquiler bigint, "
-    "financiado double, plazo bigint, intereses_anuales double",
-    key=("p_id",),
+_INPUTS = (
+    "nombre string, url string, p_compra bigint, itp bigint, reforma bigint, notaria bigint, "
+    "registro bigint, agencia bigint, tasacion bigint, ibi bigint, basuras bigint, "
+    "comunidad bigint, seguros bigint, otros_gastos bigint, alquiler bigint, financiado double, "
+    "plazo bigint, intereses_anuales double"
+)
+CALCULATOR_INPUTS = Table("calculator_inputs", f"p_id bigint, {_INPUTS}", key=("p_id",))
+SCENARIO_INPUTS = Table(
+    "scenario_inputs", f"p_id bigint, scenario_id string, {_INPUTS}", key=("p_id", "scenario_id")
 )
 BOARD = Table(
     "board",
@@ -169,7 +187,8 @@ FETCH_VERDICTS = Table(
     "fetch_verdicts",
     "municipio_id bigint, page_url string, fetched_at timestamp_ntz, block bigint, "
     "fetch_date date, accepted bigint, refused bigint",
-    key=("municipio_id", "page_url", "fetched_at", "block"),
+    key=("fetch_date", "municipio_id", "page_url", "fetched_at", "block"),
+    partition_by=("fetch_date",),
 )
 DAILY_ACTIVITY = Table(
     "daily_activity",
@@ -181,6 +200,7 @@ DAILY_LOOKUPS = Table(
     "daily_lookups",
     "p_id bigint, lookup_date date, block bigint, requests bigint",
     key=("p_id", "lookup_date", "block"),
+    partition_by=("lookup_date",),
 )
 CALCULATOR_DEMAND = Table(
     "calculator_demand",

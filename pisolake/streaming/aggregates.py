@@ -37,7 +37,9 @@ def deal_alerts(
     )
     # Reducing to one row per listing first keeps a promoted listing from skewing the join.
     firsts = earliest(deals, ["p_id"], SIGHTING_ORDER)
-    return firsts.join(listings.select("p_id"), "p_id", "left_anti").select(DEAL_ALERTS.columns)
+    # Spark underestimates one column of a wide table, and would broadcast millions of rows.
+    stored = listings.select("p_id").hint("merge")
+    return firsts.join(stored, "p_id", "left_anti").select(DEAL_ALERTS.columns)
 
 
 def price_levels(cards: DataFrame) -> DataFrame:
@@ -103,7 +105,7 @@ def demand_windows(lookups: DataFrame, changed: DataFrame, listings: DataFrame)
         # A much-requested listing reaches the join as one row a day.
         .groupBy("p_id", day)
         .agg(F.sum(F.bit_count("requests")).alias("requests"))
-        .join(towns, "p_id")
+        .join(towns.hint("merge"), "p_id")
         .withColumn("window_start", F.explode(F.sequence(F.date_sub(day, reach), day)))
         .where(start.isin(_days_around(changed, "lookup_date", reach, 0)))
         .groupBy("town_key", start)

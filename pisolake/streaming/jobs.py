@@ -9,13 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pisolake.operators.extraction import extract_cards
 from pisolake.operators.listings import SHORTLIST, Criteria
-from pisolake.operators.merging import effective_changes, reduce_cards
 from pisolake.operators.scoring import DEFAULTS, Assumptions
 from pisolake.sources import tables
-from pisolake.sources.files import spread, stream_files
+from pisolake.sources.files import stream_files
 from pisolake.sources.lake import Lake
+from pisolake.sources.loading import load_pages
 from pisolake.sources.tables import Table
 from pisolake.streaming import aggregates
 from pisolake.streaming.runner import drain, keep_current, keep_summary_current
@@ -36,15 +35,9 @@ def ingest_pages_stream(
     so a late page never overwrites a newer one, even within the same second.
     """
     store = Lake(spark, lake, output)
-
-    def merge(pages: DataFrame) -> None:
-        batch = reduce_cards(extract_cards(spread(pages, tables.RESULT_PAGES)))
-        changes = effective_changes(store.read_or_empty(tables.TRACED_LISTINGS), batch.listings)
-        store.commit(upsert={tables.TRACED_LISTINGS: changes, tables.REFUSED_CARDS: batch.refused})
-
     source = arrivals or store.feed(tables.RESULT_PAGES)
-    pages = stream_files(spark, tables.RESULT_PAGES, source, file_format, files_per_batch)
-    drain(pages, store, "ingest_pages", merge)
+    pages = stream_files(spark, tables.ARRIVING_PAGES, source, file_format, files_per_batch)
+    drain(pages, store, "ingest_pages", partial(load_pages, store))
     return store.read_or_empty(tables.LISTINGS)
 
 

@@ -8,6 +8,8 @@ from pisolake.operators import cleansing
 from pisolake.plans import cards, investing, site
 from pisolake.sources import tables
 from pisolake.sources.lake import Lake
+from pisolake.streaming import aggregates
+from tests.samples import card
 
 
 @pytest.fixture
@@ -46,3 +48,12 @@ def test_the_shortlist_filters_in_the_scan(spark, sample_lake, plan_of):
 def test_top_rows_are_chosen_before_any_shuffle(spark, sample_lake, plan_of):
     assert "TakeOrderedAndProject" in plan_of(site.listing_board(spark, sample_lake))
     assert "10, Partial" in plan_of(investing.top_deals_per_town(spark, sample_lake))
+
+
+def test_a_batch_reads_only_the_days_that_it_touches(spark, make_lake, plan_of):
+    lake = Lake(spark, make_lake({tables.CARDS: [card(1)]}))
+    changed = aggregates.fetch_verdicts(lake.read(tables.CARDS))
+    for _ in range(2):
+        lake.commit(upsert={tables.FETCH_VERDICTS: changed})
+    plan = plan_of(aggregates.daily_activity(lake.read(tables.FETCH_VERDICTS), changed))
+    assert len(re.findall(r"PartitionFilters: .*fetch_date#\d+ = 2025-01-10", plan)) == 3
