@@ -111,8 +111,11 @@ def observations(
     """The given columns of the accepted cards that satisfy `where`.
 
     Redelivered cards stay repeated, because most aggregates don't mind and removing them costs a
-    shuffle. Call `distinct` on the result where they would be counted.
+    shuffle. Call `distinct` on the result where they would be counted. Published observations may
+    stand in for the cards, and are not cleaned again.
     """
+    if "href" not in cards.columns:
+        return (cards if where is None else cards.where(where)).select(*columns)
     wanted = F.isnull("reject_reason")
     if where is not None:
         wanted &= where

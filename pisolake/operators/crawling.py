@@ -46,14 +46,23 @@ def reachable_pages(
     A chain ends at a page that the run lacks. `parsed_pages` is read several times.
     """
     pages = parsed_pages.select("crawl_id", "url")
-    sources = pages.join(seeds, "url", "left_semi").select(_page("url").alias("node"))
-    links = parsed_pages.where(F.isnotnull(_allowed_link(domains))).select(
-        _page("url").alias("src"), _page("next_url").alias("dst")
-    )
-    reached = hop_distances(sources, links).select("node.*", "depth")
+    sources = pages.join(seeds, "url", "left_semi").select(page_node("url").alias("node"))
+    reached = hop_distances(sources, page_links(parsed_pages, domains)).select("node.*", "depth")
     return reached.join(pages, ["crawl_id", "url"], "left_semi")
 
 
+def page_links(parsed_pages: DataFrame, domains: Sequence[str]) -> DataFrame:
+    """The on-site next links, as edges from `src` to `dst` between the pages of one run."""
+    return parsed_pages.where(F.isnotnull(_allowed_link(domains))).select(
+        page_node("url").alias("src"), page_node("next_url").alias("dst")
+    )
+
+
+def page_node(url: str) -> Column:
+    """A page of one run, as a node of the link graph."""
+    return F.struct("crawl_id", F.col(url).alias("url"))
+
+
 def crawl_run_report(parsed_pages: DataFrame) -> DataFrame:
     """Per run: its fetches, its cards by verdict, and how many accepted cards lack figures."""
     is_card = F.isnotnull("card_pos")
@@ -105,7 +114,3 @@ def seed_coverage(seeds: DataFrame, pages: DataFrame) -> DataFrame:
 
 def _allowed_link(domains: Sequence[str]) -> Column:
     return F.when(is_on_domains(F.col("next_url"), domains), F.col("next_url"))
-
-
-def _page(url: str) -> Column:
-    return F.struct("crawl_id", F.col(url).alias("url"))

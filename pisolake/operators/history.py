@@ -1,67 +1,61 @@
 """What happened to each listing over time, which the latest-state table overwrites.
 
 A promoted listing appears on a large share of all pages, so its sightings are never sorted in one
-task: they are either aggregated before the shuffle or cut into slices of time.
+task: they are either aggregated before the shuffle or cut into slices.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pisolake.functions.towns import town_key
-from pisolake.operators.cleansing import observations
+from pisolake.operators.cleansing import derive_listing_ids, observations
 from pisolake.scaling.heavy_keys import is_heavy, salted_lookup
-from pisolake.scaling.ordering import as_of_join, minute_slices, running
+from pisolake.scaling.ordering import as_of_join, running, sampled_slices
 from pisolake.scaling.quantiles import medians
 from pisolake.sources.scratch import checkpoint
-from pisolake.sources.tables import SIGHTING_ORDER
+from pisolake.sources.tables import LISTING_HISTORY, SIGHTING_ORDER
 
 
 def listing_history(cards: DataFrame) -> DataFrame:
-    """Each listing's versions: periods in which neither its price nor its status changed."""
-    seen = _sightings(cards, "precio", "estatus")
-    heavy, minutes = is_heavy(seen, "p_id"), minute_slices("fetched_at")
+    """Each listing's versions: periods in which neither its price nor its status changed.
+
+    One shuffle finds the versions within each slice. Only those of sliced listings are stitched.
+    """
     state = F.struct("precio", "estatus")
-    starts = running(
-        seen,
-        ["p_id"],
-        SIGHTING_ORDER,
-        minutes,
-        before={"previous": (F.max, F.struct(*SIGHTING_ORDER, state.alias("state")))},
-        after={"later": (F.sum, F.lit(1))},
-        heavy=heavy,
-    ).where(~state.eqNullSafe(F.col("previous.state")))
-    # `left` counts a listing's observations from a start on, so it falls from version to version.
-    starts = starts.select("p_id", "fetched_at", "precio", "estatus", _from_one("later", "left"))
-    versions = running(
-        checkpoint(starts).withColumn("order", -F.col("left")),
-        ["p_id"],
-        ["order"],
-        minutes,
-        before={"earlier": (F.sum, F.lit(1))},
-        after={"valid_to": (F.min, F.col("fetched_at")), "left_next": (F.max, F.col("left"))},
-        heavy=heavy,
-    )
-    return versions.select(
-        "p_id",
-        _from_one("earlier", "version_no").cast("int"),
-        "precio",
-        "estatus",
-        F.col("fetched_at").alias("valid_from"),
-        "valid_to",
-        (F.col("left") - F.zeroifnull("left_next")).alias("observations"),
+    in_slice = Window.partitionBy("p_id", "slice").orderBy(*SIGHTING_ORDER)
+    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    versions = checkpoint(
+        _sliced_sightings(cards)
+        .withColumns(
+            {
+                "previous": F.lag(state).over(in_slice),
+                "left": F.count("*").over(whole_slice) - F.row_number().over(in_slice) + 1,
+            }
+        )
+        .where(~state.eqNullSafe(F.col("previous")))
+        .select(
+            "p_id",
+            "slice",
+            F.row_number().over(in_slice).alias("version_no"),
+            "precio",
+            "estatus",
+            F.col("fetched_at").alias("valid_from"),
+            F.lead("fetched_at").over(in_slice).alias("valid_to"),
+            (F.col("left") - F.lead("left", default=0).over(in_slice)).alias("observations"),
+        )
     )
+    whole = versions.where(F.isnull("slice")).select(LISTING_HISTORY.columns)
+    return whole.unionByName(_stitched(versions.where(F.isnotnull("slice"))))
 
 
 def status_transitions(cards: DataFrame) -> DataFrame:
     """How often listings move from one status to another, and what their price does then."""
-    seen = _sightings(cards, "precio", "estatus")
     steps = running(
-        seen,
+        checkpoint(_sliced_sightings(cards)),
         ["p_id"],
         SIGHTING_ORDER,
-        minute_slices("fetched_at"),
+        F.col("slice"),
         before={"previous": (F.max, F.struct(*SIGHTING_ORDER, "precio", "estatus"))},
-        heavy=is_heavy(seen, "p_id"),
     )
     price, price_before = F.col("precio"), F.col("previous.precio")
     moves = checkpoint(
@@ -103,9 +97,9 @@ def listing_spans(cards: DataFrame) -> DataFrame:
     )
 
 
-def listing_lifetimes(cards: DataFrame) -> DataFrame:
-    """`listing_spans` with `is_delisted`: whether its last search was crawled on a later day."""
-    spans, search = listing_spans(cards), "municipio_id"
+def listing_lifetimes(spans: DataFrame, cards: DataFrame) -> DataFrame:
+    """Add `is_delisted` to `listing_spans`: whether its last search has cards of a later day."""
+    search = "municipio_id"
     last_visits = cards.groupBy(search).agg(F.max(F.to_date("fetched_at")).alias("last_visit"))
     visited = salted_lookup(spans, last_visits, search, is_heavy(cards, search), "p_id")
     is_delisted = F.col("last_visit") > F.col("last_seen")
@@ -157,9 +151,42 @@ def reconcile_detail_prices(detail_homes: DataFrame, cards: DataFrame) -> DataFr
     )
 
 
-def _sightings(cards: DataFrame, *columns: str) -> DataFrame:
-    return checkpoint(observations(cards, ["p_id", *SIGHTING_ORDER, *columns]).distinct())
+def _sliced_sightings(cards: DataFrame) -> DataFrame:
+    """The distinct observations' prices and statuses, partitioned by listing and `slice`."""
+    identified = cards if "p_id" in cards.columns else derive_listing_ids(cards)
+    seen = observations(cards, ["p_id", *SIGHTING_ORDER, "precio", "estatus"])
+    sliced = seen.withColumn("slice", sampled_slices(identified, "p_id", SIGHTING_ORDER))
+    return sliced.repartition("p_id", "slice").distinct()
 
 
-def _from_one(count: str, name: str) -> Column:
-    return (F.zeroifnull(count) + 1).alias(name)
+def _stitched(versions: DataFrame) -> DataFrame:
+    """Number versions across slices, and join those that go on over a border."""
+    version = F.struct("version_no", F.struct("precio", "estatus").alias("state"))
+    along = Window.partitionBy("p_id").orderBy("slice")
+    goes_on = F.col("first").eqNullSafe(F.lag("last").over(along)).cast("int")
+    slices = (
+        versions.groupBy("p_id", "slice")
+        .agg(
+            F.count("*").alias("versions"),
+            F.min(version)["state"].alias("first"),
+            F.max(version)["state"].alias("last"),
+            F.min("valid_from").alias("starts_at"),
+        )
+        .withColumn("added", F.col("versions") - goes_on)
+        .select(
+            "p_id",
+            "slice",
+            (F.sum("added").over(along) - F.col("versions")).cast("int").alias("shift"),
+            F.lead("starts_at").over(along).alias("ends_at"),
+        )
+    )
+    return (
+        versions.join(slices, ["p_id", "slice"])
+        .withColumn("version_no", F.col("version_no") + F.col("shift"))
+        .groupBy("p_id", "version_no", "precio", "estatus")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by(F.coalesce("valid_to", "ends_at"), "slice").alias("valid_to"),
+            F.sum("observations").alias("observations"),
+        )
+    )

@@ -1,4 +1,8 @@
-"""Jobs that follow listings and towns through time, from the archive of raw cards."""
+"""Jobs that follow listings and towns through time, from the archive of raw cards.
+
+With `source="observations"` a job reads the table that `accepted_observations` has published to the
+lake, instead of cleaning all cards again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,60 +12,68 @@ from pisolake.sources import tables
 from pisolake.sources.lake import Lake
 
 
-def listing_history(spark: SparkSession, lake: str, *, output: str | None = None) -> DataFrame:
+def listing_history(
+    spark: SparkSession, lake: str, *, source: str = "cards", output: str | None = None
+) -> DataFrame:
     """Publish each listing's price and status history, as versions with validity periods."""
     store = Lake(spark, lake, output)
-    versions = history.listing_history(store.read_spread(tables.CARDS))
+    versions = history.listing_history(_cards(store, source))
     return store.publish(tables.LISTING_HISTORY, versions)
 
 
-def listing_lifetimes(spark: SparkSession, lake: str) -> DataFrame:
+def listing_lifetimes(spark: SparkSession, lake: str, *, source: str = "cards") -> DataFrame:
     """When each listing was first and last seen, how its price moved and whether it has gone."""
-    return history.listing_lifetimes(_cards(spark, lake))
+    store = Lake(spark, lake)
+    spans = history.listing_spans(_cards(store, source))
+    return history.listing_lifetimes(spans, store.read(tables.CARDS))
 
 
-def status_transitions(spark: SparkSession, lake: str) -> DataFrame:
+def status_transitions(spark: SparkSession, lake: str, *, source: str = "cards") -> DataFrame:
     """How often listings move between free, occupied, auctioned and let, and at what price."""
-    return history.status_transitions(_cards(spark, lake))
+    return history.status_transitions(_cards(Lake(spark, lake), source))
 
 
-def time_on_market_curve(spark: SparkSession, lake: str) -> DataFrame:
+def time_on_market_curve(spark: SparkSession, lake: str, *, source: str = "cards") -> DataFrame:
     """The chance, by status, that a listing is still on the market after so many days."""
-    return history.time_on_market_curve(listing_lifetimes(spark, lake))
+    return history.time_on_market_curve(listing_lifetimes(spark, lake, source=source))
 
 
 def reconcile_detail_prices(
-    spark: SparkSession, lake: str, *, host: str = PORTAL_HOST
+    spark: SparkSession, lake: str, *, source: str = "cards", host: str = PORTAL_HOST
 ) -> DataFrame:
     """Each detail page's price against what the result cards last showed for that listing."""
     homes = calculator.detail_homes(Lake(spark, lake).read_spread(tables.DETAIL_PAGES), host)
-    return history.reconcile_detail_prices(homes, _cards(spark, lake))
+    return history.reconcile_detail_prices(homes, _cards(Lake(spark, lake), source))
 
 
-def market_turnover(spark: SparkSession, lake: str) -> DataFrame:
+def market_turnover(spark: SparkSession, lake: str, *, source: str = "cards") -> DataFrame:
     """Each visit to a search against the one before: how many listings arrived, stayed and went."""
-    return trends.market_turnover(_cards(spark, lake))
+    return trends.market_turnover(_cards(Lake(spark, lake), source))
 
 
-def recrawl_backlog(spark: SparkSession, lake: str) -> DataFrame:
+def recrawl_backlog(spark: SparkSession, lake: str, *, source: str = "cards") -> DataFrame:
     """The changes that each search has probably had since its last visit, to spend fetches well."""
-    return trends.recrawl_backlog(market_turnover(spark, lake))
+    return trends.recrawl_backlog(market_turnover(spark, lake, source=source))
 
 
-def daily_inventory(spark: SparkSession, lake: str) -> DataFrame:
+def daily_inventory(spark: SparkSession, lake: str, *, source: str = "cards") -> DataFrame:
     """The stock of homes on the market in each town on every day, also between crawls."""
-    return trends.daily_inventory(history.listing_spans(_cards(spark, lake)))
+    return trends.daily_inventory(history.listing_spans(_cards(Lake(spark, lake), source)))
 
 
-def monthly_town_prices(spark: SparkSession, lake: str) -> DataFrame:
+def monthly_town_prices(spark: SparkSession, lake: str, *, source: str = "cards") -> DataFrame:
     """Each town's monthly median and mean price per square metre, with the monthly move."""
-    return trends.monthly_town_prices(_cards(spark, lake))
+    return trends.monthly_town_prices(_cards(Lake(spark, lake), source))
 
 
-def same_listing_price_index(spark: SparkSession, lake: str) -> DataFrame:
+def same_listing_price_index(spark: SparkSession, lake: str, *, source: str = "cards") -> DataFrame:
     """A monthly asking-price index per town that a changing mix of homes doesn't move."""
-    return trends.same_listing_price_index(_cards(spark, lake))
+    return trends.same_listing_price_index(_cards(Lake(spark, lake), source))
 
 
-def _cards(spark: SparkSession, lake: str) -> DataFrame:
-    return Lake(spark, lake).read_spread(tables.CARDS)
+def _cards(store: Lake, source: str) -> DataFrame:
+    if source == tables.OBSERVATIONS.name:
+        return store.read(tables.OBSERVATIONS)
+    if source != tables.CARDS.name:
+        raise ValueError(f"Unknown source {source!r}; use 'cards' or 'observations'.")
+    return store.read_spread(tables.CARDS)

@@ -3,18 +3,48 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from pisolake.scaling.blocks import BLOCK_ROWS, search_blocks
 from pisolake.sources.scratch import write_scratch_table
 
 # Hops are doubled only while that multiplies the number of edges by no more than this.
 MAX_HOP_GROWTH = 4
 
 
-def hop_distances(sources: DataFrame, edges: DataFrame) -> DataFrame:
+def hop_distances(sources: DataFrame, edges: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The fewest directed edges (`src`, `dst`) from any source `node` to each reachable one.
 
-    Returns `node` and `depth`. Each pass extends what is known by hops of one length, and then
-    joins the hops to themselves to double that length, so a chain of a million nodes takes twenty
-    passes. Where many paths cross and doubling would multiply the hops, their length stays.
+    Returns `node` and `depth`. One pass finishes the chains that lie within a block of neighbouring
+    nodes, and only those that cross a border enter the loop.
+    """
+    depths, sources, edges = search_blocks(sources, edges, block_rows)
+    return depths if sources.isEmpty() else depths.union(_distances_by_doubling(sources, edges))
+
+
+def reachable_pairs(sources: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each `source` with itself and every `node` that directed edges lead to from it.
+
+    Each pass extends all pairs by the hops, and then lengthens the hops through the nodes that have
+    a single one. So hops double along a chain, and their number never grows.
+    """
+    edges = hops = write_scratch_table(edges.select("src", "dst").distinct())
+    pairs, known = sources.select(F.col("node").alias("source"), "node"), -1
+    while True:
+        steps = edges.union(hops).toDF("node", "next")
+        further = pairs.join(steps, "node").select("source", "next")
+        pairs = write_scratch_table(pairs.union(further).distinct())
+        previous, known = known, pairs.count()
+        if known == previous:
+            return pairs
+        only = hops.groupBy("src").agg(F.when(F.count("*") == 1, F.min("dst"))).toDF("dst", "next")
+        longer = hops.join(only, "dst", "left").selectExpr("src", "coalesce(next, dst) AS dst")
+        hops = write_scratch_table(longer)
+
+
+def _distances_by_doubling(sources: DataFrame, edges: DataFrame) -> DataFrame:
+    """Extend what is known by hops of one length, and join the hops to themselves to double it.
+
+    A chain of a million nodes takes twenty passes. Where many paths cross and doubling would
+    multiply the hops, their length stays.
     """
     # A known depth is stored as a path without a `src`, so that one join extends depths and hops.
     is_depth = F.isnull("src")

@@ -1,8 +1,8 @@
 """Nearest neighbours in three dimensions, within groups of any size.
 
-A group's points are ordered along a Z-order curve and cut into tiles of bounded size. The search
-is exact within a tile, so it is exact for a group that fits one. In a larger group only points at
-a tile's border can miss a closer neighbour.
+A group's points are ordered along a Z-order curve and cut into tiles of bounded size. Each point is
+first given the neighbours within its own tile. It then visits every other tile whose bounding box
+is nearer than the last of those, so the result is exact however large the group is.
 """
 
 import sys
@@ -10,13 +10,13 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pisolake.scaling.ordering import number_rows
 from pisolake.sources.scratch import write_scratch_table
 
-# The tile search travels with each task, so executors don't need this package installed.
+# The tile searches travel with each task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TILE_SIZE = 8192
@@ -34,6 +34,9 @@ _BIT_SPREAD = (
     (2, 0x1249249249249249),
 )
 _QUERIES_AT_ONCE = 64
+# The boxes of a group's tiles are nested, with 2**4 boxes in each box of the next level.
+_NESTING_BITS = 4
+_FOUND = "group string, id bigint, neighbour bigint, distance double"
 
 
 def nearest_neighbours(points: DataFrame, k: int, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -51,16 +54,56 @@ def nearest_neighbours(points: DataFrame, k: int, tile_size: int = TILE_SIZE) ->
     )
     # Tiles of a group are equally large, so none is left with too few points.
     first, size = F.col("first"), F.col("size")
-    tile = first + F.floor((F.col("position") - first) * F.ceil(size / tile_size) / size)
-    return (
-        numbered.join(groups, "group")
-        .select("group", tile.alias("tile"), "position", "id", *_AXES)
-        .groupBy("tile")
-        .applyInArrow(
-            lambda rows: _search_tile(rows, k),
-            "group string, id bigint, rank int, neighbour bigint, distance double",
-        )
+    tile = F.floor((F.col("position") - first) * F.ceil(size / tile_size) / size)
+    tiled = numbered.join(groups, "group").select(
+        "group", tile.alias("tile"), "position", "id", *_AXES
+    )
+    found = tiled.groupBy("group", "tile").applyInArrow(lambda rows: _search_tile(rows, k), _FOUND)
+
+    last_tile = ((groups.agg(F.max(size)).first()[0] or 1) - 1) // tile_size
+    if last_tile:
+        found = write_scratch_table(found)
+        reaches = found.groupBy("id").agg(F.max("distance").alias("reach"))
+        visits = _visits(tiled, reaches, last_tile)
+        found = found.union(_search_visited(tiled, visits, k, tile_size))
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour"))
+    ranked = found.select("group", "id", rank.alias("rank"), "neighbour", "distance")
+    return ranked.where(F.col("rank") <= k)
+
+
+def _visits(tiled: DataFrame, reaches: DataFrame, last_tile: int) -> DataFrame:
+    """Each point with every other `tile` within its reach, found by descending nested boxes."""
+    corners = {f"{axis}_{end.__name__}": (axis, end) for axis in _AXES for end in (F.min, F.max)}
+    boxes = write_scratch_table(
+        tiled.groupBy("group", "tile").agg(*(end(a).alias(n) for n, (a, end) in corners.items()))
     )
+    gaps = (F.expr(f"greatest({axis}_min - {axis}, {axis} - {axis}_max, 0)") for axis in _AXES)
+    within_reach = F.sqrt(sum(gap * gap for gap in gaps)) < F.col("reach")
+
+    visits = tiled.join(reaches, "id").withColumn("box", F.lit(0))
+    for shift in reversed(range(0, last_tile.bit_length(), _NESTING_BITS)):
+        level = boxes.groupBy(
+            "group",
+            F.shiftright("tile", shift + _NESTING_BITS).alias("box"),
+            F.shiftright("tile", shift).alias("inner"),
+        ).agg(*(end(name).alias(name) for name, (_, end) in corners.items()))
+        reached = visits.join(write_scratch_table(level), ["group", "box"]).where(within_reach)
+        visits = reached.withColumn("box", F.col("inner")).select(visits.columns)
+    others = visits.where(F.col("box") != F.col("tile")).withColumn("tile", F.col("box"))
+    return write_scratch_table(others.select(*tiled.columns, "reach"))
+
+
+def _search_visited(tiled: DataFrame, visits: DataFrame, k: int, tile_size: int) -> DataFrame:
+    """A much-visited tile is copied, so that no task gets more than about a tile of visitors."""
+    tile = ["group", "tile"]
+    copies = write_scratch_table(
+        visits.groupBy(tile).agg(F.ceil(F.count("*") / tile_size).alias("copies"))
+    )
+    every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+    residents = tiled.join(copies, tile).withColumn("copy", every_copy)
+    visitors = visits.join(copies, tile).withColumn("copy", F.pmod(F.xxhash64("id"), "copies"))
+    meetings = visitors.unionByName(residents, allowMissingColumns=True).groupBy(*tile, "copy")
+    return meetings.applyInArrow(lambda rows: _search_for_visitors(rows, k), _FOUND)
 
 
 def _add_curve(points: DataFrame) -> DataFrame:
@@ -80,38 +123,56 @@ def _add_curve(points: DataFrame) -> DataFrame:
 
 
 def _search_tile(tile: pa.Table, k: int) -> pa.Table:
+    """The neighbours within a short run of the curve bound the box that is worth searching."""
     tile = tile.sort_by("position")
-    ids = tile["id"].to_numpy()
-    points = np.stack([tile[axis].to_numpy() for axis in _AXES])
-    k = min(k, len(ids) - 1)
-    runs = np.array_split(np.arange(len(ids)), max(1, len(ids) // max(_QUERIES_AT_ONCE, k + 1)))
-    nearest, distances = map(np.vstack, zip(*(_search_run(points, run, k) for run in runs)))
-    neighbours = ids[nearest]
-    ranking = np.lexsort((neighbours, distances))
-    return pa.table(
-        {
-            "group": pa.repeat(tile["group"][0], neighbours.size),
-            "id": np.repeat(ids, k),
-            "rank": np.tile(np.arange(1, k + 1, dtype=np.int32), len(ids)),
-            "neighbour": np.take_along_axis(neighbours, ranking, axis=1).ravel(),
-            "distance": np.take_along_axis(distances, ranking, axis=1).ravel(),
-        }
-    )
+    points, everyone = _coordinates(tile), np.arange(len(tile))
+    found = []
+    for run in np.array_split(everyone, max(1, len(tile) // max(_QUERIES_AT_ONCE, k + 1))):
+        _, _, distances = _nearest(points, run, run, k)
+        reach = distances.reshape(len(run), -1).max(axis=1, initial=0)
+        found.append(_nearest(points, run, _within(points, run, reach, everyone), k))
+    return _pairs(tile, found)
+
+
+def _search_for_visitors(rows: pa.Table, k: int) -> pa.Table:
+    rows = rows.sort_by("position")
+    points, reach = _coordinates(rows), rows["reach"].to_numpy()
+    residents, visitors = np.flatnonzero(np.isnan(reach)), np.flatnonzero(~np.isnan(reach))
+    found = []
+    for run in np.array_split(visitors, max(1, len(visitors) // _QUERIES_AT_ONCE)):
+        nearest = _nearest(points, run, _within(points, run, reach[run], residents), k)
+        is_closer = nearest[2] < reach[nearest[0]]
+        found.append([column[is_closer] for column in nearest])
+    return _pairs(rows, found)
+
+
+def _coordinates(rows: pa.Table) -> np.ndarray:
+    return np.stack([rows[axis].to_numpy() for axis in _AXES])
 
 
-def _search_run(points: np.ndarray, run: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Neighbours for a run of the curve. Those within the run bound the box worth searching."""
-    reach = _nearest(points, run, run, k)[1].max(axis=1, initial=0) + 1e-12
-    low = (points[:, run] - reach).min(axis=1, keepdims=True)
-    high = (points[:, run] + reach).max(axis=1, keepdims=True)
-    in_box = np.flatnonzero(((points >= low) & (points <= high)).all(axis=0))
-    return _nearest(points, run, in_box, k)
+def _within(
+    points: np.ndarray, queries: np.ndarray, reach: np.ndarray, candidates: np.ndarray
+) -> np.ndarray:
+    """The candidates in the box around all that the queries can reach."""
+    low = (points[:, queries] - reach).min(axis=1, keepdims=True, initial=np.inf) - 1e-9
+    high = (points[:, queries] + reach).max(axis=1, keepdims=True, initial=-np.inf) + 1e-9
+    return candidates[((points >= low) & (points <= high)).all(axis=0)[candidates]]
 
 
 def _nearest(
     points: np.ndarray, queries: np.ndarray, candidates: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each query with each of its k nearest candidates but itself, and their distance."""
     squares = sum((axis[queries, None] - axis[candidates]) ** 2 for axis in points)
-    squares[np.arange(len(queries)), np.searchsorted(candidates, queries)] = np.inf
-    best = np.argpartition(squares, k, axis=1)[:, :k]
-    return candidates[best], np.sqrt(np.take_along_axis(squares, best, axis=1))
+    squares[queries[:, None] == candidates] = np.inf
+    best = np.argpartition(squares, k, axis=1)[:, :k] if len(candidates) > k else squares.argsort()
+    rows, columns = np.nonzero(np.take_along_axis(squares, best, axis=1) < np.inf)
+    chosen = best[rows, columns]
+    return queries[rows], candidates[chosen], np.sqrt(squares[rows, chosen])
+
+
+def _pairs(rows: pa.Table, found: list) -> pa.Table:
+    queries, neighbours, distances = map(np.concatenate, zip(*found, strict=True))
+    pairs = rows.select(["group", "id"]).take(queries)
+    pairs = pairs.append_column("neighbour", rows["id"].take(neighbours))
+    return pairs.append_column("distance", pa.array(distances))

@@ -1,14 +1,18 @@
 """Running aggregates, as-of joins and row numbers over groups of any size."""
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pisolake.functions.dates import elapsed_seconds
-from pisolake.scaling.heavy_keys import is_heavy
 from pisolake.sources.scratch import checkpoint
 
+# Slices of frequent keys end at a sample of rows: so many per shuffle partition, up to a limit.
+_BOUNDS_PER_PARTITION = 16
+_MAX_BOUNDS = 10_000
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 _BANDS_PER_DOUBLING = 64
 # Greater than minus the base-2 logarithm of any positive double, so that bands keep their sign.
 _EXPONENT_OFFSET = 1100
@@ -25,14 +29,13 @@ def running(
     slices: Column,
     before: Aggregates | None = None,
     after: Aggregates | None = None,
-    heavy: Column | None = None,
 ) -> DataFrame:
     """Add aggregates over the rows of the same key strictly `before` or `after` each row.
 
     An ordinary window sorts a whole key in one task. Here `slices`, which must never decrease
     along `order`, cuts the key into pieces that are sorted apart. Each piece is led by one extra
-    row that carries the aggregates of the other pieces. If `heavy` is given, only the keys that
-    satisfy it are cut. `df` is read twice, so checkpoint it if it is costly.
+    row that carries the aggregates of the other pieces. A key whose slice is null throughout isn't
+    cut. `df` is read twice, so checkpoint it if it is costly.
     """
     before, after = before or {}, after or {}
     aggregates = {**before, **after}
@@ -45,14 +48,10 @@ def running(
             columns |= {name: function(name).over(frame) for name, (function, _) in group.items()}
         return columns
 
-    rows = df.withColumns(
-        {
-            "_slice": slices if heavy is None else F.when(heavy, slices),
-            **{name: value for name, (_, value) in aggregates.items()},
-        }
-    )
+    values = {name: value for name, (_, value) in aggregates.items()}
+    rows = df.withColumns({"_slice": slices, **values})
     carriers = (
-        (rows if heavy is None else rows.where(heavy))
+        rows.where(F.isnotnull("_slice"))
         .groupBy(*keys, "_slice")
         .agg(*(function(name).alias(name) for name, (function, _) in aggregates.items()))
         .withColumns({**aggregated([*keys], [], ["_slice"]), "_carrier": F.lit(True)})
@@ -65,9 +64,39 @@ def running(
     )
 
 
-def minute_slices(moment: str) -> Column:
-    """Slices for `running` over rows in time order."""
-    return F.floor(elapsed_seconds(F.col(moment)) / 60)
+def sampled_slices(df: DataFrame, key: str, order: Sequence[str]) -> Column:
+    """Slices for `running` that cut frequent keys by ranges of the whole `order`; else null.
+
+    The ranges end at a bounded sample of rows, which a job collects. A key is frequent if the
+    sample has it twice, and each slice is then a small part of a shuffle partition.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.struct(key, *order)
+    sample = (
+        df.select(key, *order)
+        .orderBy(F.xxhash64(place))
+        .limit(min(_MAX_BOUNDS, _BOUNDS_PER_PARTITION * partitions))
+        .select(key, F.to_json(place, _EXACT_TIMES))
+        .collect()
+    )
+    frequent = [value for value, count in Counter(row[0] for row in sample).items() if count > 1]
+    if not frequent:
+        return F.lit(None).cast("int")
+    places = f"[{','.join(row[1] for row in sample)}]"
+    array_type = df.select(F.array(place)).schema[0].dataType
+    bounds = F.sort_array(F.from_json(F.lit(places), array_type, _EXACT_TIMES))
+
+    def bisect(passed: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, passed + step - 1) <= place, passed + step).otherwise(passed)
+
+    steps = F.lit([2**power for power in reversed(range(len(sample).bit_length()))])
+    is_frequent = F.when(F.isnull(key), None in frequent).otherwise(F.col(key).isin(frequent))
+    return F.when(is_frequent, F.aggregate(steps, F.lit(0), bisect))
+
+
+def in_ranges(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Cut rows without ties into balanced ranges along `order`, whose numbers serve as slices."""
+    return checkpoint(df.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
 
 
 def value_bands(value: Column) -> Column:
@@ -88,18 +117,17 @@ def as_of_join(
     instants = facts.groupBy(key, F.col(order[0]).alias(at)).agg(
         F.max(F.struct(*order, *others)).alias(name)
     )
-    timeline = checkpoint(
-        probes.withColumn("_probe", F.lit(True)).unionByName(instants, allowMissingColumns=True)
-    )
+    # A hash orders the probes of one instant, so that even those can be cut into slices.
+    marked = probes.withColumn("_probe", F.xxhash64(*probes.columns))
+    timeline = checkpoint(marked.unionByName(instants, allowMissingColumns=True))
     matched = running(
         timeline,
         [key],
         [at, "_probe"],
-        minute_slices(at),
+        sampled_slices(timeline, key, [at, "_probe"]),
         before={name: (F.max, F.col(name))},
-        heavy=is_heavy(timeline, key),
     )
-    return matched.where("_probe").drop("_probe")
+    return matched.where(F.isnotnull("_probe")).drop("_probe")
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Spark's `median` and `percentile` keep all of a group's values in the memory of one task. Here a
 first pass counts the values in narrow bands, which tells in which band each wanted position lies.
-A second pass keeps only those bands, about a hundredth of a large group, and ranks their distinct
-values. The input is read twice, so checkpoint it if it is costly.
+A second pass keeps only those bands, usually a hundredth of a large group, and ranks their distinct
+values in balanced ranges, so even a group that lies within one band is spread over many tasks.
+The input is read twice, so checkpoint it if it is costly.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pisolake.scaling.ordering import value_bands
+from pisolake.scaling.ordering import in_ranges, running, value_bands
 from pisolake.sources.scratch import write_scratch_table
 
 
@@ -53,15 +54,16 @@ def order_statistics(
         .where(reduce(or_, holds_position, size == 0))
         .drop("_count")
     )
-    by_value = Window.partitionBy(*keys, "band").orderBy("_value")
-    return (
+    values = (
         rows.select("_band", "_value")
         .join(wanted, "_band")
         .select("_band.*", "_value", "_below", "size", *totals)
         .groupBy(*keys, "band", "_value", "_below", "size", *totals)
         .agg(F.count("*").alias("_count"))
-        .repartition(*keys)
-        .withColumn("_rank", below + F.sum(count).over(by_value))
+    )
+    return (
+        count_smaller(values, [*keys, "band"])
+        .withColumn("_rank", below + F.zeroifnull("_smaller") + count)
         .groupBy(*keys, "size", *totals)
         .agg(
             *(
@@ -72,6 +74,13 @@ def order_statistics(
     )
 
 
+def count_smaller(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each distinct `_value` of a key, add up the `_count` of those that are `_smaller`."""
+    ranged = in_ranges(values, [*keys, "_value"], "_range")
+    smaller = {"_smaller": (F.sum, F.col("_count"))}
+    return running(ranged, keys, ["_value"], F.col("_range"), before=smaller)
+
+
 def medians(df: DataFrame, keys: Sequence[str], value: Column, **totals: Column) -> DataFrame:
     """`order_statistics` with the `median`: the mean of the middle two for an even size."""
     middle = {"_low": lambda size: F.ceil(size / 2), "_high": lambda size: F.floor(size / 2) + 1}

@@ -151,3 +151,18 @@ def test_update_dates_match_brute_force(spark, lake):
     ]
     assert any(row[3] for row in expected)
     assert_same_rows(cards.parse_update_dates(spark, lake), expected)
+
+
+@pytest.mark.parametrize(
+    ("written", "meant"),
+    [
+        ("pagina=2&region=5&currency=eur&copy=1", "pagina=2&region=5&currency=eur&copy=1"),
+        ("a=1&amp;region=5&#38;b=2&amp;amp;", "a=1&region=5&b=2&amp;"),
+        ("a=&copy;&b=&copy&c=&notit;&d=&reg", "a=©&b=©&c=&notit;&d=®"),
+    ],
+)
+def test_references_in_links_follow_the_rule_for_attributes(written, meant):
+    link = f'<a class="item-link icon-arrow-right-after" href="?{written}">'
+    html = f'<div class="item-info-container">{link}'
+    ((href, *_),), next_url = read_result_page("https://listings.example/", html)
+    assert href == next_url == f"https://listings.example/?{meant}"
