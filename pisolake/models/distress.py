@@ -16,8 +16,13 @@ DISTRESSED_STATUSES = ("Ocupado", "Subasta")
 
 # The chance of hidden distress before any evidence, and the most that wording alone can prove.
 _BASE_SHARE, _HIGHEST_SHARE = 0.005, 0.97
-# Matches each word, and captures it with the next one if only a space lies between them.
-_WORD_PAIR = r"(?=(\p{L}++ \p{L}++))\p{L}++ |\p{L}++"
+# Spanish articles, prepositions, pronouns and auxiliaries, which say nothing by themselves.
+FILLER_WORDS = """a al con de del desde el en es está ha han hasta hay la las lo los muy ni no o
+    para por puede pueden que se sin son su sus tiene un una y""".split()
+# Matches each word, and captures it with the next one if only a space lies between them and they
+# aren't both fillers.
+_FILLER = rf"(?:{'|'.join(FILLER_WORDS)})(?!\p{{L}})"
+_WORD_PAIR = rf"(?!{_FILLER} {_FILLER})(?=(\p{{L}}++ \p{{L}}++))\p{{L}}++ |\p{{L}}++"
 _MIN_PHRASE_USES = 5
 # A phrase's discount must exceed this many standard errors, as thousands of phrases are tried.
 _SIGNIFICANCE = 4.0

@@ -4,25 +4,20 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pisolake.models.regression import assemble, clamp
+from pisolake.models.regression import assemble
 from pisolake.operators.listings import LOWEST_REAL_PRICE, SMALLEST_REAL_AREA
 from pisolake.sources.scratch import checkpoint
 
 SEGMENTS = 6
 
 _AXES = ("size", "price_level", "rooms")
-_CELLS_PER_DEVIATION = 20
-# Points further out than this many deviations are moved in for fitting, so that a few typos can't
-# claim a segment of their own, unless that would hide more than this share of the variance.
-_FITTING_RANGE = 5.0
-_NEGLIGIBLE_VARIANCE = 0.05
 
 
 def market_segments(listings: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> DataFrame:
     """Each home's `segment`, and its `distance` from the segment's mean in standard deviations.
 
-    The iterations run on a fine grid of weighted cells, so their cost hardly grows with the number
-    of homes. Every home is then assigned by its own exact point.
+    The centres are fitted to the exact points of all homes. Outliers aren't moved or left out, so
+    a few that dominate an axis get a segment of their own.
     """
     points = _standardized_points(listings)
     centres = _fit_centres(points, segments, seed)
@@ -55,20 +50,10 @@ def _standardized_points(listings: DataFrame) -> DataFrame:
 
 
 def _fit_centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
-    cells = checkpoint(
-        points.groupBy(*(F.floor(F.col(axis) * _CELLS_PER_DEVIATION) for axis in _AXES))
-        .agg(*(F.avg(axis).alias(axis) for axis in _AXES), F.count("*").alias("homes"))
-        .select(*_AXES, "homes")
-    )
-    moved_in = {axis: clamp(F.col(axis), -_FITTING_RANGE, _FITTING_RANGE) for axis in _AXES}
-    moved_by = _squared_distance(list(moved_in.values()))
-    (far_share,) = cells.agg(F.sum(moved_by * F.col("homes")) / F.sum("homes") / len(_AXES)).first()
-    if far_share is None:
+    vectors = checkpoint(assemble(points, list(_AXES)).select("features"))
+    if vectors.isEmpty():
         return [[0.0] * len(_AXES)]
-    if far_share < _NEGLIGIBLE_VARIANCE:
-        cells = cells.withColumns(moved_in)
-    k_means = KMeans(k=segments, weightCol="homes", seed=seed, maxIter=40, tol=5e-3, solver="row")
-    model = k_means.fit(assemble(cells, list(_AXES)))
+    model = KMeans(k=segments, seed=seed, maxIter=40, tol=5e-3, solver="row").fit(vectors)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

@@ -189,6 +189,10 @@ def test_hidden_distress_is_found_by_its_euphemisms(spark, make_lake):
     assert len(rows) == len(undeclared)
     flagged = {row.p_id for row in rows if row.is_flagged}
     assert -1 in flagged and len(flagged & hidden) >= 0.9 * max(len(flagged), len(hidden))
+    assert {row.telling_phrase for row in rows if row.is_flagged and row.p_id in hidden} == {
+        "hay llaves",
+        "venta judicial",
+    }
 
 
 def test_forecasts_beat_the_last_value_on_held_out_months(spark, large_lake):
