@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from pisolake.functions.urls import PORTAL_HOST, detail_page_id
 from pisolake.operators.extraction import extract_details
+from pisolake.operators.scenarios import score_scenarios
 from pisolake.operators.scoring import DEFAULTS, Assumptions, score_homes
 from pisolake.scaling.heavy_keys import is_heavy, salted_lookup
 from pisolake.scaling.ordering import as_of_join
+from pisolake.sources.scratch import write_scratch_table
 from pisolake.sources.tables import SCORED_LISTINGS
 
 # A request asks either for a stored listing's id or for a detail page's URL.
@@ -55,6 +57,19 @@ def score_detail_pages(
     return scored.select("url", "fetched_at", "p_id", "nombre", *SCORED_LISTINGS.columns[1:])
 
 
+def score_detail_scenarios(
+    pages: DataFrame,
+    rates: DataFrame,
+    scenarios: DataFrame,
+    defaults: Assumptions = DEFAULTS,
+    host: str = PORTAL_HOST,
+) -> DataFrame:
+    """The home in each distinct fetch of a listing's page, under every what-if scenario."""
+    carried = ("url", "fetched_at", "scenario_id", "p_id", "nombre", "precio", "metros", "town_key")
+    homes = detail_homes(pages, host).distinct()
+    return score_scenarios(homes, rates, scenarios, defaults, carried)
+
+
 def answer_requests(
     requests: DataFrame,
     listings: DataFrame,
@@ -65,11 +80,14 @@ def answer_requests(
 ) -> DataFrame:
     """One answer per request: the scored home if it is `found`, else only why it isn't.
 
-    A URL is answered from the newest page that had been fetched when the request was made.
+    A URL is answered from the newest page that had been fetched when the request was made. Pages
+    that nobody asked for aren't parsed.
     """
     method = F.col("http_method")
     by_id = _answer_ids(requests.where(method == BY_ID), listings)
-    by_url = _answer_urls(requests.where(method == BY_URL), detail_homes(pages, host), host)
+    posted = requests.where(method == BY_URL)
+    wanted = pages.join(write_scratch_table(posted.select("url").distinct()), "url", "left_semi")
+    by_url = _answer_urls(posted, detail_homes(wanted, host), host)
     others = requests.where(~method.isin(BY_ID, BY_URL)).select(
         "request_id", F.lit("bad_method").alias("outcome")
     )

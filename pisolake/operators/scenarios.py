@@ -1,9 +1,11 @@
 """What-if scoring: every home under every set of overridden assumptions."""
 
 import math
+from collections.abc import Sequence
+from dataclasses import asdict
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pisolake.functions.numbers import percent_half_away, truncate
@@ -18,6 +20,7 @@ from pisolake.operators.scoring import (
     estimate_rents,
 )
 from pisolake.scaling.quantiles import medians
+from pisolake.sources.tables import SCENARIO_INPUTS
 
 # Tasks receive the scenarios in blocks of about this many, and the homes are read once per block.
 SCENARIOS_PER_BLOCK = 5_000
@@ -37,14 +40,19 @@ _AMOUNTS = (
 
 
 def score_scenarios(
-    listings: DataFrame, rates: DataFrame, scenarios: DataFrame, defaults: Assumptions = DEFAULTS
+    listings: DataFrame,
+    rates: DataFrame,
+    scenarios: DataFrame,
+    defaults: Assumptions = DEFAULTS,
+    carried: Sequence[str] = ("p_id", "town_key", "scenario_id"),
 ) -> DataFrame:
     """One row per listing and scenario, with the calculator form's whole-euro arithmetic.
 
     Unlike in `score_homes`, payment, interest and cash flow are cut to whole euros before later
     formulas use them, and the returns are one-decimal percentages. Listings are not shuffled.
+    The result starts with the `carried` columns of the home and the scenario.
     """
-    homes = estimate_rents(listings, rates).select("p_id", "town_key", "precio", "alquiler")
+    homes = estimate_rents(listings, rates)
     price, loan, payment, months = map(F.col, ("p_compra", "hipoteca", "cuota", "months"))
     tax = truncate(price * (defaults.itp / 100))
     exact_payment = F.when(F.col("is_interest_free"), F.try_divide(loan, months)).otherwise(
@@ -73,15 +81,33 @@ def score_scenarios(
         .transform(add_yields)
         .transform(add_cash_returns, cash_flow)
         .select(
-            "p_id",
-            "town_key",
-            "scenario_id",
+            *carried,
             *_AMOUNTS,
             *(percent_half_away(F.col(name)).alias(name) for name in RETURNS),
         )
     )
 
 
+def scenario_inputs(
+    listings: DataFrame, rates: DataFrame, scenarios: DataFrame, defaults: Assumptions = DEFAULTS
+) -> DataFrame:
+    """A spreadsheet's inputs for each listing and scenario that together have a price and a rent.
+
+    The transfer tax follows an edited price, and percentages go out as fractions.
+    """
+    homes = estimate_rents(listings, rates).select("p_id", "nombre", "url", "precio", "alquiler")
+    price = F.coalesce("set_price", "precio")
+    inputs = {
+        "p_compra": price,
+        "itp": truncate(price * (defaults.itp / 100)),
+        "otros_gastos": F.lit(0).cast("bigint"),
+        "alquiler": F.coalesce("set_rent", "alquiler"),
+        **{name: F.col(name) / 100 for name in ("financiado", "intereses_anuales")},
+    }
+    edited = _under_each(homes, _with_defaults(scenarios, defaults)).withColumns(inputs)
+    return edited.dropna(subset=["p_compra", "alquiler"]).select(SCENARIO_INPUTS.columns)
+
+
 def stress_summary(scored_scenarios: DataFrame) -> DataFrame:
     """Per scenario and town: how many homes lose money each month, and how much."""
     keys, cash_flow = ["scenario_id", "town_key"], F.col("c_flow")
@@ -101,22 +127,29 @@ def stress_summary(scored_scenarios: DataFrame) -> DataFrame:
     )
 
 
-def _scenario_terms(scenarios: DataFrame, defaults: Assumptions) -> DataFrame:
-    """Fill in the defaults and work out, once per scenario, all that doesn't depend on the home."""
-
-    def setting(name: str) -> Column:
-        return F.coalesce(name, F.lit(getattr(defaults, name)))
-
-    rate = setting("intereses_anuales") / 12 / 100
-    months = setting("plazo") * 12.0
-    growth = F.pow(1 + rate, months)
+def _with_defaults(scenarios: DataFrame, defaults: Assumptions) -> DataFrame:
+    """Fill in all settings but `set_price` and `set_rent`, whose defaults depend on the home."""
+    settings = {name: value for name, value in asdict(defaults).items() if name != "itp"}
     return scenarios.select(
         "scenario_id",
         F.col("p_compra").alias("set_price"),
         F.col("alquiler").alias("set_rent"),
-        reduce(F.try_add, map(setting, ONE_OFF_COSTS)).alias("one_off_costs"),
-        reduce(F.try_add, map(setting, YEARLY_COSTS)).alias("total_gastos"),
-        (setting("financiado") / 100).alias("loan_share"),
+        *(F.coalesce(name, F.lit(value)).alias(name) for name, value in settings.items()),
+    )
+
+
+def _scenario_terms(scenarios: DataFrame, defaults: Assumptions) -> DataFrame:
+    """Work out, once per scenario, all that doesn't depend on the home."""
+    rate = F.col("intereses_anuales") / 12 / 100
+    months = F.col("plazo") * 12.0
+    growth = F.pow(1 + rate, months)
+    return _with_defaults(scenarios, defaults).select(
+        "scenario_id",
+        "set_price",
+        "set_rent",
+        reduce(F.try_add, ONE_OFF_COSTS).alias("one_off_costs"),
+        reduce(F.try_add, YEARLY_COSTS).alias("total_gastos"),
+        (F.col("financiado") / 100).alias("loan_share"),
         months.alias("months"),
         (rate == 0).alias("is_interest_free"),
         F.try_divide(growth * rate, growth - 1).alias("annuity"),

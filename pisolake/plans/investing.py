@@ -7,6 +7,8 @@ from pisolake.operators import calculator, deals, financing, listings, scenarios
 from pisolake.operators.listings import SHORTLIST, Criteria
 from pisolake.operators.scoring import DEFAULTS, Assumptions
 from pisolake.sources import tables
+from pisolake.sources.exports import export_files
+from pisolake.sources.files import read_files
 from pisolake.sources.lake import Lake
 
 
@@ -55,14 +57,40 @@ def export_calculator_inputs(
     spark: SparkSession,
     lake: str,
     *,
+    folder: str | None = None,
     file_format: str = "csv",
     assumptions: Assumptions = DEFAULTS,
     output: str | None = None,
 ) -> DataFrame:
-    """Publish every scorable listing's calculator inputs as files for a spreadsheet."""
+    """Export every scorable listing's calculator inputs as plain files for a spreadsheet.
+
+    They go to `folder`, by default exports/calculator_inputs_<format> in the output. A rerun
+    replaces the earlier export there.
+    """
     store = Lake(spark, lake, output)
     inputs = scoring.calculator_inputs(*_listings_and_rates(store), assumptions)
-    return store.publish(tables.CALCULATOR_INPUTS.stored_as(file_format), inputs)
+    return _export(store, tables.CALCULATOR_INPUTS, inputs, folder, file_format)
+
+
+def export_scenario_inputs(
+    spark: SparkSession,
+    lake: str,
+    *,
+    scenario_files: str | None = None,
+    folder: str | None = None,
+    file_format: str = "csv",
+    assumptions: Assumptions = DEFAULTS,
+    output: str | None = None,
+) -> DataFrame:
+    """Export each listing's calculator inputs as every scenario edits them, price and rent too.
+
+    The scenarios are the lake's unless Parquet `scenario_files` are given. The export goes to
+    `folder`, by default exports/scenario_inputs_<format> in the output, and a rerun replaces it.
+    """
+    store = Lake(spark, lake, output)
+    what_ifs = read_files(spark, tables.SCENARIOS, scenario_files or store.feed(tables.SCENARIOS))
+    inputs = scenarios.scenario_inputs(*_listings_and_rates(store), what_ifs, assumptions)
+    return _export(store, tables.SCENARIO_INPUTS, inputs, folder, file_format)
 
 
 def score_scenarios(
@@ -102,10 +130,21 @@ def score_detail_pages(
 ) -> DataFrame:
     """Score homes straight from their detail pages, setting aside pages with an invalid URL."""
     store = Lake(spark, lake, output)
-    invalid = calculator.invalid_detail_pages(store.read(tables.DETAIL_PAGES), host)
-    store.commit({tables.REFUSED_DETAIL_PAGES: invalid})
-    pages, rates = store.read_spread(tables.DETAIL_PAGES), store.read(tables.RENT_RATES)
-    return calculator.score_detail_pages(pages, rates, assumptions, host)
+    return calculator.score_detail_pages(*_detail_pages_and_rates(store, host), assumptions, host)
+
+
+def score_detail_scenarios(
+    spark: SparkSession,
+    lake: str,
+    *,
+    host: str = PORTAL_HOST,
+    assumptions: Assumptions = DEFAULTS,
+    output: str | None = None,
+) -> DataFrame:
+    """What-if on a pasted URL: the home on each detail page, stored or not, in every scenario."""
+    store = Lake(spark, lake, output)
+    (pages, rates), what_ifs = _detail_pages_and_rates(store, host), store.read(tables.SCENARIOS)
+    return calculator.score_detail_scenarios(pages, rates, what_ifs, assumptions, host)
 
 
 def answer_calculator_requests(
@@ -188,6 +227,20 @@ def _listings_and_rates(store: Lake) -> tuple[DataFrame, DataFrame]:
     return store.read(tables.LISTINGS), store.read(tables.RENT_RATES)
 
 
+def _detail_pages_and_rates(store: Lake, host: str) -> tuple[DataFrame, DataFrame]:
+    """Read both tables, and set aside the pages with an invalid URL."""
+    invalid = calculator.invalid_detail_pages(store.read(tables.DETAIL_PAGES), host)
+    store.commit({tables.REFUSED_DETAIL_PAGES: invalid})
+    return store.read_spread(tables.DETAIL_PAGES), store.read(tables.RENT_RATES)
+
+
+def _export(
+    store: Lake, table: tables.Table, rows: DataFrame, folder: str | None, file_format: str
+) -> DataFrame:
+    folder = folder or f"{store.output}/exports/{table.name}_{file_format}"
+    return export_files(rows, table, folder, file_format)
+
+
 def _scored(store: Lake, assumptions: Assumptions) -> DataFrame:
     return scoring.score_homes(*_listings_and_rates(store), assumptions)
 
