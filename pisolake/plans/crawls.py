@@ -1,14 +1,16 @@
 """Jobs that audit crawl runs from their page archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pisolake.functions.urls import PORTAL_HOST
-from pisolake.operators import crawling
+from pisolake.operators import crawling, registry, withdrawals
 from pisolake.operators.extraction import next_links, parse_result_pages
 from pisolake.plans.towns import active_seeds
 from pisolake.sources import tables
+from pisolake.sources.files import read_files, spread
 from pisolake.sources.lake import Lake
-from pisolake.sources.scratch import checkpoint
+from pisolake.sources.scratch import checkpoint, write_scratch_table
 
 
 def next_page_frontier(
@@ -37,5 +39,36 @@ def seed_coverage(spark: SparkSession, lake: str) -> DataFrame:
     return crawling.seed_coverage(active_seeds(spark, lake), pages)
 
 
+def retire_withdrawn_listings(
+    spark: SparkSession,
+    lake: str,
+    *,
+    registry_lake: str | None = None,
+    archive: str | None = None,
+    domains: tuple[str, ...] = (PORTAL_HOST,),
+    output: str | None = None,
+) -> DataFrame:
+    """Publish the listings that have left the portal and the remaining ones as two tables.
+
+    The stored listings stay as they are. The town registry and the Parquet `archive` of pages are
+    those of the lake unless they are given. Returns the verdict on each listing.
+    """
+    store, towns = Lake(spark, lake, output), Lake(spark, registry_lake or lake, output)
+    seeds = registry.active_seeds(towns.read(tables.ACTIVATIONS), towns.read(tables.TOWNS))
+    pages = read_files(spark, tables.RESULT_PAGES, archive or store.feed(tables.RESULT_PAGES))
+    parsed = write_scratch_table(parse_result_pages(spread(pages, tables.RESULT_PAGES)))
+    judged = write_scratch_table(
+        withdrawals.listing_availability(store.read(tables.LISTINGS), seeds, parsed, domains)
+    )
+    is_withdrawn = F.col("availability") == withdrawals.WITHDRAWN
+    store.commit(
+        {
+            tables.WITHDRAWN_LISTINGS: judged.where(is_withdrawn),
+            tables.REMAINING_LISTINGS: judged.where(~is_withdrawn),
+        }
+    )
+    return judged.select("p_id", "last_seen_at", "searches", "availability", "withdrawn_at")
+
+
 def _pages(spark: SparkSession, lake: str) -> DataFrame:
     return Lake(spark, lake).read_spread(tables.RESULT_PAGES)
