@@ -33,7 +33,7 @@ _FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in ra
 
 
 def normalize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Like `byte_view`, in lower case and with one space for any ASCII between letters or digits."""
+    """Like `byte_view`, in lower case and with one space for each run of ASCII signs or blanks."""
     data, offsets = byte_view(pc.utf8_lower(texts))
     data = np.frombuffer(data.tobytes().translate(_FOLDED), np.uint8)
     is_space = data == 32

@@ -131,8 +131,9 @@ class _Builder:
             self.leaves.pop(self.open[-1], None)
 
     def _element(self, tag: str, attributes: dict[str, str]) -> Node:
-        # The id of a heading or a section is usually made from its title.
-        named_by = ("class", "role") if tag[1:].isdigit() or tag == "span" else ("class", "id", "role")
+        # The id of a heading, or of a span within it, is usually made from its words.
+        is_title = tag[1:].isdigit() or tag == "span"
+        named_by = ("class", "role") if is_title else ("class", "id", "role")
         names = [name for key in named_by for name in attributes.get(key, "").split()]
         plain_names = " ".join(name for name in names if not name.startswith(_DESCRIPTIVE))
         marks = {word.lower() for word in _WORD.findall(plain_names)} & _FURNITURE_WORDS

@@ -201,7 +201,7 @@ def _extract(batches: Iterator[pa.RecordBatch], max_pages: int) -> Iterator[pa.R
         distinct, trees = {}, []
         for page in cohort:
             tree = dom.parse(page.pop("html") or "")
-            content = tuple((node.label, len(node.children), *node.texts) for node in tree.visible())
+            content = tuple((n.label, len(n.children), *n.texts) for n in tree.visible())
             trees.append(distinct.setdefault(content, tree))
         wrapper = Wrapper(list(distinct.values()))
         for page, tree in zip(cohort, trees, strict=True):

@@ -63,7 +63,7 @@ SENTENCES = {f"under-{name}": f"{_UNDER}(?:{pattern})" for name, pattern in _NAM
     ),
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": "the above copyright notice and this permission notice shall be included in all",
-    "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any purpose",
+    "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any",
     "as-is": "software is provided (?:by .{1,80} )?as is",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification",
     "bsd-source": "redistributions of source code must retain the above copyright notice",

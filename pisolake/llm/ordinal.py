@@ -42,7 +42,8 @@ def fit_cumulative_link(
         scores = np.bincount(examples, weights[features], len(grades))
         bounds = np.concatenate([[-np.inf], _thresholds(spacing), [np.inf]])
         lower, upper = (_sigmoid(bounds[grades + side] - scores) for side in (0, 1))
-        by_lower, by_upper = (counts * p * (1 - p) / (upper - lower + _TINY) for p in (lower, upper))
+        likelihoods = upper - lower + _TINY
+        by_lower, by_upper = (counts * p * (1 - p) / likelihoods for p in (lower, upper))
         by_threshold = np.bincount(grades, by_upper)[:-1] - np.bincount(grades, by_lower)[1:]
         by_spacing = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(spacing[1:]))
         by_weight = np.bincount(features, (counts * (lower + upper - 1))[examples], n_features)

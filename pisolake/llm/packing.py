@@ -123,7 +123,7 @@ def pack_documents(
 def assemble_sequences(
     pieces: DataFrame, length: int = SEQUENCE_LENGTH, padding_id: int = 0
 ) -> DataFrame:
-    """One row per sequence of `pack_documents`: `n_tokens`, the padded `ids` and piece `offsets`."""
+    """One row per sequence: its `n_tokens`, its padded `ids` and the `offsets` of its pieces."""
     sequences = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),
         F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces"),

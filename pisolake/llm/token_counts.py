@@ -22,7 +22,9 @@ from pisolake.sources.tables import Table
 
 _GROUP = ("source", "lang", "tokenizer_version")
 _MEASURES = ("n_documents", "n_tokens")
-_COUNTS = "source string, lang string, tokenizer_version string, n_documents bigint, n_tokens bigint"
+_COUNTS = (
+    "source string, lang string, tokenizer_version string, n_documents bigint, n_tokens bigint"
+)
 
 TOTALS = Table("token_totals", _COUNTS, key=_GROUP)
 # A deleted document stays in the ledger with counts of zero.

@@ -71,7 +71,7 @@ class Encoder:
         return np.diff(offsets_of(self._counts[words])[first_words])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, in the narrowest type, and the offsets where texts meet."""
+        """The ids of all texts in a row, in the narrowest type, and the offsets of the texts."""
         words, first_words = self._look_up(texts)
         counts = self._counts[words]
         ids = self._ids[ranges(offsets_of(self._counts)[words], counts)]
