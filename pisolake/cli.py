@@ -39,11 +39,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(available: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's keyword arguments."""
     parser = argparse.ArgumentParser(prog="pisolake", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in (available or jobs()).items():
         purpose = inspect.getdoc(job)
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=purpose)
@@ -60,9 +60,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
-    job, save = jobs()[options.pop("job")], options.pop("save")
+def main(
+    argv: Sequence[str] | None = None, available: Mapping[str, Callable] | None = None
+) -> None:
+    options = vars(build_parser(available).parse_args(argv))
+    job, save = (available or jobs())[options.pop("job")], options.pop("save")
     result = job(build_session(), **options)
     if save:
         result.write.parquet(save)
