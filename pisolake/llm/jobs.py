@@ -103,6 +103,20 @@ def near_duplicates(spark: SparkSession, lake: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+JOBS = (
+    document_quality,
+    toxicity_scores,
+    document_licenses,
+    benchmark_leaks,
+    repeated_passages,
+    repeated_lines,
+    near_duplicates,
+    page_texts,
+    token_totals,
+    packed_pieces,
+)
+
+
 def severity_model(spark: SparkSession, lake: str) -> toxicity.SeverityModel:
     """The toxicity model of the lake's labelled documents."""
     tables = Lake(spark, lake)
