@@ -19,10 +19,11 @@ _BASE_SHARE, _HIGHEST_SHARE = 0.005, 0.97
 # Spanish articles, prepositions, pronouns and auxiliaries, which say nothing by themselves.
 FILLER_WORDS = """a al con de del desde el en es está ha han hasta hay la las lo los muy ni no o
     para por puede pueden que se sin son su sus tiene un una y""".split()
-# Matches each word, and captures it with the next one if only a space lies between them and they
-# aren't both fillers.
 _FILLER = rf"(?:{'|'.join(FILLER_WORDS)})(?!\p{{L}})"
-_WORD_PAIR = rf"(?!{_FILLER} {_FILLER})(?=(\p{{L}}++ \p{{L}}++))\p{{L}}++ |\p{{L}}++"
+# A phrase runs from a content word, or from the start of a clause, to the next content word.
+_PHRASE = rf"(?:(?<!\p{{L}} )|(?!{_FILLER}))\p{{L}}++ (?:{_FILLER} )*+(?!{_FILLER})\p{{L}}++"
+# Matches each word, and captures the phrase that starts with it.
+_EACH_PHRASE = rf"(?=({_PHRASE}))\p{{L}}++|\p{{L}}++"
 _MIN_PHRASE_USES = 5
 # A phrase's discount must exceed this many standard errors, as thousands of phrases are tried.
 _SIGNIFICANCE = 4.0
@@ -81,7 +82,7 @@ def _with_price_gaps(listings: DataFrame) -> DataFrame:
 
 def _strongest_clues(homes: DataFrame, effect: float, spread: float) -> DataFrame:
     """Per listing, the `clue`: its phrase whose users have the greatest `share` of distress."""
-    phrases = F.regexp_extract_all(F.lower("descripcion"), F.lit(_WORD_PAIR))
+    phrases = F.regexp_extract_all(F.lower("descripcion"), F.lit(_EACH_PHRASE))
     distinct = F.array_remove(F.array_distinct(phrases), "")
     uses = homes.select("p_id", "gap", F.explode(distinct).alias("phrase"))
     error = F.try_divide(F.lit(spread), F.sqrt("uses"))

@@ -190,11 +190,22 @@ def test_hidden_distress_is_found_by_its_euphemisms(spark, make_lake):
     flagged = {row.p_id for row in rows if row.is_flagged}
     assert -1 in flagged and len(flagged & hidden) >= 0.9 * max(len(flagged), len(hidden))
     assert {row.telling_phrase for row in rows if row.is_flagged and row.p_id in hidden} == {
-        "hay llaves",
+        "no hay llaves",
         "venta judicial",
     }
 
 
+def test_agents_on_site_confirm_the_flags_and_the_evidence_is_readable(spark, large_lake):
+    checks = spark.read.parquet(f"{large_lake}/status_checks.parquet").dropna(subset="finding")
+    findings = checks.groupBy("p_id").agg(F.max_by("finding", F.struct("checked_at", "check_id")))
+    homes = estimates.learn_hidden_distress(spark, large_lake)
+    checked = homes.join(findings.toDF("p_id", "finding"), "p_id").toPandas()
+    confirmed = checked.finding.isin(distress.DISTRESSED_STATUSES)
+    assert confirmed[checked.is_flagged].mean() > 0.6 > 12 * confirmed[~checked.is_flagged].mean()
+    phrases = set(checked.telling_phrase[checked.is_flagged].dropna())
+    assert not phrases & {"se puede", "hasta el", "el verano", "puede visitar", "se puede visitar"}
+
+
 def test_forecasts_beat_the_last_value_on_held_out_months(spark, large_lake):
     monthly = monthly_medians(Lake(spark, large_lake).read_spread(tables.CARDS)).checkpoint()
     past = monthly.where(F.col("month") <= date(2025, 4, 1))
