@@ -2,8 +2,8 @@
 
 Pages of one host are aligned, by simple tree matching (Yang, 1991), with a wrapper that grows to
 hold them all. Each place in the wrapper is a slot. Text that stays the same in a slot is template,
-and the article is the part of the tree in which most text varies. Menus, adverts and comments vary
-too, so links and what the markup declares as such furniture don't count.
+and the article is the part of the tree in which a headline or most text varies. Menus, adverts and
+comments vary too, so links and what the markup declares as such furniture don't count.
 
 A large host is dealt out to cohorts of pages. Each induces its own wrapper from all of its pages,
 so every page is parsed once and no task holds more than one cohort.
@@ -28,6 +28,8 @@ CONSTANT_SHARE = 0.8
 # Within an article, a constant text is only taken for template if so many pages agree.
 MIN_TEMPLATE_PAGES = 4
 
+# A headline may come with a byline and a lead without being the whole article.
+_LEAD_PARAGRAPHS = 2
 _HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _MAX_COHORT_CHARS = 16 * 2**20
 _BATCH_BYTES = 4 * 2**20
@@ -86,10 +88,11 @@ class Wrapper:
 
     def main_text(self, page: Node) -> str:
         """The text of one of the pages that the wrapper was induced from."""
-        article = self._article(page)
+        *_, article = parts = self._article(page)
         blocks = [
             (text, self._slots[leaf].is_constant(text, MIN_TEMPLATE_PAGES))
-            for leaf in article.visible()
+            for part in parts
+            for leaf in part.visible()
             if article.tag == "article" or not leaf.only_links
             for text in leaf.texts
         ]
@@ -128,22 +131,38 @@ class Wrapper:
         """How much varying text a page has in this node's slot, on average."""
         return self._slots[node].varying_chars / self._slots[node].pages
 
-    def _article(self, page: Node) -> Node:
-        """Descend to where most text varies, until that would leave varying prose behind."""
+    def _article(self, page: Node) -> list[Node]:
+        """The article's element, after that of its headline if the two are apart.
+
+        The search descends to a headline with a body, or else to where most text varies, until that
+        would leave varying prose behind.
+        """
         declared = [node for node in page.visible() if node.tag == "article"]
-        node = max(declared, key=self._weight, default=page)
-        while node.tag != "article" and node.children:
-            best = max(node.children, key=self._weight)
-            others = [child for child in node.children if child is not best and self._weight(child)]
-            loses_prose = any(
-                child.tag in _PROSE or any(below.tag == "h1" for below in child.visible())
-                for child in others
-            )
-            is_minor = self._weight(best) <= sum(map(self._weight, others))
-            if best.tag in _PROSE or best.tag == dom.TEXT or loses_prose or is_minor:
+        headlines, node = [], max(declared, key=self._weight, default=page)
+        while node.tag != "article":
+            varying = [child for child in node.children if self._weight(child)]
+            if not varying or any(child.tag in _PROSE for child in varying):
+                break
+            best = max(varying, key=self._weight)
+            headed = max(varying, key=self._headline_weight)
+            headline = self._headline_weight(headed)
+            if headline and self._has_body(headed):
+                best = headed
+            elif best.tag == dom.TEXT or 2 * self._weight(best) <= sum(map(self._weight, varying)):
                 break
+            elif headline and varying.index(headed) < varying.index(best):
+                headlines.append(headed)
             node = best
-        return node
+        return [*headlines, node]
+
+    def _headline_weight(self, node: Node) -> float:
+        return sum(self._weight(below) for below in node.visible() if below.tag == "h1")
+
+    def _has_body(self, node: Node) -> bool:
+        """Whether pages tend to have several paragraphs here, unlike in a byline or a lead."""
+        leaves = (leaf for below in node.visible() if below.tag == "p" for leaf in below.children)
+        slots = [self._slots[leaf] for leaf in leaves]
+        return any(slot.texts.total() > _LEAD_PARAGRAPHS * slot.pages for slot in slots)
 
 
 def match_trees(node: Node, slot: Slot, known: dict) -> tuple[int, Matches]:

@@ -27,6 +27,14 @@ ANONYMOUS = (
     "<p>Thank you for reading us.</p></div><div><a href=/>{teaser}</a></div></div>"
     "<div>{boilerplate}</div>"
 )
+LONG_COMMENTS = (
+    "<div>{teaser}</div><div><div><h1>{title}</h1><div>{body}</div></div>"
+    "<div><div><b>A reader</b><p>{comment}</p></div></div></div>{optional}"
+)
+DISTANT_HEADLINE = (
+    "<div><h1>The site</h1></div><div><h1>{title}</h1></div>{optional}<div><a href=/>{teaser}</a>"
+    "</div><table><tr><td>{body}</td><td>{boilerplate}</td></tr></table><div>{teaser:.30}</div>"
+)
 SEMANTIC = (
     "<!DOCTYPE html><head><title>{teaser}</title><style>p{{}}</style></head><body class=menu>"
     "<header><h1>{teaser}</h1></header><nav>{teaser}</nav><div id=cookieNotice>{teaser}</div>"
@@ -59,7 +67,11 @@ def main_texts(*pages):
     return list(map(Wrapper(trees).main_text, trees))
 
 
-@pytest.mark.parametrize(("template", "count"), [(ANONYMOUS, 6), (SEMANTIC, 6), (SEMANTIC, 1)])
+@pytest.mark.parametrize(
+    ("template", "count"),
+    [(ANONYMOUS, 6), (LONG_COMMENTS, 12), (DISTANT_HEADLINE, 12), (SEMANTIC, 6), (SEMANTIC, 1)],
+    ids=["anonymous", "long comments", "distant headline", "semantic", "one page"],
+)
 def test_round_trip(template, count):
     pages, articles = zip(*site(template, count), strict=True)
     assert main_texts(*pages) == list(articles)
@@ -67,7 +79,7 @@ def test_round_trip(template, count):
 
 def test_it_takes_other_pages_to_know_the_template():
     ((page, article),) = site(ANONYMOUS, 1)
-    assert BOILERPLATE in main_texts(page)[0] and article in main_texts(page)[0]
+    assert main_texts(page) == [f"{article}\nThank you for reading us."]
 
 
 def test_versions_of_one_article_are_not_a_template():
