@@ -23,10 +23,11 @@ _UNDER = (
 _VERSION = (
     "(?: license)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
 )
+_NO_VERSION = f"(?!{_VERSION}[0-9])"
 _CC_BY = "(?:cc by|creative commons attribution)"
 _NC, _SA, _ND = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", " (?:nd|no ?deriv(?:ative)?s)"
 
-# How a one-sentence notice names each licence. A name comes before those that are its beginning.
+# How a one-sentence notice names each licence. Names are SPDX ids where there is one.
 _NAMES = {
     "Apache-2.0": f"apache(?: software)?{_VERSION}2",
     "MIT": "mit(?: style)? license|(?<=identifier )mit|mit$",
@@ -39,11 +40,13 @@ _NAMES = {
     "LGPL-2.1": f"(?:gnu )?(?:lesser general public|lgpl){_VERSION}2 1",
     "GPL-3.0": f"(?:gnu )?(?:general public|gpl){_VERSION}3",
     "GPL-2.0": f"(?:gnu )?(?:general public|gpl){_VERSION}2",
+    "GPL": f"(?:gnu )?(?:general public license|gpl){_NO_VERSION}",
+    "LGPL": f"(?:gnu )?(?:lesser general public license|lgpl){_NO_VERSION}",
     "GFDL-1.3": f"(?:gnu free documentation|gfdl){_VERSION}1 3",
     "CC0-1.0": "cc0|creative commons (?:cc0|zero)",
     "Unlicense": "unlicense",
 } | {
-    f"CC-BY{suffix}-{version}.0": f"{_CC_BY}{terms}{_VERSION}{version} 0"
+    f"CC-BY{suffix}{version}": f"{_CC_BY}{terms}{ending}"
     for suffix, terms in (
         ("", ""),
         ("-SA", _SA),
@@ -52,7 +55,10 @@ _NAMES = {
         ("-NC-SA", _NC + _SA),
         ("-NC-ND", _NC + _ND),
     )
-    for version in (2, 3, 4)
+    for version, ending in (
+        *((f"-{number}.0", f"{_VERSION}{number} 0") for number in (2, 3, 4)),
+        ("", rf"(?!(?:{_NC}|{_SA}|{_ND})\b){_NO_VERSION}"),
+    )
 }
 
 # The known sentences by identifier: the notices, and the opening words of the licences' clauses.

@@ -47,6 +47,8 @@ CASES = {text: [name] for text, name in SHORT_NOTICES.items()} | {
     "Published under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 licence": [
         "CC-BY-NC-SA-3.0"
     ],
+    "Text is available under CC BY-SA; code is released under the GNU GPL.": ["GPL", "CC-BY-SA"],
+    "Released under GPLv3": ["GPL-3.0"],
     "Tous droits réservés": ["All-Rights-Reserved"],
     "This is not licensed under the MIT License. It isn't released under CC BY 4.0 either.": [],
     "The Apache License, Version 2.0 is long. It was published under MIT supervision.": [],
