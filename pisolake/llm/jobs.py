@@ -68,13 +68,18 @@ def token_totals(
     lake: str,
     *,
     batch_id: str = "documents",
+    deleted: str | None = None,
     tokenizers: tuple[str, ...] = COUNTED_TOKENIZERS,
     output: str | None = None,
 ) -> DataFrame:
-    """Apply the documents as one batch to the token totals that are kept in `output`."""
+    """Apply the documents as one batch to the token totals that are kept in `output`.
+
+    `deleted` names Parquet files with the `doc_id` of each document that the batch takes out.
+    """
     tables = Lake(spark, lake, output)
     files = [TokenizerFile(path) for path in tokenizers]
-    return token_counts.apply_batch(tables, batch_id, files, tables.read_spread(DOCUMENTS))
+    gone = spark.read.parquet(deleted) if deleted else None
+    return token_counts.apply_batch(tables, batch_id, files, tables.read_spread(DOCUMENTS), gone)
 
 
 def repeated_lines(spark: SparkSession, lake: str) -> DataFrame:

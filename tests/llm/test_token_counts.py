@@ -81,7 +81,8 @@ def test_a_batch_that_dies_before_its_commit_counts_once(apply, tokenizer, monke
     assert_same_rows(apply("first", rows), recount(rows, tokenizer))
 
 
-def test_the_job_counts_the_whole_table(spark, tiny_lake):
-    files = map(TokenizerFile, jobs.COUNTED_TOKENIZERS)
-    expected = recount(read_rows(tiny_lake, DOCUMENTS), *files)
-    assert_same_rows(jobs.token_totals(spark, tiny_lake), expected)
+def test_the_job_counts_all_but_the_deleted_documents(spark, tiny_lake, tmp_path):
+    files, deleted = map(TokenizerFile, jobs.COUNTED_TOKENIZERS), str(tmp_path / "deleted")
+    spark.range(3).toDF("doc_id").write.parquet(deleted)
+    rows = [row for row in read_rows(tiny_lake, DOCUMENTS) if row["doc_id"] >= 3]
+    assert_same_rows(jobs.token_totals(spark, tiny_lake, deleted=deleted), recount(rows, *files))
