@@ -1,30 +1,35 @@
 """Finding the documents that contain a benchmark item, verbatim or lightly edited.
 
 The benchmark is the query set. It is taken in blocks of bounded size, and each block is broadcast
-and searched for in one pass over the corpus, without a shuffle. See `cgk` for the search itself.
+and searched for in one pass over the corpus. The last pass happens as the result is read, so with a
+benchmark of one block nothing is stored or shuffled. See `cgk` for the search itself.
 """
 
+import math
 import random
 import warnings
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
 from itertools import cycle, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pisolake.llm.batches import per_worker, small_batches
+from pisolake.llm.batches import byte_view, per_worker, portions
 from pisolake.llm.cgk import WALK_BYTES, PassageIndex, normalize
-from pisolake.llm.corpus import DOCUMENT_KEY, attach, document_key, keyed
+from pisolake.llm.corpus import DOCUMENT_KEY, keyed
+from pisolake.scaling.rows import keep_where
 from pisolake.sources.scratch import write_scratch_table
 
 _REPETITION_CHOICES = (4, 6, 8, 10, 12, 16, 20, 24, 32, 48, 64, 96, 128)
 _RECALL_TRIALS = 1000
 _RECALL_TRIAL_CHARS = 1_000_000
 _BATCH_BYTES = 2**20
-_LEAKS = "doc_order bigint, doc_hash bigint, item_id bigint, edit_distance int"
+# An index has one hash per byte and repetition, and takes about 30 bytes of memory for each.
+_MAX_INDEX_HASHES = 4_000_000
+_LEAKS = "array<struct<item_id bigint, edit_distance int>>"
 
 
 @dataclass(frozen=True)
@@ -34,12 +39,12 @@ class LeakSearch:
     A copy may differ by `max_edit_share` of the item's characters, not counting case, spacing and
     ASCII punctuation. Verbatim copies are always found. The hashing is repeated until it finds
     `target_recall` of simulated copies that have all the allowed edits. A block of items ends at
-    `block_chars`, and its index takes about 30 bytes per character and repetition in each worker.
+    `block_chars`, or sooner if it needs many repetitions.
     """
 
     max_edit_share: float = 0.1
     target_recall: float = 0.95
-    block_chars: int = 250_000
+    block_chars: int = 500_000
 
 
 def flag_contaminated(
@@ -52,23 +57,15 @@ def flag_contaminated(
     and empty texts are clean. Items without a letter or digit match nothing, equal items are all
     reported, and an empty benchmark leaves every document clean.
     """
-    closest = _leaks(docs, benchmark, search).groupBy(*DOCUMENT_KEY, "item_id").agg(
-        F.min("edit_distance").alias("edit_distance")
-    )
-    found = closest.groupBy(*DOCUMENT_KEY).agg(
-        F.sort_array(F.collect_list(F.struct("item_id", "edit_distance"))).alias("leaks")
-    )
-    return attach(docs, write_scratch_table(found)).withColumns(
-        {"contaminated": F.isnotnull("leaks"), "leaks": F.coalesce("leaks", F.array())}
-    )
+    found = _with_leaks(docs.drop("contaminated", "leaks"), benchmark, search)
+    return found.select("row.*", (F.size("leaks") > 0).alias("contaminated"), "leaks")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
     """The rows in which `flag_contaminated` finds nothing, unchanged."""
-    found = write_scratch_table(_leaks(docs, benchmark, search).select(DOCUMENT_KEY).distinct())
-    return keyed(docs).join(found, DOCUMENT_KEY, "anti").select("row.*")
+    return keep_where(_with_leaks(docs, benchmark, search), F.size("leaks") == 0).select("row.*")
 
 
 def repetitions_for_recall(items: Sequence[str], search: LeakSearch) -> int:
@@ -86,16 +83,43 @@ def repetitions_for_recall(items: Sequence[str], search: LeakSearch) -> int:
     return repetitions
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    spark = docs.sparkSession
-    texts = docs.select(*document_key(), F.make_valid_utf8("text").alias("text"))
-    leaks = spark.createDataFrame([], _LEAKS).limit(0)
+def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each `row` of the documents with its `leaks`."""
+    rows, leaks, earlier = keyed(docs), F.array().cast(_LEAKS), []
+    for number, in_block in enumerate(_searches(F.col("row.text"), benchmark, search)):
+        if number:
+            earlier.append(write_scratch_table(rows.select(*DOCUMENT_KEY, F.explode(leaks))))
+        leaks = in_block
+    if earlier:
+        found = reduce(DataFrame.unionByName, earlier).groupBy(*DOCUMENT_KEY)
+        rows = rows.join(found.agg(F.collect_set("col").alias("earlier")), DOCUMENT_KEY, "left")
+        leaks = F.concat(F.coalesce("earlier", F.array()), leaks)
+    return rows.select("row", F.sort_array(F.array_distinct(leaks)).alias("leaks"))
+
+
+def _searches(text: Column, benchmark: DataFrame, search: LeakSearch) -> Iterator[Column]:
+    """For each block of the benchmark, an expression for its leaks in the text."""
     for ids, items in _blocks(benchmark, search.block_chars):
         repetitions = repetitions_for_recall(items, search)
-        index = per_worker(spark, PassageIndex, items, search.max_edit_share, repetitions)
-        found = texts.mapInArrow(partial(_search, index=index, item_ids=ids), _LEAKS)
-        leaks = leaks.union(write_scratch_table(found))
-    return leaks
+        hashes = repetitions * sum(len(item.encode()) for item in items)
+        parts = min(len(items), math.ceil(hashes / _MAX_INDEX_HASHES))
+        for part in range(parts):
+            inputs = (items[part::parts], search.max_edit_share, repetitions)
+            yield _search(benchmark.sparkSession, text, ids[part::parts], inputs)
+
+
+def _search(spark: SparkSession, text: Column, item_ids: list[int], index_inputs: tuple) -> Column:
+    index = per_worker(spark, PassageIndex, *index_inputs)
+
+    def find_leaks(texts: pa.Array) -> pa.Array:
+        leaks = [[] for _ in range(len(texts))]
+        for rows in portions(byte_view(texts)[1], _BATCH_BYTES):
+            for (row, number), distance in index().search(texts[rows]).items():
+                leaks[rows.start + row].append((item_ids[number], distance))
+        leak = pa.struct({"item_id": pa.int64(), "edit_distance": pa.int32()})
+        return pa.array(leaks, pa.list_(leak))
+
+    return F.arrow_udf(find_leaks, _LEAKS)(F.make_valid_utf8(text))
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[tuple[list[int], list[str]]]:
@@ -121,14 +145,3 @@ def _edited(item: str, edit_share: float, chance: random.Random) -> str:
         other = chance.choice(item)
         symbols[place] = chance.choice([other + item[place], "", other])
     return "0" * chance.randrange(WALK_BYTES) + "".join(symbols) + "0" * WALK_BYTES
-
-
-def _search(
-    batches: Iterator[pa.RecordBatch], index: Callable[[], PassageIndex], item_ids: list[int]
-) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text", _BATCH_BYTES):
-        if found := index().search(batch["text"]):
-            keys = batch.select(DOCUMENT_KEY).take([row for row, _ in found])
-            items = pa.array([item_ids[number] for _, number in found], pa.int64())
-            distances = pa.array(found.values(), pa.int32())
-            yield keys.append_column("item_id", items).append_column("edit_distance", distances)

@@ -3,13 +3,13 @@
 Distinct fingerprints are cut into tiles of one population count each. Two tiles are compared in
 full, by exclusive-or and bit counts, unless their population counts already differ by more than the
 radius. To keep that from growing with the square of the corpus, tiles are formed within shards:
-fingerprints within radius r agree on at least one of r + 1 bit ranges, so sharding by each range in
-turn loses no link.
+fingerprints within radius r agree on at least one of any r + 1 disjoint sets of bits, so sharding
+by each set in turn loses no link. A crowded shard is split again in the same way, by other sets.
 """
 
-import math
+import random
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import islice, repeat
 
 import numpy as np
@@ -29,6 +29,9 @@ TILE_SIZE = 1024
 _SEED = 42
 _BITS = 64
 _TILES_PER_SHARD = 8
+# A shard is split again, up to so many times, while it has so many times the usual size.
+_MAX_SPLITS = 4
+_CROWDED = 8
 _SHINGLES_AT_ONCE = 2**15
 _LINKS_AT_ONCE = 2**19
 
@@ -85,12 +88,8 @@ def hamming_links(fingerprints: DataFrame, radius: int, tile_size: int = TILE_SI
     """Edges (`src`, `dst`) that connect the distinct values of `fingerprint` as all links would."""
     if not 0 <= radius < _BITS:
         raise ValueError(f"radius must be between 0 and {_BITS - 1}.")
-    shards = max(1, math.ceil(fingerprints.count() / (_TILES_PER_SHARD * tile_size)))
-    placed = fingerprints.select(
-        "fingerprint",
-        F.explode(_shards(F.col("fingerprint"), radius + 1, shards)).alias("shard"),
-        F.bit_count("fingerprint").alias("ones"),
-    )
+    sharded = deal_to_shards(fingerprints, radius, _TILES_PER_SHARD * tile_size)
+    placed = sharded.withColumn("ones", F.bit_count("fingerprint"))
     # However many fingerprints crowd into a cell, they are dealt to tiles of the usual size.
     cells = write_scratch_table(
         placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
@@ -111,6 +110,26 @@ def hamming_links(fingerprints: DataFrame, radius: int, tile_size: int = TILE_SI
     return pairs.mapInArrow(partial(_compare_tiles, radius=radius), "src bigint, dst bigint")
 
 
+def deal_to_shards(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame:
+    """Put each `fingerprint` in a few shards, so that any two within the radius share one."""
+    crowd = fingerprints.withColumns({"shard": F.lit(0), "count": F.lit(fingerprints.count())})
+    settled = []
+    for split in range(_MAX_SPLITS + 1):
+        parts = F.ceil(F.col("count") / shard_size)
+        chosen = (F.col("fingerprint").bitwiseAND(mask) for mask in _bit_sets(radius + 1, split))
+        shards = F.array(*(F.pmod(F.xxhash64(bits), parts) for bits in chosen))
+        placed = crowd.select("fingerprint", "shard", F.posexplode(shards)).select(
+            "fingerprint", F.xxhash64("shard", "pos", "col").alias("shard")
+        )
+        sizes = placed.groupBy("shard").count()
+        crowded = write_scratch_table(sizes.where(F.col("count") > _CROWDED * shard_size))
+        if split == _MAX_SPLITS or crowded.isEmpty():
+            break
+        settled.append(placed.join(crowded, "shard", "anti"))
+        crowd = write_scratch_table(placed.join(crowded, "shard"))
+    return reduce(DataFrame.unionByName, settled, placed)
+
+
 def _groups(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) -> DataFrame:
     """Each row's `fingerprint`, its group's `first` document and the `group_size`."""
     printed = fingerprint(text_or_empty(), shingle_words).alias("fingerprint")
@@ -131,15 +150,10 @@ def _groups(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) ->
     return prints.join(labels, "fingerprint")
 
 
-def _shards(value: Column, bit_ranges: int, shards: int) -> Column:
-    """One shard for each of so many bit ranges, chosen by the bits in that range."""
-    edges = [_BITS * index // bit_ranges for index in range(bit_ranges + 1)]
-    chosen = []
-    for index in range(bit_ranges):
-        width = edges[index + 1] - edges[index]
-        bits = F.shiftrightunsigned(F.shiftleft(value, edges[index]), _BITS - width)
-        chosen.append(index * shards + F.pmod(F.xxhash64(bits), F.lit(shards)))
-    return F.array(*chosen)
+def _bit_sets(count: int, seed: int) -> list[int]:
+    """Masks, as signed integers, that divide the bits evenly and at random."""
+    bits = random.Random(seed).sample([*(1 << bit for bit in range(_BITS - 1)), -(2**63)], _BITS)
+    return [sum(bits[index::count]) for index in range(count)]
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

@@ -44,7 +44,6 @@ _SEGMENTS = (
 )
 _VARIANTS = "anchor bigint, digest bigint, copies bigint, crowded boolean, data binary"
 _SPANS = "anchor bigint, digest bigint, first int, end int"
-_CUT = "spans array<struct<start bigint, end bigint>>, kept binary"
 
 
 def remove_repeated_substrings(
@@ -66,22 +65,19 @@ def remove_repeated_substrings(
     texts = docs.select(*document_key(), F.lit(1).cast("bigint"), data)
     anchor_lengths = [max(1, int(share * min_bytes)) for share in _ANCHOR_SHARES]
     repeats = _repeats(texts.toDF(*_TEXT, "copies", "data"), min_bytes, anchor_lengths, shard_bytes)
-    by_document = repeats.groupBy(*_TEXT).agg(F.collect_set(F.array("first", "end")))
-    marked = attach(docs, write_scratch_table(by_document.toDF(*DOCUMENT_KEY, "removed_spans")))
-    cut = F.col("removed_spans")
-    return marked.withColumn("removed_spans", F.arrow_udf(_cut_out, _CUT)(data, cut)).withColumns(
-        {
-            "removed_spans": cut["spans"],
-            "kept_bytes": cut["kept"],
-            "kept_text": F.make_valid_utf8(cut["kept"].cast("string")),
-        }
+    found = write_scratch_table(repeats.toDF(*DOCUMENT_KEY, "removed_spans"))
+    return (
+        attach(docs, found)
+        .withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
+        .withColumn("kept_bytes", F.arrow_udf(_cut_out, "binary")(data, "removed_spans"))
+        .withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
     )
 
 
 def _repeats(
     texts: DataFrame, min_bytes: int, anchor_lengths: Sequence[int], shard_bytes: int
 ) -> DataFrame:
-    """Byte ranges from `first` to `end` that cover the repeats in texts with so many `copies`."""
+    """The maximal `spans` that repeats cover in each text, which stands for so many `copies`."""
     anchor_bytes, *longer_anchors = anchor_lengths
     describe = partial(_describe_segments, window=min_bytes, anchor_bytes=anchor_bytes)
     segments = write_scratch_table(texts.mapInArrow(describe, _SEGMENTS))
@@ -98,10 +94,22 @@ def _repeats(
     )
     recut = variants.where(crowded).select(*_SEGMENT, "copies", "data").toDF(*texts.columns)
     if not recut.isEmpty():
-        spans = spans.union(_repeats(recut, min_bytes, longer_anchors, shard_bytes))
-    return lookup(suspects, spans, _SEGMENT).selectExpr(
-        *_TEXT, "start + first AS first", "start + end AS end"
+        deeper = _repeats(recut, min_bytes, longer_anchors, shard_bytes)
+        spans = spans.union(deeper.select(*_TEXT, F.inline("spans")))
+    placed = lookup(suspects, spans, _SEGMENT)
+    return _merged(placed.selectExpr(*_TEXT, "start + first AS start", "start + end AS end"))
+
+
+def _merged(ranges: DataFrame) -> DataFrame:
+    """Join each text's ranges. With both ends sorted, a gap is a start after the previous end."""
+    found, starts, ends = F.collect_set(F.struct("start", "end")), F.col("start"), F.col("end")
+    spans = F.zip_with(
+        F.filter(starts, lambda start, at: (at == 0) | (start > F.get(ends, at - 1))),
+        F.filter(ends, lambda end, at: (at == F.size(ends) - 1) | (F.get(starts, at + 1) > end)),
+        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
     )
+    sides = (F.sort_array(found[side]).alias(side) for side in ("start", "end"))
+    return ranges.groupBy(*_TEXT).agg(*sides).select(*_TEXT, spans.alias("spans"))
 
 
 def _distinct_segments(segments: DataFrame, texts: DataFrame, shard_bytes: int) -> DataFrame:
@@ -183,7 +191,8 @@ def _search_shard(segments: list[dict], window: int) -> pa.RecordBatch:
     repeated = np.empty(len(text), bool)
     repeated[order] = np.repeat(occurrences > 1, np.diff(strings, append=len(text)))
 
-    firsts, stops = np.flatnonzero(np.diff(repeated & (weights > 0), prepend=False)).reshape(-1, 2).T
+    edges = np.flatnonzero(np.diff(repeated & (weights > 0), prepend=False))
+    firsts, stops = edges[::2], edges[1::2]
     owners = np.searchsorted(offsets, firsts, "right") - 1
     columns = {name: np.array([segment[name] for segment in segments])[owners] for name in _SEGMENT}
     columns["first"] = (firsts - offsets[owners]).astype(np.int32)
@@ -191,16 +200,12 @@ def _search_shard(segments: list[dict], window: int) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
-def _cut_out(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-    """Join each text's ranges where they touch, and keep the bytes between them."""
+def _cut_out(texts: pa.Array, removed_spans: pa.Array) -> pa.Array:
     results = []
-    for text, found in zip(texts, repeats, strict=True):
-        data, spans, kept, reached = text.as_py(), [], [], 0
-        for first, end in sorted(found.as_py() or []):
-            if first > reached or not spans:
-                kept.append(data[reached:first])
-                spans.append({"start": first})
-            reached = spans[-1]["end"] = max(reached, end)
-        results.append((spans, b"".join([*kept, data[reached:]])))
-    span = pa.struct({"start": pa.int64(), "end": pa.int64()})
-    return pa.array(results, pa.struct({"spans": pa.list_(span), "kept": pa.binary()}))
+    for text, spans in zip(texts, removed_spans.to_pylist(), strict=True):
+        data, kept, reached = text.as_py(), [], 0
+        for span in spans:
+            kept.append(data[reached : span["start"]])
+            reached = span["end"]
+        results.append(b"".join([*kept, data[reached:]]))
+    return pa.array(results, pa.binary())

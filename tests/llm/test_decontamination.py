@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from pisolake.llm import cgk, jobs
+from pisolake.llm import cgk, decontamination, jobs
 from pisolake.llm.corpus import BENCHMARK, DOCUMENTS
 from pisolake.llm.decontamination import (
     LeakSearch,
@@ -16,6 +16,7 @@ from pisolake.llm.decontamination import (
     flag_contaminated,
     repetitions_for_recall,
 )
+from pisolake.sources.lake import Lake
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.samples import frame, numbered, odd_rows, odd_texts, prose
@@ -64,8 +65,9 @@ def test_edited_copies_reach_the_target_recall():
         assert distance == brute_force.substring_distance(items[number], plain)
 
 
-@pytest.mark.parametrize("block_chars", [250_000, 150])
-def test_verdicts_on_odd_texts_and_items(spark, block_chars):
+@pytest.mark.parametrize(("block_chars", "hashes"), [(10**6, 10**6), (150, 10**6), (10**6, 1000)])
+def test_verdicts_on_odd_texts_and_items(spark, monkeypatch, block_chars, hashes):
+    monkeypatch.setattr(decontamination, "_MAX_INDEX_HASHES", hashes)
     chance = random.Random(3)
     item, other = "".join(chance.choices("abcdefgh", k=100)), prose(chance, 20)
     items = [item, other, other, "Two?", None, "", "?!"]
@@ -92,6 +94,14 @@ def test_rows_are_dropped_by_their_own_text(spark):
     assert_same_rows(kept, [(rows[n]["doc_id"], rows[n]["text"], "extra") for n in (0, 2, 3)])
 
 
+def test_one_block_takes_one_search_and_no_shuffle(spark, tiny_lake, capsys):
+    lake = Lake(spark, tiny_lake)
+    for operator in (flag_contaminated, drop_contaminated):
+        operator(lake.read(DOCUMENTS), lake.read(BENCHMARK)).explain()
+        plan = capsys.readouterr().out
+        assert "Exchange" not in plan and plan.count("find_leaks(") == 1
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(frame(spark, []), benchmark_of(spark, ["an item"])).collect() == []
     flagged = flag_contaminated(frame(spark, odd_rows()), benchmark_of(spark, []))

@@ -17,6 +17,13 @@ def signed(value):
     return value - (value >> 63 << 64)
 
 
+def crowd_in_one_shard(chance, radius, size):
+    """Values that agree on a whole set of bits, and of which some differ in just two others."""
+    free = ~simhash._bit_sets(radius + 1, 0)[0]
+    values = [chance.getrandbits(64) & free for _ in range(size)]
+    return values + [value ^ (5 << chance.randrange(60) & free) for value in values[:100]]
+
+
 def test_fingerprints_of_odd_texts(spark):
     texts = [*odd_texts(), "a b c " * 40_000, "tie of two shingles", "ONE", "école two"]
     prints = [brute_force.simhash(text) for text in texts]
@@ -36,6 +43,7 @@ def test_small_tiles_lose_no_link(spark, many_partitions, radius):
         flips = chance.sample(range(64), chance.randint(1, 4))
         values.append(chance.choice(values) ^ sum(1 << bit for bit in flips))
     crowd = [chance.getrandbits(18) for _ in range(400)]
+    crowd += crowd_in_one_shard(chance, radius, 1000)
     values = sorted({*values, *crowd}, key=signed)
     distinct = spark.createDataFrame([(signed(value),) for value in values], "fingerprint bigint")
     expected = [
@@ -46,6 +54,13 @@ def test_small_tiles_lose_no_link(spark, many_partitions, radius):
     assert_same_rows(connected_components(simhash.hamming_links(distinct, radius, 8)), expected)
 
 
+def test_a_crowded_shard_is_split_again(spark):
+    values = {signed(value) for value in crowd_in_one_shard(random.Random(1), 2, 5000)}
+    distinct = spark.createDataFrame([(value,) for value in values], "fingerprint bigint")
+    sizes = simhash.deal_to_shards(distinct, 2, 50).groupBy("shard").count().toPandas()["count"]
+    assert sizes.max() < 150 and sizes.sum() == 5 * len(values)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     rows = odd_rows()
     copies = [document(7, rows[1]["text"]), document(8, rows[1]["text"]), document(9, "")]
