@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pisolake.operators import matching, sketches, valuation
+from pisolake.operators import inspections, matching, sketches, valuation
 from pisolake.sources import tables
 from pisolake.sources.lake import Lake
 
@@ -22,6 +22,13 @@ def status_discounts(spark: SparkSession, lake: str) -> DataFrame:
     return valuation.status_discounts(Lake(spark, lake).read(tables.LISTINGS))
 
 
+def verified_statuses(spark: SparkSession, lake: str) -> DataFrame:
+    """What agents last found at each home that they checked, and whether its advert differs."""
+    store = Lake(spark, lake)
+    listings, checks = store.read(tables.LISTINGS), store.read(tables.STATUS_CHECKS)
+    return inspections.verified_statuses(listings, checks)
+
+
 def duplicate_listing_groups(spark: SparkSession, lake: str) -> DataFrame:
     """Adverts for one dwelling under several ids, as when it is relisted or has several agents."""
     return matching.duplicate_groups(Lake(spark, lake).read(tables.LISTINGS))

@@ -70,6 +70,11 @@ CALCULATOR_REQUESTS = Table(
     "request_id bigint, requested_at timestamp_ntz, http_method string, p_id bigint, url string",
     key=("request_id",),
 )
+STATUS_CHECKS = Table(
+    "status_checks",
+    "check_id bigint, p_id bigint, checked_at timestamp_ntz, finding string",
+    key=("check_id",),
+)
 RENT_RATES = Table("rent_rates", "town_key string, rent_m2 double", key=("town_key",))
 SCENARIOS = Table(
     "scenarios",

@@ -29,6 +29,7 @@ FED_TABLES = (
     tables.ACTIVATION_REQUESTS,
     tables.DISCOVERED_URLS,
     tables.CALCULATOR_REQUESTS,
+    tables.STATUS_CHECKS,
     tables.RENT_RATES,
     tables.SCENARIOS,
 )
