@@ -23,7 +23,7 @@ from pisolake.sources.scratch import write_scratch_table
 
 SEQUENCE_LENGTH = 2048
 END_ID = 1
-# The largest sources have a queue each. Any others share one more.
+# The weightiest sources have a queue each. Any others share one more, with their weights added up.
 MAX_QUEUES = 255
 # A queue is laid out in slices of about so many tokens, so a large source spreads over many tasks.
 SLICE_TOKENS = 2**18
@@ -106,8 +106,8 @@ def pack_documents(
     schema = "doc_id bigint, source string, doc_hash bigint, doc_tokens bigint, ids binary"
     tokenized = write_scratch_table(rows.mapInArrow(tokenize, schema))
 
-    sources, sizes = _queues(tokenized)
-    schedule = DeficitRoundRobin(sizes, _targets(sources, sizes, weights), length)
+    sources, sizes, targets = _queues(tokenized, weights)
+    schedule = DeficitRoundRobin(sizes, targets, length)
     slices = [min(_MAX_SLICES, size // slice_tokens + 1) for size in sizes] or [1]
     order = ["doc_hash", "doc_id"]
     queued = running(
@@ -135,25 +135,28 @@ def assemble_sequences(
     )
 
 
-def _queues(tokenized: DataFrame) -> tuple[list[str | None], list[int]]:
-    """The sources that have a queue of their own, and the tokens in each queue."""
+def _queues(
+    tokenized: DataFrame, weights: Mapping[str | None, float] | None
+) -> tuple[list[str | None], list[int], list[float]]:
+    """The sources that have a queue of their own, and the tokens and the weight of each queue."""
     totals = tokenized.groupBy("source").agg(F.sum("doc_tokens").alias("size"))
-    largest = totals.orderBy(F.desc("size"), "source").take(MAX_QUEUES)
-    sources, sizes = [row.source for row in largest], [row.size for row in largest]
-    others = (tokenized.agg(F.sum("doc_tokens")).first()[0] or 0) - sum(sizes)
-    return sources, [*sizes, others] if others else sizes
+    totals = totals.withColumn("weight", _weight_of(weights) if weights else F.col("size"))
+    queues = totals.orderBy(F.desc("weight"), F.desc("size"), "source").take(MAX_QUEUES)
+    sources = [queue.source for queue in queues]
+    if len(sources) == MAX_QUEUES:
+        others = totals.where(_queue_of(sources) == MAX_QUEUES)
+        shared = others.agg(F.sum("size").alias("size"), F.sum("weight").alias("weight"))
+        queues += shared.dropna().collect()
+    return sources, [queue.size for queue in queues], [queue.weight for queue in queues]
 
 
-def _targets(
-    sources: list[str | None], sizes: list[int], weights: Mapping[str | None, float] | None
-) -> list[float]:
-    if not weights:
-        return sizes
-    lightest = min(weights.values())
-    return [*(weights.get(source, lightest) for source in sources), lightest][: len(sizes)]
+def _weight_of(weights: Mapping[str | None, float]) -> Column:
+    by_position = [float(weight) for weight in (*weights.values(), min(weights.values()))]
+    return F.get(F.lit(by_position), _queue_of(list(weights)))
 
 
 def _queue_of(sources: list[str | None]) -> Column:
+    """The position of the row's source among these, or the position after them."""
     shared = len(sources)
     position = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
     return (

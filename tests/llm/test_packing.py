@@ -149,3 +149,14 @@ def test_the_job_gives_each_pieces_checksum(spark, tiny_lake, tokenizer):
     for piece in pieces:
         own = np.array([*ids[piece.doc_id], 1], "<u4")[piece.start : piece.start + piece.length]
         assert piece.ids_crc32 == zlib.crc32(own.tobytes())
+
+
+def test_weights_hold_with_more_sources_than_queues(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_QUEUES", 2)
+    words = {"rare": 300, None: 400, "a": 1000, "b": 1100, "c": 1200}
+    rows = [document(size, "word " * size, source=source) for source, size in words.items()]
+    pieces = pack_documents(frame(spark, rows), tokenizer, {"rare": 5, None: 2, "a": 1}, length=100)
+    shares = Counter()
+    for piece in pieces.where("sequence_id < 5").collect():
+        shares[piece.source if piece.source in ("rare", None) else "others"] += piece.length
+    assert dict(shares) == pytest.approx({"rare": 250, None: 100, "others": 150}, abs=1)
