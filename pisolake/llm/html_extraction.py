@@ -54,7 +54,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1)).alias("host")
     hosted = pages.select(F.col("page_id").cast("bigint"), "url", "html", host)
     hosts = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
-    cohort = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("cohorts", F.lit(1)))
+    cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
     return (
         lookup(hosted, hosts.where("cohorts > 1"), ["host"], "left")
         .select("host", cohort.alias("cohort"), "page_id", "url", "html")

@@ -127,6 +127,13 @@ def test_hosts_cohorts_and_odd_rows(spark, many_partitions):
     assert max(Counter(row[3] for row in result).values()) < 0.4 * len(rows)
 
 
+def test_pages_without_id_and_url_are_spread_over_tasks(spark, many_partitions):
+    pages = frame(spark, [{"html": f"<p>{number}"} for number in range(400)], SCHEMA)
+    result = extract_main_text(pages, 10).selectExpr("text", "spark_partition_id()").collect()
+    assert sorted(int(text) for text, _ in result) == list(range(400))
+    assert max(Counter(task for _, task in result).values()) < 0.4 * len(result)
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(frame(spark, [], SCHEMA)).collect() == []
 
