@@ -8,6 +8,9 @@ A line that occurs once can't be in a repeat, so suffixes end there. A run is lo
 `min_chars` characters, and tight if it stops being long without its first or without its last line.
 Tight runs cover every long run, so no suffix has to be sorted beyond its longest tight run, and the
 number of doubling passes doesn't depend on the length of the documents.
+
+A shorter run is boilerplate too if it recurs in `min_documents` documents. Each of its lines then
+does so as well, so the intervals of single lines find all such runs.
 """
 
 from collections.abc import Sequence
@@ -21,6 +24,8 @@ from pisolake.scaling.ordering import running
 from pisolake.sources.scratch import write_scratch_table
 
 MIN_CHARS = 50
+# Two documents may share a short line by chance. From so many on, its length doesn't matter.
+MIN_DOCUMENTS = 3
 
 _POSITION = [*DOCUMENT_KEY, "line"]
 # A stretch is a maximal run of lines of one document that all occur elsewhere too.
@@ -30,12 +35,15 @@ _END_OF_STRETCH = -1
 _ROW_BITS = 33
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS
+) -> DataFrame:
     """Delete each line that lies in a run of lines which also starts at an earlier place.
 
     Lines are split at \\n and compared exactly. A run counts if it has `min_chars` characters, line
-    ends included, so a short line only goes along with its neighbours. Places are ordered by
-    `doc_id`, null last, then by a hash of the text, then by line; runs never cross documents.
+    ends included, and a line of any length counts if it is in `min_documents` documents and isn't
+    blank. Other short lines only go along with their neighbours. Places are ordered by `doc_id`,
+    null last, then by a hash of the text, then by line; runs never cross documents.
 
     Replaces `text` and adds `n_lines`, `n_removed_lines` and `removed_runs`, the maximal deleted
     ranges of lines from `start` up to `end`. Columns of those names are replaced and all others
@@ -43,13 +51,14 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
     texts stay as they are, and texts of any length are read whole. Rows that repeat both id and
     text are one document and get the same result.
     """
-    if min_chars < 1:
-        raise ValueError("min_chars must be at least 1.")
-    suffixes = _suffixes(_repeated_lines(docs), min_chars)
+    if min_chars < 1 or min_documents < 1:
+        raise ValueError("min_chars and min_documents must be at least 1.")
+    suffixes = write_scratch_table(_suffixes(_repeated_lines(docs, min_chars), min_chars))
     copies = _later_copies(_common_prefixes(_suffix_array(suffixes)))
     covered = F.explode(F.sequence("line", F.col("line") + F.col("depth") - 1))
     deleted = (
         copies.select(*DOCUMENT_KEY, covered.alias("line"))
+        .unionByName(_later_short_lines(suffixes, min_documents))
         .groupBy(*DOCUMENT_KEY)
         .agg(F.sort_array(F.collect_set("line")).alias("removed_runs"))
     )
@@ -65,14 +74,20 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
     )
 
 
-def _repeated_lines(docs: DataFrame) -> DataFrame:
-    """The position, `line_id` and `chars` of all lines that occur more than once."""
+def _repeated_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """The position, `line_id` and `chars` of all lines that occur more than once.
+
+    A line `is_short_text` if it is neither blank nor a long run by itself.
+    """
     lines = docs.select(*document_key(), "text").select(
         *DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line", "content")
     )
     digest = {"high": F.xxhash64("content"), "low": F.xxhash64(F.lit(1), "content")}
+    is_short_text = (F.col("chars") < min_chars) & F.col("content").rlike(r"(?U)\S")
     lines = write_scratch_table(
-        lines.withColumns({**digest, "chars": F.length("content") + 1}).drop("content")
+        lines.withColumns({**digest, "chars": F.length("content") + 1})
+        .withColumn("is_short_text", is_short_text)
+        .drop("content")
     )
     alphabet = (
         lines.groupBy(*digest)
@@ -80,7 +95,8 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
         .where("count > 1")
         .select(*digest, F.monotonically_increasing_id().alias("line_id"))
     )
-    return lookup(lines, alphabet, digest).select(*_POSITION, "line_id", "chars").distinct()
+    repeated = lookup(lines, alphabet, digest)
+    return repeated.select(*_POSITION, "line_id", "chars", "is_short_text").distinct()
 
 
 def _suffixes(lines: DataFrame, min_chars: int) -> DataFrame:
@@ -124,7 +140,9 @@ def _suffixes(lines: DataFrame, min_chars: int) -> DataFrame:
         )
         .withColumn("reach", F.max(F.array_size("prefix")).over(whole_stretch))
     )
-    return suffixes.select(*_STRETCH, "line", "line_id", "shortest", "prefix", "reach")
+    return suffixes.select(
+        *_STRETCH, "line", "line_id", "is_short_text", "shortest", "prefix", "reach"
+    )
 
 
 def _suffix_array(suffixes: DataFrame) -> DataFrame:
@@ -133,7 +151,7 @@ def _suffix_array(suffixes: DataFrame) -> DataFrame:
     Element k of `ranks` orders a suffix by its first 2**k lines. A pass ranks the pairs of a rank
     and the one that many lines on. Stretches leave the loop once they are sorted to their `reach`.
     """
-    unsorted = write_scratch_table(suffixes.withColumn("ranks", F.array("line_id")))
+    unsorted = suffixes.drop("is_short_text").withColumn("ranks", F.array("line_id"))
     reach = unsorted.agg(F.max("reach")).first()[0] or 0
     finished, depth = [], 1
     while depth < reach:
@@ -178,6 +196,16 @@ def _later_copies(runs: DataFrame) -> DataFrame:
     return members.join(originals.select("first.*", "depth"), [*_POSITION, "depth"], "anti")
 
 
+def _later_short_lines(suffixes: DataFrame, min_documents: int) -> DataFrame:
+    """All positions but the earliest of each short line of text that enough documents share."""
+    lines, position = suffixes.where("is_short_text"), F.struct(*_POSITION)
+    intervals = lines.groupBy("line_id").agg(
+        F.min(position).alias("first"), F.count_distinct(*DOCUMENT_KEY).alias("documents")
+    )
+    shared = lookup(lines, intervals.where(F.col("documents") >= min_documents), ["line_id"])
+    return shared.where(position != F.col("first")).select(*_POSITION)
+
+
 def _with_increasing_id(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number rows along `order`, with gaps, by sorting balanced ranges apart."""
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)

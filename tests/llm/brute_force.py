@@ -41,9 +41,12 @@ def without_repeated_bytes(texts: list[str | None], window: int) -> list[tuple[l
     return results
 
 
-def without_later_runs(texts: list[str | None], min_chars: int) -> list[str | None]:
+def without_later_runs(
+    texts: list[str | None], min_chars: int, min_documents: int
+) -> list[str | None]:
     """Walk a trie of all earlier suffixes to find the longest run that came before."""
     seen, results = {}, []
+    documents = Counter(x for text in texts for x in set((text or "").split("\n")) if x.strip())
     for text in texts:
         lines, deleted = (text or "").split("\n"), set()
         for start in range(len(lines) if text is not None else 0):
@@ -53,6 +56,8 @@ def without_later_runs(texts: list[str | None], min_chars: int) -> list[str | No
                 node = node.setdefault(line, {})
             if sum(len(line) + 1 for line in lines[start:end]) >= min_chars:
                 deleted.update(range(start, end))
+            elif end > start and documents[lines[start]] >= min_documents:
+                deleted.add(start)
         results.append(text and "\n".join(x for at, x in enumerate(lines) if at not in deleted))
     return results
 

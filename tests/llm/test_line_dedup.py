@@ -6,7 +6,7 @@ import pytest
 
 from pisolake.llm import jobs
 from pisolake.llm.corpus import DOCUMENTS
-from pisolake.llm.line_dedup import MIN_CHARS, remove_repeated_lines
+from pisolake.llm.line_dedup import MIN_CHARS, MIN_DOCUMENTS, remove_repeated_lines
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.samples import document, frame, numbered, odd_rows, odd_texts
@@ -24,6 +24,15 @@ def test_worked_example(spark):
     ]
 
 
+def test_short_lines_go_if_many_documents_share_them(spark, many_partitions):
+    footer = "Subscribe to our weekly letter"
+    texts = [f"a{n}\n{footer}\nb{n}\n\n \xa0\nc{n}\nHome\nHelp" for n in range(300)]
+    shortened = [f"a{n}\nb{n}\n\n \xa0\nc{n}" for n in range(1, 300)]
+    rare = ["Yes.\nx", "y\nYes.", "}\n1\n}\n2\n}\n3\n}"]
+    result = remove_repeated_lines(frame(spark, numbered(texts + rare)))
+    assert_same_rows(result.select("doc_id", "text"), enumerate([texts[0], *shortened, *rare]))
+
+
 @pytest.mark.parametrize("min_chars", [1, 14])
 def test_documents_of_few_different_lines(spark, many_partitions, min_chars):
     chance, lines = random.Random(min_chars), ["", "a", "b", "b", "ccc", "a much longer line"]
@@ -32,7 +41,7 @@ def test_documents_of_few_different_lines(spark, many_partitions, min_chars):
         for _ in range(80)
     ] + odd_texts()
     result = remove_repeated_lines(frame(spark, numbered(texts)), min_chars)
-    expected = brute_force.without_later_runs(texts, min_chars)
+    expected = brute_force.without_later_runs(texts, min_chars, MIN_DOCUMENTS)
     assert_same_rows(result.select("doc_id", "text"), enumerate(expected))
 
 
@@ -52,7 +61,7 @@ def test_the_job_needs_no_python_on_executors(spark, sample_lake, capsys):
     docs = sorted((row["doc_id"], row["text"]) for row in read_rows(sample_lake, DOCUMENTS))
     ids, texts = zip(*docs, strict=True)
     result = jobs.repeated_lines(spark, sample_lake)
-    expected = brute_force.without_later_runs(texts, MIN_CHARS)
+    expected = brute_force.without_later_runs(texts, MIN_CHARS, MIN_DOCUMENTS)
     assert_same_rows(result.select("doc_id", "text"), zip(ids, expected, strict=True))
     result.explain()
     assert "Python" not in capsys.readouterr().out
