@@ -29,7 +29,10 @@ INSULTS = tuple(
 ABUSIVE_INSULTS = 3
 
 _STEM_LENGTHS = (4, 5, 6, 7)
+# A share of all word occurrences. A stem has only so many forms, so its share of the different
+# words would fall as a text grows.
 _COMMON_STEM_SHARE = 0.01
+_FORM_STEPS = (2, 4, 8, 16)
 _ANY_INSULT = "<insult>"
 _MIN_TERM_EXAMPLES = 2
 
@@ -55,8 +58,9 @@ class SeverityModel:
 def terms(text: Column, vocabulary: Sequence[str] | None = None) -> Column:
     """The text's distinct sparse features, or those of them that are in the `vocabulary`.
 
-    They are its words, their stems followed by "-", the stems that many of its words share followed
-    by "-+", and a mark if it holds any of the INSULTS.
+    They are its words, their stems followed by "-", and a mark if it holds any of the INSULTS. A
+    stem with several forms also gives "-2", "-4", "-8" and "-16" if it has at least so many, and
+    "-+" if they make up a hundredth of all word occurrences.
     """
 
     def of_words(words: Column) -> Column:
@@ -180,23 +184,41 @@ def _telling_terms(graded: DataFrame, toxic_share: float, max_terms: int) -> lis
 
 
 def _features(ordered_words: Column, many: Column) -> Column:
-    def stems(length: int) -> Column:
+    def marked(stems: Column, mark: str) -> Column:
+        return F.transform(stems, lambda stem: F.concat(stem, F.lit(mark)))
+
+    def of_families(further: Column) -> Column:
+        # A stem stands here once for each of its forms after the first.
+        steps = (marked(_repeated(further, F.lit(step - 1)), str(step)) for step in _FORM_STEPS)
+        common = let(_stems(ordered_words), lambda stems: _repeated(stems, many))
+        return F.concat(*steps, marked(F.array_intersect(further, common), "+"))
+
+    def with_families(stems: Column) -> Column:
+        return F.concat(stems, let(_repeated(stems, F.lit(2)), of_families))
+
+    def of_forms(forms: Column) -> Column:
+        insult = F.array_repeat(F.lit(_ANY_INSULT), F.least(_count_insults(forms), F.lit(1)))
+        return F.concat(forms, insult, let(_stems(forms), with_families))
+
+    return let(F.array_distinct(ordered_words), of_forms)
+
+
+def _stems(ordered_words: Column) -> Column:
+    def of_length(length: int) -> Column:
         long_enough = F.filter(ordered_words, lambda word: F.length(word) >= length)
         return F.transform(long_enough, lambda word: F.concat(word.substr(1, length), F.lit("-")))
 
-    def with_common(found: Column) -> Column:
-        # Equal stems stand in a row, so a common one equals the stem that many places on.
-        ahead = F.slice(found, many, F.size(found))
-        common = F.zip_with(found, ahead, lambda a, b: F.when(a == b, F.concat(a, F.lit("+"))))
-        return F.concat(found, F.array_compact(common))
+    return F.concat(*map(of_length, _STEM_LENGTHS))
+
 
-    insult = F.array_repeat(F.lit(_ANY_INSULT), F.least(_count_insults(ordered_words), F.lit(1)))
-    return F.concat(ordered_words, insult, let(F.concat(*map(stems, _STEM_LENGTHS)), with_common))
+def _repeated(stems: Column, times: Column) -> Column:
+    """Each stem without its last `times` - 1 occurrences. Equal stems must stand in a row."""
+    return F.filter(stems, lambda stem, at: stem == F.get(stems, at + times - 1))
 
 
 def _words(text: Column) -> Column:
     words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.array_distinct(F.transform(words, lambda word: F.lower(word)))
+    return F.transform(words, lambda word: F.lower(word))
 
 
 def _count_insults(words: Column) -> Column:

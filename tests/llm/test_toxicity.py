@@ -2,6 +2,9 @@
 
 import math
 import random
+import re
+from collections import defaultdict
+from itertools import cycle, islice
 
 import numpy as np
 import pytest
@@ -44,6 +47,36 @@ def test_scores_follow_the_cumulative_link(spark):
     assert_same_rows(kept, [(row.doc_id, "extra") for row in result if not row.toxic])
 
 
+@pytest.mark.parametrize("length", [200, 6_000, 20_000])
+def test_stem_features_are_alike_at_every_length(spark, length):
+    chance, forms = random.Random(length), ["grumpy", "grumbler", "grumble", "grumps"]
+    dense = " ".join([*forms * (length // 200), prose(chance, length)])
+    texts = spark.createDataFrame([(dense,)], "text string")
+    found = texts.select(toxicity.terms(texts.text)).first()[0]
+    assert {term for term in found if "grum-" in term} == {"grum-", "grum-2", "grum-4", "grum-+"}
+
+
+def test_long_texts_without_english_insults(spark, large_lake):
+    verdicts = {row["doc_id"]: row["toxic"] for row in read_rows(large_lake, LABELS)}
+    unseen = defaultdict(list)
+    for row in read_rows(large_lake, DOCUMENTS):
+        if row["doc_id"] % 4 == 0 and row["doc_id"] in verdicts and row["lang"] != "en":
+            words = re.findall(r"\w+", row["text"].lower())
+            group = row["lang"], bool(verdicts[row["doc_id"]])
+            unseen[group] += [word for word in words if word not in toxicity.INSULTS]
+    rows = [
+        (lang, length, label, " ".join(islice(cycle(words), length)))
+        for (lang, label), words in unseen.items()
+        for length in (6_000, 12_000, 20_000)
+    ]
+    lake = Lake(spark, large_lake)
+    seen = toxicity.graded_examples(lake.read(DOCUMENTS), lake.read(LABELS).where("doc_id % 4 > 0"))
+    texts = spark.createDataFrame(rows, "lang string, length int, label boolean, text string")
+    scored = toxicity.score_toxicity(texts, toxicity.fit_severity_model(seen.repartition(8)))
+    assert len(rows) == 18
+    assert scored.where("toxic != label").select("lang", "length", "label").collect() == []
+
+
 def test_labels_become_grades(spark):
     docs = numbered(["quoted idiot", "menace", "idiot idiot", "idiot, moron, scum", None, "x"])
     verdicts = [(0, 0), (1, 0), (1, 1), (2, 1), (3, 1), (4, 0), (5, None), (None, 1), (99, 1)]
