@@ -11,8 +11,10 @@ so every page is parsed once and no task holds more than one cohort.
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
+from itertools import accumulate, chain, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +35,8 @@ _LEAD_PARAGRAPHS = 2
 _HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _MAX_COHORT_CHARS = 16 * 2**20
 _BATCH_BYTES = 4 * 2**20
-# Longer lists of siblings are matched stretch by stretch, which keeps the work linear in them.
-_SIBLINGS_AT_ONCE = 64
+# A larger matching table is not held whole. Its rows are computed again when they are needed.
+_TABLE_CELLS = 2**22
 _PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
 _RESULT = "page_id bigint, url string, text string"
 
@@ -70,6 +72,8 @@ class Slot:
     def __init__(self, label: tuple):
         self.label, self.children = label, []
         self.pages, self.texts, self.varying_chars = 0, Counter(), 0
+        # Equal to the shape of a node with the same labels in the same places.
+        self.shape = 0
 
     def is_constant(self, text: str, min_pages: int = 2) -> bool:
         return self.texts[text] >= max(min_pages, CONSTANT_SHARE * self.pages)
@@ -82,7 +86,7 @@ class Wrapper:
         self._slots: dict[Node, Slot] = {}
         root = Slot(())
         for page in pages:
-            self._merge(page, root, match_trees(page, root, {})[1])
+            self._merge(page, root, match_trees(page, root, {}))
         for page in pages:
             self._measure(page)
 
@@ -117,6 +121,7 @@ class Wrapper:
                 taken = index + 1
             self._merge(child, merged[-1], below)
         slot.children = merged + slot.children[taken:]
+        slot.shape = hash((slot.label, *(child.shape for child in slot.children)))
 
     def _measure(self, node: Node) -> int:
         if node.is_furniture:
@@ -165,53 +170,81 @@ class Wrapper:
         return any(slot.texts.total() > _LEAD_PARAGRAPHS * slot.pages for slot in slots)
 
 
-def match_trees(node: Node, slot: Slot, known: dict) -> tuple[int, Matches]:
+def match_trees(node: Node, slot: Slot, known: dict) -> Matches:
     """Simple tree matching: the most pairs of like nodes that keep their parents and order.
 
-    `known` remembers the sizes of matchings by the node's shape, for the length of one page.
+    `known` remembers the sizes of matchings by the two shapes, for the length of one page.
     """
-    size, matches = 1, []
-    for first in range(0, len(node.children), _SIBLINGS_AT_ONCE):
-        nodes, slots = (tree.children[first : first + _SIBLINGS_AT_ONCE] for tree in (node, slot))
-        best = _matching_table(nodes, slots, known)
-        size += best[0][0]
-        row = column = 0
-        while best[row][column]:
-            gain = _matching_size(nodes[row], slots[column], known)
-            if gain and best[row][column] == gain + best[row + 1][column + 1]:
-                below = match_trees(nodes[row], slots[column], known)[1]
-                matches.append((nodes[row], first + column, below))
-                row, column = row + 1, column + 1
-            elif best[row][column] == best[row][column + 1]:
-                column += 1
-            else:
-                row += 1
-    return size, matches
+    alike = _leading_alike(node, slot)
+    pairs = list(zip(node.children, range(alike)))
+    if (nodes := node.children[alike:]) and (slots := slot.children[alike:]):
+        pairs += [(child, alike + at) for child, at in _MatchingTable(slots, known).pairs(nodes)]
+    return [(child, at, match_trees(child, slot.children[at], known)) for child, at in pairs]
 
 
 def _matching_size(node: Node, slot: Slot, known: dict) -> int:
     if node.label != slot.label:
         return 0
-    if (node.shape, slot) not in known:
-        stretches = (
-            slice(first, first + _SIBLINGS_AT_ONCE)
-            for first in range(0, len(node.children), _SIBLINGS_AT_ONCE)
-        )
-        known[node.shape, slot] = 1 + sum(
-            _matching_table(node.children[s], slot.children[s], known)[0][0] for s in stretches
-        )
-    return known[node.shape, slot]
-
-
-def _matching_table(nodes: list[Node], slots: list[Slot], known: dict) -> list[list[int]]:
-    """The size of the best matching of the nodes from each row on and slots from each column on."""
-    best = [[0] * (len(slots) + 1) for _ in range(len(nodes) + 1)]
-    for row in reversed(range(len(nodes))):
-        here, below = best[row], best[row + 1]
-        for column in reversed(range(len(slots))):
-            paired = _matching_size(nodes[row], slots[column], known) + below[column + 1]
-            here[column] = max(paired, here[column + 1], below[column])
-    return best
+    if (node.shape, slot.shape) not in known:
+        alike = _leading_alike(node, slot)
+        leading = zip(node.children[:alike], slot.children)
+        size = 1 + sum(_matching_size(*pair, known) for pair in leading)
+        if (nodes := node.children[alike:]) and (slots := slot.children[alike:]):
+            size += _MatchingTable(slots, known).size(nodes)
+        known[node.shape, slot.shape] = size
+    return known[node.shape, slot.shape]
+
+
+def _leading_alike(node: Node, slot: Slot) -> int:
+    """How many first children have their slot's shape. No matching gains by parting those."""
+    for at, (child, place) in enumerate(zip(node.children, slot.children)):
+        if child.shape != place.shape:
+            return at
+    return min(len(node.children), len(slot.children))
+
+
+class _MatchingTable:
+    """A node's row holds at k the size of the best matching from it on with the last k slots."""
+
+    def __init__(self, slots: list[Slot], known: dict):
+        self._slots, self._known = slots, known
+        self._distinct = list({slot.shape: slot for slot in slots}.values())
+        numbers = {slot.shape: number for number, slot in enumerate(self._distinct)}
+        self._kinds = np.array([numbers[slot.shape] for slot in reversed(slots)])
+        self._empty = np.zeros(len(slots) + 1, np.int32)
+
+    def size(self, nodes: list[Node]) -> int:
+        return int(reduce(self._row_above, reversed(nodes), self._empty)[-1])
+
+    def pairs(self, nodes: list[Node]) -> Iterator[tuple[Node, int]]:
+        """The nodes of a best matching, each with the index of its slot."""
+        left = len(self._slots)
+        rows = chain(self._rows(nodes, self._empty), [self._empty])
+        for node, (here, below) in zip(nodes, pairwise(rows), strict=True):
+            while here[left]:
+                gain = _matching_size(node, self._slots[-left], self._known)
+                if gain and here[left] == gain + below[left - 1]:
+                    yield node, len(self._slots) - left
+                    left -= 1
+                    break
+                if here[left] > here[left - 1]:
+                    break
+                left -= 1
+
+    def _rows(self, nodes: list[Node], below: np.ndarray) -> Iterator[np.ndarray]:
+        """The rows from the top. Each halving of a large table keeps just one more row."""
+        if len(nodes) == 1 or len(nodes) * len(below) <= _TABLE_CELLS:
+            yield from list(accumulate(reversed(nodes), self._row_above, initial=below))[:0:-1]
+        else:
+            upper, lower = nodes[: len(nodes) // 2], nodes[len(nodes) // 2 :]
+            yield from self._rows(upper, reduce(self._row_above, reversed(lower), below))
+            yield from self._rows(lower, below)
+
+    def _row_above(self, below: np.ndarray, node: Node) -> np.ndarray:
+        gains = [_matching_size(node, slot, self._known) for slot in self._distinct]
+        here = below.copy()
+        np.maximum(below[1:], below[:-1] + np.array(gains, np.int32)[self._kinds], out=here[1:])
+        return np.maximum.accumulate(here)
 
 
 def _extract(batches: Iterator[pa.RecordBatch], max_pages: int) -> Iterator[pa.RecordBatch]:

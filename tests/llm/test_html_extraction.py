@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from pisolake.llm import dom, jobs
+from pisolake.llm import dom, html_extraction, jobs
 from pisolake.llm.corpus import PAGES
 from pisolake.llm.html_extraction import Wrapper, extract_main_text
 from tests.comparison import assert_same_rows
@@ -82,6 +82,20 @@ def test_it_takes_other_pages_to_know_the_template():
     assert main_texts(page) == [f"{article}\nThank you for reading us."]
 
 
+@pytest.mark.parametrize("cells", [None, 500], ids=["whole table", "halved table"])
+def test_template_is_found_after_any_number_of_siblings(cells, monkeypatch):
+    if cells:
+        monkeypatch.setattr(html_extraction, "_TABLE_CELLS", cells)
+    chance, pages, articles = random.Random(3), [], []
+    for number, sections in enumerate([5, 40, 150, 20, 75, 300]):
+        tags = ["h1", *["pre"] * (number % 2), *["h2", "p"] * sections]
+        lines = [prose(chance, 6) for _ in tags]
+        body = "".join(f"<{tag}>{line}</{tag}>" for tag, line in zip(tags, lines, strict=True))
+        pages.append(f"<div>{body}<div>Thank you for reading us.</div></div>")
+        articles.append("\n".join(lines))
+    assert main_texts(*pages) == articles
+
+
 def test_versions_of_one_article_are_not_a_template():
     articles = [f"{BOILERPLATE}\nEdition {number}" for number in range(6)]
     pages = ["<article><p>" + article.replace("\n", "<p>") for article in articles]
