@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pisolake.llm.batches import binary_array, byte_view, small_batches
 from pisolake.llm.corpus import document_key
 from pisolake.llm.tokens import BATCH_BYTES, Encoder, TokenizerFile
-from pisolake.scaling.ordering import running
+from pisolake.scaling.ordering import in_ranges, running
 from pisolake.sources.scratch import write_scratch_table
 
 SEQUENCE_LENGTH = 2048
@@ -97,7 +97,8 @@ def pack_documents(
     `sequence_id`, `offset` and `ids` as little-endian 32-bit integers. Other columns are ignored,
     and an empty table gives no rows. Null and empty texts are just the end id, a null source is one
     more source, and long texts span as many sequences as they need. Every row is packed, also with
-    a null or repeated `doc_id`. Within a source, a hash of id and text sets the order.
+    a null or repeated `doc_id`. Within a source, a hash of id and text sets the order. Sources
+    beyond the MAX_QUEUES weightiest keep their proportions by whole documents, not by tokens.
     """
     if length < 1 or (weights and min(weights.values()) <= 0):
         raise ValueError("The length and all weights must be positive.")
@@ -110,12 +111,16 @@ def pack_documents(
     schedule = DeficitRoundRobin(sizes, targets, length)
     slices = [min(_MAX_SLICES, size // slice_tokens + 1) for size in sizes] or [1]
     order = ["doc_hash", "doc_id"]
+    by_hash = F.floor((F.col("doc_hash") / 2.0**64 + 0.5) * F.get(F.lit(slices), "queue"))
+    sliced = tokenized.withColumn("queue", _queue_of(sources)).withColumn("slice", by_hash)
+    if len(sizes) > len(sources):
+        is_shared = F.col("queue") == len(sources)
+        shared = _interleaved(sliced.where(is_shared), order, weights)
+        order = ["due", *order, "source"]
+        shared = in_ranges(shared, order, "slice")
+        sliced = sliced.where(~is_shared).unionByName(shared, allowMissingColumns=True)
     queued = running(
-        tokenized.withColumn("queue", _queue_of(sources)),
-        ["queue"],
-        order,
-        F.floor((F.col("doc_hash") / 2.0**64 + 0.5) * F.get(F.lit(slices), "queue")),
-        before={"place": (F.sum, F.col("doc_tokens"))},
+        sliced, ["queue"], order, F.col("slice"), before={"place": (F.sum, F.col("doc_tokens"))}
     )
     return queued.fillna({"place": 0}).mapInArrow(partial(_cut, schedule=schedule), _PIECES)
 
@@ -150,6 +155,22 @@ def _queues(
     return sources, [queue.size for queue in queues], [queue.weight for queue in queues]
 
 
+def _interleaved(
+    docs: DataFrame, order: Sequence[str], weights: Mapping[str | None, float] | None
+) -> DataFrame:
+    """Add when each document is `due`: its source's tokens up to its middle, over their weight.
+
+    In that order, sources that share a queue advance in proportion to their weights, one document
+    at a time.
+    """
+    tokens = F.col("doc_tokens")
+    after = None if weights else {"later": (F.sum, tokens)}
+    counted = running(docs, ["source"], order, F.col("slice"), {"earlier": (F.sum, tokens)}, after)
+    earlier = F.zeroifnull("earlier")
+    weight = _weight_of(weights) if weights else earlier + tokens + F.zeroifnull("later")
+    return counted.select(*docs.columns, ((earlier + tokens / 2) / weight).alias("due"))
+
+
 def _weight_of(weights: Mapping[str | None, float]) -> Column:
     by_position = [float(weight) for weight in (*weights.values(), min(weights.values()))]
     return F.get(F.lit(by_position), _queue_of(list(weights)))

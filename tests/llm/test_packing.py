@@ -160,3 +160,21 @@ def test_weights_hold_with_more_sources_than_queues(spark, tokenizer, monkeypatc
     for piece in pieces.where("sequence_id < 5").collect():
         shares[piece.source if piece.source in ("rare", None) else "others"] += piece.length
     assert dict(shares) == pytest.approx({"rare": 250, None: 100, "others": 150}, abs=1)
+
+
+@pytest.mark.parametrize("weights", [None, {"own": 10, "a": 6, None: 3, "b": 1}])
+def test_sources_in_the_shared_queue_keep_their_proportions(
+    spark, tokenizer, many_partitions, monkeypatch, weights
+):
+    monkeypatch.setattr(packing, "MAX_QUEUES", 1)
+    counts = {"own": 400, "a": 150, None: 100, "b": 350}
+    rows = [document(n, "a b c d", source=s) for n, s in enumerate(Counter(counts).elements())]
+    pieces = pack_documents(frame(spark, rows), tokenizer, weights, 100, slice_tokens=500).collect()
+    assert_packs_everything(pieces, rows, tokenizer, 100)
+    targets, deviation = weights or counts, 0
+    for source, weight in targets.items():
+        own = [(piece.sequence_id, piece.length) for piece in pieces if piece.source == source]
+        served = np.cumsum(np.bincount(*zip(*own, strict=True)))[:20]
+        owed = np.arange(1, 21) * 100 * weight / sum(targets.values())
+        deviation = max(deviation, abs(served - owed).max())
+    assert deviation <= pieces[0].doc_tokens
