@@ -4,18 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pisolake.llm import (
+    collocations,
     decontamination,
     html_extraction,
+    jaccard_join,
     licenses,
     line_dedup,
     packing,
+    periodic_runs,
     quality,
     simhash,
     substring_dedup,
     token_counts,
     toxicity,
 )
+from pisolake.llm.collocations import PhraseRule
 from pisolake.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, PAGES, text_or_empty
+from pisolake.llm.jaccard_join import Similarity
+from pisolake.llm.periodic_runs import RunRule
 from pisolake.llm.tokens import TokenizerFile
 from pisolake.sources.lake import Lake
 
@@ -108,6 +114,32 @@ def near_duplicates(spark: SparkSession, lake: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def similar_documents(
+    spark: SparkSession, lake: str, *, rule: Similarity = Similarity()
+) -> DataFrame:
+    """Each document's number of shingles, and the least id that similar documents lead to."""
+    return jaccard_join.similarity_components(Lake(spark, lake).read(DOCUMENTS), rule)
+
+
+def looping_texts(spark: SparkSession, lake: str, *, rule: RunRule = RunRule()) -> DataFrame:
+    """How often each document repeats words back to back, and its longest such run."""
+    docs = Lake(spark, lake).read_spread(DOCUMENTS)
+    return run_report(periodic_runs.collapse_periodic_runs(docs, rule))
+
+
+def top_collocations(
+    spark: SparkSession, lake: str, *, rule: PhraseRule = PhraseRule(), per_language: int = 2000
+) -> DataFrame:
+    """Each language's most tightly bound phrases.
+
+    `a` counts the phrase, `l` and `r` the two parts at its weakest cut, and `n` all words.
+    """
+    phrases = collocations.mine_collocations(Lake(spark, lake).read_spread(DOCUMENTS), rule)
+    counts = ("count AS a", "left_count AS l", "right_count AS r", "total_words AS n")
+    strongest = collocations.strongest_phrases(phrases, per_language)
+    return strongest.selectExpr("lang", "rank", "phrase", *counts, "score")
+
+
 JOBS = (
     document_quality,
     toxicity_scores,
@@ -116,6 +148,9 @@ JOBS = (
     repeated_passages,
     repeated_lines,
     near_duplicates,
+    similar_documents,
+    looping_texts,
+    top_collocations,
     page_texts,
     token_totals,
     packed_pieces,
@@ -129,6 +164,23 @@ def severity_model(spark: SparkSession, lake: str) -> toxicity.SeverityModel:
     return toxicity.fit_severity_model(examples)
 
 
+def run_report(collapsed: DataFrame) -> DataFrame:
+    """Each document's number of runs, its first longest run, and digests of the runs and the rest."""
+    lengths = F.col("runs.length")
+    longest = F.get("runs", (F.array_position(lengths, F.array_max(lengths)) - 1).cast("int"))
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%s,%s,%s\n", run.start, run.length, run.period)
+    )
+    return collapsed.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
 def piece_index(pieces: DataFrame, *more: str) -> DataFrame:
     """The places of packed pieces and a checksum of their ids, followed by `more` columns."""
     checksum = F.crc32("ids").alias("ids_crc32")

@@ -1,7 +1,9 @@
 """What the corpus operators compute, stated as plainly as possible for small inputs."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from hashlib import sha256
+from itertools import combinations
 
 import numpy as np
 import xxhash
@@ -89,3 +91,112 @@ def substring_distance(passage: str, text: str) -> int:
         for at, other in enumerate(text):
             row.append(min(above[at] + (symbol != other), above[at + 1] + 1, row[-1] + 1))
     return min(row)
+
+
+def ascii_lower(text: str | None) -> str:
+    return (text or "").encode().lower().decode()
+
+
+def shingle_set(text: str | None, size: int = 5) -> set[tuple]:
+    words = WORD.findall(ascii_lower(text))
+    shingles = {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, 1))}
+    return shingles - {()}
+
+
+def jaccard_links(sets: list[set], min_percent: int) -> list[tuple[int, int, int, int]]:
+    """Both indices, the overlap and the union size of every similar pair."""
+    return [
+        (one, other, overlap, union)
+        for one, other in combinations(range(len(sets)), 2)
+        if (overlap := len(sets[one] & sets[other]))
+        and 100 * overlap >= min_percent * (union := len(sets[one]) + len(sets[other]) - overlap)
+    ]
+
+
+def jaccard_components(rows: list[dict], size: int = 5, min_percent: int = 80) -> list[tuple]:
+    sets = [shingle_set(row["text"], size) for row in rows]
+    classes = [{number} for number in range(len(rows))]
+    for one, other, *_ in jaccard_links(sets, min_percent):
+        if other not in classes[one]:
+            joined = classes[one] | classes[other]
+            for member in joined:
+                classes[member] = joined
+    ids = [row["doc_id"] for row in rows]
+    least = [min({ids[member] for member in found} - {None}, default=None) for found in classes]
+    return list(zip(ids, map(len, sets), least, strict=True))
+
+
+def periodic_runs(words: list, min_words: int = 6, min_repeats: int = 4) -> list[tuple]:
+    """Start, length and period of each run, by trying every period at every word."""
+    codes, smallest = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for period in range(1, len(words) // min_repeats + 1):
+        for match in re.finditer(b"\x01+", (codes[period:] == codes[:-period]).tobytes()):
+            length = len(match[0]) + period
+            if length >= max(min_words, min_repeats * period):
+                smallest.setdefault((match.start(), length), period)
+    return sorted(((*run, period) for run, period in smallest.items()), key=lambda r: (r[0], r[2]))
+
+
+def collapsed_text(words: list[str], runs: list[tuple]) -> str:
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return " ".join(word for at, word in enumerate(words) if at not in dropped)
+
+
+def run_report(words: list[str]) -> tuple:
+    runs = periodic_runs(words)
+    longest = max(runs, key=lambda run: run[1], default=None)
+    figures = (*longest, 1000 * longest[1] // longest[2]) if runs else (None,) * 4
+    listing = "".join(",".join(map(str, run)) + "\n" for run in runs)
+    digests = (sha256(text.encode()).hexdigest() for text in (listing, collapsed_text(words, runs)))
+    return len(runs), *figures, *digests
+
+
+def collocations(
+    rows: list[dict], max_words: int, min_count: int, fragment_percent: int, per_language: int
+) -> list[tuple]:
+    """Language, rank, phrase, its count, those of its two parts and of all words, and its score."""
+
+    def parts(words: tuple) -> list[tuple]:
+        sizes = range(1, max_words + 1)
+        return [words[at : at + size] for size in sizes for at in range(len(words) - size + 1)]
+
+    by_language, results = defaultdict(Counter), []
+    for row in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", ascii_lower(row["text"])):
+            lang = "und" if row["lang"] is None else row["lang"]
+            by_language[lang].update(parts(tuple(WORD.findall(piece))))
+    for lang, counts in by_language.items():
+        total = sum(count for words, count in counts.items() if len(words) == 1)
+        phrases = {words for words, count in counts.items() if words[1:] and count >= min_count}
+        fragments = {
+            part
+            for words in phrases
+            for part in parts(words)
+            if part != words and 100 * counts[words] >= fragment_percent * counts[part]
+        }
+        scored = []
+        for words in phrases - fragments:
+            together = 1000 * counts[words] * total
+            cuts = [(counts[words[:cut]], counts[words[cut:]]) for cut in range(1, len(words))]
+            scores = [together // (left * right) for left, right in cuts]
+            weakest = cuts[scores.index(min(scores))]
+            scored.append((" ".join(words), counts[words], *weakest, total, min(scores)))
+        scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        results += [(lang, rank, *row) for rank, row in enumerate(scored[:per_language], 1)]
+    return results
+
+
+def shared_word_spans(rows: list[dict], window: int) -> list[list[tuple]]:
+    """Each row's ranges of words that are covered by windows which another document has too."""
+    texts, owners = [WORD.findall(row["text"] or "") for row in rows], defaultdict(set)
+    windows = [[tuple(t[at : at + window]) for at in range(len(t) - window + 1)] for t in texts]
+    for row, found in zip(rows, windows, strict=True):
+        for words in found:
+            owners[words].add((row["doc_id"], row["text"]))
+    results = []
+    for text, found in zip(texts, windows, strict=True):
+        covered = np.zeros(len(text), bool)
+        for at, words in enumerate(found):
+            covered[at : at + window] |= len(owners[words]) > 1
+        results.append([match.span() for match in re.finditer(b"\x01+", covered.tobytes())])
+    return results

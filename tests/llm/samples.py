@@ -19,7 +19,9 @@ SCHEMA = pa.schema(
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """row doc_order doc_hash line words lines votes kept leaks contaminated toxic
     expected_severity licenses license license_sentences removed_runs removed_spans kept_bytes
-    fingerprint component_id first ids queue place doc_tokens n_tokens n_words host grade""".split()
+    fingerprint component_id first ids queue place doc_tokens n_tokens n_words host grade runs
+    collapsed_text longest node size prefix shared block digest key count phrase rank score
+    shared_spans owner""".split()
 
 _SYLLABLES = "ka lo mi ne su ra te vi po ñu ße dé gar tin bel os".split()
 
