@@ -27,6 +27,7 @@ from pisolake.sources.lake import Lake
 
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 COUNTED_TOKENIZERS = (TRAINING_TOKENIZER, "byte_bpe_50k.json")
+SHARED_PASSAGE_WORDS = 51
 
 
 def document_quality(spark: SparkSession, lake: str) -> DataFrame:
@@ -43,15 +44,23 @@ def benchmark_leaks(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, lake: str) -> DataFrame:
-    """How much of each document is removed as a repeated passage, and a digest of what is left."""
-    cleaned = substring_dedup.remove_repeated_substrings(Lake(spark, lake).read_spread(DOCUMENTS))
+    """How much of each document is removed as a repeated passage, and a digest of what is left.
+
+    Passages of over fifty words that another document has too are reported as well, since with
+    short words they can be too few bytes to be removed.
+    """
+    docs = Lake(spark, lake).read_spread(DOCUMENTS)
+    cleaned = substring_dedup.remove_repeated_substrings(docs, shared_words=SHARED_PASSAGE_WORDS)
     n_bytes = F.octet_length(text_or_empty()).cast("bigint")
+    shared = F.transform("shared_spans", lambda span: span["end"] - span["start"])
     return cleaned.select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        (F.size(shared) > 0).alias("has_shared_passage"),
+        F.zeroifnull(F.array_max(shared)).alias("longest_shared_words"),
     )
 
 
@@ -165,7 +174,7 @@ def severity_model(spark: SparkSession, lake: str) -> toxicity.SeverityModel:
 
 
 def run_report(collapsed: DataFrame) -> DataFrame:
-    """Each document's number of runs, its first longest run, and digests of the runs and the rest."""
+    """Each document's number of runs, its first longest one, and digests of runs and rest."""
     lengths = F.col("runs.length")
     longest = F.get("runs", (F.array_position(lengths, F.array_max(lengths)) - 1).cast("int"))
     lines = F.transform(

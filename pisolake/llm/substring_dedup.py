@@ -8,6 +8,9 @@ No machine holds the suffix array of a whole corpus, so it is split by content:
 3. The segments of an anchor meet in one small shard. In the shard's suffix array, neighbours with
    a long enough common prefix are the occurrences of one string.
 4. An anchor with too many different segments for a shard has them cut again by a longer anchor.
+
+The same search finds the passages of so many words that different documents share. Each word is
+then written as four bytes, and a string only counts if its occurrences have several owners.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,14 +20,15 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from pisolake.llm.anchors import cut_segments
-from pisolake.llm.batches import byte_view, offsets_of, small_batches
+from pisolake.llm.batches import binary_array, byte_view, offsets_of, portions, small_batches
 from pisolake.llm.corpus import DOCUMENT_KEY, attach, document_key, lookup, text_or_empty
 from pisolake.llm.suffix_arrays import adjacent_common_prefixes, suffix_array
+from pisolake.llm.words import split_words
 from pisolake.sources.scratch import write_scratch_table
 
 MIN_BYTES = 400
@@ -33,21 +37,28 @@ SHARD_BYTES = 128 * 1024
 # The anchor's share of a repeat's length at each level. At the last, an anchor is a single string.
 _ANCHOR_SHARES = (0.16, 0.75, 1)
 _FETCH_BYTES = 4 * 2**20
-# No UTF-8 text holds this byte.
 _SEPARATOR = b"\xff"
+_WORD_BYTES = 4
+# The owner of what occurs in several documents, and of all texts where one document is enough.
+_ANYONE = 0
 
 _TEXT = ["text_a", "text_b"]
 _SEGMENT = ["anchor", "digest"]
 _SEGMENTS = (
-    "text_a bigint, text_b bigint, copies bigint, "
+    "text_a bigint, text_b bigint, copies bigint, owner bigint, "
     "start int, length int, anchor bigint, digest bigint, occurrences int"
 )
-_VARIANTS = "anchor bigint, digest bigint, copies bigint, crowded boolean, data binary"
+_VARIANTS = (
+    "anchor bigint, digest bigint, copies bigint, owner bigint, crowded boolean, data binary"
+)
 _SPANS = "anchor bigint, digest bigint, first int, end int"
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    shard_bytes: int = SHARD_BYTES,
+    shared_words: int | None = None,
 ) -> DataFrame:
     """Remove each UTF-8 byte covered by a string of `min_bytes` that also starts anywhere else.
 
@@ -55,25 +66,49 @@ def remove_repeated_substrings(
     ranges from `start` up to `end`), `kept_bytes` and `kept_text`, in which a character that a cut
     split becomes U+FFFD. Columns of those names are replaced and all others pass through.
 
+    With `shared_words`, it also adds `shared_spans`: the maximal ranges of words covered by so many
+    in a row that another document has too. Words are split at ASCII white space and compared by
+    32-bit hashes, and here rows that repeat both id and text are one document.
+
     There is one result per input row, and none for an empty table. A null text is empty, `doc_id`
     may be null or repeated, and repeated rows are occurrences of each other. Texts of any length
     are read whole. `shard_bytes` bounds memory and has no effect on the result.
     """
-    if min_bytes < 1:
-        raise ValueError("min_bytes must be at least 1.")
+    if min_bytes < 1 or (shared_words is not None and shared_words < 1):
+        raise ValueError("min_bytes and shared_words must be at least 1.")
     data = text_or_empty().cast("binary")
-    texts = docs.select(*document_key(), F.lit(1).cast("bigint"), data)
-    anchor_lengths = [max(1, int(share * min_bytes)) for share in _ANCHOR_SHARES]
-    repeats = _repeats(texts.toDF(*_TEXT, "copies", "data"), min_bytes, anchor_lengths, shard_bytes)
-    found = write_scratch_table(repeats.toDF(*DOCUMENT_KEY, "removed_spans"))
+    repeats = _search(docs, data, F.lit(_ANYONE), min_bytes, shard_bytes)
+    found = write_scratch_table(repeats.withColumnRenamed("spans", "removed_spans"))
+    if shared_words:
+        shared = _shared_passages(docs, shared_words, shard_bytes)
+        found = write_scratch_table(found.join(shared, _TEXT, "full"))
+    kinds = found.columns[len(_TEXT) :]
     return (
-        attach(docs, found)
-        .withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
+        attach(docs, found.toDF(*DOCUMENT_KEY, *kinds))
+        .withColumns({spans: F.coalesce(spans, F.array()) for spans in kinds})
         .withColumn("kept_bytes", F.arrow_udf(_cut_out, "binary")(data, "removed_spans"))
         .withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
     )
 
 
+def _shared_passages(docs: DataFrame, min_words: int, shard_bytes: int) -> DataFrame:
+    def in_words(span: Column) -> Column:
+        start, end = F.ceil(span["start"] / _WORD_BYTES), F.floor(span["end"] / _WORD_BYTES)
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    data = F.arrow_udf(_write_words, "binary")(F.col("text").cast("binary"))
+    repeats = _search(docs, data, document_key()[1], min_words * _WORD_BYTES, shard_bytes)
+    return repeats.select(*_TEXT, F.transform("spans", in_words).alias("shared_spans"))
+
+
+def _search(
+    docs: DataFrame, data: Column, owner: Column, min_bytes: int, shard_bytes: int
+) -> DataFrame:
+    texts = docs.select(*document_key(), F.lit(1).cast("bigint"), owner.cast("bigint"), data)
+    lengths = [max(1, int(share * min_bytes)) for share in _ANCHOR_SHARES]
+    return _repeats(texts.toDF(*_TEXT, "copies", "owner", "data"), min_bytes, lengths, shard_bytes)
+
+
 def _repeats(
     texts: DataFrame, min_bytes: int, anchor_lengths: Sequence[int], shard_bytes: int
 ) -> DataFrame:
@@ -81,7 +116,8 @@ def _repeats(
     anchor_bytes, *longer_anchors = anchor_lengths
     describe = partial(_describe_segments, window=min_bytes, anchor_bytes=anchor_bytes)
     segments = write_scratch_table(texts.mapInArrow(describe, _SEGMENTS))
-    anchors = segments.groupBy("anchor").agg(F.expr("sum(copies * occurrences) > 1 AS recurs"))
+    recurs = F.expr("sum(copies * occurrences) > 1") & (_joint_owner() == _ANYONE)
+    anchors = segments.groupBy("anchor").agg(recurs.alias("recurs"))
     suspects = write_scratch_table(lookup(segments, anchors.where("recurs"), ["anchor"], "semi"))
     variants = _distinct_segments(suspects, texts, shard_bytes)
 
@@ -92,7 +128,7 @@ def _repeats(
         .sortWithinPartitions("anchor")
         .mapInArrow(partial(_search_shards, window=min_bytes, shard_bytes=shard_bytes), _SPANS)
     )
-    recut = variants.where(crowded).select(*_SEGMENT, "copies", "data").toDF(*texts.columns)
+    recut = variants.where(crowded).drop("crowded").toDF(*texts.columns)
     if not recut.isEmpty():
         deeper = _repeats(recut, min_bytes, longer_anchors, shard_bytes)
         spans = spans.union(deeper.select(*_TEXT, F.inline("spans")))
@@ -100,6 +136,10 @@ def _repeats(
     return _merged(placed.selectExpr(*_TEXT, "start + first AS start", "start + end AS end"))
 
 
+def _joint_owner() -> Column:
+    return F.when(F.min("owner") == F.max("owner"), F.min("owner")).otherwise(_ANYONE)
+
+
 def _merged(ranges: DataFrame) -> DataFrame:
     """Join each text's ranges. With both ends sorted, a gap is a start after the previous end."""
     found, starts, ends = F.collect_set(F.struct("start", "end")), F.col("start"), F.col("end")
@@ -115,11 +155,13 @@ def _merged(ranges: DataFrame) -> DataFrame:
 def _distinct_segments(segments: DataFrame, texts: DataFrame, shard_bytes: int) -> DataFrame:
     """Each different segment with its `data`, its `copies` and whether its anchor is `crowded`."""
     variants = segments.groupBy(*_SEGMENT).agg(
-        F.sum("copies").alias("copies"), F.min(F.struct(*_TEXT, "start", "length")).alias("place")
+        F.sum("copies").alias("copies"),
+        _joint_owner().alias("owner"),
+        F.min(F.struct(*_TEXT, "start", "length")).alias("place"),
     )
-    variants = write_scratch_table(variants.select(*_SEGMENT, "copies", "place.*"))
+    variants = write_scratch_table(variants.select(*_SEGMENT, "copies", "owner", "place.*"))
     loads = variants.groupBy("anchor").agg((F.sum("length") > shard_bytes).alias("crowded"))
-    wanted = F.struct(*_SEGMENT, "copies", F.isnotnull("crowded"), "start", "length")
+    wanted = F.struct(*_SEGMENT, "copies", "owner", F.isnotnull("crowded"), "start", "length")
     requests = (
         lookup(variants, loads.where("crowded"), ["anchor"], "left")
         .groupBy(*_TEXT)
@@ -137,7 +179,7 @@ def _describe_segments(
         if chunks := list(cut_segments(data, offsets, window, anchor_bytes)):
             rows, starts, ends, anchors, counts = map(np.concatenate, zip(*chunks, strict=True))
             parts = map(data.data.__getitem__, map(slice, starts.tolist(), ends.tolist()))
-            columns = {name: batch[name].take(rows) for name in (*_TEXT, "copies")} | {
+            columns = {name: batch[name].take(rows) for name in (*_TEXT, "copies", "owner")} | {
                 "start": (starts - offsets[rows]).astype(np.int32),
                 "length": (ends - starts).astype(np.int32),
                 "anchor": anchors,
@@ -154,7 +196,8 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.repeat(offsets[:-1], batch["wanted"].value_lengths()) + starts
         places = zip(starts.tolist(), (starts + lengths).tolist(), strict=True)
         parts = pa.array([data[start:end].tobytes() for start, end in places], pa.binary())
-        yield pa.record_batch([*described, parts], [*_SEGMENT, "copies", "crowded", "data"])
+        names = [*_SEGMENT, "copies", "owner", "crowded", "data"]
+        yield pa.record_batch([*described, parts], names)
 
 
 def _search_shards(
@@ -187,19 +230,30 @@ def _search_shard(segments: list[dict], window: int) -> pa.RecordBatch:
 
     order = suffix_array(text, window)
     strings = np.flatnonzero(adjacent_common_prefixes(text, order, window) < window)
-    occurrences = np.add.reduceat(weights[order], strings)
-    repeated = np.empty(len(text), bool)
-    repeated[order] = np.repeat(occurrences > 1, np.diff(strings, append=len(text)))
+    recurs = np.add.reduceat(weights[order], strings) > 1
+    numbers = np.repeat(np.arange(len(strings)), np.diff(strings, append=len(text)))
+    found = np.flatnonzero(recurs[numbers] & (weights[order] > 0))
+    places, opens = order[found], np.flatnonzero(np.diff(numbers[found], prepend=-1))
+    owned_by = np.repeat([segment["owner"] for segment in segments], sizes)[places]
+    low, high = (extreme.reduceat(owned_by, opens) for extreme in (np.minimum, np.maximum))
+    repeated = np.zeros(len(text), bool)
+    repeated[places] = np.repeat((low < high) | (low == _ANYONE), np.diff(opens, append=len(found)))
 
-    edges = np.flatnonzero(np.diff(repeated & (weights > 0), prepend=False))
+    edges = np.flatnonzero(np.diff(repeated, prepend=False))
     firsts, stops = edges[::2], edges[1::2]
-    owners = np.searchsorted(offsets, firsts, "right") - 1
-    columns = {name: np.array([segment[name] for segment in segments])[owners] for name in _SEGMENT}
-    columns["first"] = (firsts - offsets[owners]).astype(np.int32)
-    columns["end"] = (stops + window - 1 - offsets[owners]).astype(np.int32)
+    rows = np.searchsorted(offsets, firsts, "right") - 1
+    columns = {name: np.array([segment[name] for segment in segments])[rows] for name in _SEGMENT}
+    columns["first"] = (firsts - offsets[rows]).astype(np.int32)
+    columns["end"] = (stops + window - 1 - offsets[rows]).astype(np.int32)
     return pa.record_batch(columns)
 
 
+def _write_words(texts: pa.Array) -> pa.Array:
+    parts = (split_words(texts[rows]) for rows in portions(byte_view(texts)[1], _FETCH_BYTES))
+    code = f"u{_WORD_BYTES}"
+    return pa.concat_arrays([binary_array(w.hashes().astype(code), w.offsets) for w in parts])
+
+
 def _cut_out(texts: pa.Array, removed_spans: pa.Array) -> pa.Array:
     results = []
     for text, spans in zip(texts, removed_spans.to_pylist(), strict=True):

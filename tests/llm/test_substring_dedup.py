@@ -69,21 +69,49 @@ def test_a_passage_in_every_document_is_cut_again_until_it_fits(spark, monkeypat
     assert_matches_brute_force(spark, numbered(texts), 50, shard_bytes=1000)
 
 
+def assert_shares_like_brute_force(spark, rows, words, **settings):
+    result = remove_repeated_substrings(frame(spark, rows), shared_words=words, **settings)
+    expected = brute_force.shared_word_spans(rows, words)
+    assert_same_rows(
+        [(row.doc_id, list(map(tuple, row.shared_spans))) for row in result.collect()],
+        [(row["doc_id"], spans) for row, spans in zip(rows, expected, strict=True)],
+    )
+    return expected
+
+
+def test_short_passages_count_only_across_documents(spark):
+    chance = random.Random(4)
+    enough, too_few, own = (" ".join(chance.choices("abcdef", k=size)) for size in (51, 50, 80))
+    texts = [f"x {enough} y", enough.replace(" ", "\n "), f"x {too_few} y", f"y {too_few} x"]
+    texts += [f"{own} x {own}", "la " * 500]
+    rows = [*numbered(texts + odd_texts()), *odd_rows()]
+    expected = assert_shares_like_brute_force(spark, rows, 51)
+    assert expected == [[(1, 52)], [(0, 51)], *[[]] * (len(rows) - 2)]
+
+
+def test_shared_passages_of_few_different_words(spark):
+    chance = random.Random(5)
+    texts = [" ".join(chance.choices("ab", k=chance.randrange(40)) * 2) for _ in range(80)]
+    assert_shares_like_brute_force(spark, numbered(texts), 13, shard_bytes=1000)
+
+
 def test_a_split_character_is_replaced_in_the_text(spark):
     docs = frame(spark, numbered(["abcdé", "abcdè"]))
     assert {row.kept_text for row in remove_repeated_substrings(docs, 5).collect()} == {"�"}
 
 
 def test_an_empty_table(spark):
-    assert_matches_brute_force(spark, [], 400)
+    assert_matches_brute_force(spark, [], 400, shared_words=51)
 
 
 def test_the_job_digests_what_is_left(spark, tiny_lake):
     docs = read_rows(tiny_lake, DOCUMENTS)
     cuts = brute_force.without_repeated_bytes([row["text"] for row in docs], 400)
+    passages = brute_force.shared_word_spans(docs, 51)
     expected = [
         (row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for row, (spans, kept) in zip(docs, cuts, strict=True)
+        + (bool(shared), max((end - start for start, end in shared), default=0))
+        for row, (spans, kept), shared in zip(docs, cuts, passages, strict=True)
         for size in [len(row["text"].encode())]
     ]
     assert_same_rows(jobs.repeated_passages(spark, tiny_lake), expected)
