@@ -2,8 +2,8 @@
 
 An n-gram's `key` is its words, each followed by a space. In key order, an n-gram stands directly
 before everything that extends it. So a scan can count n-grams and relate them to their parts with
-no table to look anything up in. Spark sorts the streams and cuts them into balanced ranges, which
-spreads even a word that starts a third of all n-grams over many tasks.
+no table to look anything up in. The streams are sorted in balanced ranges, which spreads even a word
+that starts a third of all n-grams over many tasks.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,20 +12,25 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pisolake.llm.batches import binary_array, byte_view, offsets_of, ranges, small_batches
+from pisolake.llm.sorted_ranges import SAMPLES_PER_RANGE, Counted, merge_runs, sort_into_ranges
 from pisolake.llm.words import WHITE_SPACE, Words, split_words
 from pisolake.scaling.ordering import in_ranges
 
 # No n-gram reaches across these signs and line breaks.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
+# A range holds as many n-grams as about so much text has.
+RANGE_BYTES = 2 * 2**20
 
 _IS_BREAK = np.isin(np.arange(256), list(BREAKS))
 _BATCH_BYTES = 2 * 2**20
 _BATCH_ROWS = 10_000
-_COUNTS = "lang string, key binary, count bigint"
+_SCANNED_KEYS = 2**16
+_SAMPLED_BYTES, _SAMPLED_WORDS = 200, 5
 _RELATED = "lang string, key string, count bigint, prefix_counts array<bigint>, extension bigint"
 
 
@@ -35,14 +40,21 @@ def count_ngrams(texts: DataFrame, max_words: int, min_count: int) -> DataFrame:
     The empty key counts a language's words. Only the longest n-gram at each word is sorted, and
     the shorter ones are counted as its prefixes.
     """
+
+    def count_range(runs: pa.Table) -> pa.Table:
+        keys, counts = merge_runs(runs.to_pylist())
+        parts = (slice(at, at + _SCANNED_KEYS) for at in range(0, len(keys), _SCANNED_KEYS))
+        return pa.concat_tables(_count_prefixes(keys[at], counts[at], min_count) for at in parts)
+
+    # While n-grams are counted, their language in hexadecimal is one more word before them.
+    lead = F.concat(F.hex("lang"), F.lit(" ")).cast("binary").alias("lead")
+    texts = texts.select(lead, F.col("text").cast("binary"))
+    runs = sort_into_ranges(texts, partial(_longest_ngrams, max_words=max_words), _sample(texts))
+    parts = F.split(F.col("key").cast("string"), " ", 2)
     return (
-        texts.select("lang", F.col("text").cast("binary"))
-        .mapInArrow(partial(_sorted_runs, max_words=max_words), _COUNTS)
-        # Spark sorts fastest where the first bytes differ, so the language comes second.
-        .repartitionByRange("key", "lang")
-        .sortWithinPartitions("key")
-        .mapInArrow(partial(_count_prefixes, max_words=max_words, min_count=min_count), _COUNTS)
-        .groupBy("lang", F.col("key").cast("string").alias("key"))
+        runs.groupBy("range")
+        .applyInArrow(count_range, "key binary, count bigint")
+        .groupBy(F.unhex(parts[0]).cast("string").alias("lang"), parts[1].alias("key"))
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") >= min_count)
     )
@@ -82,29 +94,36 @@ def key_of(words: Column) -> Column:
     return F.array_join(F.array_append(words, ""), " ")
 
 
-def _sorted_runs(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[pa.RecordBatch]:
-    """The longest n-gram at each word, with equal ones of a batch added up."""
+def _sample(texts: DataFrame) -> DataFrame:
+    """The n-grams that follow places at a fixed distance, which start anywhere in each text."""
+
+    def second_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, offsets = _keys(batch, _SAMPLED_WORDS)
+            yield pa.record_batch({"key": keys.take(offsets[:-1][np.diff(offsets) > 1] + 1)})
+
+    step, size = max(1, RANGE_BYTES // SAMPLES_PER_RANGE), F.length("text")
+    first = F.pmod(F.hash("text"), F.lit(step))
+    places = F.explode(F.when(first < size, F.sequence(first + 1, size, F.lit(step))))
+    excerpt = F.substring("text", F.col("place"), _SAMPLED_BYTES).alias("text")
+    excerpts = texts.withColumn("place", places).select("lead", excerpt)
+    return excerpts.mapInArrow(second_ngrams, "key binary")
+
+
+def _longest_ngrams(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[Counted]:
     for batch in small_batches(batches, "text", _BATCH_BYTES):
-        words = split_words(batch["text"], lower=True, separators=WHITE_SPACE + BREAKS)
-        if not len(words.codes):
-            continue
-        sizes = np.minimum(_words_to_break(words, byte_view(batch["text"])[0]), max_words)
-        langs = batch["lang"].dictionary_encode()
-        lang_codes = np.repeat(langs.indices.to_numpy(), np.diff(words.offsets))
-
-        ranks, base = lang_codes.astype(np.int64), len(words.vocabulary) + 1
-        for ahead in range(max_words):
-            if (int(ranks.max()) + 1) * base >= 2**63:
-                ranks = np.unique(ranks, return_inverse=True)[1]
-            ranks = ranks * base + np.where(ahead < sizes, np.roll(words.codes, -ahead) + 1, 0)
-        order = np.argsort(ranks)
-        opens = np.flatnonzero(np.diff(ranks[order], prepend=-1))
-        firsts = order[opens]
-
-        keys = words.spell(ranges(firsts, sizes[firsts]), offsets_of(sizes[firsts]))
-        counts = np.diff(opens, append=len(order))
-        columns = [langs.dictionary.take(lang_codes[firsts]), keys, counts]
-        yield pa.record_batch(columns, ["lang", "key", "count"])
+        keys, _ = _keys(batch, max_words)
+        if len(keys):
+            yield keys, np.ones(len(keys), np.int64)
+
+
+def _keys(batch: pa.RecordBatch, max_words: int) -> tuple[pa.Array, np.ndarray]:
+    """The longest n-gram at each word as a key for sorting, and where the texts' words meet."""
+    words = split_words(batch["text"], lower=True, separators=WHITE_SPACE + BREAKS)
+    sizes = np.minimum(_words_to_break(words, byte_view(batch["text"])[0]), max_words)
+    ngrams = words.spell(ranges(np.arange(len(sizes)), sizes), offsets_of(sizes))
+    leads = batch["lead"].take(np.repeat(np.arange(len(batch)), np.diff(words.offsets)))
+    return pc.binary_join_element_wise(leads.cast(pa.binary()), ngrams, b"\n", b""), words.offsets
 
 
 def _words_to_break(words: Words, data: np.ndarray) -> np.ndarray:
@@ -114,37 +133,27 @@ def _words_to_break(words: Words, data: np.ndarray) -> np.ndarray:
     return np.repeat(borders[1:], np.diff(borders)) - np.arange(len(words.codes))
 
 
-def _count_prefixes(
-    batches: Iterator[pa.RecordBatch], max_words: int, min_count: int
-) -> Iterator[pa.RecordBatch]:
-    """Add up the rows that share leading words.
+def _count_prefixes(keys: pa.Array, counts: np.ndarray, min_count: int) -> pa.Table:
+    """Add up the sorted keys that share leading words.
 
-    A prefix of a language's first or last row may go on in another batch, so its part of the count
-    is passed on however small it is.
+    A prefix of the first or the last key may go on beyond them, so its part of the count is passed
+    on however small it is.
     """
-    for batch in batches:
-        lang_codes = batch["lang"].dictionary_encode().indices.to_numpy()
-        order = np.argsort(lang_codes, kind="stable")
-        batch, is_border = batch.take(order), np.diff(lang_codes[order], prepend=-1, append=-1) != 0
-        data, offsets = byte_view(batch["key"])
-        word_ends = np.append(0, np.flatnonzero(data == ord(" ")) + 1)
-        words_before = np.searchsorted(word_ends, offsets)
-        agreed = np.searchsorted(word_ends, _first_differences(data, offsets), "right") - 1
-        shared = np.where(is_border[:-1], -1, agreed - words_before[:-1])
-        totals = offsets_of(batch["count"].to_numpy())
-
-        found = []
-        for size in range(max_words + 1):
-            opens = np.flatnonzero(shared < size)
-            closes = np.append(opens[1:], len(shared))
-            counts, last_word = totals[closes] - totals[opens], words_before[opens] + size
-            may_count = (counts >= min_count) | is_border[opens] | is_border[closes]
-            kept = may_count & (last_word <= words_before[opens + 1])
-            found.append((opens[kept], word_ends[last_word[kept]], counts[kept]))
-        rows, ends, counts = map(np.concatenate, zip(*found, strict=True))
-        lengths = ends - offsets[rows]
-        keys = binary_array(data[ranges(offsets[rows], lengths)], offsets_of(lengths))
-        yield pa.record_batch([batch["lang"].take(rows), keys, counts], batch.schema.names)
+    data, offsets = byte_view(keys)
+    word_ends = np.append(0, np.flatnonzero(data == ord(" ")) + 1)
+    words_before = np.searchsorted(word_ends, offsets, "right") - 1
+    agreed = np.searchsorted(word_ends, _first_differences(data, offsets), "right") - 1
+    shared, totals, found = agreed - words_before[:-1], offsets_of(counts), []
+    for size in range(1, np.diff(words_before).max() + 1):
+        opens = np.flatnonzero(shared < size)
+        sums, last_word = np.diff(totals[np.append(opens, len(keys))]), words_before[opens] + size
+        may_count = sums >= min_count
+        may_count[[0, -1]] = True
+        kept = may_count & (last_word <= words_before[opens + 1])
+        found.append((offsets[opens[kept]], word_ends[last_word[kept]], sums[kept]))
+    starts, ends, sums = map(np.concatenate, zip(*found, strict=True))
+    prefixes = binary_array(data[ranges(starts, ends - starts)], offsets_of(ends - starts))
+    return pa.table({"key": prefixes, "count": sums})
 
 
 def _first_differences(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

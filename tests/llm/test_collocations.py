@@ -5,7 +5,7 @@ from dataclasses import astuple
 
 import pytest
 
-from pisolake.llm import jobs
+from pisolake.llm import count_streams, jobs, sorted_ranges
 from pisolake.llm.collocations import (
     PhraseRule,
     mine_collocations,
@@ -23,10 +23,12 @@ COUNTS = "lang string, key string, count bigint"
 
 
 @pytest.fixture
-def short_batches(spark):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+def small_ranges(monkeypatch, many_partitions):
+    """So many ranges that sorting takes several passes."""
+    monkeypatch.setattr(count_streams, "RANGE_BYTES", 500)
+    monkeypatch.setattr(count_streams, "_SCANNED_KEYS", 37)
+    monkeypatch.setattr(sorted_ranges, "FAN_OUT", 3)
+    monkeypatch.setattr(sorted_ranges, "_MERGED_BYTES", 5000)
 
 
 def assert_matches_brute_force(spark, rows, rule, per_language=2000):
@@ -46,7 +48,7 @@ def test_a_worked_example(spark):
 
 
 @pytest.mark.parametrize(("rule", "top"), [(PhraseRule(5, 3), 2000), (PhraseRule(3, 7, 55), 20)])
-def test_phrases_that_span_batches_and_ranges(spark, many_partitions, short_batches, rule, top):
+def test_phrases_that_span_batches_and_ranges(spark, small_ranges, rule, top):
     chance = random.Random(1)
     # One word makes up half of the text, and some words begin like others.
     pieces = ["a "] * 8 + ["A\t", "ab ", "a\x01 ", "é ", "É ", "🏡 ", "ｚ ", "b.", "b\n"]
@@ -57,6 +59,20 @@ def test_phrases_that_span_batches_and_ranges(spark, many_partitions, short_batc
     assert_matches_brute_force(spark, rows, rule, top)
 
 
+def test_one_dominant_phrase_is_spread_over_ranges(spark, small_ranges, monkeypatch):
+    merge_runs, chance = count_streams.merge_runs, random.Random(2)
+
+    def merge_few(runs):
+        if sum(run["size"] for run in runs) > 600:
+            raise MemoryError("The range is too large.")
+        return merge_runs(runs)
+
+    monkeypatch.setattr(count_streams, "merge_runs", merge_few)
+    monkeypatch.setattr(sorted_ranges, "FAN_OUT", 20)
+    texts = [" ".join(f"of the {chance.randrange(900)}" for _ in range(30)) for _ in range(100)]
+    assert_matches_brute_force(spark, numbered(texts), PhraseRule(min_count=6))
+
+
 def test_odd_rows(spark):
     rows = numbered([*odd_texts(), *odd_texts()[:-1], "la " * 30_000]) + odd_rows()
     assert_matches_brute_force(spark, rows, PhraseRule(min_count=2))
