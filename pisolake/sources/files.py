@@ -38,6 +38,10 @@ _READ_OPTIONS = {
     },
 }
 
+# Bloom filters take the size that their row group needs, and stay sharp for a thousand keys.
+_BLOOM_FILTERS = {"adaptive.enabled": True, "max.bytes": 4 * 2**20}
+_BLOOM_COLUMN = {"enabled": True, "fpp": 1e-5, "candidates.number": 10}
+
 
 def read_files(
     spark: SparkSession, table: Table, path: str, file_format: str | None = None
@@ -75,7 +79,11 @@ def write_files(df: DataFrame, table: Table, path: str, file_format: str | None
         rows = rows.hint("rebalance", *partition_by)
     if table.sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *table.sort_by)
-    rows.write.partitionBy(partition_by).save(path, file_format, **_WRITE_OPTIONS[file_format])
+    writer = rows.write.partitionBy(partition_by).options(**_WRITE_OPTIONS[file_format])
+    for column in table.probed_by:
+        bloom = _BLOOM_FILTERS | {f"{key}#{column}": value for key, value in _BLOOM_COLUMN.items()}
+        writer.options(**{f"parquet.bloom.filter.{key}": value for key, value in bloom.items()})
+    writer.save(path, file_format)
 
 
 def spread(scan: DataFrame, table: Table) -> DataFrame:

@@ -1,30 +1,27 @@
 """A folder of tables that jobs update without ever exposing a half-written one.
 
-    <lake>/<table>.parquet                     files fed from outside, or a table's first state
-    <lake>/<table>.versions/<version>          the whole table as a job wrote it
-    <lake>/<table>.versions/<version>.changes  rows that replace those with the same key
-    <lake>/_commits/<version>                  an empty file that makes a version visible
-    <lake>/_claims/<number>/<version>          the one writer that won the right to that commit
+    <lake>/<table>.parquet                         files fed from outside, or a table's first state
+    <lake>/<table>.versions/<version>              the whole table as a job wrote it
+    <lake>/<table>.versions/<version>.changes      rows that replace those with the same key
+    <lake>/<table>.versions/<version>.changes-<n>  the same, and standing for the last n such sets
+    <lake>/_commits/<version>                      an empty file that makes a version visible
+    <lake>/_claims/<number>/<version>              the one writer that won the right to that commit
 
 Nothing is overwritten or removed, so a failed job leaves the previous state readable.
 """
 
 import uuid
 from collections.abc import Mapping
-from functools import cached_property, reduce
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pisolake.scaling.rows import latest
 from pisolake.sources import folders
 from pisolake.sources.files import read_files, spread, write_files
+from pisolake.sources.layers import apply_changes, layers_to_fold
 from pisolake.sources.scratch import checkpoint, scratch_path
 from pisolake.sources.tables import Table
 
-# Readers apply at most this many change sets; the next write stores the whole table again.
-MAX_CHANGE_SETS = 8
-
 _CHANGES = ".changes"
 
 
@@ -46,6 +43,7 @@ class Lake:
         self._commits = {
             folder: self._list_commits(folder) for folder in (self.path, self._output) if folder
         }
+        self._sizes: dict[str, int] = {}
 
     @cached_property
     def output(self) -> str:
@@ -60,7 +58,9 @@ class Lake:
         found = [self.feed(table)] if folders.exists(self.spark, self.feed(table)) else []
         for folder, commits in self._commits.items():
             for path in self._versions(folder, table, commits):
-                found = [*found, path] if path.endswith(_CHANGES) else [path]
+                _, is_changes, suffix = path.rpartition("/")[2].partition(_CHANGES)
+                kept = len(found) - int(suffix.removeprefix("-") or 0) if is_changes else 0
+                found = [*found[:kept], path]
         return found
 
     def read(self, table: Table) -> DataFrame:
@@ -68,7 +68,7 @@ class Lake:
         locations = self.locations(table)
         if not locations:
             raise FileNotFoundError(f"The lake at {self.path} has no table {table.name}.")
-        return apply_changes(table, *self._scan(table, locations))
+        return self._apply(table, locations)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like `read`, for a table that a job's first run has yet to create."""
@@ -113,13 +113,14 @@ class Lake:
 
     def _write_changes(self, table: Table, rows: DataFrame, version: str) -> None:
         locations = self.locations(table)
-        if not locations:
-            self._write(table, rows, version)
-        elif len(locations) <= MAX_CHANGE_SETS:
-            self._write(table, rows, version + _CHANGES)
-        else:
-            layers = [*self._scan(table, locations), checkpoint(rows.select(table.columns))]
-            self._write(table, apply_changes(table, *layers), version)
+        count = 0 if table.append_only else layers_to_fold(locations, partial(self._size, table))
+        if count < len(locations):
+            # The change sets of another folder may yet be followed by more, so they stay apart.
+            count = min(count, sum(path.startswith(f"{self.output}/") for path in locations[1:]))
+            version += f"{_CHANGES}-{count}" if count else _CHANGES
+        if count:
+            rows = self._apply(table, locations[-count:], checkpoint(rows.select(table.columns)))
+        self._write(table, rows, version)
 
     def _settle_next_commit(self, version: str, tables: list[Table]) -> str:
         """Contend for the next commit, and show the winner's version in case its job has died."""
@@ -141,19 +142,14 @@ class Lake:
             return []
         parent, visible = f"{folder}/{table.name}.versions", set(commits)
         names = folders.list_names(self.spark, parent)
-        return [f"{parent}/{name}" for name in names if name.removesuffix(_CHANGES) in visible]
-
-    def _scan(self, table: Table, locations: list[str]) -> list[DataFrame]:
-        return [read_files(self.spark, table, location) for location in locations]
-
-
-def apply_changes(table: Table, whole: DataFrame, *change_sets: DataFrame) -> DataFrame:
-    """The table's rows after each change set in turn has replaced those with the same key."""
-    if not change_sets:
-        return whole
-    numbered = [rows.withColumn("_set", F.lit(number)) for number, rows in enumerate(change_sets)]
-    changes = reduce(DataFrame.unionByName, numbered)
-    untouched = whole.join(changes, list(table.key), "left_anti")
-    if len(change_sets) > 1:
-        changes = latest(changes, table.key, ["_set"])
-    return untouched.select(table.columns).unionByName(changes.drop("_set"))
+        return [f"{parent}/{name}" for name in names if name.partition(_CHANGES)[0] in visible]
+
+    def _apply(self, table: Table, locations: list[str], *newer: DataFrame) -> DataFrame:
+        layers = [read_files(self.spark, table, location) for location in locations]
+        sizes = [self._size(table, path) for path in locations[1:] if not table.append_only]
+        return apply_changes(table, [*layers, *newer], sum(sizes) + sum(n.count() for n in newer))
+
+    def _size(self, table: Table, location: str) -> int:
+        if location not in self._sizes:
+            self._sizes[location] = read_files(self.spark, table, location).count()
+        return self._sizes[location]

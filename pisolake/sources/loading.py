@@ -1,6 +1,6 @@
 """The one way by which pages and cards enter the listings table, in batches and in streams."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -14,23 +14,25 @@ def load_pages(
     store: Lake,
     pages: DataFrame,
     cards_of: Callable[[DataFrame], DataFrame] = extraction.extract_cards,
+    recency: Sequence[str] = merging.BY_SECOND,
 ) -> None:
     """Load the cards of the readable result pages, and set the other pages aside."""
     readable, refused = validation.split_pages(pages)
-    changes = _changes(store, cards_of(spread(readable, tables.RESULT_PAGES)))
+    changes = _changes(store, cards_of(spread(readable, tables.RESULT_PAGES)), recency)
     store.commit(upsert={**changes, tables.REFUSED_PAGES: refused})
 
 
 def load_cards(store: Lake, cards: DataFrame) -> None:
     """Commit the listings that the cards change together with the refused cards.
 
-    Each row records the sighting that it came from, so a late card never overwrites a newer one,
-    even within the same second.
+    A listing's last card overwrites its stored row unless that is of a later second.
     """
-    store.commit(upsert=_changes(store, cards))
+    store.commit(upsert=_changes(store, cards, merging.BY_SECOND))
 
 
-def _changes(store: Lake, cards: DataFrame) -> dict[tables.Table, DataFrame]:
-    batch = merging.reduce_cards(cards)
-    changed = merging.effective_changes(store.read_or_empty(tables.TRACED_LISTINGS), batch.listings)
+def _changes(
+    store: Lake, cards: DataFrame, recency: Sequence[str]
+) -> dict[tables.Table, DataFrame]:
+    batch, stored = merging.reduce_cards(cards), store.read_or_empty(tables.TRACED_LISTINGS)
+    changed = merging.effective_changes(stored, batch.listings, recency)
     return {tables.TRACED_LISTINGS: changed, tables.REFUSED_CARDS: batch.refused}

@@ -11,7 +11,8 @@ class Table:
     In a fed table, rows that agree on `key` are redelivered copies. In a maintained table the key
     is unique. `required`, `int32` and `max_lengths` are the limits that new rows are checked for.
     Written files lie in folders by `partition_by` and hold their rows in the order of `sort_by`, so
-    that filters on those columns skip data.
+    that filters on those columns skip data. They carry Bloom filters for the columns `probed_by`.
+    Rows of an `append_only` table are never replaced, so its files are never rewritten.
     """
 
     name: str
@@ -23,6 +24,8 @@ class Table:
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    probed_by: tuple[str, ...] = ()
+    append_only: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -43,11 +46,11 @@ _CARD = (
     f"{_SIGHTING}, href string, title string, price_text string, details array<string>, "
     "description string, crawl_id string, municipio_id bigint"
 )
-_LISTING = (
-    "p_id bigint, nombre string, fecha_crawl timestamp_ntz, precio int, metros int, "
-    "habitaciones int, planta int, ascensor int, poblacion string, url string, "
-    "descripcion string, estatus string"
+_LISTING_VALUES = (
+    "nombre string, fecha_crawl timestamp_ntz, precio int, metros int, habitaciones int, "
+    "planta int, ascensor int, poblacion string, url string, descripcion string, estatus string"
 )
+_LISTING = f"p_id bigint, {_LISTING_VALUES}"
 
 # Tables that the crawler, the site and analysts feed.
 
@@ -94,6 +97,7 @@ LISTINGS = Table(
     int32=("p_id", "precio", "metros", "habitaciones", "planta"),
     max_lengths={"nombre": 255, "poblacion": 255, "url": 255, "descripcion": 4000, "estatus": 255},
     sort_by=("poblacion", "fecha_crawl"),
+    probed_by=("p_id",),
 )
 # The listings with the sighting that each row came from, which is null for a fed row.
 TRACED_LISTINGS = replace(LISTINGS, schema=f"{_LISTING}, {_SIGHTING}")

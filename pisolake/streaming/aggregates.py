@@ -14,20 +14,21 @@ from pisolake.operators.calculator import id_lookups
 from pisolake.operators.cleansing import check_cards, observations
 from pisolake.operators.listings import SHORTLIST, Criteria, screen_listings
 from pisolake.operators.scoring import DEFAULTS, Assumptions, add_town_keys, score_homes
+from pisolake.scaling.probes import rows_with_keys
 from pisolake.scaling.rows import earliest
+from pisolake.sources.scratch import checkpoint
 from pisolake.sources.tables import DEAL_ALERTS, SIGHTING_ORDER
 
 WINDOW_DAYS = 7
 
 
-def deal_alerts(
+def first_deals(
     cards: DataFrame,
-    listings: DataFrame,
     rates: DataFrame,
     criteria: Criteria = SHORTLIST,
     assumptions: Assumptions = DEFAULTS,
 ) -> DataFrame:
-    """The first sighting at which each unstored home met the criteria and paid for itself."""
+    """The first sighting at which each home met the criteria and paid for itself."""
     figures = ["poblacion", "precio", "metros", "habitaciones", "planta"]
     seen = observations(cards, ["p_id", *SIGHTING_ORDER, *figures])
     deals = (
@@ -35,11 +36,14 @@ def deal_alerts(
         .where(F.col("c_flow") > 0)
         .select(*DEAL_ALERTS.columns, "page_url", "card_pos")
     )
-    # Reducing to one row per listing first keeps a promoted listing from skewing the join.
-    firsts = earliest(deals, ["p_id"], SIGHTING_ORDER)
-    # Spark underestimates one column of a wide table, and would broadcast millions of rows.
-    stored = listings.select("p_id").hint("merge")
-    return firsts.join(stored, "p_id", "left_anti").select(DEAL_ALERTS.columns)
+    return earliest(deals, ["p_id"], SIGHTING_ORDER).select(DEAL_ALERTS.columns)
+
+
+def unstored(deals: DataFrame, listings: DataFrame) -> DataFrame:
+    """Those of one batch's deals that aren't among the stored listings."""
+    deals = checkpoint(deals)
+    stored = rows_with_keys(listings.select("p_id"), deals.select("p_id"))
+    return deals.join(stored.hint("merge"), "p_id", "left_anti")
 
 
 def price_levels(cards: DataFrame) -> DataFrame:
@@ -99,13 +103,15 @@ def daily_lookups(requests: DataFrame) -> DataFrame:
 def demand_windows(lookups: DataFrame, changed: DataFrame, listings: DataFrame) -> DataFrame:
     """Requests and distinct listings per town, in the sliding windows that hold a changed day."""
     day, start, reach = F.col("lookup_date"), F.col("window_start"), WINDOW_DAYS - 1
-    towns = add_town_keys(listings.where(F.isnotnull("poblacion"))).select("p_id", "town_key")
-    return (
+    # A much-requested listing reaches the join as one row a day.
+    asked = checkpoint(
         lookups.where(day.isin(_days_around(changed, "lookup_date", reach, reach)))
-        # A much-requested listing reaches the join as one row a day.
         .groupBy("p_id", day)
         .agg(F.sum(F.bit_count("requests")).alias("requests"))
-        .join(towns.hint("merge"), "p_id")
+    )
+    homes = rows_with_keys(listings.select("p_id", "poblacion").dropna(), asked.select("p_id"))
+    return (
+        asked.join(add_town_keys(homes).hint("merge"), "p_id")
         .withColumn("window_start", F.explode(F.sequence(F.date_sub(day, reach), day)))
         .where(start.isin(_days_around(changed, "lookup_date", reach, 0)))
         .groupBy("town_key", start)

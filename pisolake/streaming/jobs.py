@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pisolake.operators.listings import SHORTLIST, Criteria
+from pisolake.operators.merging import BY_SIGHTING
 from pisolake.operators.scoring import DEFAULTS, Assumptions
 from pisolake.sources import tables
 from pisolake.sources.files import stream_files
@@ -37,7 +38,7 @@ def ingest_pages_stream(
     store = Lake(spark, lake, output)
     source = arrivals or store.feed(tables.RESULT_PAGES)
     pages = stream_files(spark, tables.ARRIVING_PAGES, source, file_format, files_per_batch)
-    drain(pages, store, "ingest_pages", partial(load_pages, store))
+    drain(pages, store, "ingest_pages", partial(load_pages, store, recency=BY_SIGHTING))
     return store.read_or_empty(tables.LISTINGS)
 
 
@@ -53,14 +54,10 @@ def stream_deal_alerts(
 ) -> DataFrame:
     """Watch arriving cards for new homes that meet the criteria and would pay for themselves."""
     store = Lake(spark, lake, output)
-    alerts = aggregates.deal_alerts(
-        _arriving(store, tables.CARDS, arrivals, files_per_batch),
-        store.read(tables.LISTINGS),
-        store.read(tables.RENT_RATES),
-        criteria,
-        assumptions,
-    )
-    return keep_current(store, tables.DEAL_ALERTS, alerts)
+    cards = _arriving(store, tables.CARDS, arrivals, files_per_batch)
+    deals = aggregates.first_deals(cards, store.read(tables.RENT_RATES), criteria, assumptions)
+    unstored = partial(aggregates.unstored, listings=store.read(tables.LISTINGS))
+    return keep_current(store, tables.DEAL_ALERTS, deals, unstored)
 
 
 def stream_price_cuts(

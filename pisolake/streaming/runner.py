@@ -5,7 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pisolake.sources.lake import Lake, apply_changes
+from pisolake.sources.lake import Lake
+from pisolake.sources.layers import apply_changes
 from pisolake.sources.scratch import checkpoint
 from pisolake.sources.tables import Table
 
@@ -34,9 +35,14 @@ def drain(stream: DataFrame, lake: Lake, name: str, apply: Callable[[DataFrame],
         writer.start().awaitTermination()
 
 
-def keep_current(lake: Lake, table: Table, stream: DataFrame) -> DataFrame:
-    """Upsert the rows that each batch changes into the table, and return it."""
-    drain(stream, lake, table.name, lambda changed: lake.commit(upsert={table: changed}))
+def keep_current(
+    lake: Lake,
+    table: Table,
+    stream: DataFrame,
+    wanted: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+) -> DataFrame:
+    """Upsert the `wanted` ones of the rows that each batch changes, and return the table."""
+    drain(stream, lake, table.name, lambda changed: lake.commit(upsert={table: wanted(changed)}))
     return lake.read_or_empty(table)
 
 
@@ -54,7 +60,7 @@ def keep_summary_current(
 
     def refresh(changed: DataFrame) -> None:
         changed = checkpoint(changed)
-        rows = apply_changes(detail, lake.read_or_empty(detail), changed)
+        rows = apply_changes(detail, [lake.read_or_empty(detail), changed], changed.count())
         lake.commit(upsert={detail: changed, summary: summarize(rows, changed)})
 
     drain(stream, lake, summary.name, refresh)

@@ -1,14 +1,16 @@
 """Versions, change sets and file formats."""
 
 import csv
+import math
 from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from pisolake.sources import folders, tables
-from pisolake.sources.lake import MAX_CHANGE_SETS, ConcurrentWriteError, Lake
+from pisolake.scaling import probes
+from pisolake.sources import folders, layers, tables
+from pisolake.sources.lake import ConcurrentWriteError, Lake
 from pisolake.sources.scratch import CHECKPOINT_SETTING, scratch_path
 from pisolake.sources.tables import Table
 from tests.comparison import assert_same_rows
@@ -75,14 +77,58 @@ def test_a_job_that_dies_after_its_claim_does_not_block_the_next(spark, tmp_path
     assert [Lake(spark, path).read(table).first() for table in (COUNTS, TOTALS)] == [(0, 1), (0, 2)]
 
 
-def test_change_sets_replace_by_key_and_are_folded_in(spark, tmp_path):
-    lake, expected, layers = Lake(spark, str(tmp_path), str(tmp_path)), {}, []
-    for step in range(MAX_CHANGE_SETS + 3):
+def test_change_sets_replace_by_key_and_are_folded_in(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "MIN_REWRITE_ROWS", 15)
+    lake, expected, depths = Lake(spark, str(tmp_path), str(tmp_path)), {}, []
+    for step in range(12):
         lake.commit(upsert={COUNTS: counts(spark, step, step + 3, step)})
         expected |= dict.fromkeys(range(step, step + 3), step)
-        layers.append(len(lake.locations(COUNTS)))
+        depths.append(len(lake.locations(COUNTS)))
         assert_same_rows(Lake(spark, str(tmp_path)).read(COUNTS), expected.items())
-    assert layers == [*range(1, MAX_CHANGE_SETS + 2), 1, 2]
+    assert depths == [1, 2, 3, 4, 2, 3, 4, 5, 1, 2, 3, 4]
+
+
+@pytest.mark.parametrize(
+    "batches",
+    [[1] * 5000, [0, 900, 1] * 1000, [*range(2000, 0, -1)], [2 ** (n % 17) for n in range(2000)]],
+    ids=["even", "alternating", "shrinking", "waves"],
+)
+def test_folding_costs_a_logarithmic_factor_of_the_changes(batches):
+    sizes, written, deepest = [1_000_000], 0, 0
+    for rows in batches:
+        kept = len(sizes) - layers.layers_to_fold(range(len(sizes)), sizes.__getitem__)
+        sizes[kept:] = [rows + sum(sizes[kept:])]
+        written, deepest = written + sizes[-1], max(deepest, len(sizes))
+    assert written <= math.log2(len(batches)) * sum(batches)
+    assert deepest <= 2 * math.log2(len(batches))
+
+
+def test_folds_in_a_separate_output_hide_nothing_of_the_lake(spark, tmp_path):
+    path, output = str(tmp_path / "lake"), str(tmp_path / "apart")
+    for key, target in enumerate([path] * 3 + [output] * 2 + [path]):
+        Lake(spark, path, target).commit(upsert={COUNTS: counts(spark, key, key + 1, 1)})
+    assert_same_rows(Lake(spark, path, output).read(COUNTS), [(key, 1) for key in range(6)])
+
+
+def test_many_changed_keys_are_not_broadcast(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(probes, "MAX_BROADCAST_KEYS", 5)
+    lake, broadcasts = Lake(spark, str(tmp_path), str(tmp_path)), []
+    for step in range(3):
+        lake.commit(upsert={COUNTS: counts(spark, 0, 4, step)})
+        lake.read(COUNTS).explain()
+        broadcasts.append("Broadcast" in capsys.readouterr().out)
+    assert broadcasts == [False, True, False]
+
+
+def test_a_few_keys_read_only_the_files_that_hold_them(spark, tmp_path):
+    table = Table("probed", "id bigint, n bigint", key=("id",), probed_by=("id",))
+    # Every file spans nearly all ids, so their least and greatest values rule nothing out.
+    stored = Lake(spark, str(tmp_path)).publish(table, counts(spark, 0, 80_000, 1).repartition(8))
+    keys = spark.createDataFrame([(n,) for n in (40_000, None, *range(-50, 0))], "id bigint")
+    found = probes.rows_with_keys(stored, keys)
+    assert found.collect() == [(40_000, 1)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 10_000
 
 
 def test_a_dry_run_writes_to_the_checkpoint_folder_only(spark, tmp_path):

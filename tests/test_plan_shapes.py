@@ -1,10 +1,12 @@
 """Properties of physical plans that results alone don't reveal."""
 
 import re
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from pisolake.operators import cleansing
+from pisolake.operators import cleansing, merging
 from pisolake.plans import cards, investing, site
 from pisolake.sources import tables
 from pisolake.sources.lake import Lake
@@ -57,3 +59,15 @@ def test_a_batch_reads_only_the_days_that_it_touches(spark, make_lake, plan_of):
         lake.commit(upsert={tables.FETCH_VERDICTS: changed})
     plan = plan_of(aggregates.daily_activity(lake.read(tables.FETCH_VERDICTS), changed))
     assert len(re.findall(r"PartitionFilters: .*fetch_date#\d+ = 2025-01-10", plan)) == 3
+
+
+def test_a_batch_looks_up_only_its_own_listings(spark, sample_lake, plan_of):
+    listings = Lake(spark, sample_lake).read(tables.LISTINGS)
+    batch = spark.createDataFrame([(7, date(2025, 1, 1), 0, 1)], tables.DAILY_LOOKUPS.schema)
+    incoming = listings.limit(1).withColumn("p_id", F.lit(7).cast("bigint"))
+    for result in (
+        aggregates.unstored(batch, listings),
+        aggregates.demand_windows(batch, batch, listings),
+        merging.effective_changes(listings, incoming),
+    ):
+        assert "EqualTo(p_id,7)" in plan_of(result)

@@ -29,6 +29,33 @@ def test_a_batch_between_two_deliveries_keeps_the_order_within_a_second(spark, m
         assert ingest.upsert_listings(spark, lake, output=lake).first().precio == 90_000
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingest.upsert_listings,
+        ingest.ingest_result_pages,
+        ingest.daily_crawl_run,
+        ingest.refresh_board_from_pages,
+    ],
+)
+def test_a_later_load_overwrites_within_a_second_but_no_later_one(spark, make_lake, tmp_path, job):
+    prices = []
+    for seconds, price in ((0.75, "90.000"), (0.25, "95.000"), (-0.25, "99.000")):
+        moment = START + timedelta(days=1, seconds=seconds)
+        shown = card(1, price_text=price, fetched_at=moment)
+        lake = make_lake(
+            {
+                tables.LISTINGS: [listing(1)],
+                tables.CARDS: [shown],
+                tables.RESULT_PAGES: [result_page(SEARCH, [shown], fetched_at=moment)],
+                tables.TOWNS: [{"id": 1, "url": SEARCH, "spider_name": "propiedades"}],
+                tables.ACTIVATIONS: [{"id": 1, "municipio_id": 1, "spider_name": "propiedades"}],
+            }
+        )
+        prices += [row.precio for row in job(spark, lake, output=str(tmp_path)).collect()]
+    assert prices == [90_000, 95_000, 95_000]
+
+
 @pytest.mark.parametrize(
     ("job", "option"), [(ingest.ingest_result_pages, "archive"), (ingest_pages_stream, "arrivals")]
 )

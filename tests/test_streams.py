@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from pisolake.sources import tables
 from pisolake.sources.lake import Lake
 from pisolake.streaming import jobs
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
-from tests.samples import SITE, START, arrow_table, card, read_rows, result_page
+from tests.samples import SITE, START, arrow_table, card, listing, read_rows, result_page
 
 
 class Inbox:
@@ -77,7 +78,7 @@ def test_streamed_pages_equal_the_batch_load(spark, awkward_lake, tmp_path, monk
 
 
 def test_many_small_batches_are_folded_into_the_table(spark, awkward_lake, tmp_path, monkeypatch):
-    monkeypatch.setattr("pisolake.sources.lake.MAX_CHANGE_SETS", 1)
+    monkeypatch.setattr("pisolake.sources.layers.MIN_REWRITE_ROWS", 1)
     inbox = Inbox(spark, jobs.stream_price_cuts, awkward_lake, tables.CARDS, tmp_path)
     rows = read_rows(awkward_lake, tables.CARDS)
     for part in range(4):
@@ -86,6 +87,20 @@ def test_many_small_batches_are_folded_into_the_table(spark, awkward_lake, tmp_p
     assert len(Lake(spark, inbox.output).locations(tables.PRICE_LEVELS)) == 2
 
 
+def test_twenty_batches_of_one_listing_never_rewrite_the_table(spark, make_lake, tmp_path):
+    lake = make_lake({tables.LISTINGS: [listing(p_id) for p_id in range(3000)]})
+    inbox = Inbox(spark, jobs.ingest_pages_stream, lake, tables.RESULT_PAGES, tmp_path)
+    # The last page is an earlier sighting of the first listing, whose row is folded by then.
+    for p_id, seconds in [*((p_id, 0.75) for p_id in range(20)), (0, 0.25)]:
+        shown, moment = card(p_id, price_text=f"{seconds * 100:.0f}"), timedelta(seconds=seconds)
+        inbox.deliver([result_page(f"{SITE}/{p_id}", [shown], fetched_at=START + moment)])
+    assert_same_rows(inbox.run().groupBy("precio").count(), [(75, 20), (100_000, 2980)])
+    files = Path(inbox.output).glob(f"{tables.LISTINGS.name}.versions/*/*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) <= 3 * 20
+    base, *change_sets = Lake(spark, lake, inbox.output).locations(tables.LISTINGS)
+    assert base.startswith(lake) and len(change_sets) <= 4
+
+
 def test_a_late_page_of_the_same_second_does_not_overwrite(spark, empty_lake, tmp_path):
     inbox = Inbox(spark, jobs.ingest_pages_stream, empty_lake, tables.RESULT_PAGES, tmp_path)
     for price, seconds in (("90.000", 0.75), ("95.000", 0.25)):
