@@ -64,8 +64,8 @@ def export_calculator_inputs(
 ) -> DataFrame:
     """Export every scorable listing's calculator inputs as plain files for a spreadsheet.
 
-    They go to `folder`, by default exports/calculator_inputs_<format> in the output. A rerun
-    replaces the earlier export there.
+    They get a `folder` to themselves, by default exports/calculator_inputs_<format> in the output.
+    A rerun replaces the earlier export there in one step.
     """
     store = Lake(spark, lake, output)
     inputs = scoring.calculator_inputs(*_listings_and_rates(store), assumptions)

@@ -1,9 +1,16 @@
-"""Plain folders of files for people and programs that know nothing about the lake."""
+"""Plain folders of files for people and programs that know nothing about the lake.
+
+    <folder>                       the current export, and a marker that says so
+    _<folder>.editions/<edition>   beside it: a draft being written, or an export since replaced
+
+An export is written as a draft and published by renaming its folder, so the work outside Spark is
+the same for one file as for a million.
+"""
 
-import re
 import uuid
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pisolake.sources import folders
 from pisolake.sources.files import read_files, write_files
@@ -11,28 +18,50 @@ from pisolake.sources.tables import Table
 
 
 def export_files(rows: DataFrame, table: Table, folder: str, file_format: str) -> DataFrame:
-    """Write the rows as `<table>-00000.<format>` and so on, and return them as read back.
+    """Make `folder` hold just these rows, and return them as read back.
 
-    A rerun gives the same files new content, and leaves those that it no longer needs without rows.
-    Other files in the folder aren't touched. All files are finished before the first is replaced,
-    so a run that fails while computing leaves the earlier export as it was.
+    The folder never mixes two exports. After a failure it has the earlier one, except that a
+    process killed between the two renames leaves it absent until the next run. An earlier export
+    is kept among the editions. A folder that holds anything else is refused and left as it is.
     """
-    spark, suffix = rows.sparkSession, f".{file_format}"
-    staging = f"{folder}/_staging-{uuid.uuid4().hex}"
+    spark = rows.sparkSession
+    parent, name = folders.split_path(spark, folder)
+    folder, editions = f"{parent}/{name}", f"{parent}/_{name}.editions"
+    edition = f"{editions}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
+    draft = f"{edition}.draft"
+    _require_own(spark, table, folder)
+    try:
+        write_files(rows, table, draft, file_format)
+        folders.create_marker(spark, f"{draft}/{_marker(table)}")
+        _require_own(spark, table, folder)
+        _swap_in(spark, draft, folder, f"{edition}.replaced")
+    finally:
+        folders.remove_own_folder(spark, draft)
+    return read_files(spark, table, folder, file_format)
 
-    def staged(content: DataFrame) -> list[str]:
-        path = f"{staging}/{uuid.uuid4().hex}"
-        write_files(content, table, path, file_format)
-        return [f"{path}/{n}" for n in folders.list_names(spark, path) if n.endswith(suffix)]
 
-    own_name = re.compile(rf"{table.name}-\d{{5,}}\{suffix}")
-    earlier = sum(bool(own_name.fullmatch(name)) for name in folders.list_names(spark, folder))
+def _swap_in(spark: SparkSession, draft: str, folder: str, kept: str) -> None:
+    if not folders.exists(spark, folder):
+        folders.move(spark, draft, folder)
+        return
+    folders.move(spark, folder, kept)
     try:
-        parts = staged(rows)
-        while len(parts) < earlier:
-            parts += staged(rows.limit(0))
-        for number, part in enumerate(parts):
-            folders.replace_content(spark, part, f"{folder}/{table.name}-{number:05d}{suffix}")
-    finally:
-        folders.remove_own_folder(spark, staging)
-    return read_files(spark, table, f"{folder}/{table.name}-{'[0-9]' * 5}*{suffix}", file_format)
+        folders.move(spark, draft, folder)
+    except BaseException:
+        folders.move(spark, kept, folder)
+        raise
+
+
+def _require_own(spark: SparkSession, table: Table, folder: str) -> None:
+    own_names = [f"{table.name}-[0-9][0-9][0-9][0-9][0-9]*.*"]
+    if folders.exists(spark, f"{folder}/{_marker(table)}"):
+        own_names += [_marker(table), "_SUCCESS", "part-*"]
+    own = sum(folders.count_names(spark, folder, pattern) for pattern in own_names)
+    if own < folders.count_names(spark, folder, "*"):
+        raise FileExistsError(
+            f"{folder} holds more than an export of {table.name}. Give the export its own folder."
+        )
+
+
+def _marker(table: Table) -> str:
+    return f"_EXPORT_{table.name}"

@@ -16,6 +16,20 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def count_names(spark: SparkSession, path: str, pattern: str) -> int:
+    """How many names in a folder match a glob pattern, by a single listing."""
+    file_system, location = _locate(spark, path)
+    matches = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return len(file_system.listStatus(location, matches)) if file_system.exists(location) else 0
+
+
+def split_path(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The full path of a folder's parent, and its own name."""
+    file_system, location = _locate(spark, path)
+    parent, _, name = file_system.makeQualified(location).toString().rpartition("/")
+    return parent, name
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Make sure that there is an empty file of that name."""
     file_system, location = _locate(spark, path)
@@ -34,14 +48,13 @@ def claim(spark: SparkSession, path: str, name: str) -> str:
     return next(entry for entry in list_names(spark, path) if not entry.startswith("_"))
 
 
-def replace_content(spark: SparkSession, source: str, target: str) -> None:
-    """Move a finished file to its final name in one step, whether or not that name is in use."""
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another name in one step. A name that is in use is an error."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     file_system, location = _locate(spark, target)
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
+    no_options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
     context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-    context.rename(_locate(spark, source)[1], location, options)
+    context.rename(_locate(spark, source)[1], location, no_options)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
