@@ -8,6 +8,7 @@ import math
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -26,9 +27,12 @@ _SOURCE, _LEAVING, _ARRIVING = range(3)
 
 
 def search_blocks(
-    sources: DataFrame, edges: DataFrame, block_rows: int = BLOCK_ROWS
+    sources: DataFrame, edges: DataFrame, block_rows: int = BLOCK_ROWS, apart: bool = False
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The `depth` of each reached `node` in finished parts, and the other sources and edges."""
+    """The `depth` of each reached `node` in finished parts, and the other sources and edges.
+
+    With `apart`, each `source` is searched from on its own, and a node has a row for each.
+    """
     halves = F.array(
         F.struct(F.col("src").alias("node"), F.col("dst").alias("other"), _role(_LEAVING)),
         F.struct(F.col("dst").alias("node"), F.col("src").alias("other"), _role(_ARRIVING)),
@@ -39,7 +43,7 @@ def search_blocks(
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         if batches := list(batches):
-            yield from _search_block(pa.Table.from_batches(batches), blocks).to_batches()
+            yield from _search_block(pa.concat_batches(batches), blocks, apart)
 
     found = write_scratch_table(
         rows.distinct()
@@ -48,9 +52,9 @@ def search_blocks(
         .select("*", *names, F.spark_partition_id().alias("block"))
         .mapInArrow(search, rows.withColumn("depth", F.lit(None).cast("int")).schema.toNullable())
     )
-    unfinished = found.where(F.isnull("depth"))
+    finished, unfinished = found.where(F.isnotnull("depth")), found.where(F.isnull("depth"))
     return (
-        found.where(F.isnotnull("depth")).select("node", "depth"),
+        finished.selectExpr(*["other AS source"] * apart, "node", "depth"),
         unfinished.where(F.col("role") == _SOURCE).select("node"),
         unfinished.where(F.col("role") == _LEAVING).selectExpr("node AS src", "other AS dst"),
     )
@@ -60,7 +64,7 @@ def _role(role: int) -> Column:
     return F.lit(role).alias("role")
 
 
-def _search_block(block: pa.Table, blocks: int) -> pa.Table:
+def _search_block(block: pa.RecordBatch, blocks: int, apart: bool) -> Iterable[pa.RecordBatch]:
     nodes, others, roles = (block[name].to_pylist() for name in ("node_name", "other_name", "role"))
     neighbours, successors = defaultdict(list), defaultdict(list)
     for node, other, role in zip(nodes, others, roles, strict=True):
@@ -74,11 +78,19 @@ def _search_block(block: pa.Table, blocks: int) -> pa.Table:
     unfinished = _depths([*border, *(neighbours.keys() - row_of.keys())], neighbours)
 
     starts = {node for node, role in zip(nodes, roles, strict=True) if role == _SOURCE}
-    depths = _depths(starts - unfinished.keys(), successors)
-    passed_on = [row for row, node in enumerate(nodes) if node in unfinished]
-    rows = pa.array([*map(row_of.get, depths), *passed_on], pa.int64())
-    depth = pa.array([*depths.values(), *[None] * len(passed_on)], pa.int32())
-    return block.select(["node", "other", "role"]).take(rows).append_column("depth", depth)
+    starts = sorted(starts - unfinished.keys())
+    reached = (
+        (row_of[node], row_of[origins[0]], depth)
+        for origins in ([[start] for start in starts] if apart else [starts])
+        for node, depth in _depths(origins, successors).items()
+    )
+    names = ["node", "other", "role", "depth"]
+    while some := list(islice(reached, BLOCK_ROWS)):
+        rows, origins, depths = (pa.array(values, pa.int32()) for values in zip(*some, strict=True))
+        ends = [block["node"].take(rows), block["node"].take(origins)]
+        yield pa.record_batch([*ends, block["role"].take(rows), depths], names)
+    passed_on = block.select(names[:-1]).filter([node in unfinished for node in nodes])
+    yield pa.record_batch([*passed_on.columns, pa.nulls(len(passed_on), pa.int32())], names)
 
 
 def _depths(starts: Iterable[str], successors: Mapping[str, list[str]]) -> dict[str, int]:

@@ -1,5 +1,8 @@
 """Distances and connected components in a number of passes that is logarithmic in path length."""
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -20,24 +23,40 @@ def hop_distances(sources: DataFrame, edges: DataFrame, block_rows: int = BLOCK_
     return depths if sources.isEmpty() else depths.union(_distances_by_doubling(sources, edges))
 
 
-def reachable_pairs(sources: DataFrame, edges: DataFrame) -> DataFrame:
+def reachable_pairs(
+    sources: DataFrame, edges: DataFrame, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Each `source` with itself and every `node` that directed edges lead to from it.
 
-    Each pass extends all pairs by the hops, and then lengthens the hops through the nodes that have
-    a single one. So hops double along a chain, and their number never grows.
+    As in `hop_distances`, only the chains that cross the border of a block enter the loop.
+    """
+    finished, sources, edges = search_blocks(sources, edges, block_rows, apart=True)
+    pairs = [] if sources.isEmpty() else _pairs_by_doubling(sources, edges)
+    return reduce(DataFrame.union, pairs, finished.drop("depth"))
+
+
+def _pairs_by_doubling(sources: DataFrame, edges: DataFrame) -> Iterator[DataFrame]:
+    """The pairs of the sources that each pass finishes, which then leave the loop.
+
+    A pass extends the pairs by the edges and the hops, and joins the hops through the nodes that
+    have a single one. So hops double along a chain and get fewer, until they start afresh.
     """
-    edges = hops = write_scratch_table(edges.select("src", "dst").distinct())
-    pairs, known = sources.select(F.col("node").alias("source"), "node"), -1
-    while True:
-        steps = edges.union(hops).toDF("node", "next")
-        further = pairs.join(steps, "node").select("source", "next")
-        pairs = write_scratch_table(pairs.union(further).distinct())
-        previous, known = known, pairs.count()
-        if known == previous:
-            return pairs
-        only = hops.groupBy("src").agg(F.when(F.count("*") == 1, F.min("dst"))).toDF("dst", "next")
-        longer = hops.join(only, "dst", "left").selectExpr("src", "coalesce(next, dst) AS dst")
-        hops = write_scratch_table(longer)
+    pairs, hops = sources.select(F.col("node").alias("source"), "node"), edges
+    while not pairs.isEmpty():
+        further = pairs.join(edges.union(hops).toDF("node", "next"), "node").drop("node")
+        extended = write_scratch_table(
+            pairs.withColumn("is_new", F.lit(False))
+            .union(further.withColumn("is_new", F.lit(True)))
+            .groupBy("source", "node")
+            .agg(F.bool_and("is_new").alias("is_new"))
+        )
+        growing = write_scratch_table(extended.where("is_new").select("source").distinct())
+        yield extended.drop("is_new").join(growing, "source", "left_anti")
+        pairs = extended.drop("is_new").join(growing, "source", "left_semi")
+        only = hops.groupBy("src").agg(F.min("dst").alias("next"), F.count("*").alias("ways"))
+        longer = hops.join(only.where("ways = 1").withColumnRenamed("src", "dst"), "dst")
+        hops = write_scratch_table(longer.selectExpr("src", "next AS dst"))
+        hops = edges if hops.isEmpty() else hops
 
 
 def _distances_by_doubling(sources: DataFrame, edges: DataFrame) -> DataFrame:
