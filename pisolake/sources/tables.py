@@ -150,6 +150,15 @@ LISTING_HISTORY = Table(
     key=("p_id", "version_no"),
     sort_by=("p_id", "version_no"),
 )
+CHANGE_FEED = Table(
+    "listing_changes",
+    "run_date date, p_id bigint, change_type string, changed_columns array<string>, "
+    f"{_LISTING_VALUES}",
+    key=("run_date", "p_id"),
+    partition_by=("run_date",),
+    sort_by=("p_id",),
+    append_only=True,
+)
 WITHDRAWN_LISTINGS = replace(LISTINGS, name="withdrawn_listings")
 REMAINING_LISTINGS = replace(LISTINGS, name="remaining_listings")
 SCORED_LISTINGS = Table(
