@@ -1,4 +1,4 @@
-"""Comparing scored homes: the best ones, the unbeaten ones, and towns as rental markets."""
+"""Comparing scored homes: the best ones, the best set, the unbeaten ones, and whole towns."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pisolake.operators.listings import (
     stored_status,
 )
 from pisolake.operators.scoring import scorable
+from pisolake.scaling.knapsack import choose_items
 from pisolake.scaling.ordering import running, value_bands
 from pisolake.scaling.quantiles import medians
 from pisolake.sources.scratch import write_scratch_table
@@ -39,6 +40,31 @@ def top_deals(scored: DataFrame, per_town: int = 10, criteria: Criteria = SHORTL
     )
 
 
+def select_portfolio(
+    scored: DataFrame, duplicates: DataFrame, budget: int, tolerance: float = 0.01
+) -> DataFrame:
+    """Free homes that the cash `budget` buys, with a cash flow within `tolerance` of the best.
+
+    Adverts that share a `group_id` in `duplicates` are one dwelling, which can be bought only once.
+    """
+    candidates = (
+        _real_offers(scored)
+        .where((stored_status() == FREE_STATUS) & (F.col("c_flow") > 0))
+        .join(duplicates, "p_id", "left")
+        .selectExpr(
+            "p_id AS id",
+            "coalesce(group_id, p_id) AS group",
+            "a_aportar AS cost",
+            "c_flow AS gain",
+            "town_key",
+            "precio",
+        )
+    )
+    return choose_items(candidates, budget, tolerance).selectExpr(
+        "id AS p_id", "town_key", "precio", "cost AS a_aportar", "gain AS c_flow"
+    )
+
+
 def price_yield_frontier(scored: DataFrame) -> DataFrame:
     """In each town, the homes that no other beats on both price and gross yield.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pisolake.functions.urls import PORTAL_HOST
-from pisolake.operators import calculator, deals, financing, listings, scenarios, scoring
+from pisolake.operators import calculator, deals, financing, listings, matching, scenarios, scoring
 from pisolake.operators.listings import SHORTLIST, Criteria
 from pisolake.operators.scoring import DEFAULTS, Assumptions
 from pisolake.sources import tables
@@ -174,6 +174,24 @@ def top_deals_per_town(
     return deals.top_deals(_scored(Lake(spark, lake), assumptions), per_town, criteria)
 
 
+def select_portfolio(
+    spark: SparkSession,
+    lake: str,
+    *,
+    budget: int = 1_000_000,
+    tolerance: float = 0.01,
+    assumptions: Assumptions = DEFAULTS,
+) -> DataFrame:
+    """Which homes to buy with `budget` euros of cash for the highest monthly cash flow.
+
+    No dwelling is bought twice under different adverts, and the total falls short of the best
+    possible one by at most the share `tolerance`. Every home must need some cash.
+    """
+    store = Lake(spark, lake)
+    duplicates = matching.duplicate_groups(store.read(tables.LISTINGS))
+    return deals.select_portfolio(_scored(store, assumptions), duplicates, budget, tolerance)
+
+
 def price_yield_frontier(
     spark: SparkSession, lake: str, *, assumptions: Assumptions = DEFAULTS
 ) -> DataFrame:
