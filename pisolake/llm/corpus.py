@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from pisolake.scaling.heavy_keys import is_heavy, salted_lookup
 from pisolake.sources.scratch import write_scratch_table
 from pisolake.sources.tables import Table
 
@@ -62,6 +63,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(write_scratch_table(table), list(keys), how)
 
 
+def spread_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left `lookup` for wide rows, which counts the frequent keys and deals their rows out."""
+    return salted_lookup(rows, write_scratch_table(table), key, is_heavy(rows, key), spread_by)
+
+
+def evenly_grouped(rows: DataFrame, number: str) -> GroupedData:
+    """Group by consecutive integers, which are dealt to the tasks in turn instead of by a hash."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = rows.withColumn(number, F.col(number).cast("int"))
+    return numbered.repartitionById(tasks, number).groupBy(number)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once per row, even if `body` mentions it inside a loop over an array."""
     return F.transform(F.array(value), body)[0]

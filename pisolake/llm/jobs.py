@@ -169,8 +169,8 @@ JOBS = (
 def severity_model(spark: SparkSession, lake: str) -> toxicity.SeverityModel:
     """The toxicity model of the lake's labelled documents."""
     tables = Lake(spark, lake)
-    examples = toxicity.graded_examples(tables.read(DOCUMENTS), tables.read(LABELS))
-    return toxicity.fit_severity_model(examples)
+    examples = toxicity.labelled_examples(tables.read(DOCUMENTS), tables.read(LABELS))
+    return toxicity.fit_severity_model(toxicity.refine_grades(examples))
 
 
 def run_report(collapsed: DataFrame) -> DataFrame:

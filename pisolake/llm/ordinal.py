@@ -1,64 +1,112 @@
-"""Cumulative-link ordinal regression on sparse binary features (McCullagh, 1980).
+"""Cumulative-link ordinal regression on sparse features (McCullagh, 1980).
 
-P(grade <= k) = sigmoid(threshold[k] - sum of the weights of the features that are present). All
-grades share the weights, and the thresholds increase.
+P(grade <= k) = sigmoid(threshold[k] - score), where the score adds up the weights of an example's
+features. All grades share the weights, and the thresholds increase.
 """
 
+from collections import deque
+from collections.abc import Callable
+
 import numpy as np
 
-_ITERATIONS = 400
-_STEP = 1.0
-_TINY = 1e-12
+# Turns weights into the examples' scores, and slopes by those scores into slopes by the weights.
+Scorer = Callable[[np.ndarray], tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]]
+Loss = Callable[[np.ndarray], tuple[float, Callable[[], np.ndarray]]]
+
 # Two examples without features are assumed at grade 0, and a trace of one at each other grade, so
 # that thresholds are finite even where a grade has no examples.
 _ASSUMED_LOWEST, _ASSUMED_OTHER = 2.0, 0.1
+_REMEMBERED_STEPS = 6
+_STEP_SIZES = 0.3 ** np.arange(8)
 
 
 def fit_cumulative_link(
-    features: np.ndarray,
-    lengths: np.ndarray,
+    scorer: Scorer,
     grades: np.ndarray,
-    counts: np.ndarray,
-    n_features: int,
     n_grades: int,
-    penalty: float,
+    weights: np.ndarray,
+    penalties: np.ndarray,
+    iterations: int = 40,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and thresholds that maximise the likelihood less `penalty` times the L1 norm.
+    """The weights and thresholds that maximise the likelihood less each weight's L1 penalty.
 
-    Example i stands for `counts[i]` equal ones and has the next `lengths[i]` entries of `features`.
-    This is proximal gradient ascent with AdaGrad steps. It works on the first threshold and the
-    logarithms of the gaps to the next, which keeps the thresholds in order.
+    The search starts from `weights`. Each gap between thresholds is the softplus of a free number,
+    which keeps them in order.
     """
-    examples = np.repeat(np.arange(len(lengths)), lengths)
+    assumed = [_ASSUMED_LOWEST, *[_ASSUMED_OTHER] * (n_grades - 1)]
+    counts, n_features = np.append(np.ones(len(grades)), assumed), len(penalties)
     grades = np.append(grades, np.arange(n_grades)).astype(np.int64)
-    counts = np.concatenate([counts, [_ASSUMED_LOWEST], np.full(n_grades - 1, _ASSUMED_OTHER)])
 
-    shares = np.cumsum(np.bincount(grades, counts))[:-1] / counts.sum()
-    start = np.log(shares / (1 - shares))
-    parameters = np.concatenate([np.zeros(n_features), start[:1], np.log(np.diff(start))])
-    weights, spacing = parameters[:n_features], parameters[n_features:]
-    squares = np.ones(len(parameters))
-    for _ in range(_ITERATIONS):
-        scores = np.bincount(examples, weights[features], len(grades))
+    def loss(parameters: np.ndarray) -> tuple[float, Callable[[], np.ndarray]]:
+        (scores, by_weight), spacing = scorer(parameters[:n_features]), parameters[n_features:]
+        scores = np.append(scores, np.zeros(n_grades))
         bounds = np.concatenate([[-np.inf], _thresholds(spacing), [np.inf]])
-        lower, upper = (_sigmoid(bounds[grades + side] - scores) for side in (0, 1))
-        likelihoods = upper - lower + _TINY
-        by_lower, by_upper = (counts * p * (1 - p) / likelihoods for p in (lower, upper))
-        by_threshold = np.bincount(grades, by_upper)[:-1] - np.bincount(grades, by_lower)[1:]
-        by_spacing = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(spacing[1:]))
-        by_weight = np.bincount(features, (counts * (lower + upper - 1))[examples], n_features)
+        lower, upper = bounds[grades] - scores, bounds[grades + 1] - scores
+        width = -np.expm1(lower - upper)
 
-        gradient = np.append(by_weight, by_spacing)
-        squares += gradient**2
-        steps = _STEP / np.sqrt(squares)
-        parameters += steps * gradient
-        weights[:] = np.sign(weights) * np.maximum(abs(weights) - penalty * steps[:n_features], 0)
-    return weights, _thresholds(spacing)
+        def gradient() -> np.ndarray:
+            by_lower = counts * (sigmoid(lower) + 1 / width - 1)
+            by_upper = counts * (sigmoid(upper) - 1 / width)
+            by_threshold = np.bincount(grades, by_upper)[:-1] + np.bincount(grades, by_lower)[1:]
+            by_spacing = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, sigmoid(spacing[1:]))
+            return np.append(by_weight(-(by_lower + by_upper)[:-n_grades]), by_spacing)
 
+        surprise = np.logaddexp(0, lower) + np.logaddexp(0, -upper) - np.log(width)
+        return np.sum(counts * surprise), gradient
 
-def _thresholds(spacing: np.ndarray) -> np.ndarray:
-    return np.cumsum(np.append(spacing[0], np.exp(spacing[1:])))
+    shares = np.cumsum(np.bincount(grades, counts))[:-1] / counts.sum()
+    odds = np.log(shares / (1 - shares))
+    start = np.concatenate([weights, odds[:1], np.log(np.expm1(np.diff(odds)))])
+    best = _minimise(loss, start, np.append(penalties, np.zeros(n_grades - 1)), iterations)
+    return best[:n_features], _thresholds(best[n_features:])
 
 
-def _sigmoid(values: np.ndarray) -> np.ndarray:
+def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
+
+
+def _thresholds(spacing: np.ndarray) -> np.ndarray:
+    return np.cumsum(np.append(spacing[0], np.logaddexp(0, spacing[1:]) + 1e-9))
+
+
+def _minimise(loss: Loss, point: np.ndarray, penalties: np.ndarray, iterations: int) -> np.ndarray:
+    """Orthant-wise limited-memory quasi-Newton descent (Andrew and Gao, 2007)."""
+    (value, gradient_there), history = loss(point), deque(maxlen=_REMEMBERED_STEPS)
+    gradient, scales = gradient_there(), 1 / np.maximum(penalties, 1) ** 2
+    value += np.sum(penalties * abs(point))
+    for _ in range(iterations):
+        free = np.flatnonzero((point != 0) | (abs(gradient) > penalties))
+        signs = np.where(point[free] == 0, -np.sign(gradient[free]), np.sign(point[free]))
+        slopes = gradient[free] + signs * penalties[free]
+        direction = -_solve(slopes, scales[free], [(s[free], y[free]) for s, y in history])
+        for size in _STEP_SIZES:
+            trial = point.copy()
+            trial[free] = signs * np.maximum(signs * (point[free] + size * direction), 0)
+            unpenalised, gradient_there = loss(trial)
+            if (reached := unpenalised + np.sum(penalties[free] * abs(trial[free]))) < value:
+                break
+        else:
+            if not history:
+                break
+            history.clear()
+            continue
+        earlier, gradient = gradient, gradient_there()
+        history.append((trial - point, gradient - earlier))
+        point, value = trial, reached
+    return point
+
+
+def _solve(slopes: np.ndarray, scales: np.ndarray, history: list[tuple]) -> np.ndarray:
+    """Divide the slopes by the curvature that recent steps and their changes of gradient show."""
+    curved = [(*pair, bend) for pair in history if (bend := np.sum(np.multiply(*pair))) > 0]
+    if not curved:
+        return slopes * scales / max(abs(slopes * scales).max(initial=0), 1)
+    shares = []
+    for step, change, bend in reversed(curved):
+        shares.append(np.sum(step * slopes) / bend)
+        slopes = slopes - shares[-1] * change
+    _, change, bend = curved[-1]
+    result = slopes * scales * bend / np.sum(change * scales * change)
+    for step, change, bend in curved:
+        result += step * (shares.pop() - np.sum(change * result) / bend)
+    return result

@@ -1,141 +1,121 @@
 """How toxic a document is, as the expected grade of a cumulative-link ordinal regression.
 
-A text's features are the words and word stems that it contains. The model is fitted to a bounded
-sample of graded documents and then applied to all of them as a column expression.
+The model knows no words but those that it learns from examples; see `passages` for its features.
+It is fitted to a bounded sample of graded documents, in shards whose models are averaged, and then
+applied to all documents without a shuffle.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pisolake.llm.corpus import let, text_or_empty
-from pisolake.llm.ordinal import fit_cumulative_link
+from pisolake.llm.batches import byte_view, portions
+from pisolake.llm.corpus import evenly_grouped, text_or_empty
+from pisolake.llm.ordinal import fit_cumulative_link, sigmoid
+from pisolake.llm.passages import FEATURE_BITS, Passages
 from pisolake.sources.scratch import write_scratch_table
 
-GRADES = ("clean", "hostile", "insulting", "abusive")
+GRADES = ("clean", "mild", "strong", "severe")
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 512
-
-# Common English insults. They grade examples that are only labelled as toxic, and their presence
-# is one more feature. Only the labels decide whether that feature gets any weight.
-INSULTS = tuple(
-    """asshole bastard bitch clown cretin disgusting dumb fool freak garbage idiot idiots imbecile
-    jerk liar loser losers moron morons pathetic scum stupid trash ugly vermin worthless""".split()
-)
-# So many different insults make a toxic document abusive.
-ABUSIVE_INSULTS = 3
-
-_STEM_LENGTHS = (4, 5, 6, 7)
-# A share of all word occurrences. A stem has only so many forms, so its share of the different
-# words would fall as a text grows.
-_COMMON_STEM_SHARE = 0.01
-_FORM_STEPS = (2, 4, 8, 16)
-_ANY_INSULT = "<insult>"
-_MIN_TERM_EXAMPLES = 2
+# One task fits a model to about so much text.
+SHARD_BYTES = 8 * 2**20
+
+_BATCH_BYTES = 2 * 2**20
+# No word is strong at the start, so a rough model first counts all but one.
+_ROUGH_POOLING = (0, 1)
+# A weight's L1 penalty grows with the use of its feature: in the rough model with the root of all
+# uses, and then with those in clean texts. So no everyday word becomes the second strong one.
+_PENALTY, _ROUGH_PENALTY_PER_ROOT, _PENALTY_PER_CLEAN_USE = 0.5, 0.15, 0.016
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The weight of each term, and the increasing thresholds between the grades."""
+    """The weights of the hashed features, and the increasing thresholds between the grades."""
 
-    weights: Mapping[str, float]
+    weights: Mapping[int, float]
     thresholds: Sequence[float]
 
     def exceedances(self, text: Column) -> Column:
         """The probabilities that the text's grade is above 0, above 1 and so on."""
-        known = F.lit(list(self.weights)).cast("array<string>")
-        weights = F.map_from_arrays(known, F.lit([*self.weights.values()]).cast("array<double>"))
-        present = terms(text, list(self.weights))
-        return let(
-            F.aggregate(present, F.lit(0.0), lambda total, term: total + weights[term]),
-            lambda score: F.array(*(1 / (1 + F.exp(bound - score)) for bound in self.thresholds)),
-        )
-
-
-def terms(text: Column, vocabulary: Sequence[str] | None = None) -> Column:
-    """The text's distinct sparse features, or those of them that are in the `vocabulary`.
-
-    They are its words, their stems followed by "-", and a mark if it holds any of the INSULTS. A
-    stem with several forms also gives "-2", "-4", "-8" and "-16" if it has at least so many, and
-    "-+" if they make up a hundredth of all word occurrences.
-    """
 
-    def of_words(words: Column) -> Column:
-        many = F.greatest(F.ceil(_COMMON_STEM_SHARE * F.size(words)).cast("int"), F.lit(2))
-        if vocabulary is not None:
-            shortest = min(_STEM_LENGTHS)
-            starts = sorted({term[:shortest] for term in (*vocabulary, *INSULTS)})
-            words = F.filter(words, lambda word: word.substr(1, shortest).isin(starts))
-        return let(F.sort_array(words), lambda ordered: _features(ordered, many))
+        def predict(texts: pa.Array) -> pa.Array:
+            weights, scores = np.zeros(2**FEATURE_BITS), np.zeros(len(texts))
+            weights[list(self.weights)] = list(self.weights.values())
+            for rows in portions(byte_view(texts)[1], _BATCH_BYTES):
+                passages = Passages(texts[rows])
+                scores[rows], _ = passages.scores(weights[passages.features])
+            return pa.array(sigmoid(scores[:, None] - self.thresholds).tolist())
 
-    found = let(_words(text), of_words)
-    if vocabulary is None:
-        return F.array_distinct(found)
-    return F.array_intersect(found, F.lit(list(vocabulary)).cast("array<string>"))
+        return F.arrow_udf(predict, "array<double>")(F.make_valid_utf8(text))
 
 
-def graded_examples(
+def labelled_examples(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> DataFrame:
-    """`text` and `grade` of at most `max_examples` documents that `labels` mark as `toxic` or not.
+    """The `text` of at most `max_examples` documents, with their label's `toxic` as the `grade`.
 
-    The sample is drawn by a hash of `doc_id`. Clean documents get the first of the GRADES, and
-    toxic ones a higher grade the more different insults they hold. Null ids and labels are skipped.
-    Of contradicting labels the toxic one counts, and of several texts with one id the greatest.
+    The sample is drawn by a hash of `doc_id`. Null ids and labels are skipped. Of contradicting
+    labels the highest counts, and of several texts with one id the greatest.
     """
     verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").max("toxic")
     sample = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    labelled = (
+    return (
         docs.select("doc_id", "text")
-        .join(F.broadcast(sample.toDF("doc_id", "toxic")), "doc_id")
-        .groupBy("doc_id", "toxic")
+        .join(F.broadcast(sample.toDF("doc_id", "grade")), "doc_id")
+        .groupBy("doc_id", "grade")
         .agg(F.max(text_or_empty()).alias("text"))
+        .select("text", "grade")
     )
-    grade = let(
-        _count_insults(_words(F.col("text"))),
-        lambda insults: 1 + (insults > 0).cast("int") + (insults >= ABUSIVE_INSULTS).cast("int"),
-    )
-    return labelled.select("text", F.when(F.col("toxic") > 0, grade).otherwise(0).alias("grade"))
+
+
+def refine_grades(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
+    """Spread examples that are merely marked as toxic over the GRADES. Finer labels are kept.
+
+    A model of toxic against clean ranks them, and each grade gets an equal part. Such grades say
+    how strong the evidence is, which need not be how a reader would rate the harm.
+    """
+    examples = write_scratch_table(examples)
+    if examples.agg(F.max("grade")).first()[0] != 1:
+        return examples
+    evidence = fit_severity_model(examples, 2, max_examples).exceedances(text_or_empty())[0]
+    toxic = write_scratch_table(examples.where("grade = 1").select("text", evidence.alias("odds")))
+    parts = len(GRADES) - 1
+    cuts = toxic.approxQuantile("odds", [part / parts for part in range(1, parts)], 0)
+    grade = 1 + sum((F.col("odds") > cut).cast("int") for cut in cuts)
+    return examples.where("grade = 0").select("text", "grade").union(toxic.select("text", grade))
 
 
 def fit_severity_model(
-    examples: DataFrame,
-    n_grades: int = len(GRADES),
-    max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
-    penalty: float = 1.0,
+    examples: DataFrame, n_grades: int = len(GRADES), max_examples: int = MAX_EXAMPLES
 ) -> SeverityModel:
     """Fit to at most `max_examples` rows of `text` and `grade`, which counts from 0 for clean.
 
-    Spark finds the `max_terms` terms that say most about a higher grade, and only their occurrences
-    are collected. The L1 `penalty` then sets most weights to zero. Rows without a valid grade are
-    skipped. Without any examples, the model calls everything clean.
+    Repeated rows count once, and rows without a valid grade are skipped. Without any examples, the
+    model calls everything clean. Only the weights that aren't zero are collected.
     """
-    graded = examples.select(text_or_empty().alias("text"), F.col("grade").cast("int"))
-    graded = write_scratch_table(graded.where(F.col("grade").between(0, n_grades - 1)))
-    n_examples, n_toxic = graded.agg(F.count("*"), F.count_if(F.col("grade") > 0)).first()
+    text, grade = F.make_valid_utf8(text_or_empty()).alias("text"), F.col("grade").cast("int")
+    graded = examples.select(text, grade).where(grade.between(0, n_grades - 1))
+    graded = write_scratch_table(graded.distinct())
+    n_examples, n_bytes = graded.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     if n_examples > max_examples:
         raise ValueError(f"{n_examples} examples are more than max_examples = {max_examples}.")
+    if not n_examples:
+        return SeverityModel({}, [np.inf] * (n_grades - 1))
 
-    vocabulary = _telling_terms(graded, n_toxic / max(n_examples, 1), max_terms)
-    known = F.lit(vocabulary).cast("array<string>")
-    present = terms(F.col("text"), vocabulary)
-    features = F.sort_array(F.transform(present, lambda term: F.array_position(known, term) - 1))
-    rows = sorted(graded.groupBy(features.alias("features"), "grade").count().collect())
-    weights, thresholds = fit_cumulative_link(
-        np.array([feature for row in rows for feature in row.features], np.int64),
-        np.array([len(row.features) for row in rows], np.int64),
-        np.array([row.grade for row in rows]),
-        np.array([row["count"] for row in rows]),
-        len(vocabulary),
-        n_grades,
-        penalty,
-    )
-    weighted = zip(vocabulary, weights.tolist(), strict=True)
-    return SeverityModel({term: weight for term, weight in weighted if weight}, thresholds.tolist())
+    def fit_shard(shard: pa.Table) -> pa.Table:
+        numbers, values = _fit_parameters(shard.sort_by([("text", "ascending")]), n_grades)
+        return pa.table({"number": numbers, "value": values * len(shard) / n_examples})
+
+    shards = graded.withColumn("shard", F.pmod(F.hash("text"), F.lit(1 + n_bytes // SHARD_BYTES)))
+    fitted = evenly_grouped(shards, "shard").applyInArrow(fit_shard, "number bigint, value double")
+    parameters = dict(fitted.groupBy("number").sum("value").collect())
+    thresholds = [parameters.pop(number) for number in range(1 - n_grades, 0)]
+    return SeverityModel(parameters, thresholds)
 
 
 def score_toxicity(
@@ -145,8 +125,8 @@ def score_toxicity(
 
     A document is toxic if its probability of a grade above 0 exceeds `max_probability`; a tie is
     clean. Columns of those names are replaced and all others pass through. Each row is scored on
-    its own whole text, however long, so ids may be null or repeated and an empty table gives no
-    rows. Null and empty texts have no features and get the model's base rate.
+    all passages of its own text, however long, so ids may be null or repeated and an empty table
+    gives no rows. Null, empty and one-word texts get the model's base rate.
     """
     above = F.col("expected_severity")
     return docs.withColumn("expected_severity", model.exceedances(text_or_empty())).withColumns(
@@ -164,62 +144,14 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, max_probability: float = 0
     return docs.where(model.exceedances(text_or_empty())[0] <= max_probability)
 
 
-def _telling_terms(graded: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
-    """The terms whose documents are toxic more often than chance, by a likelihood-ratio test."""
-    if toxic_share in (0, 1):
-        return []
-    term = F.explode(terms(F.col("text"))).alias("term")
-    counts = (
-        graded.select(term, "grade")
-        .groupBy("term")
-        .agg(F.count("*").alias("total"), F.count_if(F.col("grade") > 0).alias("toxic"))
-    )
-    total, toxic = F.col("total"), F.col("toxic")
-    surprise = sum(
-        F.zeroifnull(seen * F.log(seen / (total * share)))
-        for seen, share in ((toxic, toxic_share), (total - toxic, 1 - toxic_share))
-    )
-    frequent = counts.where((toxic >= _MIN_TERM_EXAMPLES) & (toxic > total * toxic_share))
-    return [row.term for row in frequent.orderBy(surprise.desc(), "term").take(max_terms)]
-
-
-def _features(ordered_words: Column, many: Column) -> Column:
-    def marked(stems: Column, mark: str) -> Column:
-        return F.transform(stems, lambda stem: F.concat(stem, F.lit(mark)))
-
-    def of_families(further: Column) -> Column:
-        # A stem stands here once for each of its forms after the first.
-        steps = (marked(_repeated(further, F.lit(step - 1)), str(step)) for step in _FORM_STEPS)
-        common = let(_stems(ordered_words), lambda stems: _repeated(stems, many))
-        return F.concat(*steps, marked(F.array_intersect(further, common), "+"))
-
-    def with_families(stems: Column) -> Column:
-        return F.concat(stems, let(_repeated(stems, F.lit(2)), of_families))
-
-    def of_forms(forms: Column) -> Column:
-        insult = F.array_repeat(F.lit(_ANY_INSULT), F.least(_count_insults(forms), F.lit(1)))
-        return F.concat(forms, insult, let(_stems(forms), with_families))
-
-    return let(F.array_distinct(ordered_words), of_forms)
-
-
-def _stems(ordered_words: Column) -> Column:
-    def of_length(length: int) -> Column:
-        long_enough = F.filter(ordered_words, lambda word: F.length(word) >= length)
-        return F.transform(long_enough, lambda word: F.concat(word.substr(1, length), F.lit("-")))
-
-    return F.concat(*map(of_length, _STEM_LENGTHS))
-
-
-def _repeated(stems: Column, times: Column) -> Column:
-    """Each stem without its last `times` - 1 occurrences. Equal stems must stand in a row."""
-    return F.filter(stems, lambda stem, at: stem == F.get(stems, at + times - 1))
-
-
-def _words(text: Column) -> Column:
-    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.transform(words, lambda word: F.lower(word))
-
-
-def _count_insults(words: Column) -> Column:
-    return F.size(F.array_intersect(words, F.lit(list(INSULTS))))
+def _fit_parameters(examples: pa.Table, n_grades: int) -> tuple[np.ndarray, np.ndarray]:
+    """The weights by the numbers of their features, and the thresholds by negative numbers."""
+    passages, grades = Passages(examples["text"].combine_chunks()), examples["grade"].to_numpy()
+    rough = _PENALTY + _ROUGH_PENALTY_PER_ROOT * np.sqrt(passages.occurrences(grades >= 0))
+    fine = _PENALTY + _PENALTY_PER_CLEAN_USE * passages.occurrences(grades == 0)
+    summed = partial(passages.scores, pooling=_ROUGH_POOLING)
+    weights, _ = fit_cumulative_link(summed, grades > 0, 2, np.zeros(len(rough)), rough)
+    weights, thresholds = fit_cumulative_link(passages.scores, grades, n_grades, weights, fine)
+    used = np.flatnonzero(weights)
+    numbers = np.append(passages.features[used], np.arange(1 - n_grades, 0))
+    return numbers, np.append(weights[used], thresholds)

@@ -6,6 +6,7 @@ from hashlib import sha256
 from itertools import combinations
 
 import numpy as np
+import regex
 import xxhash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -200,3 +201,51 @@ def shared_word_spans(rows: list[dict], window: int) -> list[list[tuple]]:
             covered[at : at + window] |= len(owners[words]) > 1
         results.append([match.span() for match in re.finditer(b"\x01+", covered.tobytes())])
     return results
+
+
+def matching_size(one, other) -> int:
+    """Simple tree matching by recursion, with a whole table for the children of each pair."""
+    if one.label != other.label:
+        return 0
+    row = [0] * (len(other.children) + 1)
+    for child in one.children:
+        above, row = row, [0]
+        for at, partner in enumerate(other.children):
+            row.append(max(row[-1], above[at + 1], above[at] + matching_size(child, partner)))
+    return 1 + row[-1]
+
+
+def word_features(word: str) -> list[int]:
+    """The hashes of the whole word, and then of its leading and trailing n-grams."""
+    odd, sizes = 0x9E3779B97F4A7C15, range(3, min(len(word), 7) + 1)
+    parts = [(0, word), *((1, word[:n]) for n in sizes), *((2, word[-n:]) for n in sizes)]
+    totals = (
+        (kind + sum(ord(letter) * pow(odd, at, 2**64) for at, letter in enumerate(part, 1))) % 2**64
+        for kind, part in parts
+    )
+    return [(total ^ total >> 32) * odd % 2**64 >> 42 for total in totals]
+
+
+def strongest_passage(text: str | None, weights: dict[int, float]) -> float:
+    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+    strengths = {word: sum(weights.get(n, 0) for n in word_features(word)) for word in set(words)}
+    passages = (set(words[at : at + 256]) for at in range(0, max(len(words) - 128, 1), 128))
+    ranked = (sorted(map(strengths.get, passage), reverse=True) for passage in passages)
+    return max(sum(a * b for a, b in zip(found, (0, 1, 0.25, 0.125))) for found in ranked)
+
+
+def licenses(text: str, sentences: dict[str, str], rules: list[tuple]) -> list[str]:
+    """Try every known sentence on every sentence, and then every rule from every place."""
+    sequence, found = [], set()
+    for sentence in re.split(r"(?<!\bv)[.!?]\s+|\n[^\w\n]*\n", text.lower()):
+        tagged = re.sub('licenses?"?:', "license identifier ", sentence.replace("licenc", "licens"))
+        plain = " ".join(re.findall(r"\w+", tagged))
+        hits = ((regex.search(rf"\b(?:{sentences[name]})\b", plain), name) for name in sentences)
+        sequence += [name for _, name in sorted((h.start(), n) for h, n in hits if h)] or [None]
+    for name, steps in rules:
+        for start in range(len(sequence)):
+            places = [at for at in range(start, len(sequence)) if sequence[at]][: len(steps)]
+            if tuple(sequence[at] for at in places) == steps and all(np.diff(places) <= 3):
+                sequence = ["used" if at in places else kept for at, kept in enumerate(sequence)]
+                found.add(name)
+    return [name for name in dict(rules) if name in found]

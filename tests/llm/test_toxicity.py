@@ -1,4 +1,7 @@
-"""The ordinal model against known parameters and held-out labels."""
+"""The ordinal model against known parameters, plain Python and held-out labels.
+
+The insulting texts in these tests are made up.
+"""
 
 import math
 import random
@@ -7,103 +10,158 @@ from collections import defaultdict
 from itertools import cycle, islice
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pisolake.llm import jobs, toxicity
 from pisolake.llm.corpus import DOCUMENTS, LABELS
 from pisolake.llm.ordinal import fit_cumulative_link
+from pisolake.llm.passages import POOLING, Passages
 from pisolake.sources.lake import Lake
 from tests.comparison import assert_same_rows
+from tests.llm import brute_force
 from tests.llm.samples import document, frame, numbered, odd_rows, odd_texts, prose
 from tests.samples import read_rows
 
-# The insulting texts in these tests are made up.
-MODEL = toxicity.SeverityModel({"<insult>": 5.0, "grum-": 3.0, "grum-+": 4.0}, [3.0, 6.0, 9.0])
+EXAMPLES = "text string, grade int"
+
+
+@pytest.fixture(scope="module")
+def flags(spark, large_lake):
+    """The verdicts on some texts of a model that has seen three quarters of the labels."""
+    lake = Lake(spark, large_lake)
+    labels = lake.read(LABELS).where("doc_id % 4 > 0")
+    seen = toxicity.labelled_examples(lake.read(DOCUMENTS), labels)
+    model = toxicity.fit_severity_model(toxicity.refine_grades(seen))
+
+    def judge(texts):
+        scored = toxicity.score_toxicity(frame(spark, numbered(texts)), model)
+        return np.array([toxic for _, toxic in sorted(scored.select("doc_id", "toxic").collect())])
+
+    return judge
+
+
+@pytest.fixture(scope="module")
+def unseen(large_lake):
+    """The other labelled documents: the clean ones and the toxic ones."""
+    verdicts = {row["doc_id"]: row["toxic"] for row in read_rows(large_lake, LABELS)}
+    rows = [row for row in read_rows(large_lake, DOCUMENTS) if row["doc_id"] % 4 == 0]
+    return [[row for row in rows if verdicts.get(row["doc_id"]) == label] for label in (0, 1)]
 
 
 def test_known_weights_and_thresholds_are_recovered():
     chance, weights, thresholds = np.random.default_rng(1), [2.0, -1.0, 0.0, 3.0], [0.5, 2.0, 4.0]
     present = chance.random((20_000, 4)) < 0.3
     grades = np.searchsorted(thresholds, present @ weights + chance.logistic(size=len(present)))
-    features, lengths = np.nonzero(present)[1], present.sum(axis=1)
-    fitted = fit_cumulative_link(features, lengths, grades, np.ones(len(grades)), 4, 4, 1.0)
+    fitted = fit_cumulative_link(
+        lambda trial: (present @ trial, present.T.dot), grades, 4, np.zeros(4), np.ones(4)
+    )
     assert np.concatenate(fitted) == pytest.approx(weights + thresholds, abs=0.1)
 
 
+@pytest.mark.parametrize("pooling", [POOLING, (0, 1)])
+def test_slopes_equal_finite_differences(pooling):
+    texts = [None, "one", "two words", *(prose(random.Random(size), size) for size in (9, 700))]
+    passages, chance = Passages(pa.array(texts)), np.random.default_rng(2)
+    weights, nudge = chance.normal(size=(2, len(passages.features)))
+    slopes = chance.normal(size=len(texts))
+    scores, by_weight = passages.scores(weights, pooling)
+    change = passages.scores(weights + 1e-7 * nudge, pooling)[0] - scores
+    assert by_weight(slopes) @ nudge == pytest.approx(slopes @ change / 1e-7, rel=1e-4)
+
+
 def test_scores_follow_the_cumulative_link(spark):
-    diluted = f"grumpy grumbler {prose(random.Random(2), 400)}"
-    scores = {"You IDIOT!": 5, "grumpy": 3, "grumpy grumbler": 7, diluted: 3, "fool grum grump": 12}
-    scores |= dict.fromkeys(odd_texts(), 0) | {odd_texts()[-1] + " moron": 5}
-    docs = frame(spark, numbered(list(scores)) + odd_rows())
-    result = toxicity.score_toxicity(docs, MODEL).collect()
-    assert len(result) == len(scores) + 5
+    chance = random.Random(2)
+    texts = ["You «IDIOT»!", "grumpy—grumbler", "idiot idiot", "idiot, grumpy ÉCOLE"]
+    texts += [prose(chance, size) for size in (3, 128, 129, 256, 257, 385, 1000)]
+    known = [feature for word in texts[-1].split() for feature in brute_force.word_features(word)]
+    weights = {feature: chance.gauss(0, 0.6) for feature in known}
+    for word, place, weight in (("idiot", 0, 5.0), ("grumpy", 2, 3.0), ("école", 0, 4.0)):
+        features = brute_force.word_features(word)
+        weights |= dict.fromkeys(features, 0.0) | {features[place]: weight}
+    model = toxicity.SeverityModel(weights, [3.0, 6.0, 9.0])
+    assert [brute_force.strongest_passage(text, weights) for text in texts[:4]] == [0, 3, 0, 4.75]
+
+    docs = frame(spark, numbered(texts + odd_texts()) + odd_rows())
+    result = toxicity.score_toxicity(docs, model).collect()
+    assert len(result) == docs.count()
     for row in result:
-        score = scores.get(row.text, 0)
-        above = [1 / (1 + math.exp(threshold - score)) for threshold in MODEL.thresholds]
+        score = brute_force.strongest_passage(row.text, weights)
+        above = [1 / (1 + math.exp(threshold - score)) for threshold in model.thresholds]
         assert row.expected_severity == pytest.approx(sum(above))
         assert row.toxic_probability == pytest.approx(above[0])
         assert (row.toxic, row.severity_grade) == (score > 3, sum(p > 0.5 for p in above))
-    kept = toxicity.drop_toxic(docs, MODEL).select("doc_id", "toxic")
+    kept = toxicity.drop_toxic(docs, model).select("doc_id", "toxic")
     assert_same_rows(kept, [(row.doc_id, "extra") for row in result if not row.toxic])
 
 
-@pytest.mark.parametrize("length", [200, 6_000, 20_000])
-def test_stem_features_are_alike_at_every_length(spark, length):
-    chance, forms = random.Random(length), ["grumpy", "grumbler", "grumble", "grumps"]
-    dense = " ".join([*forms * (length // 200), prose(chance, length)])
-    texts = spark.createDataFrame([(dense,)], "text string")
-    found = texts.select(toxicity.terms(texts.text)).first()[0]
-    assert {term for term in found if "grum-" in term} == {"grum-", "grum-2", "grum-4", "grum-+"}
+def test_held_out_accuracy(flags, unseen):
+    clean, toxic = (flags([row["text"] for row in rows]).mean() for rows in unseen)
+    assert toxic > 0.85 and clean < 0.01
 
 
-def test_long_texts_without_english_insults(spark, large_lake):
-    verdicts = {row["doc_id"]: row["toxic"] for row in read_rows(large_lake, LABELS)}
-    unseen = defaultdict(list)
-    for row in read_rows(large_lake, DOCUMENTS):
-        if row["doc_id"] % 4 == 0 and row["doc_id"] in verdicts and row["lang"] != "en":
-            words = re.findall(r"\w+", row["text"].lower())
-            group = row["lang"], bool(verdicts[row["doc_id"]])
-            unseen[group] += [word for word in words if word not in toxicity.INSULTS]
-    rows = [
-        (lang, length, label, " ".join(islice(cycle(words), length)))
-        for (lang, label), words in unseen.items()
+def test_one_innocent_word_does_not_flip_a_text(flags, unseen):
+    texts = [row["text"] for row in unseen[0] if row["lang"] == "en"]
+    chores = "The trash is collected on Mondays, so put the trash out."
+    assert flags([f"{text} {chores}" for text in texts]).mean() < 0.02
+    assert flags([f"{text} You worthless trash." for text in texts]).all()
+
+
+def test_a_toxic_passage_is_not_diluted(flags, unseen):
+    texts, padding = [row["text"] for row in unseen[1]], prose(random.Random(3), 5000)
+    alone = flags(texts)
+    assert flags([f"{text} {padding}" for text in texts])[alone].all()
+    assert flags([f"{padding} {text}" for text in texts])[alone].mean() > 0.97
+
+
+def test_long_texts_without_english_insults(flags, unseen):
+    words = defaultdict(list)
+    for label, rows in enumerate(unseen):
+        for row in rows:
+            words[row["lang"], label] += re.findall(r"\w+", row["text"].lower())
+    english = set(words.pop(("en", 1))) - set(words.pop(("en", 0)))
+    cases = [
+        (" ".join(islice(cycle(word for word in found if word not in english), length)), label)
+        for (_, label), found in words.items()
         for length in (6_000, 12_000, 20_000)
     ]
-    lake = Lake(spark, large_lake)
-    seen = toxicity.graded_examples(lake.read(DOCUMENTS), lake.read(LABELS).where("doc_id % 4 > 0"))
-    texts = spark.createDataFrame(rows, "lang string, length int, label boolean, text string")
-    scored = toxicity.score_toxicity(texts, toxicity.fit_severity_model(seen.repartition(8)))
-    assert len(rows) == 18
-    assert scored.where("toxic != label").select("lang", "length", "label").collect() == []
+    texts, labels = zip(*cases, strict=True)
+    assert len(cases) == 18 and tuple(flags(texts)) == labels
 
 
-def test_labels_become_grades(spark):
+def test_independently_graded_texts_are_ranked_by_severity(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SHARD_BYTES", 150_000)
+    chance, families, rows = random.Random(4), [None, "grum", "snark", "wrath"], []
+    for grade in chance.choices(range(4), [3, 1, 1, 1], k=1200):
+        insults = [f"{families[grade]}{ending}" for ending in chance.sample("aeiouy", 2)]
+        rows.append((" ".join([prose(chance, 40), *insults * bool(grade)]), grade))
+    seen, held = (spark.createDataFrame(part, EXAMPLES) for part in (rows[:900], rows[900:]))
+    model = toxicity.fit_severity_model(toxicity.refine_grades(seen))
+    scored = toxicity.score_toxicity(held, model).toPandas()
+    assert (scored.severity_grade == scored.grade).mean() > 0.95
+    assert (scored.expected_severity - scored.grade).abs().mean() < 0.2
+
+
+def test_labels_become_examples(spark):
     docs = numbered(["quoted idiot", "menace", "idiot idiot", "idiot, moron, scum", None, "x"])
-    verdicts = [(0, 0), (1, 0), (1, 1), (2, 1), (3, 1), (4, 0), (5, None), (None, 1), (99, 1)]
+    verdicts = [(0, 0), (1, 0), (1, 1), (2, 1), (3, 3), (4, 0), (5, None), (None, 1), (99, 1)]
     labels = spark.createDataFrame(verdicts, "doc_id bigint, toxic int")
     docs = frame(spark, [*docs, docs[1], document(None, "y")])
-    expected = {"quoted idiot": 0, "menace": 1, "idiot idiot": 2, "idiot, moron, scum": 3, "": 0}
-    assert_same_rows(toxicity.graded_examples(docs, labels), expected.items())
-    assert toxicity.graded_examples(docs, labels, max_examples=2).count() <= 2
+    expected = {"quoted idiot": 0, "menace": 1, "idiot idiot": 1, "idiot, moron, scum": 3, "": 0}
+    assert_same_rows(toxicity.labelled_examples(docs, labels), expected.items())
+    assert toxicity.labelled_examples(docs, labels, max_examples=2).count() <= 2
 
 
-@pytest.mark.parametrize("examples", [[], [("fine", 0), (None, 0), ("no grade", None)]])
+@pytest.mark.parametrize(
+    "examples", [[], [(None, 0)], [("fine", 0), (None, 0), ("no grade", None)]]
+)
 def test_without_toxic_examples_everything_is_clean(spark, examples):
-    model = toxicity.fit_severity_model(spark.createDataFrame(examples, "text string, grade int"))
+    graded = toxicity.refine_grades(spark.createDataFrame(examples, EXAMPLES))
+    model = toxicity.fit_severity_model(graded)
     assert toxicity.drop_toxic(frame(spark, odd_rows()), model).count() == 5
     assert toxicity.score_toxicity(frame(spark, []), model).collect() == []
 
 
-def test_held_out_accuracy_and_order_of_grades(spark, large_lake):
-    lake = Lake(spark, large_lake)
-    docs, labels = lake.read(DOCUMENTS), lake.read(LABELS)
-    seen, unseen = (labels.where(f"doc_id % 4 {test} 0") for test in (">", "="))
-    model = toxicity.fit_severity_model(toxicity.graded_examples(docs, seen).repartition(8))
-    held = toxicity.score_toxicity(toxicity.graded_examples(docs, unseen), model).toPandas()
-    assert held.toxic[held.grade > 0].mean() > 0.85 and held.toxic[held.grade == 0].mean() < 0.01
-    assert held.groupby("grade").expected_severity.mean().is_monotonic_increasing
-
-
 def test_the_job_scores_every_document(spark, tiny_lake):
     scores = jobs.toxicity_scores(spark, tiny_lake).toPandas()
     assert sorted(scores.doc_id) == sorted(row["doc_id"] for row in read_rows(tiny_lake, DOCUMENTS))
