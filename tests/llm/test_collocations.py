@@ -34,7 +34,7 @@ def small_ranges(monkeypatch, many_partitions):
 def assert_matches_brute_force(spark, rows, rule, per_language=2000):
     found = strongest_phrases(mine_collocations(frame(spark, rows), rule), per_language)
     expected = brute_force.collocations(rows, *astuple(rule), per_language)
-    assert bool(expected) == bool(rows)
+    assert expected
     assert_same_rows(found.select(COLUMNS), expected)
 
 
@@ -78,8 +78,9 @@ def test_odd_rows(spark):
     assert_matches_brute_force(spark, rows, PhraseRule(min_count=2))
 
 
-def test_an_empty_table(spark):
-    assert_matches_brute_force(spark, [], PhraseRule())
+@pytest.mark.parametrize("texts", [[], [None, "", " .\n"]])
+def test_a_table_without_words(spark, texts):
+    assert mine_collocations(frame(spark, numbered(texts))).collect() == []
 
 
 def test_scores_are_exact_beyond_64_bits_and_joins_merge(spark, capsys):

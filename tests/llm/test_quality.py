@@ -63,6 +63,14 @@ def test_a_corpus_without_junk_is_kept_whole(spark):
     assert all(row.kept for row in quality.score_quality(frame(spark, numbered(texts))).collect())
 
 
+def test_a_probability_at_the_threshold_is_kept(spark):
+    docs = frame(spark, numbered([paragraphs(random.Random(5), 4)]))
+    level = quality.score_quality(docs).first().quality_probability
+    thresholds = level, float(np.nextafter(level, 2))
+    verdicts = [quality.score_quality(docs, min_probability=at).first().kept for at in thresholds]
+    assert verdicts == [True, False]
+
+
 def test_an_empty_table(spark):
     assert quality.score_quality(frame(spark, [])).collect() == []
 
