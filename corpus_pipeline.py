@@ -3,6 +3,9 @@
 Each stage takes a session, the documents that the stage before kept, and the folder of the corpus's
 tables. All but the last return the columns of `documents` and drop any others. Every stage accepts
 nulls, repeated rows, texts of any length and an empty table, as its operator describes.
+
+Ties: a toxicity of exactly one half is clean. Of equal lines and of near duplicates, those of the
+least `doc_id` stay, null last, and a hash of the text decides between documents with one id.
 """
 
 from pyspark.sql import DataFrame, SparkSession
