@@ -6,12 +6,17 @@ After an edit, two walks drift until they fall in step again, so a small edit di
 small Hamming distance. A hash of sampled coordinates then agrees with a fair probability, and
 independent repetitions raise that probability as far as needed.
 
-A copy may start anywhere in a text. Instead of embedding a passage-sized window at every byte, the
-index holds each passage from each of its bytes on, and texts are probed every few bytes. Only
-leading coordinates are sampled, so one short walk serves the windows of passages of all sizes.
+A copy may start anywhere in a text. Instead of embedding a passage-sized window at every byte, both
+passages and texts are walked from the start of each word. Only leading coordinates are sampled, so
+one short walk serves the windows of passages of all sizes. Passages too short for that are found
+exactly: cut into more pieces than a copy may have edits, they leave one piece intact.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +24,12 @@ import pyarrow.compute as pc
 
 from pisolake.llm.batches import byte_view, ranges
 
-# A walk reads so many bytes, or fewer for passages of under twice that length.
-WALK_BYTES = 32
 SAMPLED_COORDINATES = 16
 
+# Sampling needs a word to start every so many bytes, and so many bytes identify an intact piece.
+_MAX_WORD_SPACING = 16
+_PIECE_BYTES = 8
+_SCREENED_CHARS = 4
 _SEED = 2016
 _WALKS_AT_ONCE = 2**14
 # A walk's state is one integer: the hash so far above, its repetition and step in between, and
@@ -64,16 +71,56 @@ def substring_distance(passage: str, text: str) -> int:
     return least
 
 
+class Probing(NamedTuple):
+    """Walks over `width` bytes from each word, or if `is_exact`, plain hashes at every byte."""
+
+    width: int
+    repetitions: int
+    is_exact: bool = False
+
+
+EXACT = Probing(_PIECE_BYTES, 1, True)
+
+
+def suited(probing: Probing, passage: str, max_edit_share: float) -> Probing:
+    """The probing itself if the passage has enough words for it, and otherwise an exact one."""
+    data = np.frombuffer(passage.encode(), np.uint8)
+    words = len(_text_starts(data, np.array([0, len(data)]), probing))
+    if not probing.is_exact and words > max(0, len(data) - probing.width) // _MAX_WORD_SPACING:
+        return probing
+    return EXACT._replace(width=min(_PIECE_BYTES, _piece_chars(passage, max_edit_share)))
+
+
+def verified_distance(
+    passage: str, text: np.ndarray, starts: Iterable[int], max_edit_share: float
+) -> int | None:
+    """The least edit distance of a copy near any of these starts, if it is within the limit."""
+    limit, size = int(max_edit_share * len(passage)), len(passage.encode())
+    parts = [passage[at : at + _SCREENED_CHARS] for at in range(0, len(passage), _SCREENED_CHARS)]
+    # Each edit shifts a copy by at most the four bytes of a character.
+    least, shift, covered = limit + 1, 4 * limit, -np.inf
+    for start in sorted(starts):
+        if least and start > covered:
+            covered = start + shift
+            window = text[max(start - shift, 0) : start + size + 2 * shift]
+            window = window.tobytes().decode(errors="ignore")
+            # Each edit spoils at most one part.
+            if sum(part not in window for part in parts) <= limit:
+                least = min(least, substring_distance(passage, window))
+    return least if least <= limit else None
+
+
 class SampledWalks:
     """For each repetition, a CGK embedding of `width` bytes and a sample of its coordinates."""
 
-    def __init__(self, width: int, repetitions: int):
+    def __init__(self, width: int, repetitions: int, is_exact: bool = False):
         self.width, steps = width, 2 * width
         # Consuming a symbol skips the steps at which the walk stays on it and hashes those that
         # are sampled. The last row is the end of the walk.
         changes = np.zeros((repetitions, steps + 1, 256), np.int64)
         for repetition, table in enumerate(changes):
             moves_on, symbol_hashes = self.randomness(width, repetition)
+            moves_on |= is_exact
             for step in reversed(range(steps)):
                 later = np.where(moves_on[step], 0, table[step + 1])
                 table[step] = (symbol_hashes[step] << _HASH_SHIFT) + 256 + later
@@ -84,8 +131,8 @@ class SampledWalks:
     def randomness(width: int, repetition: int) -> tuple[np.ndarray, np.ndarray]:
         """By step and symbol: whether the walk moves on, and a hash that is 0 unless sampled."""
         random, steps = np.random.default_rng([_SEED, width, repetition]), 2 * width
-        spacing = max(1, steps // SAMPLED_COORDINATES)
-        sampled = np.arange(0, steps, spacing) + random.integers(spacing, size=steps // spacing)
+        borders = np.linspace(0, steps, min(steps, SAMPLED_COORDINATES) + 1).astype(int)
+        sampled = random.integers(borders[:-1], borders[1:])
         symbol_hashes = np.zeros((steps, 256), np.int64)
         symbol_hashes[sampled] = random.integers(2 ** (64 - _HASH_SHIFT), size=(len(sampled), 256))
         return random.integers(2, size=(steps, 256)).astype(bool), symbol_hashes
@@ -106,73 +153,112 @@ class SampledWalks:
             yield some, states >> _HASH_SHIFT
 
 
+class Hasher:
+    """Hashes passages by their own probings, and texts by enough walks to meet any of them."""
+
+    def __init__(self, probings: Iterable[Probing]):
+        most = {(probing.width, probing.is_exact): probing for probing in sorted(set(probings))}
+        self._walks = {kind: (probing, SampledWalks(*probing)) for kind, probing in most.items()}
+
+    def of_texts(
+        self, data: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Some of the starts at a time, and their hashes with one row per repetition."""
+        for probing, walks in self._walks.values():
+            yield from walks.hashes(data, _text_starts(data, offsets, probing))
+
+    def of_passages(
+        self, passages: Sequence[str], probings: Sequence[Probing], max_edit_share: float
+    ) -> np.ndarray:
+        """Three rows: the hashes, the numbers of their passages and their places in those."""
+        data, offsets = byte_view(pa.array(passages, pa.string()))
+        entries = [np.empty((3, 0), np.int64)]
+        for probing in set(probings):
+            wanted = [
+                offsets[number] + _passage_starts(passage, probing, max_edit_share)
+                for number, passage in enumerate(passages)
+                if probings[number] == probing
+            ]
+            _, walks = self._walks[probing.width, probing.is_exact]
+            for starts, hashes in walks.hashes(data, np.concatenate(wanted)):
+                numbers = np.searchsorted(offsets, starts, "right") - 1
+                places, hashes = starts - offsets[numbers], hashes[: probing.repetitions]
+                entries += [np.stack([row, numbers, places]) for row in hashes]
+        return np.hstack(entries)
+
+
+class HashFilter:
+    """A Bloom filter that keeps both bits of a hash in one of its words."""
+
+    def __init__(self, words: np.ndarray):
+        self.words = words
+
+    def add(self, hashes: np.ndarray) -> "HashFilter":
+        np.bitwise_or.at(self.words, hashes & (len(self.words) - 1), self._bits(hashes))
+        return self
+
+    def passes(
+        self, hasher: Hasher, data: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts' hashes that may have been added, their texts and their places in those."""
+        found = [np.empty((2, 0), np.int64)]
+        for starts, hashes in hasher.of_texts(data, offsets):
+            bits = self._bits(hashes)
+            passed = np.flatnonzero(self.words.take(hashes & (len(self.words) - 1)) & bits == bits)
+            found.append(np.stack([hashes.ravel()[passed], starts[passed % len(starts)]]))
+        hashes, starts = np.hstack(found)
+        rows = np.searchsorted(offsets, starts, "right") - 1
+        return hashes, rows, starts - offsets[rows]
+
+    @staticmethod
+    def _bits(hashes: np.ndarray) -> np.ndarray:
+        return 1 << (hashes >> 28 & 63) | 1 << (hashes >> 34 & 63)
+
+
 class PassageIndex:
     """Normalised passages, of which a copy may differ in `max_edit_share` of the characters."""
 
-    def __init__(self, passages: Sequence[str], max_edit_share: float, repetitions: int):
-        self._passages = passages
-        self._limits = [int(max_edit_share * len(passage)) for passage in passages]
-        data, self._offsets = byte_view(pa.array(passages, pa.string()))
-        sizes = np.diff(self._offsets)
-        widths = np.minimum(2 ** np.log2(np.maximum(sizes // 2, 1)).astype(int), WALK_BYTES)
-        self._tables = []
-        for width in np.unique(widths).tolist():
-            starts = ranges(self._offsets[:-1], np.where(widths == width, sizes - width + 1, 0))
-            self._tables.append(_HashTable(SampledWalks(width, repetitions), data, starts))
+    def __init__(self, passages: Sequence[str], probings: Sequence[tuple], max_edit_share: float):
+        probings = list(map(Probing._make, probings))
+        self._passages, self._share, self._hasher = passages, max_edit_share, Hasher(probings)
+        entries = self._hasher.of_passages(passages, probings, max_edit_share)
+        self._hashes, self._numbers, self._places = entries.take(np.argsort(entries[0]), axis=1)
+        self._filter = HashFilter(np.zeros(1 << len(self._hashes).bit_length(), np.int64))
+        self._filter.add(self._hashes)
 
     def search(self, texts: pa.Array) -> dict[tuple[int, int], int]:
         """The verified edit distances by number of the text and of the passage."""
-        data, offsets = normalize(texts)
-        found, verified_at = {}, {}
-        for row, number, start in self._candidates(data, offsets):
-            pair, limit = (row, number), self._limits[number]
-            # Each edit shifts a copy by at most the four bytes of a character.
-            shift = 4 * limit
-            if found.get(pair) == 0 or 0 <= start - verified_at.get(pair, -np.inf) <= shift:
-                continue
-            verified_at[pair] = start
-            end = start + self._offsets[number + 1] - self._offsets[number] + 2 * shift
-            window = data[max(start - shift, offsets[row]) : min(end, offsets[row + 1])]
-            window = window.tobytes().decode(errors="ignore")
-            distance = substring_distance(self._passages[number], window)
-            if distance <= found.get(pair, limit):
-                found[pair] = distance
+        (data, offsets), found = normalize(texts), {}
+        hashes, rows, places = self._filter.passes(self._hasher, data, offsets)
+        firsts, ends = (np.searchsorted(self._hashes, hashes, side) for side in ("left", "right"))
+        hits = np.stack([rows, places, firsts, ends])[:, firsts < ends].T.tolist()
+        for row, of_text in groupby(sorted(hits), itemgetter(0)):
+            text, candidates = data[offsets[row] : offsets[row + 1]], defaultdict(set)
+            for _, place, first, end in of_text:
+                for entry in range(first, end):
+                    candidates[int(self._numbers[entry])].add(place - self._places[entry])
+            for number, starts in candidates.items():
+                distance = verified_distance(self._passages[number], text, starts, self._share)
+                if distance is not None:
+                    found[row, number] = distance
         return found
 
-    def _candidates(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[list[int]]:
-        """For each collision the text, the passage and where its copy would start."""
-        for table in self._tables:
-            for in_texts, in_passages in table.collisions(data, offsets):
-                rows = np.searchsorted(offsets, in_texts, "right") - 1
-                numbers = np.searchsorted(self._offsets, in_passages, "right") - 1
-                starts = in_texts - (in_passages - self._offsets[numbers])
-                yield from np.unique(np.stack([rows, numbers, starts], axis=1), axis=0).tolist()
 
+def _text_starts(data: np.ndarray, offsets: np.ndarray, probing: Probing) -> np.ndarray:
+    """Scripts without spaces have three-byte characters, and each of those counts as a word."""
+    if probing.is_exact:
+        return ranges(offsets[:-1], np.maximum(np.diff(offsets) - probing.width + 1, 0))
+    starts = 1 + np.flatnonzero((data[:-1] == 32) | (data[1:] >= 0xE0))
+    return starts[starts + probing.width <= offsets[np.searchsorted(offsets, starts, "right")]]
 
-class _HashTable:
-    """The sorted hashes of walks over the passages, behind a filter that most misses stop at."""
 
-    def __init__(self, walks: SampledWalks, data: np.ndarray, starts: np.ndarray):
-        hashes = np.hstack([found for _, found in walks.hashes(data, starts)]).ravel()
-        order = np.argsort(hashes)
-        self._walks, self._hashes = walks, hashes[order]
-        self._starts = starts.astype(np.int32)[order % len(starts)]
-        self._filter = np.zeros(8 << len(hashes).bit_length(), bool)
-        self._filter[hashes & (len(self._filter) - 1)] = True
+def _passage_starts(passage: str, probing: Probing, max_edit_share: float) -> np.ndarray:
+    data = np.frombuffer(passage.encode(), np.uint8)
+    if not probing.is_exact:
+        return _text_starts(data, np.array([0, len(data)]), probing)
+    chars = _piece_chars(passage, max_edit_share)
+    return np.flatnonzero(data >> 6 != 2)[: len(passage) - chars + 1 : chars]
 
-    def collisions(
-        self, data: np.ndarray, offsets: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Starts in the texts and in the passages whose hashes agree in some repetition."""
-        width, stride = self._walks.width, max(1, self._walks.width // 2)
-        counts = np.maximum((np.diff(offsets) - width) // stride + 1, 0)
-        probes = np.repeat(offsets[:-1], counts) + stride * ranges(np.zeros_like(counts), counts)
-        for starts, hashes in self._walks.hashes(data, probes):
-            passed = np.flatnonzero(self._filter.take(hashes & (len(self._filter) - 1)))
-            wanted = hashes.ravel()[passed]
-            firsts = np.searchsorted(self._hashes, wanted)
-            hit = self._hashes.take(firsts, mode="clip") == wanted
-            if hit.any():
-                matches = np.searchsorted(self._hashes, wanted[hit], "right") - firsts[hit]
-                in_texts = np.repeat(starts[passed[hit] % len(starts)], matches)
-                yield in_texts, self._starts[ranges(firsts[hit], matches)]
+
+def _piece_chars(passage: str, max_edit_share: float) -> int:
+    return len(passage) // (int(max_edit_share * len(passage)) + 1)

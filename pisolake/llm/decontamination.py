@@ -1,34 +1,43 @@
 """Finding the documents that contain a benchmark item, verbatim or lightly edited.
 
-The benchmark is the query set. It is taken in blocks of bounded size, and each block is broadcast
-and searched for in one pass over the corpus. The last pass happens as the result is read, so with a
-benchmark of one block nothing is stored or shuffled. See `cgk` for the search itself.
+The benchmark is the query set. Spark normalises its items and finds out how hard each class of
+lengths must be looked for. The corpus is hashed once, however large the benchmark. A small one is
+broadcast and searched for without a shuffle. Of a large one only a filter of bounded size is
+broadcast, and the hashes that pass it are joined with the items'. See `cgk` for the search itself.
 """
 
-import math
 import random
-import warnings
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, partial
 from itertools import cycle, islice
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pisolake.llm.batches import byte_view, per_worker, portions
-from pisolake.llm.cgk import WALK_BYTES, PassageIndex, normalize
-from pisolake.llm.corpus import DOCUMENT_KEY, keyed
+from pisolake.llm import cgk
+from pisolake.llm.batches import binary_array, byte_view, per_worker, portions, small_batches
+from pisolake.llm.cgk import Hasher, HashFilter, PassageIndex, Probing
+from pisolake.llm.corpus import DOCUMENT_KEY, keyed, lookup
 from pisolake.scaling.rows import keep_where
 from pisolake.sources.scratch import write_scratch_table
 
-_REPETITION_CHOICES = (4, 6, 8, 10, 12, 16, 20, 24, 32, 48, 64, 96, 128)
-_RECALL_TRIALS = 1000
-_RECALL_TRIAL_CHARS = 1_000_000
+# The ways to look for an item, from the cheapest on.
+_PROBINGS = (
+    *(Probing(24, repetitions) for repetitions in (1, 2, 3, 4, 6, 8)),
+    *(Probing(12, repetitions) for repetitions in (1, 2, 3, 4, 6, 8, 12)),
+)
+_CLASSES_PER_DOUBLING = 3
+_RECALL_TRIALS = 500
+_RECALL_TRIAL_CHARS = 500_000
 _BATCH_BYTES = 2**20
-# An index has one hash per byte and repetition, and takes about 30 bytes of memory for each.
-_MAX_INDEX_HASHES = 4_000_000
+# A filter has at most so many words of 64 bits. A fuller one lets more hashes reach the join.
+_MAX_FILTER_WORDS = 2**23
+_FILTER_PARTS = 64
+_BYTES_PER_ITEM = 100
+_PROBING = "width int, repetitions int, is_exact boolean"
 _LEAKS = "array<struct<item_id bigint, edit_distance int>>"
 
 
@@ -37,14 +46,19 @@ class LeakSearch:
     """What counts as a copy of an item, and how hard to look for it.
 
     A copy may differ by `max_edit_share` of the item's characters, not counting case, spacing and
-    ASCII punctuation. Verbatim copies are always found. The hashing is repeated until it finds
-    `target_recall` of simulated copies that have all the allowed edits. A block of items ends at
-    `block_chars`, or sooner if it needs many repetitions.
+    ASCII punctuation. Verbatim copies are always found. In each class of lengths, the hashing is
+    repeated until it finds `target_recall` of simulated copies that have all the allowed edits, or
+    else the class is searched exactly. Up to `broadcast_bytes` of items are sent to every executor,
+    which has no effect on the result.
     """
 
     max_edit_share: float = 0.1
-    target_recall: float = 0.95
-    block_chars: int = 500_000
+    target_recall: float = 0.97
+    broadcast_bytes: int = 2**21
+
+    def __post_init__(self):
+        if not 0 <= self.max_edit_share < 1:
+            raise ValueError("max_edit_share must be at least 0 and less than 1.")
 
 
 def flag_contaminated(
@@ -68,80 +82,177 @@ def drop_contaminated(
     return keep_where(_with_leaks(docs, benchmark, search), F.size("leaks") == 0).select("row.*")
 
 
-def repetitions_for_recall(items: Sequence[str], search: LeakSearch) -> int:
-    """The fewest repetitions that find enough randomly edited copies of these normalised items."""
-    chance = random.Random(0)
-    trials = min(_RECALL_TRIALS, 1 + _RECALL_TRIAL_CHARS * len(items) // sum(map(len, items)))
-    numbers = list(islice(cycle(chance.sample(range(len(items)), len(items))), trials))
-    copies = pa.array([_edited(items[number], search.max_edit_share, chance) for number in numbers])
-    for repetitions in _REPETITION_CHOICES:
-        found = PassageIndex(items, search.max_edit_share, repetitions).search(copies)
-        recall = sum(pair in found for pair in enumerate(numbers)) / trials
-        if recall >= search.target_recall:
-            return repetitions
-    warnings.warn(f"{repetitions} repetitions reach a recall of only {recall:.3f}.", stacklevel=2)
-    return repetitions
+def probing_for_recall(items: Sequence[str], search: LeakSearch) -> Probing:
+    """The cheapest probing that finds enough randomly edited copies of these normalised items."""
+    chance, share = random.Random(0), search.max_edit_share
+    trials = min(_RECALL_TRIALS, 1 + _RECALL_TRIAL_CHARS // max(map(len, items)))
+    numbers = list(islice(cycle(range(len(items))), trials))
+    copies = pa.array([_edited(items[number], share, chance) for number in numbers])
+    data, offsets = cgk.normalize(copies)
+    for probing in _PROBINGS:
+        own = [cgk.suited(probing, item, share) for item in items]
+        sampled = {row for row, number in enumerate(numbers) if own[number] == probing}
+        if 2 * len(sampled) < trials:
+            continue
+        hasher = Hasher([probing])
+        indexed = set(zip(*hasher.of_passages(items, [probing] * len(items), share)[:2].tolist()))
+        found = {
+            row
+            for starts, hashes in hasher.of_texts(data, offsets)
+            for row, of_start in zip(offsets.searchsorted(starts, "right") - 1, hashes.T.tolist())
+            if any((value, numbers[row]) in indexed for value in of_start)
+        }
+        if len(found & sampled) >= search.target_recall * len(sampled):
+            return probing
+    return cgk.EXACT
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """Each `row` of the documents with its `leaks`."""
-    rows, leaks, earlier = keyed(docs), F.array().cast(_LEAKS), []
-    for number, in_block in enumerate(_searches(F.col("row.text"), benchmark, search)):
-        if number:
-            earlier.append(write_scratch_table(rows.select(*DOCUMENT_KEY, F.explode(leaks))))
-        leaks = in_block
-    if earlier:
-        found = reduce(DataFrame.unionByName, earlier).groupBy(*DOCUMENT_KEY)
-        rows = rows.join(found.agg(F.collect_set("col").alias("earlier")), DOCUMENT_KEY, "left")
-        leaks = F.concat(F.coalesce("earlier", F.array()), leaks)
-    return rows.select("row", F.sort_array(F.array_distinct(leaks)).alias("leaks"))
-
-
-def _searches(text: Column, benchmark: DataFrame, search: LeakSearch) -> Iterator[Column]:
-    """For each block of the benchmark, an expression for its leaks in the text."""
-    for ids, items in _blocks(benchmark, search.block_chars):
-        repetitions = repetitions_for_recall(items, search)
-        hashes = repetitions * sum(len(item.encode()) for item in items)
-        parts = min(len(items), math.ceil(hashes / _MAX_INDEX_HASHES))
-        for part in range(parts):
-            inputs = (items[part::parts], search.max_edit_share, repetitions)
-            yield _search(benchmark.sparkSession, text, ids[part::parts], inputs)
-
-
-def _search(spark: SparkSession, text: Column, item_ids: list[int], index_inputs: tuple) -> Column:
-    index = per_worker(spark, PassageIndex, *index_inputs)
+    rows = keyed(docs).withColumn("text", F.make_valid_utf8("row.text"))
+    items = _planned_items(benchmark, search)
+    (size,) = items.agg(F.zeroifnull(F.sum(F.octet_length("passage") + _BYTES_PER_ITEM))).first()
+    find = _leaks_by_broadcast if size <= search.broadcast_bytes else _leaks_by_join
+    leaks = F.sort_array(F.array_distinct(F.coalesce("leaks", F.array())))
+    return find(rows, items, search.max_edit_share).select("row", leaks.alias("leaks"))
+
+
+def _planned_items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each different `item_id` and normalised `passage`, with its `number` and its `probing`."""
+
+    def normalised(texts: pa.Array) -> pa.Array:
+        return binary_array(*cgk.normalize(texts)).cast(pa.string())
+
+    def tune(sample: pa.Table) -> pa.Table:
+        probing = probing_for_recall(sorted(sample["passage"].to_pylist()), search)
+        return pa.table({"length_class": sample["length_class"][:1], "probing": _column([probing])})
+
+    def suit(passages: pa.Array, probings: pa.Array) -> pa.Array:
+        pairs = zip(probings.to_pylist(), passages.to_pylist(), strict=True)
+        return _column([cgk.suited(Probing(**p), item, search.max_edit_share) for p, item in pairs])
+
+    passage = F.trim(F.arrow_udf(normalised, "string")(F.make_valid_utf8("text")))
+    length = F.length("passage")
+    items = write_scratch_table(
+        benchmark.select(F.col("item_id").cast("bigint"), passage.alias("passage"))
+        .distinct()
+        .withColumn("length_class", F.floor(F.log2(length) * _CLASSES_PER_DOUBLING))
+    ).where(length > 0)
+    by_chance = Window.partitionBy("length_class").orderBy(F.xxhash64("passage"), "passage")
+    plans = (
+        items.withColumn("rank", F.row_number().over(by_chance))
+        .where(F.col("rank") <= _RECALL_TRIALS)
+        .where((F.col("rank") - 1) * length.cast("bigint") <= _RECALL_TRIAL_CHARS)
+        .groupBy("length_class")
+        .applyInArrow(tune, f"length_class bigint, probing struct<{_PROBING}>")
+    )
+    own = {"probing": F.arrow_udf(suit, _PROBING)("passage", "probing")}
+    planned = lookup(items, plans, ["length_class"]).withColumns(own)
+    return write_scratch_table(planned.withColumn("number", F.monotonically_increasing_id()))
+
+
+def _column(probings: Sequence[Probing]) -> pa.Array:
+    types = pa.int32(), pa.int32(), pa.bool_()
+    return pa.array(map(tuple, probings), pa.struct(list(zip(Probing._fields, types, strict=True))))
+
+
+def _leaks_by_broadcast(rows: DataFrame, items: DataFrame, max_edit_share: float) -> DataFrame:
+    listed = items.collect()
+    inputs = [[item.passage for item in listed], [tuple(item.probing) for item in listed]]
+
+    def build(item_ids: list[int], *indexed: list) -> tuple[list[int], PassageIndex]:
+        return item_ids, PassageIndex(*indexed, max_edit_share)
+
+    shared = per_worker(rows.sparkSession, build, [item.item_id for item in listed], *inputs)
 
     def find_leaks(texts: pa.Array) -> pa.Array:
-        leaks = [[] for _ in range(len(texts))]
-        for rows in portions(byte_view(texts)[1], _BATCH_BYTES):
-            for (row, number), distance in index().search(texts[rows]).items():
-                leaks[rows.start + row].append((item_ids[number], distance))
+        (item_ids, index), leaks = shared(), [[] for _ in range(len(texts))]
+        for some in portions(byte_view(texts)[1], _BATCH_BYTES):
+            for (row, number), distance in index.search(texts[some]).items():
+                leaks[some.start + row].append((item_ids[number], distance))
         leak = pa.struct({"item_id": pa.int64(), "edit_distance": pa.int32()})
         return pa.array(leaks, pa.list_(leak))
 
-    return F.arrow_udf(find_leaks, _LEAKS)(F.make_valid_utf8(text))
+    return rows.withColumn("leaks", F.arrow_udf(find_leaks, _LEAKS)("text"))
+
+
+def _leaks_by_join(rows: DataFrame, items: DataFrame, max_edit_share: float) -> DataFrame:
+    hash_items = partial(_item_hashes, max_edit_share=max_edit_share)
+    index = write_scratch_table(items.mapInArrow(hash_items, "hash long, number long, at long"))
+    probings = [tuple(probing) for (probing,) in items.select("probing").distinct().collect()]
+
+    def build(words: np.ndarray) -> tuple[HashFilter, Hasher]:
+        return HashFilter(words), Hasher(map(Probing._make, probings))
+
+    tools = per_worker(rows.sparkSession, build, _filter_of(index))
+    texts, screen = rows.select(*DOCUMENT_KEY, "text"), partial(_screened_hashes, tools=tools)
+    hits = texts.mapInArrow(screen, "doc_order long, doc_hash long, hash long, place long")
+    verify = partial(_verify, max_edit_share=max_edit_share)
+    found = (
+        hits.join(index.hint("merge"), "hash")
+        .groupBy(*DOCUMENT_KEY, "number")
+        .agg(F.collect_set(F.col("place") - F.col("at")).alias("starts"))
+        .join(items.select("number", "item_id", "passage").hint("merge"), "number")
+        .join(texts.dropDuplicates(DOCUMENT_KEY).hint("merge"), DOCUMENT_KEY)
+        .mapInArrow(verify, "doc_order long, doc_hash long, item_id long, edit_distance int")
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.collect_list(F.struct("item_id", "edit_distance")).alias("leaks"))
+    )
+    return lookup(rows, found, DOCUMENT_KEY, "left")
+
+
+def _filter_of(index: DataFrame) -> np.ndarray:
+    """The words of a filter of all hashes. Each task fills every so-manyth word."""
+    size = min(_MAX_FILTER_WORDS, max(_FILTER_PARTS, 1 << index.count().bit_length()))
+
+    def fill(entries: pa.Table) -> pa.Table:
+        words = HashFilter(np.zeros(size, np.int64)).add(entries["hash"].to_numpy()).words
+        part = entries["part"][0].as_py()
+        return pa.table({"part": [part], "words": [words[part::_FILTER_PARTS].tobytes()]})
+
+    parts = index.select("hash", F.pmod("hash", F.lit(_FILTER_PARTS)).alias("part")).groupBy("part")
+    words = np.zeros(size, np.int64)
+    for part, filled in parts.applyInArrow(fill, "part bigint, words binary").collect():
+        words[part::_FILTER_PARTS] = np.frombuffer(filled, np.int64)
+    return words
+
+
+def _item_hashes(
+    batches: Iterator[pa.RecordBatch], max_edit_share: float
+) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, "passage", _BATCH_BYTES):
+        probings = [Probing(**probing) for probing in batch["probing"].to_pylist()]
+        passages = batch["passage"].to_pylist()
+        hashes, rows, places = Hasher(probings).of_passages(passages, probings, max_edit_share)
+        yield pa.record_batch({"hash": hashes, "number": batch["number"].take(rows), "at": places})
+
+
+def _screened_hashes(
+    batches: Iterator[pa.RecordBatch], tools: Callable[[], tuple[HashFilter, Hasher]]
+) -> Iterator[pa.RecordBatch]:
+    known, hasher = tools()
+    for batch in small_batches(batches, "text", _BATCH_BYTES):
+        hashes, rows, places = known.passes(hasher, *cgk.normalize(batch["text"]))
+        keys = {name: batch[name].take(rows) for name in DOCUMENT_KEY}
+        yield pa.record_batch(keys | {"hash": hashes, "place": places})
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[tuple[list[int], list[str]]]:
-    """Ids and normalised texts of the items, in an order that doesn't depend on partitioning."""
-    rows = benchmark.select("item_id", "text").dropna(subset="text").distinct()
-    ids, items, size = [], [], 0
-    for item_id, text in rows.orderBy("item_id", "text").toLocalIterator():
-        if item := normalize(pa.array([text]))[0].tobytes().decode().strip(" "):
-            ids.append(item_id)
-            items.append(item)
-            size += len(item)
-        if size >= block_chars:
-            yield ids, items
-            ids, items, size = [], [], 0
-    if items:
-        yield ids, items
+def _verify(batches: Iterator[pa.RecordBatch], max_edit_share: float) -> Iterator[pa.RecordBatch]:
+    normalised = lru_cache(1)(lambda text: cgk.normalize(pa.array([text]))[0])
+    for batch in small_batches(batches, "text", _BATCH_BYTES):
+        columns = (batch[name].to_pylist() for name in ("passage", "text", "starts"))
+        distances = [
+            cgk.verified_distance(passage, normalised(text), starts, max_edit_share)
+            for passage, text, starts in zip(*columns, strict=True)
+        ]
+        distances, pairs = pa.array(distances, pa.int32()), batch.select([*DOCUMENT_KEY, "item_id"])
+        yield pairs.append_column("edit_distance", distances).filter(distances.is_valid())
 
 
 def _edited(item: str, edit_share: float, chance: random.Random) -> str:
-    """A copy with scattered insertions, deletions and substitutions, at a random offset."""
+    """A copy with scattered insertions, deletions and substitutions, and some text after it."""
     symbols = list(item)
     for place in chance.sample(range(len(item)), int(edit_share * len(item))):
         other = chance.choice(item)
         symbols[place] = chance.choice([other + item[place], "", other])
-    return "0" * chance.randrange(WALK_BYTES) + "".join(symbols) + "0" * WALK_BYTES
+    return "".join(symbols) + "0" * _PROBINGS[0].width

@@ -5,17 +5,12 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pisolake.llm import cgk, decontamination, jobs
+from pisolake.llm import cgk, jobs
 from pisolake.llm.corpus import BENCHMARK, DOCUMENTS
-from pisolake.llm.decontamination import (
-    LeakSearch,
-    drop_contaminated,
-    flag_contaminated,
-    repetitions_for_recall,
-)
+from pisolake.llm.decontamination import LeakSearch, drop_contaminated, flag_contaminated
 from pisolake.sources.lake import Lake
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force
@@ -46,28 +41,45 @@ def test_hashes_equal_those_of_a_step_by_step_walk():
             assert (found[start] - total) % 2**40 == 0
 
 
-def test_edited_copies_reach_the_target_recall():
-    chance, search = random.Random(2), LeakSearch()
-    items = [prose(chance, chance.randint(10, 40)).rstrip(".") for _ in range(300)]
-    texts = []
-    for item in items:
-        symbols = list(item)
-        for _ in range(len(item) // 10):
-            at = chance.randrange(len(symbols))
-            symbols[at : at + 1] = chance.choice(["", "x", "x" + symbols[at]])
-        texts.append(f"{prose(chance, 9)} {''.join(symbols)} {prose(chance, 9)}")
-    index = cgk.PassageIndex(items, 0.1, repetitions_for_recall(items, search))
-    found = index.search(pa.array(texts))
-    assert all(text == item for text, item in found)
-    assert len(found) >= 0.9 * len(items)
-    for (number, _), distance in list(found.items())[:20]:
-        plain = texts[number].replace(".", "")
-        assert distance == brute_force.substring_distance(items[number], plain)
-
-
-@pytest.mark.parametrize(("block_chars", "hashes"), [(10**6, 10**6), (150, 10**6), (10**6, 1000)])
-def test_verdicts_on_odd_texts_and_items(spark, monkeypatch, block_chars, hashes):
-    monkeypatch.setattr(decontamination, "_MAX_INDEX_HASHES", hashes)
+def edited(item, chance):
+    symbols = list(item)
+    for _ in range(len(item) // 10):
+        at = chance.randrange(len(symbols))
+        symbols[at : at + 1] = chance.choice(["", "x", "x" + symbols[at]])
+    return "".join(symbols)
+
+
+@settings(deadline=None)
+@given(st.text("abé", min_size=1, max_size=40), st.text("abé", max_size=30), st.randoms())
+def test_the_exact_probing_misses_no_window(passage, around, chance):
+    texts = [around, around + edited(passage, chance) + around]
+    index = cgk.PassageIndex([passage], [cgk.suited(cgk.EXACT, passage, 0.1)], 0.1)
+    distances = [brute_force.substring_distance(passage, text) for text in texts]
+    close = {(row, 0): found for row, found in enumerate(distances) if found <= len(passage) // 10}
+    assert index.search(pa.array(texts)) == close
+
+
+def test_every_length_reaches_the_target_recall_by_either_plan(spark):
+    chance, lengths = random.Random(2), (12, 30, 40, 50, 66, 100, 160, 400)
+    items = [prose(chance, size)[: size - 1] + "q" for size in lengths for _ in range(150)]
+    texts = [f"{prose(chance, 9)} {edited(item, chance)} {prose(chance, 9)}" for item in items]
+    docs, benchmark = frame(spark, numbered(texts)), benchmark_of(spark, items)
+    found, by_join = (
+        dict(flag_contaminated(docs, benchmark, search).select("doc_id", "leaks").collect())
+        for search in (LeakSearch(), LeakSearch(broadcast_bytes=0))
+    )
+    assert found == by_join
+    is_caught = [number in dict(found[number]) for number in range(len(items))]
+    assert np.reshape(is_caught, (len(lengths), -1)).mean(axis=1).min() >= 0.9
+    for number in range(0, len(items), 10):
+        plain = " ".join(texts[number].replace(".", " ").split())
+        assert brute_force.substring_distance(items[number], plain) <= len(items[number]) // 10
+        for item_id, distance in found[number]:
+            assert distance == brute_force.substring_distance(items[item_id], plain)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 150])
+def test_verdicts_on_odd_texts_and_items(spark, broadcast_bytes):
     chance = random.Random(3)
     item, other = "".join(chance.choices("abcdefgh", k=100)), prose(chance, 20)
     items = [item, other, other, "Two?", None, "", "?!"]
@@ -81,7 +93,7 @@ def test_verdicts_on_odd_texts_and_items(spark, monkeypatch, block_chars, hashes
         item[:50]: [],
         item[50:]: [],
     } | {text: [(3, 0)] if text == "ÉCOLE Two" else [] for text in odd_texts()}
-    docs, search = frame(spark, numbered(list(cases))), LeakSearch(block_chars=block_chars)
+    docs, search = frame(spark, numbered(list(cases))), LeakSearch(broadcast_bytes=broadcast_bytes)
     flagged = sorted(flag_contaminated(docs, benchmark_of(spark, items), search).collect())
     assert [row.leaks for row in flagged] == list(cases.values())
     assert all(row.contaminated == bool(row.leaks) and row.row == "extra" for row in flagged)
@@ -94,7 +106,7 @@ def test_rows_are_dropped_by_their_own_text(spark):
     assert_same_rows(kept, [(rows[n]["doc_id"], rows[n]["text"], "extra") for n in (0, 2, 3)])
 
 
-def test_one_block_takes_one_search_and_no_shuffle(spark, tiny_lake, capsys):
+def test_a_small_benchmark_takes_one_search_and_no_shuffle(spark, tiny_lake, capsys):
     lake = Lake(spark, tiny_lake)
     for operator in (flag_contaminated, drop_contaminated):
         operator(lake.read(DOCUMENTS), lake.read(BENCHMARK)).explain()
