@@ -1,7 +1,8 @@
-"""A page as a tree of its block elements, with the texts as leaves."""
+"""A page as a tree of its block elements, with the texts as leaves. Trees may have any depth."""
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 from pyspark import cloudpickle
 
@@ -10,8 +11,8 @@ from pisolake.operators import markup
 cloudpickle.register_pickle_by_value(markup)
 
 TEXT = "#text"
-# Deeper elements only break the text, much as in browsers.
-MAX_DEPTH = 100
+# How clearly its markup calls an element furniture: one of the things that surround an article.
+UNMARKED, DOUBTFUL, CERTAIN = range(3)
 
 # HTML's elements by how they take part in a page's text. All others are inline.
 _BLOCKS = set(
@@ -33,13 +34,16 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Tags, and words in classes, ids and roles, by which sites mark what surrounds an article.
-_FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
-_FURNITURE_WORDS = set(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies share sidebar social sponsor
-    sponsored subscribe widget""".split()
+# Tags, and words in classes, ids and roles, by which sites mark furniture.
+_FURNITURE_TAGS = dict.fromkeys(["aside", "dialog", "footer", "menu", "nav"], CERTAIN)
+_FURNITURE_TAGS |= dict.fromkeys(["form", "header"], DOUBTFUL)
+_ADVERT_WORDS = set("ad ads advert advertisement adverts sponsored".split())
+_COMMENT_WORDS = {"comment", "comments", "replies"}
+_FURNITURE_WORDS = _ADVERT_WORDS | _COMMENT_WORDS
+_FURNITURE_WORDS |= set(
+    """banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer header
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related share
+    sidebar social sponsor subscribe widget""".split()
 )
 # A class with such a start describes the content, as in "has-sidebar" or "tag-cookies".
 _DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-")
@@ -52,20 +56,20 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 class Node:
     """An element, or a leaf with the `texts` of one or more blocks of the same kind in a row."""
 
-    def __init__(self, tag: str, kind: str = "", is_furniture: bool = False):
-        self.tag, self.label, self.is_furniture = tag, (tag, kind, is_furniture), is_furniture
+    def __init__(self, tag: str, kind: str = "", mark: int = UNMARKED):
+        self.tag, self.label, self.mark = tag, (tag, kind, mark), mark
         self.children: list[Node] = []
         self.texts: list[str] = []
         self.only_links = True
         # Equal for trees with the same labels in the same places.
         self.shape = 0
 
-    def visible(self) -> Iterator["Node"]:
-        """This node and those below it in page order, without furniture."""
+    def walk(self, enters: Callable[["Node"], bool] = lambda _: True) -> Iterator["Node"]:
+        """This node and those below it in page order, without the parts that aren't entered."""
         waiting = [self]
         while waiting:
             node = waiting.pop()
-            if not node.is_furniture:
+            if enters(node):
                 yield node
                 waiting += reversed(node.children)
 
@@ -88,7 +92,7 @@ def parse(html: str) -> Node:
 
 class _Builder:
     def __init__(self):
-        self.open, self.in_link = [Node("")], False
+        self.open, self.open_tags, self.in_link = [Node("")], Counter(), False
         # The leaf that an open element's further text belongs to.
         self.leaves: dict[Node, Node] = {}
 
@@ -110,57 +114,70 @@ class _Builder:
         self.in_link |= tag == "a"
         if tag in _BLOCKS:
             while self.open[-1].tag == "p" or self.open[-1].tag in _ENDS.get(tag, ()):
-                self.open.pop()
+                self._close()
             self.leaves.pop(self.open[-1], None)
-        if tag in _VOID or len(self.open) > MAX_DEPTH or (tag == "svg" and rest.endswith("/>")):
+        if tag in _VOID or (tag == "svg" and rest.endswith("/>")):
             return
-        element = self._element(tag, markup.read_attributes(rest) if len(rest) > 1 else {})
-        if tag in _BLOCKS:
-            self.open[-1].children.append(element)
-        # An inline element that isn't part of the text is opened outside of the tree.
-        if tag in _BLOCKS or tag in _UNSEEN or element.is_furniture:
-            self.open.append(element)
+        kind, mark, is_unseen = _describe(tag, rest, self.open_tags["article"] > 0)
+        # An element that isn't part of the text is opened outside of the tree.
+        if tag in _BLOCKS or is_unseen:
+            self.open.append(Node(tag, kind, mark))
+            self.open_tags[tag] += 1
+            if not is_unseen:
+                self.open[-2].children.append(self.open[-1])
 
     def end(self, tag: str) -> None:
         self.in_link &= tag != "a"
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                del self.open[depth:]
-                break
+        while self.open_tags[tag] and self._close() != tag:
+            continue
         if tag == "p":
             self.leaves.pop(self.open[-1], None)
 
-    def _element(self, tag: str, attributes: dict[str, str]) -> Node:
-        # The id of a heading, or of a span within it, is usually made from its words.
-        is_title = tag[1:].isdigit() or tag == "span"
-        named_by = ("class", "role") if is_title else ("class", "id", "role")
-        names = [name for key in named_by for name in attributes.get(key, "").split()]
-        plain_names = " ".join(name for name in names if not name.startswith(_DESCRIPTIVE))
-        marks = {word.lower() for word in _WORD.findall(plain_names)} & _FURNITURE_WORDS
-        marks |= {tag} & _FURNITURE_TAGS
-        if "header" in marks and any(element.tag == "article" for element in self.open):
-            marks.remove("header")
-        is_hidden = "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", ""))
-        return Node(tag, _DIGITS.sub("", names[0]) if names else "", bool(marks or is_hidden))
-
-
-def _finish(node: Node) -> set[str]:
-    """Tidy the texts and fold each run of like paragraphs into one. Returns the tags below."""
-    if node.tag == TEXT:
-        text = " ".join("".join(node.texts).split())
-        node.texts = [text] if text else []
-    tags, children = {node.tag}, []
-    for child in node.children:
-        tags |= _finish(child)
-        is_paragraph = [leaf.tag for leaf in child.children] == [TEXT] and child.tag != "div"
-        if is_paragraph and children and children[-1].shape == child.shape:
-            run, leaf = children[-1].children[0], child.children[0]
-            run.texts += leaf.texts
-            run.only_links &= leaf.only_links
-        elif child.children or child.texts:
-            children.append(child)
-    node.children = children
-    node.shape = hash((node.label, *(child.shape for child in children)))
-    # Whatever it is called, an element around the main content is no furniture.
-    node.is_furniture &= "main" not in tags and not {"article", "h1"} <= tags
-    return tags
+    def _close(self) -> str:
+        tag = self.open.pop().tag
+        self.open_tags[tag] -= 1
+        return tag
+
+
+def _describe(tag: str, rest: str, in_article: bool) -> tuple[str, int, bool]:
+    """An element's kind and mark, and whether it is hidden, no text, or an advert within a line."""
+    attributes = markup.read_attributes(rest) if len(rest) > 1 else {}
+    # The id of a heading, or of a span within it, is usually made from its words.
+    is_title = tag[1:].isdigit() or tag == "span"
+    named_by = ("class", "role") if is_title else ("class", "id", "role")
+    names = [name for key in named_by for name in attributes.get(key, "").split()]
+    own_parts = {"header"} if in_article else set()
+    mark = UNMARKED if tag in own_parts else _FURNITURE_TAGS.get(tag, UNMARKED)
+    is_unseen = tag in _UNSEEN or "hidden" in attributes
+    is_unseen |= bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
+    for name in names:
+        words = {word.lower() for word in _WORD.findall(name)} - own_parts
+        if words & _FURNITURE_WORDS and not name.startswith(_DESCRIPTIVE):
+            is_plain = words <= _FURNITURE_WORDS or words & _COMMENT_WORDS
+            mark = max(mark, CERTAIN if is_plain else DOUBTFUL)
+            is_unseen |= tag not in _BLOCKS and words <= _ADVERT_WORDS
+    return _DIGITS.sub("", names[0]) if names else "", mark, is_unseen
+
+
+def _finish(page: Node) -> None:
+    """Tidy the texts and fold each run of like paragraphs into one."""
+    around_content = set()
+    for node in reversed(list(page.walk())):
+        if node.tag == TEXT:
+            text = " ".join("".join(node.texts).split())
+            node.texts = [text] if text else []
+        children = []
+        for child in node.children:
+            is_paragraph = [leaf.tag for leaf in child.children] == [TEXT] and child.tag != "div"
+            if is_paragraph and children and children[-1].shape == child.shape:
+                run, leaf = children[-1].children[0], child.children[0]
+                run.texts += leaf.texts
+                run.only_links &= leaf.only_links
+            elif child.children or child.texts:
+                children.append(child)
+        node.children = children
+        node.shape = hash((node.label, *(child.shape for child in children)))
+        # Whatever it is called, an element around a headline or the main content gets a hearing.
+        if node.tag in ("h1", "main") or not around_content.isdisjoint(children):
+            around_content.add(node)
+            node.mark = min(node.mark, DOUBTFUL)

@@ -1,20 +1,14 @@
-"""The main text of web pages by wrapper induction.
+"""The main text of web pages by wrapper induction; see `wrappers` for the method.
 
-Pages of one host are aligned, by simple tree matching (Yang, 1991), with a wrapper that grows to
-hold them all. Each place in the wrapper is a slot. Text that stays the same in a slot is template,
-and the article is the part of the tree in which a headline or most text varies. Menus, adverts and
-comments vary too, so links and what the markup declares as such furniture don't count.
-
-A large host is dealt out to cohorts of pages. Each induces its own wrapper from all of its pages,
-so every page is parsed once and no task holds more than one cohort.
+A large host is dealt out to cohorts of pages, and each induces its own wrapper from all of its
+pages. A task keeps the trees of one cohort's small pages until the wrapper is settled. Spark hands
+it a large page twice, for the wrapper and for the text, so that only one of those is held at once.
 """
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from functools import partial, reduce
-from itertools import accumulate, chain, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import groupby, repeat
+from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,256 +16,71 @@ from pyspark.sql import functions as F
 from pisolake.llm import dom
 from pisolake.llm.batches import small_batches
 from pisolake.llm.corpus import lookup
-from pisolake.llm.dom import Node
+from pisolake.llm.wrappers import Wrapper
 
 COHORT_PAGES = 64
-# A text is constant if so many of the pages that have its slot have it there.
-CONSTANT_SHARE = 0.8
-# Within an article, a constant text is only taken for template if so many pages agree.
-MIN_TEMPLATE_PAGES = 4
+LARGE_PAGE_BYTES = 2**18
 
-# A headline may come with a byline and a lead without being the whole article.
-_LEAD_PARAGRAPHS = 2
 _HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
-_MAX_COHORT_CHARS = 16 * 2**20
 _BATCH_BYTES = 4 * 2**20
-# A larger matching table is not held whole. Its rows are computed again when they are needed.
-_TABLE_CELLS = 2**22
-_PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
+_BATCH_ROWS = 1000
 _RESULT = "page_id bigint, url string, text string"
-
-# Matched children as (child, index of its slot among the parent slot's children, their matches).
-Matches = list[tuple[Node, int, "Matches"]]
+_SMALL, _LARGE, _LARGE_AGAIN = range(3)
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
     """Return `page_id`, `url` and the article's `text` for each row.
 
     The text has one line per block, with references decoded and white space collapsed. Null or
-    empty HTML gives an empty text, and pages of any length are read whole. A page whose URL is null
-    or has no host is judged on its own, like the only page of a host. Repeated rows all get a
-    result, but pages with the same text count once as evidence. Of equally good candidates for the
-    article the first wins. Other columns are ignored, and an empty table gives no rows.
+    empty HTML gives an empty text, and pages of any length and depth are read whole. A page whose
+    URL is null or has no host is judged on its own, like the only page of a host. Repeated rows all
+    get a result, but pages with the same text count once as evidence. Of equally good candidates
+    for the article the first wins. Other columns are ignored, and an empty table gives no rows.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1)).alias("host")
     hosted = pages.select(F.col("page_id").cast("bigint"), "url", "html", host)
     hosts = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
-    cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
+    page = F.xxhash64("page_id", "url", "html")
+    cohort = F.when(F.col("host") != "", F.pmod(page, F.coalesce("cohorts", F.lit(1))))
+    is_large = F.octet_length("html") > LARGE_PAGE_BYTES
+    visits = F.when(is_large, F.lit([_LARGE, _LARGE_AGAIN])).otherwise(F.lit([_SMALL]))
     return (
         lookup(hosted, hosts.where("cohorts > 1"), ["host"], "left")
-        .select("host", cohort.alias("cohort"), "page_id", "url", "html")
+        .select("host", cohort.otherwise(page).alias("cohort"), "page_id", "url", "html")
         .repartition("host", "cohort")
-        .sortWithinPartitions("host", "cohort", "page_id", "url", "html")
-        .mapInArrow(partial(_extract, max_pages=4 * cohort_pages), _RESULT)
+        .withColumn("visit", F.explode(visits))
+        .withColumn("again", F.col("visit") == _LARGE_AGAIN)
+        .sortWithinPartitions("host", "cohort", "again", "page_id", "url", "html")
+        .mapInArrow(_extract, _RESULT)
     )
 
 
-class Slot:
-    """A place in the wrapper, with the number of pages that have it and each text there."""
-
-    def __init__(self, label: tuple):
-        self.label, self.children = label, []
-        self.pages, self.texts, self.varying_chars = 0, Counter(), 0
-        # Equal to the shape of a node with the same labels in the same places.
-        self.shape = 0
-
-    def is_constant(self, text: str, min_pages: int = 2) -> bool:
-        return self.texts[text] >= max(min_pages, CONSTANT_SHARE * self.pages)
-
-
-class Wrapper:
-    """What some pages of one host have in common."""
-
-    def __init__(self, pages: Sequence[Node]):
-        self._slots: dict[Node, Slot] = {}
-        root = Slot(())
-        for page in pages:
-            self._merge(page, root, match_trees(page, root, {}))
-        for page in pages:
-            self._measure(page)
-
-    def main_text(self, page: Node) -> str:
-        """The text of one of the pages that the wrapper was induced from."""
-        *_, article = parts = self._article(page)
-        blocks = [
-            (text, self._slots[leaf].is_constant(text, MIN_TEMPLATE_PAGES))
-            for part in parts
-            for leaf in part.visible()
-            if article.tag == "article" or not leaf.only_links
-            for text in leaf.texts
-        ]
-        # Where an article hardly varies, the pages are versions of it and nothing is template.
-        constant_chars = sum(len(text) for text, is_constant in blocks if is_constant)
-        is_version = article.tag == "article" and constant_chars > 2 * self._weight(article)
-        return "\n".join(text for text, is_constant in blocks if is_version or not is_constant)
-
-    def _merge(self, node: Node, slot: Slot, matches: Matches) -> None:
-        """Count the node in its slot, and give unmatched children new slots among the others."""
-        self._slots[node] = slot
-        slot.pages += 1
-        slot.texts.update(set(node.texts))
-        matched = {child: (index, below) for child, index, below in matches}
-        merged, taken = [], 0
-        for child in node.children:
-            index, below = matched.get(child, (None, []))
-            if index is None:
-                merged.append(Slot(child.label))
-            else:
-                merged += slot.children[taken : index + 1]
-                taken = index + 1
-            self._merge(child, merged[-1], below)
-        slot.children = merged + slot.children[taken:]
-        slot.shape = hash((slot.label, *(child.shape for child in slot.children)))
-
-    def _measure(self, node: Node) -> int:
-        if node.is_furniture:
-            return 0
-        slot, chars = self._slots[node], sum(map(self._measure, node.children))
-        if not node.only_links:
-            chars += sum(len(text) for text in node.texts if not slot.is_constant(text))
-        slot.varying_chars += chars
-        return chars
-
-    def _weight(self, node: Node) -> float:
-        """How much varying text a page has in this node's slot, on average."""
-        return self._slots[node].varying_chars / self._slots[node].pages
-
-    def _article(self, page: Node) -> list[Node]:
-        """The article's element, after that of its headline if the two are apart.
-
-        The search descends to a headline with a body, or else to where most text varies, until that
-        would leave varying prose behind.
-        """
-        declared = [node for node in page.visible() if node.tag == "article"]
-        headlines, node = [], max(declared, key=self._weight, default=page)
-        while node.tag != "article":
-            varying = [child for child in node.children if self._weight(child)]
-            if not varying or any(child.tag in _PROSE for child in varying):
-                break
-            best = max(varying, key=self._weight)
-            headed = max(varying, key=self._headline_weight)
-            headline = self._headline_weight(headed)
-            if headline and self._has_body(headed):
-                best = headed
-            elif best.tag == dom.TEXT or 2 * self._weight(best) <= sum(map(self._weight, varying)):
-                break
-            elif headline and varying.index(headed) < varying.index(best):
-                headlines.append(headed)
-            node = best
-        return [*headlines, node]
-
-    def _headline_weight(self, node: Node) -> float:
-        return sum(self._weight(below) for below in node.visible() if below.tag == "h1")
-
-    def _has_body(self, node: Node) -> bool:
-        """Whether pages tend to have several paragraphs here, unlike in a byline or a lead."""
-        leaves = (leaf for below in node.visible() if below.tag == "p" for leaf in below.children)
-        slots = [self._slots[leaf] for leaf in leaves]
-        return any(slot.texts.total() > _LEAD_PARAGRAPHS * slot.pages for slot in slots)
-
-
-def match_trees(node: Node, slot: Slot, known: dict) -> Matches:
-    """Simple tree matching: the most pairs of like nodes that keep their parents and order.
-
-    `known` remembers the sizes of matchings by the two shapes, for the length of one page.
-    """
-    alike = _leading_alike(node, slot)
-    pairs = list(zip(node.children, range(alike)))
-    if (nodes := node.children[alike:]) and (slots := slot.children[alike:]):
-        pairs += [(child, alike + at) for child, at in _MatchingTable(slots, known).pairs(nodes)]
-    return [(child, at, match_trees(child, slot.children[at], known)) for child, at in pairs]
-
-
-def _matching_size(node: Node, slot: Slot, known: dict) -> int:
-    if node.label != slot.label:
-        return 0
-    if (node.shape, slot.shape) not in known:
-        alike = _leading_alike(node, slot)
-        leading = zip(node.children[:alike], slot.children)
-        size = 1 + sum(_matching_size(*pair, known) for pair in leading)
-        if (nodes := node.children[alike:]) and (slots := slot.children[alike:]):
-            size += _MatchingTable(slots, known).size(nodes)
-        known[node.shape, slot.shape] = size
-    return known[node.shape, slot.shape]
-
-
-def _leading_alike(node: Node, slot: Slot) -> int:
-    """How many first children have their slot's shape. No matching gains by parting those."""
-    for at, (child, place) in enumerate(zip(node.children, slot.children)):
-        if child.shape != place.shape:
-            return at
-    return min(len(node.children), len(slot.children))
-
-
-class _MatchingTable:
-    """A node's row holds at k the size of the best matching from it on with the last k slots."""
-
-    def __init__(self, slots: list[Slot], known: dict):
-        self._slots, self._known = slots, known
-        self._distinct = list({slot.shape: slot for slot in slots}.values())
-        numbers = {slot.shape: number for number, slot in enumerate(self._distinct)}
-        self._kinds = np.array([numbers[slot.shape] for slot in reversed(slots)])
-        self._empty = np.zeros(len(slots) + 1, np.int32)
-
-    def size(self, nodes: list[Node]) -> int:
-        return int(reduce(self._row_above, reversed(nodes), self._empty)[-1])
-
-    def pairs(self, nodes: list[Node]) -> Iterator[tuple[Node, int]]:
-        """The nodes of a best matching, each with the index of its slot."""
-        left = len(self._slots)
-        rows = chain(self._rows(nodes, self._empty), [self._empty])
-        for node, (here, below) in zip(nodes, pairwise(rows), strict=True):
-            while here[left]:
-                gain = _matching_size(node, self._slots[-left], self._known)
-                if gain and here[left] == gain + below[left - 1]:
-                    yield node, len(self._slots) - left
-                    left -= 1
-                    break
-                if here[left] > here[left - 1]:
-                    break
-                left -= 1
-
-    def _rows(self, nodes: list[Node], below: np.ndarray) -> Iterator[np.ndarray]:
-        """The rows from the top. Each halving of a large table keeps just one more row."""
-        if len(nodes) == 1 or len(nodes) * len(below) <= _TABLE_CELLS:
-            yield from list(accumulate(reversed(nodes), self._row_above, initial=below))[:0:-1]
-        else:
-            upper, lower = nodes[: len(nodes) // 2], nodes[len(nodes) // 2 :]
-            yield from self._rows(upper, reduce(self._row_above, reversed(lower), below))
-            yield from self._rows(lower, below)
-
-    def _row_above(self, below: np.ndarray, node: Node) -> np.ndarray:
-        gains = [_matching_size(node, slot, self._known) for slot in self._distinct]
-        here = below.copy()
-        np.maximum(below[1:], below[:-1] + np.array(gains, np.int32)[self._kinds], out=here[1:])
-        return np.maximum.accumulate(here)
-
-
-def _extract(batches: Iterator[pa.RecordBatch], max_pages: int) -> Iterator[pa.RecordBatch]:
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
-    for cohort in _cohorts(batches, max_pages):
-        distinct, trees = {}, []
-        for page in cohort:
-            tree = dom.parse(page.pop("html") or "")
-            content = tuple((n.label, len(n.children), *n.texts) for n in tree.visible())
-            trees.append(distinct.setdefault(content, tree))
-        wrapper = Wrapper(list(distinct.values()))
-        for page, tree in zip(cohort, trees, strict=True):
-            page["text"] = wrapper.main_text(tree)
-        yield pa.RecordBatch.from_pylist(cohort, schema)
-
-
-def _cohorts(batches: Iterator[pa.RecordBatch], max_pages: int) -> Iterator[list[dict]]:
-    """The rows of each cohort, in several parts if repeated rows or huge pages swell it."""
-    cohort, current, chars = [], None, 0
-    for batch in small_batches(batches, "html", _BATCH_BYTES):
-        for page in batch.to_pylist():
-            key = page["host"], page["cohort"]
-            is_full = len(cohort) >= max_pages or chars >= _MAX_COHORT_CHARS
-            if cohort and (key != current or not page["host"] or is_full):
-                yield cohort
-                cohort, chars = [], 0
-            cohort.append(page)
-            current, chars = key, chars + len(page["html"] or "")
-    if cohort:
-        yield cohort
+    batches = small_batches(batches, "html", _BATCH_BYTES)
+    rows = (row for batch in batches for row in batch.to_pylist())
+    results, chars = [], 0
+    for _, cohort in groupby(rows, itemgetter("host", "cohort")):
+        for result in _cohort_texts(cohort):
+            results.append(dict(zip(schema.names, result, strict=True)))
+            chars += len(result[-1])
+            if chars >= _BATCH_BYTES or len(results) >= _BATCH_ROWS:
+                yield pa.RecordBatch.from_pylist(results, schema)
+                results, chars = [], 0
+    yield pa.RecordBatch.from_pylist(results, schema)
+
+
+def _cohort_texts(rows: Iterable[dict]) -> Iterator[tuple[int, str, str]]:
+    """Repeated rows stand next to each other, and are parsed and held only once."""
+    wrapper, small, slots_of_large = Wrapper(), [], []
+    visits = groupby(rows, itemgetter("visit", "html", "page_id", "url"))
+    for (visit, html, *identity), repeated in visits:
+        tree, copies = dom.parse(html or ""), sum(1 for _ in repeated)
+        if visit == _SMALL:
+            small.append((identity, copies, tree, wrapper.add(tree)))
+        elif visit == _LARGE:
+            slots_of_large.append(wrapper.add(tree))
+        else:
+            yield from repeat((*identity, wrapper.main_text(tree, slots_of_large.pop(0))), copies)
+    for identity, copies, tree, slots in small:
+        yield from repeat((*identity, wrapper.main_text(tree, slots)), copies)

@@ -4,21 +4,26 @@ import html
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pisolake.llm import dom, html_extraction, jobs
+from pisolake.llm import dom, jobs, tree_matching
 from pisolake.llm.corpus import PAGES
-from pisolake.llm.html_extraction import Wrapper, extract_main_text
+from pisolake.llm.html_extraction import extract_main_text
+from pisolake.llm.wrappers import Wrapper
+from pisolake.sources.lake import Lake
 from tests.comparison import assert_same_rows
+from tests.llm import brute_force
 from tests.llm.samples import frame, prose
 from tests.samples import read_rows
 
 SCHEMA = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 FRAGMENTS = "<p> </p> <div> </div> <li> <a> <nav> <article> x < &#; <!--".split()
+NESTINGS = st.lists(st.sampled_from("<div> <div> </div> <ul> </ul> <p> x x".split()), min_size=9)
 BOILERPLATE = prose(random.Random(0), 400)
 
 # Nothing in this template's markup tells the article from the longer texts around it.
@@ -63,8 +68,8 @@ def site(template, pages, seed=1):
 
 
 def main_texts(*pages):
-    trees = [dom.parse(page) for page in pages]
-    return list(map(Wrapper(trees).main_text, trees))
+    trees, wrapper = [dom.parse(page) for page in pages], Wrapper()
+    return list(map(wrapper.main_text, trees, list(map(wrapper.add, trees))))
 
 
 @pytest.mark.parametrize(
@@ -77,6 +82,55 @@ def test_round_trip(template, count):
     assert main_texts(*pages) == list(articles)
 
 
+MISLEADING = {
+    "layout class": "<div class='layout sidebar-left'><div><h1>{title}</h1>{body}</div></div>",
+    "plain mark": "<div class=widget><div><h1>{title}</h1>{body}</div></div>",
+    "page-wide form": "<form><div><h1>{title}</h1>{body}</div></form><div>{teaser:.40}</div>",
+    "form without h1": "<form><div><h2>{title}</h2>{body}</div></form><form>{teaser:.40}</form>",
+    "section id": "<article><h1>{title}</h1><section id=social-policy>{body}</section></article>",
+    "teaser": "<article>{teaser}</article><div><h1>{title}</h1>{body}</div>",
+    "headed teaser": (
+        "<article><h1>{teaser:.20}</h1><p>{teaser:.90}</article><div><h2>{title}</h2>{body}</div>"
+    ),
+    "header": "<div><header><h1>{title}</h1></header>{body}<div class=ad-slot>{teaser}</div></div>",
+    "linked heading": "<div><h2><a href=#>{title}</a></h2>{body}<ul><li><a>{teaser}</a></ul></div>",
+    "linked headline": "<div><h1><a href=/>{title}</a></h1><div>{body}</div></div>",
+    "deep": "<div>" * 3000 + "<nav>{teaser}</nav><h1>{title}</h1>{body}<footer>{teaser}</footer>",
+}
+
+
+@pytest.mark.parametrize("middle", MISLEADING.values(), ids=MISLEADING)
+def test_the_slots_overrule_misleading_markup(middle):
+    template = "<nav>{teaser}</nav>{optional}" + middle + "<div class=comment-list><p>{comment}"
+    pages, articles = zip(*site(template, 8), strict=True)
+    assert main_texts(*pages) == list(articles)
+
+
+def test_a_section_named_after_its_heading_stays():
+    pages, articles = map(list, zip(*site("<div><h1>{title}</h1>{body}", 8), strict=True))
+    pages[3] += "<section id=social-policy><h2>Social policy</h2><p>It changed."
+    articles[3] += "\nSocial policy\nIt changed."
+    assert main_texts(*pages) == articles
+
+
+def test_the_first_of_two_equal_candidates_wins():
+    stories = [f"<div><h1>{name}</h1><p>{name}1<p>{name}2<p>{name}3</div>" for name in "ba"]
+    assert main_texts("".join(stories)) == ["b\nb1\nb2\nb3"]
+
+
+@settings(deadline=None)
+@given(NESTINGS, NESTINGS)
+def test_matchings_are_as_large_as_by_plain_recursion(one, other):
+    page, template = dom.parse("".join(one)), dom.parse("".join(other))
+    places, partners = tree_matching.Matcher().match(page, template), {page: template}
+    for node in page.walk(partners.__contains__):
+        matched = [child for child in node.children if child in places]
+        partners |= {child: partners[node].children[places[child]] for child in matched}
+        assert all(places[a] < places[b] for a, b in pairwise(matched))
+    assert all(node.label == partner.label for node, partner in partners.items())
+    assert len(partners) == len(places) + 1 == brute_force.matching_size(page, template)
+
+
 def test_it_takes_other_pages_to_know_the_template():
     ((page, article),) = site(ANONYMOUS, 1)
     assert main_texts(page) == [f"{article}\nThank you for reading us."]
@@ -85,7 +139,7 @@ def test_it_takes_other_pages_to_know_the_template():
 @pytest.mark.parametrize("cells", [None, 500], ids=["whole table", "halved table"])
 def test_template_is_found_after_any_number_of_siblings(cells, monkeypatch):
     if cells:
-        monkeypatch.setattr(html_extraction, "_TABLE_CELLS", cells)
+        monkeypatch.setattr(tree_matching, "_TABLE_CELLS", cells)
     chance, pages, articles = random.Random(3), [], []
     for number, sections in enumerate([5, 40, 150, 20, 75, 300]):
         tags = ["h1", *["pre"] * (number % 2), *["h2", "p"] * sections]
@@ -110,6 +164,7 @@ def test_versions_of_one_article_are_not_a_template():
         ("<article>a<p>b</p>c<hr>d<ul><li>e<li><a href=x>f</a></ul>", "a\nb\nc\nd\ne\nf"),
         ("<p>a <span class=ad>no</span><button>no</button>b <b hidden>no</b>1 < 2", "a b 1 < 2"),
         ("<p>&amp;lt; stays</p><p> </p><p>&amp;lt; stays", "&lt; stays\n&lt; stays"),
+        ("<p>It rose to <span class=share-price>40 EUR</span> today.", "It rose to 40 EUR today."),
         ("<nav>only a menu</nav><script>never closed <p>", ""),
         ("<div>" * 5000 + "deep", "deep"),
         ("<h2>a</h2><p>b</p>" * 3000, "\n".join("ab" * 3000)),
@@ -148,6 +203,17 @@ def test_pages_without_id_and_url_are_spread_over_tasks(spark, many_partitions):
     assert max(Counter(task for _, task in result).values()) < 0.4 * len(result)
 
 
+def test_large_pages_share_the_wrapper_of_their_whole_cohort(spark):
+    script = f"<script>{'0' * 2**20}</script>"
+    rows = [
+        {"page_id": n, "url": "//a.example/", "html": script * (n % 7 > 0) + page, "text": article}
+        for n, (page, article) in enumerate(site(ANONYMOUS, 21))
+    ]
+    rows += rows[:2]
+    result = extract_main_text(frame(spark, rows, SCHEMA)).select("page_id", "text")
+    assert_same_rows(result, [(row["page_id"], row["text"]) for row in rows])
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(frame(spark, [], SCHEMA)).collect() == []
 
@@ -160,3 +226,6 @@ def test_the_job_returns_each_pages_article(spark, sample_lake):
         text = "\n".join(" ".join(html.unescape(b).split()) for b in blocks if b.strip())
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_same_rows(jobs.page_texts(spark, sample_lake), expected)
+    untagged = "replace(html, 'article>', 'div>') AS html"
+    pages = Lake(spark, sample_lake).read(PAGES).selectExpr("page_id", "url", untagged)
+    assert_same_rows(extract_main_text(pages), [row[:3] for row in expected])
