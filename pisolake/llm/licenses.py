@@ -14,27 +14,44 @@ from pyspark.sql import functions as F
 from pisolake.llm.corpus import let, text_or_empty
 
 # Patterns match normalised sentences: lower-case words and numbers with one space between them.
+_NOT_DENIED = (
+    r"(?<!(?:not|not be|never|no longer|n t) .{6,11})"
+    r"(?<!\b(?:nothing|none|neither|no parts?|no files?|no code) .{6,60})"
+)
+# The words of the licences that a list such as "either A or B" may name first.
+_LISTED = (
+    "either|[0-9]+|v[0-9]*|(?:[al]?gpl|[em]pl)(?:v[0-9])?|mit|isc|bsd|clause|apache|mozilla|eclipse"
+    "|gnu|lesser|affero|general|public|software|cc0?|by|sa|nc|nd|(?:un)?license|version|only|later"
+    "|at your option|or|and|under|the"
+)
 _UNDER = (
-    "(?<!not |not be |never |no longer |n t )"
     "(?:(?:licensed|released|distributed|published|available|provided|modify it)"
-    "(?: this file)?(?: to you)? under|governed by|subject to|spdx license identifier) "
-    "(?:the terms (?:and conditions )?of )?(?:the |an? )?"
+    f"{_NOT_DENIED}(?: this file)?(?: to you)? under"
+    f"|(?:governed by|subject to){_NOT_DENIED}|license identifier) "
+    "(?:either (?:of )?)?(?:the terms (?:and conditions )?of )?"
+    f"(?:(?:(?:{_LISTED}) ){{0,24}}?(?:or|and|at your option|[0-9]+|license|mit|isc|clause) )?"
+    "(?:under )?(?:the |an? )?"
 )
 _VERSION = (
-    "(?: license)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
+    "(?: license)?(?: identifier)?(?: as published by the free software foundation)?(?: either)?"
+    " ?(?:version |v ?)?"
 )
 _NO_VERSION = f"(?!{_VERSION}[0-9])"
+# Initials name a licence before that word, in a tag or a list, or at the end of the sentence.
+_INITIALS = "{0}(?: style)? licenses?|(?<=identifier | or | and ){0}|{0}(?= or | and | apache |$)"
 _CC_BY = "(?:cc by|creative commons attribution)"
 _NC, _SA, _ND = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", " (?:nd|no ?deriv(?:ative)?s)"
 
 # How a one-sentence notice names each licence. Names are SPDX ids where there is one.
 _NAMES = {
     "Apache-2.0": f"apache(?: software)?{_VERSION}2",
-    "MIT": "mit(?: style)? license|(?<=identifier )mit|mit$",
-    "ISC": "isc license|(?<=identifier )isc",
+    "MIT": _INITIALS.format("mit"),
+    "ISC": _INITIALS.format("isc"),
     "BSD-3-Clause": "bsd 3 clause|(?:3 clause|new|modified) bsd",
     "BSD-2-Clause": "bsd 2 clause|(?:2 clause|simplified) bsd",
     "MPL-2.0": f"(?:mozilla public|mpl){_VERSION}2",
+    "EPL-2.0": f"(?:eclipse public|epl){_VERSION}2",
+    "EPL-1.0": f"(?:eclipse public|epl){_VERSION}1",
     "AGPL-3.0": f"(?:gnu )?(?:affero general public|agpl){_VERSION}3",
     "LGPL-3.0": f"(?:gnu )?(?:lesser general public|lgpl){_VERSION}3",
     "LGPL-2.1": f"(?:gnu )?(?:lesser general public|lgpl){_VERSION}2 1",
@@ -61,6 +78,20 @@ _NAMES = {
     )
 }
 
+# The headings of the licences' full texts.
+_TITLES = {
+    "Apache-2.0": "apache license version 2 0 january 2004",
+    "MIT": "^(?:the )?mit license(?: mit)?(?:$| copyright)",
+    "MPL-2.0": "^mozilla public license version 2 0$",
+    "EPL-2.0": "^eclipse public license v 2 0$",
+    "EPL-1.0": "^eclipse public license v 1 0$",
+    "AGPL-3.0": "gnu affero general public license version 3 19 november 2007",
+    "LGPL-3.0": "gnu lesser general public license version 3 29 june 2007",
+    "LGPL-2.1": "gnu lesser general public license version 2 1 february 1999",
+    "GPL-3.0": "gnu general public license version 3 29 june 2007",
+    "GPL-2.0": "gnu general public license version 2 june 1991",
+}
+
 # The known sentences by identifier: the notices, and the opening words of the licences' clauses.
 SENTENCES = {f"under-{name}": f"{_UNDER}(?:{pattern})" for name, pattern in _NAMES.items()} | {
     "rights-reserved": (
@@ -77,6 +108,13 @@ SENTENCES = {f"under-{name}": f"{_UNDER}(?:{pattern})" for name, pattern in _NAM
     "bsd-advertising": "all advertising materials mentioning features or use of this software",
     "bsd-endorsement": "be used to endorse or promote products derived from this software",
     "unlicense-grant": "this is free and unencumbered software released into the public domain",
+    "apache-terms": "terms and conditions for use reproduction and distribution",
+    "apache-licensor": "licensor shall mean the copyright owner",
+    "gpl3-copyleft": "the gnu general public license is a free copyleft license",
+    "gpl3-freedom": "the licenses for most software and other practical works are designed",
+    "gpl2-freedom": "the licenses for most software are designed to take away your freedom",
+    "gpl-contrast": "by contrast the gnu general public license is intended to guarantee",
+    **{f"title-{name}": pattern for name, pattern in _TITLES.items()},
 }
 
 # Each rule is a licence and the sentences that state it. Longer forms come first.
@@ -88,6 +126,10 @@ RULES = (
     ("MIT-0", ("mit-grant", "as-is")),
     ("ISC", ("isc-grant", "as-is")),
     ("Unlicense", ("unlicense-grant",)),
+    ("Apache-2.0", ("apache-terms", "apache-licensor")),
+    ("GPL-3.0", ("gpl3-copyleft", "gpl3-freedom", "gpl-contrast")),
+    ("GPL-2.0", ("gpl2-freedom", "gpl-contrast")),
+    *((name, (f"title-{name}",)) for name in _TITLES),
     *((name, (f"under-{name}",)) for name in _NAMES),
     ("All-Rights-Reserved", ("rights-reserved",)),
 )
@@ -102,7 +144,7 @@ CUES = (
     "réserv",
     "vorbehalten",
     "permission",
-    "redistribution",
+    "distribution",
     "software",
 )
 
@@ -110,6 +152,8 @@ CUES = (
 MAX_GAP = 2
 
 _SENTENCE_END = r"[.!?](?<!\bv\.)\s+|\n[^\p{L}\p{N}\n]*+\n"
+# A tag such as "License:" is read like the one that SPDX defines.
+_TAG = r"""\blicen[cs]es?["']?\s*[:=]"""
 _UNKNOWN = "?"
 
 
@@ -156,7 +200,8 @@ def _identifiers(text: Column, sentences: Mapping[str, str], cues: Sequence[str]
         return let(found["identifier"], lambda names: F.when(F.size(names) > 0, names))
 
     def identify(sentence: Column) -> Column:
-        words = F.trim(F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " "))
+        tagged = F.regexp_replace(sentence, _TAG, "license identifier ")
+        words = F.trim(F.regexp_replace(tagged, r"[^\p{L}\p{N}]+", " "))
         normalised = F.replace(words, F.lit("licenc"), F.lit("licens"))
         has_cue = F.exists(F.lit(list(cues)), lambda cue: sentence.contains(cue))
         return F.coalesce(F.when(has_cue, let(normalised, known_in)), F.array(F.lit(_UNKNOWN)))

@@ -1,9 +1,12 @@
 """Licence notices and their look-alikes. The copyright holders are made up."""
 
-from pisolake.llm import jobs
+import random
+
+from pisolake.llm import jobs, licenses
 from pisolake.llm.corpus import DOCUMENTS
 from pisolake.llm.licenses import scan_licenses
 from tests.comparison import assert_same_rows
+from tests.llm import brute_force
 from tests.llm.samples import frame, numbered, odd_rows, odd_texts
 from tests.samples import read_rows
 
@@ -52,6 +55,20 @@ CASES = {text: [name] for text, name in SHORT_NOTICES.items()} | {
     "Tous droits réservés": ["All-Rights-Reserved"],
     "This is not licensed under the MIT License. It isn't released under CC BY 4.0 either.": [],
     "The Apache License, Version 2.0 is long. It was published under MIT supervision.": [],
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+    "SPDX-License-Identifier: (GPL-2.0-only AND MIT)\nint x;": ["MIT", "GPL-2.0"],
+    "Name: example\nLicense: MIT\nVersion: 3": ["MIT"],
+    '{"license": "BSD-3-Clause"}': ["BSD-3-Clause"],
+    "Licensed under either the MIT License or the Apache License 2.0": ["MIT", "Apache-2.0"],
+    "Released under the GNU Lesser General Public License version 3": ["LGPL-3.0"],
+    "   Apache License\n  Version 2.0, January 2004\n": ["Apache-2.0"],
+    "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": ["GPL-3.0"],
+    "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": ["LGPL-3.0"],
+    "The licenses for most software are designed to take away your freedom. By contrast, the GNU "
+    "General Public License is intended to guarantee it.": ["GPL-2.0"],
+    "It is made available under the terms of the Eclipse Public License v1.0 here.": ["EPL-1.0"],
+    "Nothing here is licensed under the MIT License": [],
+    "A driving licence: apply in person.": [],
     f"{odd_texts()[-1]}\nDistributed under CC0": ["CC0-1.0"],
 }
 
@@ -66,6 +83,16 @@ def test_notices_and_odd_rows(spark):
         assert row.words == "extra"
 
 
+def test_shuffled_sentences_match_a_plain_matcher(spark):
+    chance = random.Random(1)
+    parts = [GRANT + SOURCE, SOURCE, BINARY, ADVERTS, ENDORSE, FREE, NOTICE, AS_IS, "So. "] * 6
+    parts += [f"{text}\n\n" for text in CASES if len(text) < 500]
+    texts = [" ".join(chance.choices(parts, k=chance.randrange(14))) for _ in range(400)]
+    expected = [brute_force.licenses(text, licenses.SENTENCES, licenses.RULES) for text in texts]
+    scanned = scan_licenses(frame(spark, numbered(texts)))
+    assert_same_rows(scanned.select("doc_id", "licenses"), enumerate(expected))
+
+
 def test_own_sentences_and_rules(spark):
     docs = frame(spark, numbered(["Take it! Thank us. Take it."]))
     sentences, rules = {"take": "take it", "thank": "thank us"}, [("Thanks", ("take", "thank"))]
