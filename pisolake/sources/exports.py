@@ -1,6 +1,6 @@
 """Plain folders of files for people and programs that know nothing about the lake.
 
-    <folder>                       the current export, and a marker that says so
+    <folder>                       the current export, and a hidden marker that says so
     _<folder>.editions/<edition>   beside it: a draft being written, or an export since replaced
 
 An export is written as a draft and published by renaming its folder, so the work outside Spark is
@@ -32,11 +32,13 @@ def export_files(rows: DataFrame, table: Table, folder: str, file_format: str) -
     _require_own(spark, table, folder)
     try:
         write_files(rows, table, draft, file_format)
+        # Other programs would take Spark's own marker for data.
+        folders.remove_own(spark, f"{draft}/_SUCCESS")
         folders.create_marker(spark, f"{draft}/{_marker(table)}")
         _require_own(spark, table, folder)
         _swap_in(spark, draft, folder, f"{edition}.replaced")
     finally:
-        folders.remove_own_folder(spark, draft)
+        folders.remove_own(spark, draft)
     return read_files(spark, table, folder, file_format)
 
 
@@ -55,7 +57,7 @@ def _swap_in(spark: SparkSession, draft: str, folder: str, kept: str) -> None:
 def _require_own(spark: SparkSession, table: Table, folder: str) -> None:
     own_names = [f"{table.name}-[0-9][0-9][0-9][0-9][0-9]*.*"]
     if folders.exists(spark, f"{folder}/{_marker(table)}"):
-        own_names += [_marker(table), "_SUCCESS", "part-*"]
+        own_names += [_marker(table), "part-*"]
     own = sum(folders.count_names(spark, folder, pattern) for pattern in own_names)
     if own < folders.count_names(spark, folder, "*"):
         raise FileExistsError(
@@ -64,4 +66,4 @@ def _require_own(spark: SparkSession, table: Table, folder: str) -> None:
 
 
 def _marker(table: Table) -> str:
-    return f"_EXPORT_{table.name}"
+    return f".export-{table.name}"

@@ -60,8 +60,8 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     context.rename(_locate(spark, source)[1], location, no_options)
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller has just made under a random name."""
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove what the caller has just made, in or as a folder with a random name."""
     file_system, location = _locate(spark, path)
     file_system.delete(location, True)
 
