@@ -8,6 +8,7 @@ doubtful mark, such as a form or a class "sidebar-left", yields to what the slot
 
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from copy import copy
 from itertools import pairwise
 
 from pisolake.llm.dom import CERTAIN, DOUBTFUL, TEXT, Node
@@ -148,19 +149,27 @@ class Wrapper:
 
         if doubtful:
             measure(without_doubtful=True)
-            lacks_headline = not self._root.has_headline
+            unmarked = copy(self._root)
             measure(without_doubtful=False)
-            doubtful = [slot for slot in doubtful if not self._is_content(slot, lacks_headline)]
+            doubtful = [slot for slot in doubtful if not self._is_content(slot, unmarked)]
         measure(without_doubtful=True)
         self._is_settled = True
 
-    def _is_content(self, slot: Slot, lacks_headline: bool) -> bool:
-        """Whether the pages show that a slot with a doubtful mark is no furniture."""
-        site = self._root
-        is_only_headline = lacks_headline and slot.has_headline and (site.pages > 1 or slot.prose)
-        is_one_off = slot.tag == "section" and slot.pages == 1 and site.pages >= MIN_TEMPLATE_PAGES
+    def _is_content(self, slot: Slot, unmarked: Slot) -> bool:
+        """Whether a doubtful slot holds a story, or a part that the unmarked ones lack."""
+        site, (_, _, named_as) = self._root, slot.label
+        if slot.has_headline and not unmarked.has_headline and (site.pages > 1 or slot.prose):
+            return True
+        is_needless = unmarked.has_body or (unmarked.has_headline and unmarked.prose > 0)
         is_dominant = slot.prose > _DOMINANT_SHARE * site.prose
-        return bool(slot.is_story or slot.has_body or is_dominant or is_only_headline or is_one_off)
+        if named_as == CERTAIN:
+            return is_dominant and not is_needless
+        if slot.tag == "section":
+            # A name that only one page has was made from the section's own heading.
+            is_one_off = slot.pages == 1 and site.pages >= MIN_TEMPLATE_PAGES
+            return slot.is_story or slot.has_body or is_dominant or is_one_off
+        is_only_body = slot.has_body and (is_dominant or not unmarked.has_body)
+        return slot.is_story or is_only_body or (is_dominant and not is_needless)
 
 
 def _find_article(page: Node, slot_of: dict[Node, Slot]) -> list[Node]:

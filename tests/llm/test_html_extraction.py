@@ -95,6 +95,11 @@ MISLEADING = {
     "header": "<div><header><h1>{title}</h1></header>{body}<div class=ad-slot>{teaser}</div></div>",
     "linked heading": "<div><h2><a href=#>{title}</a></h2>{body}<ul><li><a>{teaser}</a></ul></div>",
     "linked headline": "<div><h1><a href=/>{title}</a></h1><div>{body}</div></div>",
+    "long promotion": "<div><h1>{title}</h1><div class=promo-box><p>{comment}</div>{body}</div>",
+    "headed aside": "<div><h1>{title}</h1>{body}</div><aside><h1>{teaser}</h1>{body}{body}</aside>",
+    "headed comments": (
+        "<article><h1>{title}</h1>{body}<div id=comments><h1>Comments</h1><p>{comment}</article>"
+    ),
     "deep": "<div>" * 3000 + "<nav>{teaser}</nav><h1>{title}</h1>{body}<footer>{teaser}</footer>",
 }
 
