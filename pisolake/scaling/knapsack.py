@@ -52,7 +52,8 @@ def choose_items(items: DataFrame, budget: int, tolerance: float = 0.01) -> Data
     while tries[-1].regret > tolerance / 2 * tries[-1].bound and len(tries) < _PRICE_PASSES:
         tries.append(_buy_by_rate(items, budget, _surplus(tries[-1].price)))
     bought, tightest = max(tries, key=lambda t: t.gain), min(tries, key=lambda t: t.bound)
-    if bought.gain >= (1 - tolerance) * tightest.bound:
+    enough = (1 - tolerance) * tightest.bound
+    if bought.gain >= enough:
         return bought.items
 
     # Half of the tolerance goes to the bands, and half to rounding each item's gain to a step.
@@ -60,7 +61,7 @@ def choose_items(items: DataFrame, budget: int, tolerance: float = 0.01) -> Data
     step = tolerance / 2 * max(bought.gain, best_gain) / most_items
     may_help = (F.col("gain") >= step) & (_surplus(tightest.price) >= bought.gain - tightest.bound)
     groups = _cheapest_per_band(items.where(may_help), tolerance / 2, most_items)
-    better = _search(groups, budget, tightest.price, step, bought.gain)
+    better = _search(groups, budget, tightest.price, step, bought.gain, enough)
     return items.where(F.col("id").isin(better)) if better else bought.items
 
 
@@ -105,11 +106,17 @@ def _cheapest_per_band(items: DataFrame, width: float, most_items: int) -> list[
 
 
 def _search(
-    groups: Sequence[Sequence[Row]], budget: int, price: float, step: float, to_beat: float
+    groups: Sequence[Sequence[Row]],
+    budget: int,
+    price: float,
+    step: float,
+    to_beat: float,
+    enough: float,
 ) -> list:
     """The ids of the best purchase that beats a known gain; none if there is no such purchase.
 
     After each group, the cheapest purchase for each step of gain is kept while its bound is higher.
+    The search ends early with a gain that is `enough`.
     """
 
     def surplus(options: Sequence[Row]) -> float:
@@ -125,7 +132,7 @@ def _search(
         gains = np.add.outer([0, *(item.gain for item in options)], gains).ravel()
         bounds = gains + price * (budget - costs) + to_come
         kept = np.flatnonzero((costs <= budget) & (bounds > to_beat))
-        if not len(kept):
+        if not len(kept) or to_beat >= enough:
             break
         kept = kept[np.argsort(costs[kept], kind="stable")]
         kept = kept[np.diff(np.maximum.accumulate(gains[kept] // step), prepend=-1) > 0]
