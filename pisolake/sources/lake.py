@@ -94,7 +94,7 @@ class Lake:
         """Write several tables and make them visible together.
 
         `replace` gives whole tables. `upsert` gives at most one row per key, and only those rows
-        are written, so a small batch doesn't pay for rewriting a large table.
+        are written, now and then along with earlier changes; see `layers`.
         """
         known = self._commits.setdefault(self.output, [])
         number = int(known[-1].partition("-")[0]) + 1 if known else 1

@@ -20,13 +20,16 @@ def page_line(shown, fetched_at="2025-03-01T07:00:00", **changes):
     return json.dumps(result_page(SEARCH, [shown], fetched_at=fetched_at) | changes)
 
 
-def test_a_batch_between_two_deliveries_keeps_the_order_within_a_second(spark, make_lake, tmp_path):
+@pytest.mark.parametrize("job", [ingest.upsert_listings, ingest.compact_listings])
+def test_a_batch_between_two_deliveries_keeps_the_order_within_a_second(
+    spark, make_lake, tmp_path, job
+):
     lake = make_lake({tables.LISTINGS: [listing(1)]})
     for fraction, price in (("75", "90.000"), ("25", "95.000")):
         line = page_line(card(1, price_text=price), f"2025-03-01T07:00:00.{fraction}")
         (tmp_path / f"{fraction}.json").write_text(line)
         ingest_pages_stream(spark, lake, arrivals=str(tmp_path), file_format="json", output=lake)
-        assert ingest.upsert_listings(spark, lake, output=lake).first().precio == 90_000
+        assert job(spark, lake, output=lake).first().precio == 90_000
 
 
 @pytest.mark.parametrize(
