@@ -13,7 +13,7 @@ The same search finds the passages of so many words that different documents sha
 then written as four bytes, and a string only counts if its occurrences have several owners.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from pisolake.llm.anchors import cut_segments
-from pisolake.llm.batches import binary_array, byte_view, offsets_of, portions, small_batches
+from pisolake.llm.batches import byte_view, offsets_of, small_batches
 from pisolake.llm.corpus import DOCUMENT_KEY, attach, document_key, lookup, text_or_empty
 from pisolake.llm.suffix_arrays import adjacent_common_prefixes, suffix_array
 from pisolake.llm.words import split_words
@@ -36,12 +36,15 @@ SHARD_BYTES = 128 * 1024
 
 # The anchor's share of a repeat's length at each level. At the last, an anchor is a single string.
 _ANCHOR_SHARES = (0.16, 0.75, 1)
-_FETCH_BYTES = 4 * 2**20
+_BATCH_BYTES = 2 * 2**20
 _SEPARATOR = b"\xff"
 _WORD_BYTES = 4
 # The owner of what occurs in several documents, and of all texts where one document is enough.
 _ANYONE = 0
 
+# Turns texts into the bytes that are searched, and the offsets at which they meet.
+Spelling = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
 _TEXT = ["text_a", "text_b"]
 _SEGMENT = ["anchor", "digest"]
 _SEGMENTS = (
@@ -77,7 +80,7 @@ def remove_repeated_substrings(
     if min_bytes < 1 or (shared_words is not None and shared_words < 1):
         raise ValueError("min_bytes and shared_words must be at least 1.")
     data = text_or_empty().cast("binary")
-    repeats = _search(docs, data, F.lit(_ANYONE), min_bytes, shard_bytes)
+    repeats = _search(docs, byte_view, F.lit(_ANYONE), min_bytes, shard_bytes)
     found = write_scratch_table(repeats.withColumnRenamed("spans", "removed_spans"))
     if shared_words:
         shared = _shared_passages(docs, shared_words, shard_bytes)
@@ -96,30 +99,34 @@ def _shared_passages(docs: DataFrame, min_words: int, shard_bytes: int) -> DataF
         start, end = F.ceil(span["start"] / _WORD_BYTES), F.floor(span["end"] / _WORD_BYTES)
         return F.struct(start.alias("start"), end.alias("end"))
 
-    data = F.arrow_udf(_write_words, "binary")(F.col("text").cast("binary"))
-    repeats = _search(docs, data, document_key()[1], min_words * _WORD_BYTES, shard_bytes)
+    repeats = _search(docs, _word_codes, document_key()[1], min_words * _WORD_BYTES, shard_bytes)
     return repeats.select(*_TEXT, F.transform("spans", in_words).alias("shared_spans"))
 
 
 def _search(
-    docs: DataFrame, data: Column, owner: Column, min_bytes: int, shard_bytes: int
+    docs: DataFrame, spell: Spelling, owner: Column, min_bytes: int, shard_bytes: int
 ) -> DataFrame:
-    texts = docs.select(*document_key(), F.lit(1).cast("bigint"), owner.cast("bigint"), data)
+    described = F.lit(1).cast("bigint"), owner.cast("bigint"), text_or_empty().cast("binary")
+    texts = docs.select(*document_key(), *described).toDF(*_TEXT, "copies", "owner", "data")
     lengths = [max(1, int(share * min_bytes)) for share in _ANCHOR_SHARES]
-    return _repeats(texts.toDF(*_TEXT, "copies", "owner", "data"), min_bytes, lengths, shard_bytes)
+    return _repeats(texts, spell, min_bytes, lengths, shard_bytes)
 
 
 def _repeats(
-    texts: DataFrame, min_bytes: int, anchor_lengths: Sequence[int], shard_bytes: int
+    texts: DataFrame,
+    spell: Spelling,
+    min_bytes: int,
+    anchor_lengths: Sequence[int],
+    shard_bytes: int,
 ) -> DataFrame:
     """The maximal `spans` that repeats cover in each text, which stands for so many `copies`."""
     anchor_bytes, *longer_anchors = anchor_lengths
-    describe = partial(_describe_segments, window=min_bytes, anchor_bytes=anchor_bytes)
+    describe = partial(_describe_segments, spell=spell, window=min_bytes, anchor_bytes=anchor_bytes)
     segments = write_scratch_table(texts.mapInArrow(describe, _SEGMENTS))
     recurs = F.expr("sum(copies * occurrences) > 1") & (_joint_owner() == _ANYONE)
     anchors = segments.groupBy("anchor").agg(recurs.alias("recurs"))
     suspects = write_scratch_table(lookup(segments, anchors.where("recurs"), ["anchor"], "semi"))
-    variants = _distinct_segments(suspects, texts, shard_bytes)
+    variants = _distinct_segments(suspects, texts, spell, shard_bytes)
 
     crowded = F.col("crowded") & F.lit(bool(longer_anchors))
     spans = (
@@ -130,7 +137,7 @@ def _repeats(
     )
     recut = variants.where(crowded).drop("crowded").toDF(*texts.columns)
     if not recut.isEmpty():
-        deeper = _repeats(recut, min_bytes, longer_anchors, shard_bytes)
+        deeper = _repeats(recut, byte_view, min_bytes, longer_anchors, shard_bytes)
         spans = spans.union(deeper.select(*_TEXT, F.inline("spans")))
     placed = lookup(suspects, spans, _SEGMENT)
     return _merged(placed.selectExpr(*_TEXT, "start + first AS start", "start + end AS end"))
@@ -152,7 +159,9 @@ def _merged(ranges: DataFrame) -> DataFrame:
     return ranges.groupBy(*_TEXT).agg(*sides).select(*_TEXT, spans.alias("spans"))
 
 
-def _distinct_segments(segments: DataFrame, texts: DataFrame, shard_bytes: int) -> DataFrame:
+def _distinct_segments(
+    segments: DataFrame, texts: DataFrame, spell: Spelling, shard_bytes: int
+) -> DataFrame:
     """Each different segment with its `data`, its `copies` and whether its anchor is `crowded`."""
     variants = segments.groupBy(*_SEGMENT).agg(
         F.sum("copies").alias("copies"),
@@ -167,15 +176,15 @@ def _distinct_segments(segments: DataFrame, texts: DataFrame, shard_bytes: int)
         .groupBy(*_TEXT)
         .agg(F.collect_list(wanted).alias("wanted"))
     )
-    fetched = texts.join(requests, _TEXT).select("data", "wanted").mapInArrow(_fetch, _VARIANTS)
-    return write_scratch_table(fetched.distinct())
+    asked = texts.join(requests, _TEXT).select("data", "wanted")
+    return write_scratch_table(asked.mapInArrow(partial(_fetch, spell=spell), _VARIANTS).distinct())
 
 
 def _describe_segments(
-    batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int
+    batches: Iterator[pa.RecordBatch], spell: Spelling, window: int, anchor_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, offsets = byte_view(batch["data"])
+    for batch in small_batches(batches, "data", _BATCH_BYTES):
+        data, offsets = spell(batch["data"])
         if chunks := list(cut_segments(data, offsets, window, anchor_bytes)):
             rows, starts, ends, anchors, counts = map(np.concatenate, zip(*chunks, strict=True))
             parts = map(data.data.__getitem__, map(slice, starts.tolist(), ends.tolist()))
@@ -189,9 +198,9 @@ def _describe_segments(
             yield pa.record_batch(columns)
 
 
-def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "data", _FETCH_BYTES):
-        data, offsets = byte_view(batch["data"])
+def _fetch(batches: Iterator[pa.RecordBatch], spell: Spelling) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, "data", _BATCH_BYTES):
+        data, offsets = spell(batch["data"])
         *described, starts, lengths = batch["wanted"].flatten().flatten()
         starts = np.repeat(offsets[:-1], batch["wanted"].value_lengths()) + starts
         places = zip(starts.tolist(), (starts + lengths).tolist(), strict=True)
@@ -248,10 +257,9 @@ def _search_shard(segments: list[dict], window: int) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
-def _write_words(texts: pa.Array) -> pa.Array:
-    parts = (split_words(texts[rows]) for rows in portions(byte_view(texts)[1], _FETCH_BYTES))
-    code = f"u{_WORD_BYTES}"
-    return pa.concat_arrays([binary_array(w.hashes().astype(code), w.offsets) for w in parts])
+def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words = split_words(texts)
+    return words.hashes().astype(f"u{_WORD_BYTES}").view(np.uint8), words.offsets * _WORD_BYTES
 
 
 def _cut_out(texts: pa.Array, removed_spans: pa.Array) -> pa.Array:
