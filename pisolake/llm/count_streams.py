@@ -2,8 +2,8 @@
 
 An n-gram's `key` is its words, each followed by a space. In key order, an n-gram stands directly
 before everything that extends it. So a scan can count n-grams and relate them to their parts with
-no table to look anything up in. The streams are sorted in balanced ranges, which spreads even a word
-that starts a third of all n-grams over many tasks.
+no table to look anything up in. The streams are sorted in balanced ranges, which spreads even a
+word that starts a third of all n-grams over many tasks.
 """
 
 from collections.abc import Iterable, Iterator

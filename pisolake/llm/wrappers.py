@@ -207,7 +207,9 @@ def _find_article(page: Node, slot_of: dict[Node, Slot]) -> list[Node]:
             slot = slot_of[best]
         has_prose = any(child.tag in _PROSE for child in varying)
         is_whole = slot.is_story and (slot.is_declared or not has_prose)
-        if not is_whole and (has_prose or best.tag == TEXT or 2 * slot.chars <= total):
+        is_chapter = sum(child.tag == best.tag == "section" for child in varying) > 1
+        is_part = has_prose or is_chapter or best.tag == TEXT or 2 * slot.chars <= total
+        if is_part and not is_whole:
             break
         before = [child for child in shown[: shown.index(best)] if not slot_of[child].is_story]
         headed = [child for child in before if slot_of[child].has_headline]

@@ -118,6 +118,11 @@ def test_a_section_named_after_its_heading_stays():
     assert main_texts(*pages) == articles
 
 
+def test_a_long_section_does_not_displace_a_short_one():
+    page = f"<header><h1>Title</h1>Lead</header><section><p>{BOILERPLATE}</section><section><p>End"
+    assert main_texts(page) == [f"Title\nLead\n{BOILERPLATE}\nEnd"]
+
+
 def test_the_first_of_two_equal_candidates_wins():
     stories = [f"<div><h1>{name}</h1><p>{name}1<p>{name}2<p>{name}3</div>" for name in "ba"]
     assert main_texts("".join(stories)) == ["b\nb1\nb2\nb3"]
