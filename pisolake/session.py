@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch generates about a hundred classes, and the next shouldn't compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
