@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pisolake.llm.batches import offsets_of, ranges
-from pisolake.llm.corpus import lookup, text_or_empty
+from pisolake.llm.corpus import lookup, spread_lookup, text_or_empty
 from pisolake.llm.shingle_sets import in_blocks, prefixed_sets, unpack
 from pisolake.scaling.graphs import connected_components
+from pisolake.scaling.heavy_keys import is_heavy, salted_lookup
 from pisolake.sources.scratch import write_scratch_table
 
 # A member weighs at least so many bytes, which bounds the rows of a tile as well as its size.
@@ -56,7 +57,7 @@ def similarity_components(docs: DataFrame, rule: Similarity = Similarity()) -> D
 
     There is one result per input row, and none for an empty table. Other columns are ignored. Texts
     of any length are read whole, and a similarity of exactly `min_percent` links. A text with fewer
-    words than a shingle has them all as its only one. Null, empty and blank texts link with nothing.
+    words than a shingle has them as its only one. Null, empty and blank texts link with nothing.
     Ids may repeat or be null, and a component has a null id only if all its documents have.
     """
     texts, sets = _texts_and_sets(docs, rule)
@@ -107,7 +108,7 @@ def _links(sets: DataFrame, rule: Similarity, every_link: bool) -> DataFrame:
     members = _join_circles(sets.where(F.size("prefix") > 0), rule, every_link)
     circle, weight = F.col("circle"), F.length("shared") + _MEMBER_BYTES
     sizes = members.groupBy(circle).agg(F.ceil(F.sum(weight) / rule.tile_bytes).alias("tiles"))
-    members = lookup(members, sizes, ["circle"])
+    members = spread_lookup(members, sizes, "circle", "node")
     content = F.struct("node", "group", "size", "prefix", "reaches", "shared", "settled")
     tiles = write_scratch_table(
         members.groupBy(circle, F.pmod(F.xxhash64("node"), "tiles").alias("tile")).agg(
@@ -144,8 +145,9 @@ def _join_circles(sets: DataFrame, rule: Similarity, every_link: bool) -> DataFr
         rest = (F.length("shared") / 8).cast("bigint") - place
         return F.call_function("div", rest * (100 + percent), F.lit(percent)) - size
 
-    identity = F.unhex(F.sha2(F.array_prepend("prefix", size).cast("string"), 256)).substr(1, 16)
-    sets = sets.withColumns({"identity": identity, "reaches": F.transform("prefix", reach)})
+    identity = F.sha2(F.array_prepend("prefix", size).cast("string"), 256).substr(1, 32)
+    sets = write_scratch_table(sets.withColumn("identity", identity))
+    sets = sets.withColumn("reaches", F.transform("prefix", reach))
     alike = (F.first(name).alias(name) for name in ("size", "prefix", "reaches"))
     groups = write_scratch_table(sets.groupBy("identity").agg(F.min("node").alias("group"), *alike))
 
@@ -159,12 +161,12 @@ def _join_circles(sets: DataFrame, rule: Similarity, every_link: bool) -> DataFr
         .agg(F.coalesce(F.max(F.when(passes, F.col("best")))["group"], "group").alias("leader"))
     )
 
+    members = spread_lookup(sets, chosen, "identity", "node")
     of_leaders = sets.select("node", "size", "shared").toDF("leader", "its_size", "its_shared")
     overlap, union_size = F.col("overlap"), size + F.col("its_size") - F.col("overlap")
     settled = (overlap * 100 >= union_size * percent) & F.lit(not every_link)
     return write_scratch_table(
-        lookup(sets, chosen, ["identity"])
-        .join(of_leaders.hint("merge"), "leader")
+        salted_lookup(members, of_leaders, "leader", is_heavy(members, "leader"), "node")
         .withColumn("overlap", F.arrow_udf(_overlaps, "bigint")("shared", "its_shared"))
         .withColumns({"union_size": union_size, "settled": settled})
         .withColumn("circle", F.col("leader") * 2 + F.col("settled").cast("int"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pisolake.llm.batches import binary_array, byte_view, offsets_of, ranges, small_batches
+from pisolake.llm.corpus import evenly_grouped
 from pisolake.llm.words import split_words
 from pisolake.sources.scratch import write_scratch_table
 
@@ -49,7 +50,8 @@ def prefixed_sets(blocks: DataFrame, shingle_words: int, min_percent: int) -> Da
     buckets = 1 + (blocks.agg(F.sum("n_bytes")).first()[0] or 0) // BUCKET_BYTES
     tally = partial(_tally, shingle_words=shingle_words, buckets=buckets)
     tallies = blocks.select("block", "text").mapInArrow(tally, f"{_TALLIES}, bucket bigint")
-    totals = write_scratch_table(tallies.groupBy("bucket").applyInArrow(_shared_totals, _TALLIES))
+    by_bucket = evenly_grouped(tallies, "bucket")
+    totals = write_scratch_table(by_bucket.applyInArrow(_shared_totals, _TALLIES))
 
     def order(texts: pa.Table, known: pa.Table) -> pa.Table:
         return _order_by_rarity(texts, known, shingle_words, min_percent)
