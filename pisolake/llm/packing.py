@@ -4,11 +4,16 @@ Every source has a queue of tokens, and a sequence is one turn of a deficit roun
 queues. The state of that schedule after any number of sequences can be computed directly, so each
 partition resumes it with exactly the deficits that the sequences before leave. The result is that
 of one sequential pass, however the work is partitioned.
+
+The round-robin is nested: each fork of a tree shares its room between two branches, down to single
+sources. A source needs to know only the forks above it, which Spark works out, so there can be any
+number of sources.
 """
 
-from bisect import bisect_left
+import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,67 +21,95 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pisolake.llm.batches import binary_array, byte_view, small_batches
-from pisolake.llm.corpus import document_key
+from pisolake.llm.corpus import document_key, lookup, spread_lookup
 from pisolake.llm.tokens import BATCH_BYTES, Encoder, TokenizerFile
-from pisolake.scaling.ordering import in_ranges, running
+from pisolake.scaling.ordering import running
 from pisolake.sources.scratch import write_scratch_table
 
 SEQUENCE_LENGTH = 2048
 END_ID = 1
-# The weightiest sources have a queue each. Any others share one more, with their weights added up.
-MAX_QUEUES = 255
 # A queue is laid out in slices of about so many tokens, so a large source spreads over many tasks.
 SLICE_TOKENS = 2**18
 
 _MAX_SLICES = 2**20
-_SHARE_BITS = 30
+# Shares are counted in so many parts.
+_WHOLE = 2**30
+_SPLIT = 64
 _PIECES = (
     "doc_id bigint, source string, doc_tokens bigint, start bigint, length bigint, "
     "sequence_id bigint, offset bigint, ids binary"
 )
 
 
+class Fork(NamedTuple):
+    """The first branch's share of the room, both branches' tokens, and which one leads on."""
+
+    share: int
+    first_size: int
+    second_size: int
+    takes_second: int
+
+
+def chain_of_forks(sizes: Sequence[int], weights: Sequence[float]) -> list[list[Fork]]:
+    """The forks above each of some queues, which take turns in the order in which they run dry.
+
+    The room that an empty one leaves then goes to the others in proportion to their weights.
+    """
+    order = sorted(range(len(sizes)), key=lambda queue: sizes[queue] / weights[queue])
+    paths, passed = [[] for _ in order], []
+    for turn, queue in enumerate(order):
+        share = round(weights[queue] / sum(weights[other] for other in order[turn:]) * _WHOLE)
+        behind = sum(sizes[other] for other in order[turn + 1 :])
+        paths[queue] = [*passed, Fork(share, sizes[queue], behind, 0)]
+        passed.append(Fork(share, sizes[queue], behind, 1))
+    return paths
+
+
 class DeficitRoundRobin:
-    """Which queue fills which part of each sequence.
+    """Which part of each sequence one queue fills.
 
-    In its turn, a queue's deficit grows by its share of the room that is left, among itself and the
-    queues after it. It hands over the whole tokens of its deficit and carries the fraction to the
-    next sequence. Queues take turns in the order in which they will run dry, so the room that an
-    empty one leaves goes to the others in proportion to their weights.
+    At each fork, the first branch's deficit grows by its share of the room. It hands over the whole
+    quanta of its deficit and carries the rest to the next sequence. The other room goes to the
+    second branch, and either takes over when the other is empty.
     """
 
-    def __init__(self, sizes: Sequence[int], weights: Sequence[float], length: int):
-        self.length, self.total = length, sum(sizes)
-        order = sorted(range(len(sizes)), key=lambda queue: sizes[queue] / weights[queue])
-        self._turns = []
-        for turn, queue in enumerate(order):
-            share = weights[queue] / sum(weights[other] for other in order[turn:])
-            behind = sum(sizes[other] for other in order[turn + 1 :])
-            self._turns.append((queue, round(share * 2**_SHARE_BITS), sizes[queue], behind))
-
-    def state_after(self, sequences: np.ndarray, queue: int) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens that a queue, and the queues before it, have put into so many sequences."""
-        filled = room = np.minimum(sequences * self.length, self.total)
-        for current, share, size, behind in self._turns:
-            # All quanta so far add up to share * room. Its fraction is the deficit being carried.
-            high, low = np.divmod(room, 2**_SHARE_BITS)
-            credit = high * share + (low * share >> _SHARE_BITS)
-            served = np.minimum(np.maximum(credit, room - behind), size)
-            if current == queue:
-                return served, filled - room
-            room = room - served
-        raise KeyError(queue)
-
-    def turns(self, queue: int, first: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sequence, the place in the queue and the offset of each turn in a range of tokens."""
-
-        def sequences_to_serve(tokens: int) -> int:
-            counts = range(self.total // self.length + 2)
-            return bisect_left(counts, tokens, key=lambda n: self.state_after(n, queue)[0])
-
-        sequences = np.arange(sequences_to_serve(first + 1) - 1, sequences_to_serve(end) + 1)
-        served, ahead = self.state_after(sequences, queue)
-        return sequences[:-1], served[:-1], np.diff(ahead)
+    def __init__(self, forks: Sequence[Fork], length: int, quantum: int = 1):
+        self._forks, self._length, self._quantum = forks, length, quantum
+        self._total = forks[0].first_size + forks[0].second_size
+
+    def state_after(self, sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens that the queue, and the queues before it, have put into so many sequences."""
+        room = np.minimum(sequences * self._length, self._total)
+        ahead = np.zeros_like(room)
+        for share, first_size, second_size, takes_second in self._forks:
+            quanta, begun = np.divmod(room, self._quantum)
+            whole, with_next = _part(quanta, share), _part(quanta + 1, share)
+            credit = whole * self._quantum + (with_next - whole) * begun
+            first = np.minimum(np.maximum(credit, room - second_size), first_size)
+            room, ahead = (room - first, ahead + first) if takes_second else (first, ahead)
+        return room, ahead
+
+    def turns(self, first: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sequence, the place in the queue and the offset of each turn in a range of tokens.
+
+        Stretches of sequences are split until single ones remain, and those without any of the
+        tokens are dropped on the way. So a rare source doesn't pay for the sequences that it skips.
+        """
+        starts, width = np.zeros(1, np.int64), 1
+        while width * self._length < self._total:
+            width *= _SPLIT
+        while width > 1:
+            width //= _SPLIT
+            borders = starts[:, None] + width * np.arange(_SPLIT + 1)
+            starts = borders[:, :-1][np.diff(np.clip(self.state_after(borders)[0], first, end)) > 0]
+        served, ahead = self.state_after(np.stack([starts, starts + 1]))
+        return starts, served[0], ahead[1] - ahead[0]
+
+
+def _part(count: np.ndarray, share: int) -> np.ndarray:
+    """A share of a count, rounded down without overflow. The fraction is the deficit carried."""
+    high, low = np.divmod(count, _WHOLE)
+    return high * share + low * share // _WHOLE
 
 
 def pack_documents(
@@ -86,43 +119,40 @@ def pack_documents(
     length: int = SEQUENCE_LENGTH,
     end_id: int = END_ID,
     slice_tokens: int = SLICE_TOKENS,
+    quantum: int = 1,
 ) -> DataFrame:
     """Cut documents into pieces that fill sequences of `length` tokens; only the last has room.
 
     A document is its token ids and then `end_id`. `weights` are the sources' target proportions,
     and a source that they leave out weighs as much as the lightest. By default every sequence
-    mirrors the corpus, which is the one mixture that can be kept up until the last token.
+    mirrors the corpus, which is the one mixture that can be kept up until the last token. Room is
+    handed out in units of `quantum` tokens, so a larger one gives longer pieces and a rougher mix.
 
     Returns per piece `doc_id`, `source`, `doc_tokens`, its `start` in the document, `length`,
     `sequence_id`, `offset` and `ids` as little-endian 32-bit integers. Other columns are ignored,
     and an empty table gives no rows. Null and empty texts are just the end id, a null source is one
     more source, and long texts span as many sequences as they need. Every row is packed, also with
-    a null or repeated `doc_id`. Within a source, a hash of id and text sets the order. Sources
-    beyond the MAX_QUEUES weightiest keep their proportions by whole documents, not by tokens.
+    a null or repeated `doc_id`. Within a source, a hash of id and text sets the order. When a
+    source that `weights` leave out runs dry, its room goes to other such sources first.
     """
-    if length < 1 or (weights and min(weights.values()) <= 0):
-        raise ValueError("The length and all weights must be positive.")
+    if min(length, quantum) < 1 or (weights and min(weights.values()) <= 0):
+        raise ValueError("The length, the quantum and all weights must be positive.")
     tokenize = partial(_tokenize, encoder=tokenizer.on_workers(docs.sparkSession), end_id=end_id)
     rows = docs.select(F.col("doc_id").cast("bigint"), "source", document_key()[1], "text")
     schema = "doc_id bigint, source string, doc_hash bigint, doc_tokens bigint, ids binary"
     tokenized = write_scratch_table(rows.mapInArrow(tokenize, schema))
 
-    sources, sizes, targets = _queues(tokenized, weights)
-    schedule = DeficitRoundRobin(sizes, targets, length)
-    slices = [min(_MAX_SLICES, size // slice_tokens + 1) for size in sizes] or [1]
-    order = ["doc_hash", "doc_id"]
-    by_hash = F.floor((F.col("doc_hash") / 2.0**64 + 0.5) * F.get(F.lit(slices), "queue"))
-    sliced = tokenized.withColumn("queue", _queue_of(sources)).withColumn("slice", by_hash)
-    if len(sizes) > len(sources):
-        is_shared = F.col("queue") == len(sources)
-        shared = _interleaved(sliced.where(is_shared), order, weights)
-        order = ["due", *order, "source"]
-        shared = in_ranges(shared, order, "slice")
-        sliced = sliced.where(~is_shared).unionByName(shared, allowMissingColumns=True)
+    tokenized = tokenized.withColumn("queue", F.xxhash64(F.isnull("source"), "source"))
+    slices = F.least(F.floor(F.col("size") / slice_tokens) + 1, F.lit(_MAX_SLICES))
     queued = running(
-        sliced, ["queue"], order, F.col("slice"), before={"place": (F.sum, F.col("doc_tokens"))}
+        spread_lookup(tokenized, _queues(tokenized, weights or {}), "queue", "doc_hash"),
+        ["queue"],
+        ["doc_hash", "doc_id"],
+        F.floor((F.col("doc_hash") / 2.0**64 + 0.5) * slices),
+        before={"place": (F.sum, F.col("doc_tokens"))},
     )
-    return queued.fillna({"place": 0}).mapInArrow(partial(_cut, schedule=schedule), _PIECES)
+    cut = partial(_cut, length=length, quantum=quantum)
+    return queued.fillna({"place": 0}).mapInArrow(cut, _PIECES)
 
 
 def assemble_sequences(
@@ -140,50 +170,61 @@ def assemble_sequences(
     )
 
 
-def _queues(
-    tokenized: DataFrame, weights: Mapping[str | None, float] | None
-) -> tuple[list[str | None], list[int], list[float]]:
-    """The sources that have a queue of their own, and the tokens and the weight of each queue."""
-    totals = tokenized.groupBy("source").agg(F.sum("doc_tokens").alias("size"))
-    totals = totals.withColumn("weight", _weight_of(weights) if weights else F.col("size"))
-    queues = totals.orderBy(F.desc("weight"), F.desc("size"), "source").take(MAX_QUEUES)
-    sources = [queue.source for queue in queues]
-    if len(sources) == MAX_QUEUES:
-        others = totals.where(_queue_of(sources) == MAX_QUEUES)
-        shared = others.agg(F.sum("size").alias("size"), F.sum("weight").alias("weight"))
-        queues += shared.dropna().collect()
-    return sources, [queue.size for queue in queues], [queue.weight for queue in queues]
-
+def _queues(tokenized: DataFrame, weights: Mapping[str | None, float]) -> DataFrame:
+    """Each source's `queue` with its `size` and the `forks` above it, as numbers in a row.
 
-def _interleaved(
-    docs: DataFrame, order: Sequence[str], weights: Mapping[str | None, float] | None
-) -> DataFrame:
-    """Add when each document is `due`: its source's tokens up to its middle, over their weight.
-
-    In that order, sources that share a queue advance in proportion to their weights, one document
-    at a time.
+    Each source with a weight is a branch of the top chain, and all others together are one more.
     """
-    tokens = F.col("doc_tokens")
-    after = None if weights else {"later": (F.sum, tokens)}
-    counted = running(docs, ["source"], order, F.col("slice"), {"earlier": (F.sum, tokens)}, after)
-    earlier = F.zeroifnull("earlier")
-    weight = _weight_of(weights) if weights else earlier + tokens + F.zeroifnull("later")
-    return counted.select(*docs.columns, ((earlier + tokens / 2) / weight).alias("due"))
+    listed = [float(weight) for weight in weights.values()]
+    weight = F.get(F.lit([*listed, min(listed)]), "branch") if weights else F.col("size")
+    queues = write_scratch_table(
+        tokenized.groupBy("queue", _position_among(list(weights)).alias("branch"))
+        .agg(F.sum("doc_tokens").alias("size"))
+        .withColumn("weight", weight)
+    )
+    branches = sorted(queues.groupBy("branch").sum("size", "weight").collect())
+    chain = chain_of_forks([row[1] for row in branches], [row[2] for row in branches])
+    upper = [[] for _ in range(len(weights) + 1)]
+    for row, forks in zip(branches, chain, strict=True):
+        upper[row.branch] = [number for fork in forks for number in fork]
+    upper = F.from_json(F.lit(json.dumps(upper)), "array<array<bigint>>")
+
+    forks = F.concat(F.get(upper, "branch"), F.coalesce("forks", F.array()))
+    lower = _forks_by_hash(queues.where(F.col("branch") == len(weights)))
+    return queues.join(lower, "queue", "left").select("queue", "size", forks.alias("forks"))
+
+
+def _forks_by_hash(queues: DataFrame) -> DataFrame:
+    """The forks of the tree in which the bits of each queue's hash lead to it."""
+    leading = F.call_function("shiftrightunsigned", F.col("queue"), 63 - F.col("depth"))
+    steps = queues.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(63)))).withColumns(
+        {"path": F.shiftrightunsigned(leading, 1), "side": leading.bitwiseAND(1)}
+    )
 
+    def on_side(side: int, name: str) -> Column:
+        return F.sum(F.when(F.col("side") == side, F.col(name)))
 
-def _weight_of(weights: Mapping[str | None, float]) -> Column:
-    by_position = [float(weight) for weight in (*weights.values(), min(weights.values()))]
-    return F.get(F.lit(by_position), _queue_of(list(weights)))
+    share = F.round(on_side(0, "weight") / F.sum("weight") * _WHOLE).cast("bigint")
+    forks = (
+        steps.groupBy("depth", "path")
+        .agg(share.alias("share"), on_side(0, "size").alias("a"), on_side(1, "size").alias("b"))
+        .dropna()
+    )
+    fork = F.struct("depth", F.array("share", "a", "b", "side").alias("numbers"))
+    return (
+        lookup(steps, forks, ["depth", "path"])
+        .groupBy("queue")
+        .agg(F.flatten(F.sort_array(F.collect_list(fork))["numbers"]).alias("forks"))
+    )
 
 
-def _queue_of(sources: list[str | None]) -> Column:
+def _position_among(sources: list[str | None]) -> Column:
     """The position of the row's source among these, or the position after them."""
-    shared = len(sources)
     position = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
     return (
-        F.when(F.isnull("source"), sources.index(None) if None in sources else shared)
+        F.when(F.isnull("source"), sources.index(None) if None in sources else len(sources))
         .when(position > 0, position.cast("int") - 1)
-        .otherwise(shared)
+        .otherwise(len(sources))
     )
 
 
@@ -198,13 +239,13 @@ def _tokenize(
         yield counted.append_column("ids", binary_array(ids, offsets))
 
 
-def _cut(
-    batches: Iterator[pa.RecordBatch], schedule: DeficitRoundRobin
-) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], length: int, quantum: int) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "ids", BATCH_BYTES // 2):
         queues, places, sizes = (batch[c].to_numpy() for c in ("queue", "place", "doc_tokens"))
         breaks = 1 + np.flatnonzero((np.diff(queues) != 0) | (np.diff(places) != sizes[:-1]))
         for first, end in zip([0, *breaks], [*breaks, len(batch)], strict=True):
+            numbers = np.reshape(batch["forks"][first].as_py(), (-1, len(Fork._fields)))
+            schedule = DeficitRoundRobin(list(map(Fork._make, numbers.tolist())), length, quantum)
             yield _cut_neighbours(batch[first:end], schedule)
 
 
@@ -212,7 +253,7 @@ def _cut_neighbours(docs: pa.RecordBatch, schedule: DeficitRoundRobin) -> pa.Rec
     """Cut documents that follow each other in one queue wherever a turn of that queue begins."""
     places = docs["place"].to_numpy()
     first, end = places[0], places[-1] + docs["doc_tokens"][-1].as_py()
-    sequences, turn_places, offsets = schedule.turns(docs["queue"][0].as_py(), first, end)
+    sequences, turn_places, offsets = schedule.turns(first, end)
     starts = np.union1d(places, np.maximum(turn_places, first))
     doc, turn = (np.searchsorted(cuts, starts, "right") - 1 for cuts in (places, turn_places))
     data, _ = byte_view(docs["ids"])

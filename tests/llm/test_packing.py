@@ -11,9 +11,14 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from pisolake.llm import jobs, packing, tokens
+from pisolake.llm import jobs, tokens
 from pisolake.llm.corpus import DOCUMENTS
-from pisolake.llm.packing import DeficitRoundRobin, assemble_sequences, pack_documents
+from pisolake.llm.packing import (
+    DeficitRoundRobin,
+    assemble_sequences,
+    chain_of_forks,
+    pack_documents,
+)
 from pisolake.llm.tokens import Encoder, TokenizerFile
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.samples import document, frame, numbered, odd_rows, odd_texts, prose
@@ -52,7 +57,8 @@ def test_an_unfamiliar_tokenizer_is_given_whole_texts():
 
 def test_resuming_the_schedule_equals_running_it_from_the_start():
     sizes, weights, length = [90, 700, 1000, 4000], [2, 7, 3.5, 3.5], 37
-    schedule, left, deficits = DeficitRoundRobin(sizes, weights, length), sizes.copy(), [0] * 4
+    schedules = [DeficitRoundRobin(forks, length) for forks in chain_of_forks(sizes, weights)]
+    left, deficits = sizes.copy(), [0] * 4
     for sequence in range(1, sum(sizes) // length + 2):
         room = length
         for queue, weight in enumerate(weights):
@@ -60,17 +66,25 @@ def test_resuming_the_schedule_equals_running_it_from_the_start():
             handed = min(int(deficits[queue]), left[queue])
             deficits[queue], left[queue] = deficits[queue] - handed, left[queue] - handed
             room -= handed
-            assert schedule.state_after(sequence, queue)[0] == sizes[queue] - left[queue]
+            assert schedules[queue].state_after(sequence)[0] == sizes[queue] - left[queue]
     assert not any(left)
 
 
 def test_the_schedule_is_exact_for_trillions_of_tokens():
     sizes = [3 * 10**13, 10**13 + 1, 12_345]
-    schedule, sequences = DeficitRoundRobin(sizes, sizes, 2048), np.arange(10**10, 10**10 + 500)
-    shares = np.array([np.diff(schedule.state_after(sequences, queue)[0]) for queue in range(3)])
+    schedules = [DeficitRoundRobin(forks, 2048) for forks in chain_of_forks(sizes, sizes)]
+    sequences = np.arange(10**10, 10**10 + 500)
+    shares = np.array([np.diff(schedule.state_after(sequences)[0]) for schedule in schedules])
     assert (shares.sum(axis=0) == 2048).all() and (abs(shares[0] - 1536) <= 2).all()
 
 
+def test_a_rare_source_skips_billions_of_sequences():
+    sizes = [10**13, 10**6]
+    sequences, places, _ = DeficitRoundRobin(chain_of_forks(sizes, sizes)[1], 2048).turns(0, 5000)
+    assert places.tolist() == list(range(5000))
+    assert np.diff(sequences) == pytest.approx(10**7 / 2048, rel=0.01)
+
+
 def assert_packs_everything(pieces, rows, tokenizer, length):
     """Following each source through the sequences gives back its documents, each in one run."""
     filled, streams = Counter(), defaultdict(list)
@@ -124,11 +138,26 @@ def test_partitions_do_not_change_the_result(spark, tokenizer, many_partitions):
     assert max(Counter(tasks).values()) < 0.3 * len(tasks)
 
 
-def test_small_sources_share_a_queue(spark, tokenizer, monkeypatch):
-    monkeypatch.setattr(packing, "MAX_QUEUES", 2)
+def test_hundreds_of_sources_each_keep_their_target(spark, tokenizer):
+    chance = random.Random(3)
+    rows = [document(n, prose(chance, 20 + n % 170), source=str(n % 300)) for n in range(600)]
+    pieces = pack_documents(frame(spark, rows), tokenizer).collect()
+    assert_packs_everything(pieces, rows, tokenizer, 2048)
+    served = np.zeros((300, 1 + max(piece.sequence_id for piece in pieces)))
+    for piece in pieces:
+        served[int(piece.source), piece.sequence_id] += piece.length
+    owed = np.outer(served.sum(axis=1), served.sum(axis=0)) / served.sum()
+    assert abs(np.cumsum(served - owed, axis=1)).max() < 3
+
+
+def test_a_larger_quantum_gives_fewer_pieces(spark, tokenizer):
     rows = mixed_rows()
-    pieces = pack_documents(frame(spark, rows), tokenizer, length=64).collect()
-    assert_packs_everything(pieces, rows, tokenizer, 64)
+    fine, rough = (
+        pack_documents(frame(spark, rows), tokenizer, length=100, quantum=quantum).collect()
+        for quantum in (1, 70)
+    )
+    assert_packs_everything(rough, rows, tokenizer, 100)
+    assert len(rough) < 0.75 * len(fine)
 
 
 def test_sequences_are_assembled_and_padded(spark, tokenizer):
@@ -151,8 +180,7 @@ def test_the_job_gives_each_pieces_checksum(spark, tiny_lake, tokenizer):
         assert piece.ids_crc32 == zlib.crc32(own.tobytes())
 
 
-def test_weights_hold_with_more_sources_than_queues(spark, tokenizer, monkeypatch):
-    monkeypatch.setattr(packing, "MAX_QUEUES", 2)
+def test_sources_without_a_weight_weigh_as_the_lightest(spark, tokenizer):
     words = {"rare": 300, None: 400, "a": 1000, "b": 1100, "c": 1200}
     rows = [document(size, "word " * size, source=source) for source, size in words.items()]
     pieces = pack_documents(frame(spark, rows), tokenizer, {"rare": 5, None: 2, "a": 1}, length=100)
@@ -163,10 +191,7 @@ def test_weights_hold_with_more_sources_than_queues(spark, tokenizer, monkeypatc
 
 
 @pytest.mark.parametrize("weights", [None, {"own": 10, "a": 6, None: 3, "b": 1}])
-def test_sources_in_the_shared_queue_keep_their_proportions(
-    spark, tokenizer, many_partitions, monkeypatch, weights
-):
-    monkeypatch.setattr(packing, "MAX_QUEUES", 1)
+def test_short_documents_keep_their_sources_proportions(spark, tokenizer, many_partitions, weights):
     counts = {"own": 400, "a": 150, None: 100, "b": 350}
     rows = [document(n, "a b c d", source=s) for n, s in enumerate(Counter(counts).elements())]
     pieces = pack_documents(frame(spark, rows), tokenizer, weights, 100, slice_tokens=500).collect()
@@ -177,4 +202,4 @@ def test_sources_in_the_shared_queue_keep_their_proportions(
         served = np.cumsum(np.bincount(*zip(*own, strict=True)))[:20]
         owed = np.arange(1, 21) * 100 * weight / sum(targets.values())
         deviation = max(deviation, abs(served - owed).max())
-    assert deviation <= pieces[0].doc_tokens
+    assert deviation < 3
