@@ -54,11 +54,10 @@ def remove_repeated_lines(
     if min_chars < 1 or min_documents < 1:
         raise ValueError("min_chars and min_documents must be at least 1.")
     suffixes = write_scratch_table(_suffixes(_repeated_lines(docs, min_chars), min_chars))
-    copies = _later_copies(_common_prefixes(_suffix_array(suffixes)))
+    copies = _later_copies(_common_prefixes(_suffix_array(suffixes)), min_documents)
     covered = F.explode(F.sequence("line", F.col("line") + F.col("depth") - 1))
     deleted = (
         copies.select(*DOCUMENT_KEY, covered.alias("line"))
-        .unionByName(_later_short_lines(suffixes, min_documents))
         .groupBy(*DOCUMENT_KEY)
         .agg(F.sort_array(F.collect_set("line")).alias("removed_runs"))
     )
@@ -102,7 +101,8 @@ def _repeated_lines(docs: DataFrame, min_chars: int) -> DataFrame:
 def _suffixes(lines: DataFrame, min_chars: int) -> DataFrame:
     """Give each line the length of the `shortest` tight run from it, and the longest as `prefix`.
 
-    Both are null if no long run starts there. `reach` is the longest prefix of the stretch.
+    If no long run starts there, they are null and the line alone. `reach` is the longest prefix of
+    the stretch.
     """
     in_document = Window.partitionBy(*DOCUMENT_KEY).orderBy("line")
     so_far = in_document.rowsBetween(Window.unboundedPreceding, 0)
@@ -135,7 +135,7 @@ def _suffixes(lines: DataFrame, min_chars: int) -> DataFrame:
         .withColumns(
             {
                 "shortest": shortest,
-                "prefix": F.when(F.col("is_long"), F.slice(extended, 1, longest)),
+                "prefix": F.slice(extended, 1, F.when(F.col("is_long"), longest).otherwise(1)),
             }
         )
         .withColumn("reach", F.max(F.array_size("prefix")).over(whole_stretch))
@@ -146,21 +146,21 @@ def _suffixes(lines: DataFrame, min_chars: int) -> DataFrame:
 
 
 def _suffix_array(suffixes: DataFrame) -> DataFrame:
-    """Sort by prefix doubling, and give the suffixes that start a long run an increasing `place`.
+    """Sort by prefix doubling, and give each suffix an increasing `place`.
 
     Element k of `ranks` orders a suffix by its first 2**k lines. A pass ranks the pairs of a rank
     and the one that many lines on. Stretches leave the loop once they are sorted to their `reach`.
     """
-    unsorted = suffixes.drop("is_short_text").withColumn("ranks", F.array("line_id"))
+    unsorted = suffixes.withColumn("ranks", F.array("line_id"))
     reach = unsorted.agg(F.max("reach")).first()[0] or 0
     finished, depth = [], 1
     while depth < reach:
         finished.append(unsorted.where(F.col("reach") <= depth))
         unsorted = _double(unsorted.where(F.col("reach") > depth), depth)
         depth *= 2
-    ranked = reduce(DataFrame.unionByName, finished, unsorted).where(F.isnotnull("prefix"))
+    ranked = reduce(DataFrame.unionByName, finished, unsorted)
     placed = _with_increasing_id(ranked, ["line_id", "ranks", *_POSITION], "place")
-    return write_scratch_table(placed.select("place", *_POSITION, "shortest", "prefix"))
+    return write_scratch_table(placed.drop("stretch", "line_id", "reach", "ranks"))
 
 
 def _double(suffixes: DataFrame, depth: int) -> DataFrame:
@@ -173,37 +173,49 @@ def _double(suffixes: DataFrame, depth: int) -> DataFrame:
 
 
 def _common_prefixes(array: DataFrame) -> DataFrame:
-    """One row per tight run, with its `depth` and the lines in `common` with the suffix before."""
+    """Each tight run or short line, its `depth`, and the lines `common` with the suffix before."""
     neighbours = running(
         array, [], ["place"], _range_of_place(), {"previous": (F.max, F.struct("place", "prefix"))}
     )
     agreement = F.zip_with("prefix", "previous.prefix", lambda own, other: own.eqNullSafe(other))
     common = F.zeroifnull(F.array_position(F.array_append(agreement, False), False) - 1)
-    depths = F.explode(F.sequence("shortest", F.size("prefix")))
+    runs = neighbours.where(F.isnotnull("shortest") | F.col("is_short_text"))
+    tight = F.coalesce(F.sequence("shortest", F.size("prefix")), F.array())
+    depths = F.when(F.col("is_short_text"), F.array_prepend(tight, 1)).otherwise(tight)
+    is_short = (F.col("is_short_text") & (F.col("depth") == 1)).alias("is_short")
     return write_scratch_table(
-        neighbours.select("place", *_POSITION, common.alias("common"), depths.alias("depth"))
+        runs.withColumns({"common": common, "depth": F.explode(depths)}).select(
+            "place", *_POSITION, "common", "depth", is_short
+        )
     )
 
 
-def _later_copies(runs: DataFrame) -> DataFrame:
+def _later_copies(runs: DataFrame, min_documents: int) -> DataFrame:
     """All runs but the earliest of each interval. An interval opens where too little is common."""
     opening = F.when(F.col("common") < F.col("depth"), F.col("place"))
     members = running(runs, ["depth"], ["place"], _range_of_place(), {"opened": (F.max, opening)})
-    members = write_scratch_table(
-        members.select(*_POSITION, "depth", F.coalesce(opening, "opened").alias("interval"))
-    )
-    originals = members.groupBy("depth", "interval").agg(F.min(F.struct(*_POSITION)).alias("first"))
-    return members.join(originals.select("first.*", "depth"), [*_POSITION, "depth"], "anti")
+    start = F.coalesce(opening, "opened").alias("start")
+    members = write_scratch_table(members.select(*_POSITION, "depth", "is_short", start))
+    originals = members.groupBy("depth", "start").agg(F.min(F.struct(*_POSITION)).alias("first"))
+    later = members.join(originals.select("first.*", "depth"), [*_POSITION, "depth"], "anti")
+    rare = _rare_short_lines(members, min_documents)
+    return later.join(rare, rare.columns, "anti")
 
 
-def _later_short_lines(suffixes: DataFrame, min_documents: int) -> DataFrame:
-    """All positions but the earliest of each short line of text that enough documents share."""
-    lines, position = suffixes.where("is_short_text"), F.struct(*_POSITION)
-    intervals = lines.groupBy("line_id").agg(
-        F.min(position).alias("first"), F.count_distinct(*DOCUMENT_KEY).alias("documents")
+def _rare_short_lines(members: DataFrame, min_documents: int) -> DataFrame:
+    """The documents of each short line's interval that has too few of them.
+
+    Each task passes on only as many of an interval's documents as it takes to tell.
+    """
+    holders = members.where("is_short").select("is_short", "start", *DOCUMENT_KEY).distinct()
+    interval = Window.partitionBy("start")
+    return (
+        holders.withColumn("number", F.row_number().over(interval.orderBy(*DOCUMENT_KEY)))
+        .where(F.col("number") <= min_documents)
+        .withColumn("documents", F.max("number").over(interval))
+        .where(F.col("documents") < min_documents)
+        .select(holders.columns)
     )
-    shared = lookup(lines, intervals.where(F.col("documents") >= min_documents), ["line_id"])
-    return shared.where(position != F.col("first")).select(*_POSITION)
 
 
 def _with_increasing_id(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
