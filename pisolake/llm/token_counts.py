@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pisolake.llm.batches import small_batches
 from pisolake.llm.tokens import BATCH_BYTES, Encoder, TokenizerFile
+from pisolake.scaling.probes import rows_with_keys
 from pisolake.scaling.rows import latest
 from pisolake.sources.lake import Lake
 from pisolake.sources.scratch import write_scratch_table
@@ -64,12 +65,12 @@ def apply_batch(
     counts = write_scratch_table(count_tokens(docs, tokenizers))
     entries = latest(counts.dropna(subset="doc_id"), LEDGER.key, ["n_tokens"])
     if deleted is not None:
-        gone = deleted.select("doc_id").distinct()
-        zeroed = ledger.join(gone, "doc_id", "semi").withColumns(dict.fromkeys(_MEASURES, F.lit(0)))
-        entries = entries.join(gone, "doc_id", "anti").unionByName(zeroed)
+        gone = write_scratch_table(deleted.select("doc_id").distinct())
+        zeroed = rows_with_keys(ledger, gone).withColumns(dict.fromkeys(_MEASURES, F.lit(0)))
+        entries = entries.join(gone.hint("merge"), "doc_id", "anti").unionByName(zeroed)
     entries = write_scratch_table(entries)
 
-    replaced = ledger.join(entries, list(LEDGER.key), "semi")
+    replaced = rows_with_keys(ledger, entries.select(*LEDGER.key))
     deltas = entries.unionByName(counts.where(F.isnull("doc_id"))).unionByName(
         replaced.withColumns({name: -F.col(name) for name in _MEASURES})
     )
