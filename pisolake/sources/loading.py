@@ -33,6 +33,6 @@ def load_cards(store: Lake, cards: DataFrame) -> None:
 def _changes(
     store: Lake, cards: DataFrame, recency: Sequence[str]
 ) -> dict[tables.Table, DataFrame]:
-    batch, stored = merging.reduce_cards(cards), store.read_or_empty(tables.TRACED_LISTINGS)
+    batch, stored = merging.reduce_cards(cards), store.read_or_empty(tables.MERGED_LISTINGS)
     changed = merging.effective_changes(stored, batch.listings, recency)
-    return {tables.TRACED_LISTINGS: changed, tables.REFUSED_CARDS: batch.refused}
+    return {tables.MERGED_LISTINGS: changed, tables.REFUSED_CARDS: batch.refused}

@@ -101,6 +101,8 @@ LISTINGS = Table(
 )
 # The listings with the sighting that each row came from, which is null for a fed row.
 TRACED_LISTINGS = replace(LISTINGS, schema=f"{_LISTING}, {_SIGHTING}")
+# The same as merges store them, with a digest by which a row is known again without reading it.
+MERGED_LISTINGS = replace(LISTINGS, schema=f"{TRACED_LISTINGS.schema}, digest bigint")
 TOWNS = Table(
     "municipios",
     "id bigint, nombre string, url string, spider_name string, created_at timestamp_ntz",

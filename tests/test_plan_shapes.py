@@ -64,10 +64,11 @@ def test_a_batch_reads_only_the_days_that_it_touches(spark, make_lake, plan_of):
 def test_a_batch_looks_up_only_its_own_listings(spark, sample_lake, plan_of):
     listings = Lake(spark, sample_lake).read(tables.LISTINGS)
     batch = spark.createDataFrame([(7, date(2025, 1, 1), 0, 1)], tables.DAILY_LOOKUPS.schema)
-    incoming = listings.limit(1).withColumn("p_id", F.lit(7).cast("bigint"))
+    stored = Lake(spark, sample_lake).read(tables.MERGED_LISTINGS)
+    incoming = stored.limit(1).withColumn("p_id", F.lit(7).cast("bigint"))
     for result in (
         aggregates.unstored(batch, listings),
         aggregates.demand_windows(batch, batch, listings),
-        merging.effective_changes(listings, incoming),
+        merging.effective_changes(stored, incoming),
     ):
         assert "EqualTo(p_id,7)" in plan_of(result)
