@@ -44,11 +44,13 @@ _BLOOM_COLUMN = {"enabled": True, "fpp": 1e-5, "candidates.number": 10}
 
 
 def read_files(
-    spark: SparkSession, table: Table, path: str, file_format: str | None = None
+    spark: SparkSession, table: Table, path: str | list[str], file_format: str | None = None
 ) -> DataFrame:
-    """Read a file or a folder of files under the table's declared schema."""
+    """Read a file, a folder or several folders in one scan, under the table's declared schema."""
     file_format = _checked_format(file_format or table.file_format)
-    rows = spark.read.load(path, file_format, table.schema, **_READ_OPTIONS[file_format])
+    # Spark would otherwise insist that all partitions lie in the same folder.
+    reader = spark.read.option("ignoreInvalidPartitionPaths", isinstance(path, list))
+    rows = reader.load(path, file_format, table.schema, **_READ_OPTIONS[file_format])
     return rows.select(table.columns) if table.partition_by else rows
 
 
@@ -71,7 +73,13 @@ def stream_files(
     return reader.load(f"{parent}{separator}{{{name}}}", file_format)
 
 
-def write_files(df: DataFrame, table: Table, path: str, file_format: str | None = None) -> None:
+def write_files(
+    df: DataFrame,
+    table: Table,
+    path: str,
+    file_format: str | None = None,
+    rows_per_file: int | None = None,
+) -> None:
     """Write the table's columns to a new folder. An existing folder is an error."""
     file_format = _checked_format(file_format or table.file_format)
     rows, partition_by = df.select(table.columns), list(table.partition_by)
@@ -80,6 +88,8 @@ def write_files(df: DataFrame, table: Table, path: str, file_format: str | None
     if table.sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *table.sort_by)
     writer = rows.write.partitionBy(partition_by).options(**_WRITE_OPTIONS[file_format])
+    if rows_per_file:
+        writer.option("maxRecordsPerFile", rows_per_file)
     for column in table.probed_by:
         bloom = _BLOOM_FILTERS | {f"{key}#{column}": value for key, value in _BLOOM_COLUMN.items()}
         writer.options(**{f"parquet.bloom.filter.{key}": value for key, value in bloom.items()})

@@ -68,6 +68,8 @@ class Lake:
         locations = self.locations(table)
         if not locations:
             raise FileNotFoundError(f"The lake at {self.path} has no table {table.name}.")
+        if table.append_only:
+            return read_files(self.spark, table, locations)
         return self._apply(table, locations)
 
     def read_or_empty(self, table: Table) -> DataFrame:
@@ -146,7 +148,7 @@ class Lake:
 
     def _apply(self, table: Table, locations: list[str], *newer: DataFrame) -> DataFrame:
         layers = [read_files(self.spark, table, location) for location in locations]
-        sizes = [self._size(table, path) for path in locations[1:] if not table.append_only]
+        sizes = [self._size(table, path) for path in locations[1:]]
         return apply_changes(table, [*layers, *newer], sum(sizes) + sum(n.count() for n in newer))
 
     def _size(self, table: Table, location: str) -> int:

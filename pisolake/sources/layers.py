@@ -27,8 +27,8 @@ def apply_changes(table: Table, layers: Sequence[DataFrame], changed_rows: int)
     `changed_rows` counts the rows of those other layers.
     """
     whole, *change_sets = (rows.select(table.columns) for rows in layers)
-    if table.append_only or not change_sets:
-        return reduce(DataFrame.union, change_sets, whole)
+    if not change_sets:
+        return whole
     numbered = [rows.withColumn("_set", F.lit(number)) for number, rows in enumerate(change_sets)]
     changes = reduce(DataFrame.union, numbered)
     untouched = whole.join(sized(changes.select(*table.key), changed_rows), [*table.key], "anti")
