@@ -7,7 +7,7 @@ from pisolake.operators import calculator, deals, financing, listings, matching,
 from pisolake.operators.listings import SHORTLIST, Criteria
 from pisolake.operators.scoring import DEFAULTS, Assumptions
 from pisolake.sources import tables
-from pisolake.sources.exports import export_files
+from pisolake.sources.exports import SHEET_ROWS, export_files
 from pisolake.sources.files import read_files
 from pisolake.sources.lake import Lake
 
@@ -59,17 +59,18 @@ def export_calculator_inputs(
     *,
     folder: str | None = None,
     file_format: str = "csv",
+    rows_per_file: int = SHEET_ROWS,
     assumptions: Assumptions = DEFAULTS,
     output: str | None = None,
 ) -> DataFrame:
     """Export every scorable listing's calculator inputs as plain files for a spreadsheet.
 
     They get a `folder` to themselves, by default exports/calculator_inputs_<format> in the output.
-    A rerun replaces the earlier export there in one step.
+    Each file fits one sheet, and a rerun replaces the earlier export there in one step.
     """
     store = Lake(spark, lake, output)
     inputs = scoring.calculator_inputs(*_listings_and_rates(store), assumptions)
-    return _export(store, tables.CALCULATOR_INPUTS, inputs, folder, file_format)
+    return _export(store, tables.CALCULATOR_INPUTS, inputs, folder, file_format, rows_per_file)
 
 
 def export_scenario_inputs(
@@ -79,6 +80,7 @@ def export_scenario_inputs(
     scenario_files: str | None = None,
     folder: str | None = None,
     file_format: str = "csv",
+    rows_per_file: int = SHEET_ROWS,
     assumptions: Assumptions = DEFAULTS,
     output: str | None = None,
 ) -> DataFrame:
@@ -90,7 +92,7 @@ def export_scenario_inputs(
     store = Lake(spark, lake, output)
     what_ifs = read_files(spark, tables.SCENARIOS, scenario_files or store.feed(tables.SCENARIOS))
     inputs = scenarios.scenario_inputs(*_listings_and_rates(store), what_ifs, assumptions)
-    return _export(store, tables.SCENARIO_INPUTS, inputs, folder, file_format)
+    return _export(store, tables.SCENARIO_INPUTS, inputs, folder, file_format, rows_per_file)
 
 
 def score_scenarios(
@@ -253,10 +255,15 @@ def _detail_pages_and_rates(store: Lake, host: str) -> tuple[DataFrame, DataFram
 
 
 def _export(
-    store: Lake, table: tables.Table, rows: DataFrame, folder: str | None, file_format: str
+    store: Lake,
+    table: tables.Table,
+    rows: DataFrame,
+    folder: str | None,
+    file_format: str,
+    rows_per_file: int,
 ) -> DataFrame:
     folder = folder or f"{store.output}/exports/{table.name}_{file_format}"
-    return export_files(rows, table, folder, file_format)
+    return export_files(rows, table, folder, file_format, rows_per_file)
 
 
 def _scored(store: Lake, assumptions: Assumptions) -> DataFrame:

@@ -16,27 +16,38 @@ from pisolake.sources import folders
 from pisolake.sources.files import read_files, write_files
 from pisolake.sources.tables import Table
 
+# The rows that a spreadsheet can show below a header.
+SHEET_ROWS = 2**20 - 1
 
-def export_files(rows: DataFrame, table: Table, folder: str, file_format: str) -> DataFrame:
-    """Make `folder` hold just these rows, and return them as read back.
+_DRAFT, _REPLACED = ".draft", ".replaced"
+
+
+def export_files(
+    rows: DataFrame, table: Table, folder: str, file_format: str, rows_per_file: int = SHEET_ROWS
+) -> DataFrame:
+    """Make `folder` hold just these rows, in as many files as it takes, and return them as read.
 
     The folder never mixes two exports. After a failure it has the earlier one, except that a
-    process killed between the two renames leaves it absent until the next run. An earlier export
-    is kept among the editions. A folder that holds anything else is refused and left as it is.
+    process killed between the two renames leaves it absent; the next run makes up for the second
+    rename before it does anything else. An earlier export is kept among the editions. A folder
+    that holds anything else is refused and left as it is.
     """
+    if rows_per_file < 1:
+        raise ValueError("rows_per_file must be at least 1.")
     spark = rows.sparkSession
     parent, name = folders.split_path(spark, folder)
     folder, editions = f"{parent}/{name}", f"{parent}/_{name}.editions"
     edition = f"{editions}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
-    draft = f"{edition}.draft"
+    draft = edition + _DRAFT
+    _finish_interrupted_swap(spark, editions, folder)
     _require_own(spark, table, folder)
     try:
-        write_files(rows, table, draft, file_format)
+        write_files(rows, table, draft, file_format, rows_per_file)
         # Other programs would take Spark's own marker for data.
         folders.remove_own(spark, f"{draft}/_SUCCESS")
         folders.create_marker(spark, f"{draft}/{_marker(table)}")
         _require_own(spark, table, folder)
-        _swap_in(spark, draft, folder, f"{edition}.replaced")
+        _swap_in(spark, draft, folder, edition + _REPLACED)
     finally:
         folders.remove_own(spark, draft)
     return read_files(spark, table, folder, file_format)
@@ -54,6 +65,16 @@ def _swap_in(spark: SparkSession, draft: str, folder: str, kept: str) -> None:
         raise
 
 
+def _finish_interrupted_swap(spark: SparkSession, editions: str, folder: str) -> None:
+    """A draft is whole if its run got as far as moving the export before it out of the way."""
+    if folders.exists(spark, folder):
+        return
+    names = folders.list_names(spark, editions)
+    swapped = [name.removesuffix(_REPLACED) for name in names if name.endswith(_REPLACED)]
+    if swapped and swapped[-1] + _DRAFT in names:
+        folders.move(spark, f"{editions}/{swapped[-1]}{_DRAFT}", folder)
+
+
 def _require_own(spark: SparkSession, table: Table, folder: str) -> None:
     own_names = [f"{table.name}-[0-9][0-9][0-9][0-9][0-9]*.*"]
     if folders.exists(spark, f"{folder}/{_marker(table)}"):
