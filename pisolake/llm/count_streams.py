@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pisolake.llm.batches import binary_array, byte_view, offsets_of, ranges, small_batches
+from pisolake.llm.corpus import evenly_grouped
 from pisolake.llm.sorted_ranges import SAMPLES_PER_RANGE, Counted, merge_runs, sort_into_ranges
 from pisolake.llm.words import WHITE_SPACE, Words, split_words
 from pisolake.scaling.ordering import in_ranges
@@ -52,7 +53,7 @@ def count_ngrams(texts: DataFrame, max_words: int, min_count: int) -> DataFrame:
     runs = sort_into_ranges(texts, partial(_longest_ngrams, max_words=max_words), _sample(texts))
     parts = F.split(F.col("key").cast("string"), " ", 2)
     return (
-        runs.groupBy("range")
+        evenly_grouped(runs, "range")
         .applyInArrow(count_range, "key binary, count bigint")
         .groupBy(F.unhex(parts[0]).cast("string").alias("lang"), parts[1].alias("key"))
         .agg(F.sum("count").alias("count"))
