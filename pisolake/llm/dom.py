@@ -12,7 +12,10 @@ cloudpickle.register_pickle_by_value(markup)
 
 TEXT = "#text"
 # How clearly its markup calls an element furniture: one of the things that surround an article.
-UNMARKED, DOUBTFUL, CERTAIN = range(3)
+# A part of the layout is merely NAMED so. Tags, comments and adverts are CERTAIN.
+UNMARKED, DOUBTFUL, NAMED, CERTAIN = range(4)
+# A headline may come with a byline and a lead without being the whole article.
+LEAD_PARAGRAPHS = 2
 
 # HTML's elements by how they take part in a page's text. All others are inline.
 _BLOCKS = set(
@@ -21,6 +24,7 @@ _BLOCKS = set(
     section summary table tbody td tfoot th thead tr ul""".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _UNSEEN = set(
     "audio button canvas iframe noscript object select svg template textarea title video".split()
 )
@@ -87,6 +91,7 @@ def parse(html: str) -> Node:
                 builder.start(tag[2].lower(), source[tag.end() :])
         builder.add_text(text)
     _finish(builder.open[0])
+    _doubt_names_around_stories(builder.open[0])
     return builder.open[0]
 
 
@@ -153,8 +158,9 @@ def _describe(tag: str, rest: str, in_article: bool) -> tuple[str, int, bool]:
     for name in names:
         words = {word.lower() for word in _WORD.findall(name)} - own_parts
         if words & _FURNITURE_WORDS and not name.startswith(_DESCRIPTIVE):
-            is_plain = words <= _FURNITURE_WORDS or words & _COMMENT_WORDS
-            mark = max(mark, CERTAIN if is_plain else DOUBTFUL)
+            is_plain = words <= _FURNITURE_WORDS
+            is_foreign = words & _COMMENT_WORDS or (is_plain and words & _ADVERT_WORDS)
+            mark = max(mark, CERTAIN if is_foreign else NAMED if is_plain else DOUBTFUL)
             is_unseen |= tag not in _BLOCKS and words <= _ADVERT_WORDS
     return _DIGITS.sub("", names[0]) if names else "", mark, is_unseen
 
@@ -181,3 +187,29 @@ def _finish(page: Node) -> None:
         if node.tag in ("h1", "main") or not around_content.isdisjoint(children):
             around_content.add(node)
             node.mark = min(node.mark, DOUBTFUL)
+
+
+def _doubt_names_around_stories(page: Node) -> None:
+    """If a page shows no sign of an article, a named box with a heading and a body may hold it."""
+    if any(node.tag == "article" for node in page.walk(lambda node: node.mark < NAMED)):
+        return
+    headings, paragraphs = _outline(page, NAMED)
+    if paragraphs[page] > (0 if headings[page] else LEAD_PARAGRAPHS):
+        return
+    headings, paragraphs = _outline(page, CERTAIN)
+    for node in headings:
+        if headings[node] and paragraphs[node] > LEAD_PARAGRAPHS:
+            node.mark = min(node.mark, DOUBTFUL)
+
+
+def _outline(page: Node, ignored_mark: int) -> tuple[Counter, Counter]:
+    """How many headings, and how many other texts that aren't links, each element holds."""
+    headings, paragraphs = Counter(), Counter()
+    for node in reversed(list(page.walk(lambda node: node.mark < ignored_mark))):
+        if node.tag in _HEADINGS:
+            headings[node] = 1
+        else:
+            own = 0 if node.only_links else len(node.texts)
+            headings[node] = sum(headings[child] for child in node.children)
+            paragraphs[node] = own + sum(paragraphs[child] for child in node.children)
+    return headings, paragraphs

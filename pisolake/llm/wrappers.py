@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from copy import copy
 from itertools import pairwise
 
-from pisolake.llm.dom import CERTAIN, DOUBTFUL, TEXT, Node
+from pisolake.llm.dom import DOUBTFUL, LEAD_PARAGRAPHS, NAMED, TEXT, Node
 from pisolake.llm.tree_matching import Matcher
 
 # A text is constant if so many of the pages that have its slot have it there.
@@ -19,8 +19,6 @@ CONSTANT_SHARE = 0.8
 # Within an article, a constant text is only taken for template if so many pages agree.
 MIN_TEMPLATE_PAGES = 4
 
-# A headline may come with a byline and a lead without being the whole article.
-_LEAD_PARAGRAPHS = 2
 # A doubtful slot with this share of all varying prose is the content.
 _DOMINANT_SHARE = 2 / 3
 _PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
@@ -69,7 +67,7 @@ class Slot:
 
     @property
     def has_body(self) -> bool:
-        return self.paragraphs > _LEAD_PARAGRAPHS
+        return self.paragraphs > LEAD_PARAGRAPHS
 
     @property
     def is_story(self) -> bool:
@@ -85,7 +83,7 @@ class Wrapper:
 
     def add(self, page: Node) -> list[Slot]:
         """Align a page, and return the slot of each of its nodes in page order."""
-        shown = page.walk(lambda node: node.mark != CERTAIN)
+        shown = page.walk(lambda node: node.mark < NAMED)
         content = hash(tuple((node.label, *node.texts) for node in shown))
         is_evidence = content not in self._contents
         self._contents.add(content)
@@ -137,7 +135,7 @@ class Wrapper:
         """Decide which slots are furniture, and measure the others."""
         slots = [self._root]
         for slot in slots:
-            slot.is_furniture = slot.mark == CERTAIN
+            slot.is_furniture = slot.mark >= NAMED
             slots += [] if slot.is_furniture else slot.children
         doubtful = [slot for slot in slots if slot.mark == DOUBTFUL]
 
@@ -162,7 +160,7 @@ class Wrapper:
             return True
         is_needless = unmarked.has_body or (unmarked.has_headline and unmarked.prose > 0)
         is_dominant = slot.prose > _DOMINANT_SHARE * site.prose
-        if named_as == CERTAIN:
+        if named_as >= NAMED:
             return is_dominant and not is_needless
         if slot.tag == "section":
             # A name that only one page has was made from the section's own heading.

@@ -85,6 +85,16 @@ def test_round_trip(template, count):
 MISLEADING = {
     "layout class": "<div class='layout sidebar-left'><div><h1>{title}</h1>{body}</div></div>",
     "plain mark": "<div class=widget><div><h1>{title}</h1>{body}</div></div>",
+    "plain mark without h1": "<div class=sidebar><div><h2>{title}</h2>{body}</div></div>",
+    "blog of widgets": (
+        "<div class=header><h1>The site</h1></div>"
+        "<div><div class='widget Blog'><h3>{title}</h3>{body}</div></div>"
+        "<div class=sidebar><h3>About</h3><p>{boilerplate}<p>Write to us.<p>Thank you.</div>"
+    ),
+    "long sidebar": (
+        "<form><div><h1>{title}</h1>{body}</div>"
+        "<div class=sidebar><h3>More</h3><p>{comment}<p>{teaser}<p>{teaser:.30}</div></form>"
+    ),
     "page-wide form": "<form><div><h1>{title}</h1>{body}</div></form><div>{teaser:.40}</div>",
     "form without h1": "<form><div><h2>{title}</h2>{body}</div></form><form>{teaser:.40}</form>",
     "section id": "<article><h1>{title}</h1><section id=social-policy>{body}</section></article>",
@@ -111,6 +121,12 @@ def test_the_slots_overrule_misleading_markup(middle):
     assert main_texts(*pages) == list(articles)
 
 
+@pytest.mark.parametrize("box", ["<div class=comments>", "<div class=sponsored>", "<aside>"])
+def test_other_peoples_prose_never_stands_in_for_a_missing_article(box):
+    pages, _ = zip(*site(box + "<h2>{title}</h2>{body}", 8), strict=True)
+    assert main_texts(*pages) == [""] * 8
+
+
 def test_a_section_named_after_its_heading_stays():
     pages, articles = map(list, zip(*site("<div><h1>{title}</h1>{body}", 8), strict=True))
     pages[3] += "<section id=social-policy><h2>Social policy</h2><p>It changed."
