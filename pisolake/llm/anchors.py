@@ -1,8 +1,8 @@
 """Cutting texts into overlapping segments so that equal strings get equal shuffle keys.
 
 The anchor of a window is the least hash among its substrings of a fixed length: a minimizer, as in
-Roberts et al. (2004). It depends on the window's bytes alone, and neighbouring windows mostly share
-it. A segment is a run of windows with one anchor.
+Roberts et al. (2004). It depends on the window's symbols alone, and neighbouring windows mostly
+share it. A segment is a run of windows with one anchor.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,7 +16,7 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Segments(NamedTuple):
-    """Per segment: its text, its bytes among all texts, its anchor and how often that occurs."""
+    """Per segment: its text, its place among all texts, its anchor and how often that occurs."""
 
     row: np.ndarray
     start: np.ndarray
@@ -26,12 +26,12 @@ class Segments(NamedTuple):
 
 
 def cut_segments(
-    data: np.ndarray, offsets: np.ndarray, window: int, anchor_bytes: int
+    data: np.ndarray, offsets: np.ndarray, window: int, anchor_length: int
 ) -> Iterator[Segments]:
     """Put each window that lies within one text into exactly one segment of under three windows."""
     for first in range(0, len(data) - window + 1, _CHUNK):
-        hashes = _substring_hashes(data[first : first + _CHUNK + window - 1], anchor_bytes)
-        chosen = _least_positions(hashes, window - anchor_bytes + 1)
+        hashes = _substring_hashes(data[first : first + _CHUNK + window - 1], anchor_length)
+        chosen = _least_positions(hashes, window - anchor_length + 1)
         last = first + len(chosen)
 
         nearby = offsets[slice(*np.searchsorted(offsets, [first, last + window]))]

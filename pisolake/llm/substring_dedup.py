@@ -5,18 +5,19 @@ No machine holds the suffix array of a whole corpus, so it is split by content:
 1. Texts are cut into segments such that all occurrences of a string have the same anchor. Only the
    segments' hashes are stored. An anchor that occurs once can't be part of any repeat.
 2. Of the other segments, equal ones are counted and their bytes are fetched once.
-3. The segments of an anchor meet in one small shard. In the shard's suffix array, neighbours with
-   a long enough common prefix are the occurrences of one string.
+3. The segments of an anchor meet in one small shard, whose suffix array holds the start of every
+   window. Neighbours with a long enough common prefix are the occurrences of one string.
 4. An anchor with too many different segments for a shard has them cut again by a longer anchor.
 
 The same search finds the passages of so many words that different documents share. Each word is
-then written as four bytes, and a string only counts if its occurrences have several owners.
+then a symbol of four bytes, and a string only counts if its occurrences have several owners.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,24 +26,23 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from pisolake.llm.anchors import cut_segments
-from pisolake.llm.batches import byte_view, offsets_of, small_batches
+from pisolake.llm.batches import byte_view, offsets_of, ranges, small_batches
 from pisolake.llm.corpus import DOCUMENT_KEY, attach, document_key, lookup, text_or_empty
 from pisolake.llm.suffix_arrays import adjacent_common_prefixes, suffix_array
 from pisolake.llm.words import split_words
 from pisolake.sources.scratch import write_scratch_table
 
 MIN_BYTES = 400
-SHARD_BYTES = 128 * 1024
+SHARD_BYTES = 256 * 1024
 
 # The anchor's share of a repeat's length at each level. At the last, an anchor is a single string.
 _ANCHOR_SHARES = (0.16, 0.75, 1)
 _BATCH_BYTES = 2 * 2**20
-_SEPARATOR = b"\xff"
 _WORD_BYTES = 4
 # The owner of what occurs in several documents, and of all texts where one document is enough.
 _ANYONE = 0
 
-# Turns texts into the bytes that are searched, and the offsets at which they meet.
+# Turns texts into the symbols that are searched, and the offsets at which they meet.
 Spelling = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _TEXT = ["text_a", "text_b"]
@@ -57,6 +57,18 @@ _VARIANTS = (
 _SPANS = "anchor bigint, digest bigint, first int, end int"
 
 
+class _Window(NamedTuple):
+    """The shortest string that counts: so many `symbols` of `width` bytes each."""
+
+    symbols: int
+    width: int = 1
+
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The spelling of texts that already consist of such symbols."""
+        data, offsets = byte_view(texts)
+        return data.view(f"u{self.width}"), offsets // self.width
+
+
 def remove_repeated_substrings(
     docs: DataFrame,
     min_bytes: int = MIN_BYTES,
@@ -79,8 +91,8 @@ def remove_repeated_substrings(
     """
     if min_bytes < 1 or (shared_words is not None and shared_words < 1):
         raise ValueError("min_bytes and shared_words must be at least 1.")
-    data = text_or_empty().cast("binary")
-    repeats = _search(docs, byte_view, F.lit(_ANYONE), min_bytes, shard_bytes)
+    data, window = text_or_empty().cast("binary"), _Window(min_bytes)
+    repeats = _search(docs, window.read, F.lit(_ANYONE), window, shard_bytes)
     found = write_scratch_table(repeats.withColumnRenamed("spans", "removed_spans"))
     if shared_words:
         shared = _shared_passages(docs, shared_words, shard_bytes)
@@ -95,49 +107,47 @@ def remove_repeated_substrings(
 
 
 def _shared_passages(docs: DataFrame, min_words: int, shard_bytes: int) -> DataFrame:
-    def in_words(span: Column) -> Column:
-        start, end = F.ceil(span["start"] / _WORD_BYTES), F.floor(span["end"] / _WORD_BYTES)
-        return F.struct(start.alias("start"), end.alias("end"))
-
-    repeats = _search(docs, _word_codes, document_key()[1], min_words * _WORD_BYTES, shard_bytes)
-    return repeats.select(*_TEXT, F.transform("spans", in_words).alias("shared_spans"))
+    window = _Window(min_words, _WORD_BYTES)
+    repeats = _search(docs, _word_codes, document_key()[1], window, shard_bytes)
+    spans = F.col("spans").cast("array<struct<start bigint, end bigint>>")
+    return repeats.select(*_TEXT, spans.alias("shared_spans"))
 
 
 def _search(
-    docs: DataFrame, spell: Spelling, owner: Column, min_bytes: int, shard_bytes: int
+    docs: DataFrame, spell: Spelling, owner: Column, window: _Window, shard_bytes: int
 ) -> DataFrame:
     described = F.lit(1).cast("bigint"), owner.cast("bigint"), text_or_empty().cast("binary")
     texts = docs.select(*document_key(), *described).toDF(*_TEXT, "copies", "owner", "data")
-    lengths = [max(1, int(share * min_bytes)) for share in _ANCHOR_SHARES]
-    return _repeats(texts, spell, min_bytes, lengths, shard_bytes)
+    lengths = [max(1, int(share * window.symbols)) for share in _ANCHOR_SHARES]
+    return _repeats(texts, spell, window, lengths, shard_bytes)
 
 
 def _repeats(
     texts: DataFrame,
     spell: Spelling,
-    min_bytes: int,
+    window: _Window,
     anchor_lengths: Sequence[int],
     shard_bytes: int,
 ) -> DataFrame:
     """The maximal `spans` that repeats cover in each text, which stands for so many `copies`."""
-    anchor_bytes, *longer_anchors = anchor_lengths
-    describe = partial(_describe_segments, spell=spell, window=min_bytes, anchor_bytes=anchor_bytes)
+    anchor_length, *longer_anchors = anchor_lengths
+    describe = partial(_describe_segments, spell=spell, window=window, anchor_length=anchor_length)
     segments = write_scratch_table(texts.mapInArrow(describe, _SEGMENTS))
     recurs = F.expr("sum(copies * occurrences) > 1") & (_joint_owner() == _ANYONE)
     anchors = segments.groupBy("anchor").agg(recurs.alias("recurs"))
     suspects = write_scratch_table(lookup(segments, anchors.where("recurs"), ["anchor"], "semi"))
-    variants = _distinct_segments(suspects, texts, spell, shard_bytes)
+    variants = _distinct_segments(suspects, texts, spell, shard_bytes // window.width)
 
     crowded = F.col("crowded") & F.lit(bool(longer_anchors))
     spans = (
         variants.where(~crowded)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_search_shards, window=min_bytes, shard_bytes=shard_bytes), _SPANS)
+        .mapInArrow(partial(_search_shards, window=window, shard_bytes=shard_bytes), _SPANS)
     )
     recut = variants.where(crowded).drop("crowded").toDF(*texts.columns)
     if not recut.isEmpty():
-        deeper = _repeats(recut, byte_view, min_bytes, longer_anchors, shard_bytes)
+        deeper = _repeats(recut, window.read, window, longer_anchors, shard_bytes)
         spans = spans.union(deeper.select(*_TEXT, F.inline("spans")))
     placed = lookup(suspects, spans, _SEGMENT)
     return _merged(placed.selectExpr(*_TEXT, "start + first AS start", "start + end AS end"))
@@ -147,7 +157,7 @@ def _joint_owner() -> Column:
     return F.when(F.min("owner") == F.max("owner"), F.min("owner")).otherwise(_ANYONE)
 
 
-def _merged(ranges: DataFrame) -> DataFrame:
+def _merged(covered: DataFrame) -> DataFrame:
     """Join each text's ranges. With both ends sorted, a gap is a start after the previous end."""
     found, starts, ends = F.collect_set(F.struct("start", "end")), F.col("start"), F.col("end")
     spans = F.zip_with(
@@ -156,11 +166,11 @@ def _merged(ranges: DataFrame) -> DataFrame:
         lambda start, end: F.struct(start.alias("start"), end.alias("end")),
     )
     sides = (F.sort_array(found[side]).alias(side) for side in ("start", "end"))
-    return ranges.groupBy(*_TEXT).agg(*sides).select(*_TEXT, spans.alias("spans"))
+    return covered.groupBy(*_TEXT).agg(*sides).select(*_TEXT, spans.alias("spans"))
 
 
 def _distinct_segments(
-    segments: DataFrame, texts: DataFrame, spell: Spelling, shard_bytes: int
+    segments: DataFrame, texts: DataFrame, spell: Spelling, shard_symbols: int
 ) -> DataFrame:
     """Each different segment with its `data`, its `copies` and whether its anchor is `crowded`."""
     variants = segments.groupBy(*_SEGMENT).agg(
@@ -169,7 +179,7 @@ def _distinct_segments(
         F.min(F.struct(*_TEXT, "start", "length")).alias("place"),
     )
     variants = write_scratch_table(variants.select(*_SEGMENT, "copies", "owner", "place.*"))
-    loads = variants.groupBy("anchor").agg((F.sum("length") > shard_bytes).alias("crowded"))
+    loads = variants.groupBy("anchor").agg((F.sum("length") > shard_symbols).alias("crowded"))
     wanted = F.struct(*_SEGMENT, "copies", "owner", F.isnotnull("crowded"), "start", "length")
     requests = (
         lookup(variants, loads.where("crowded"), ["anchor"], "left")
@@ -181,13 +191,14 @@ def _distinct_segments(
 
 
 def _describe_segments(
-    batches: Iterator[pa.RecordBatch], spell: Spelling, window: int, anchor_bytes: int
+    batches: Iterator[pa.RecordBatch], spell: Spelling, window: _Window, anchor_length: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "data", _BATCH_BYTES):
         data, offsets = spell(batch["data"])
-        if chunks := list(cut_segments(data, offsets, window, anchor_bytes)):
+        if chunks := list(cut_segments(data, offsets, window.symbols, anchor_length)):
             rows, starts, ends, anchors, counts = map(np.concatenate, zip(*chunks, strict=True))
-            parts = map(data.data.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+            places = map(slice, *((edges * window.width).tolist() for edges in (starts, ends)))
+            parts = map(data.view(np.uint8).data.__getitem__, places)
             columns = {name: batch[name].take(rows) for name in (*_TEXT, "copies", "owner")} | {
                 "start": (starts - offsets[rows]).astype(np.int32),
                 "length": (ends - starts).astype(np.int32),
@@ -210,7 +221,7 @@ def _fetch(batches: Iterator[pa.RecordBatch], spell: Spelling) -> Iterator[pa.Re
 
 
 def _search_shards(
-    batches: Iterator[pa.RecordBatch], window: int, shard_bytes: int
+    batches: Iterator[pa.RecordBatch], window: _Window, shard_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Gather whole anchors into shards of at most twice `shard_bytes`, and search each."""
     shard, size = [], 0
@@ -226,40 +237,41 @@ def _search_shards(
         yield _search_shard(shard, window)
 
 
-def _search_shard(segments: list[dict], window: int) -> pa.RecordBatch:
+def _search_shard(segments: list[dict], window: _Window) -> pa.RecordBatch:
     """The ranges of each segment that are covered by windows with two or more occurrences."""
-    text = np.frombuffer(b"".join(segment["data"] + _SEPARATOR for segment in segments), np.uint8)
-    sizes = np.array([len(segment["data"]) + 1 for segment in segments])
-    offsets = offsets_of(sizes)
-    # A suffix stands for all copies of its segment, or for none if its window leaves the segment.
-    weights = np.repeat(
-        [weight for segment in segments for weight in (segment["copies"], 0)],
-        [length for size in sizes for length in (size - window, window)],
-    )
 
-    order = suffix_array(text, window)
-    strings = np.flatnonzero(adjacent_common_prefixes(text, order, window) < window)
-    recurs = np.add.reduceat(weights[order], strings) > 1
-    numbers = np.repeat(np.arange(len(strings)), np.diff(strings, append=len(text)))
-    found = np.flatnonzero(recurs[numbers] & (weights[order] > 0))
-    places, opens = order[found], np.flatnonzero(np.diff(numbers[found], prepend=-1))
-    owned_by = np.repeat([segment["owner"] for segment in segments], sizes)[places]
-    low, high = (extreme.reduceat(owned_by, opens) for extreme in (np.minimum, np.maximum))
-    repeated = np.zeros(len(text), bool)
-    repeated[places] = np.repeat((low < high) | (low == _ANYONE), np.diff(opens, append=len(found)))
-
-    edges = np.flatnonzero(np.diff(repeated, prepend=False))
-    firsts, stops = edges[::2], edges[1::2]
-    rows = np.searchsorted(offsets, firsts, "right") - 1
-    columns = {name: np.array([segment[name] for segment in segments])[rows] for name in _SEGMENT}
-    columns["first"] = (firsts - offsets[rows]).astype(np.int32)
-    columns["end"] = (stops + window - 1 - offsets[rows]).astype(np.int32)
+    def column(name: str) -> np.ndarray:
+        return np.array([segment[name] for segment in segments])
+
+    text = np.frombuffer(b"".join(segment["data"] for segment in segments), np.uint8)
+    sizes = np.array([len(segment["data"]) // window.width for segment in segments])
+    offsets, depth = offsets_of(sizes), window.symbols * window.width
+    # A window that leaves its segment is another segment's, or none at all.
+    starts = ranges(offsets[:-1], sizes - window.symbols + 1)
+    order = suffix_array(text, depth, starts * window.width)
+    strings = np.flatnonzero(adjacent_common_prefixes(text, order, depth) < depth)
+
+    places = order // window.width
+    holders = np.repeat(np.arange(len(segments), dtype=np.int32), sizes)[places]
+    owners = column("owner")[holders]
+    low, high = (extreme.reduceat(owners, strings) for extreme in (np.minimum, np.maximum))
+    recurs = np.add.reduceat(column("copies")[holders], strings) > 1
+    recurs &= (low < high) | (low == _ANYONE)
+    # Windows that follow each other in one segment make one range.
+    found = np.sort(places[np.repeat(recurs, np.diff(strings, append=len(order)))])
+    rows = np.searchsorted(offsets, found, "right") - 1
+    opens = np.flatnonzero(np.diff(found + rows, prepend=-2) > 1)
+    rows, counts = rows[opens], np.diff(opens, append=len(found))
+    firsts = found[opens] - offsets[rows]
+    columns = {name: column(name)[rows] for name in _SEGMENT}
+    columns["first"] = firsts.astype(np.int32)
+    columns["end"] = (firsts + counts + window.symbols - 1).astype(np.int32)
     return pa.record_batch(columns)
 
 
 def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts)
-    return words.hashes().astype(f"u{_WORD_BYTES}").view(np.uint8), words.offsets * _WORD_BYTES
+    return words.hashes().astype(f"u{_WORD_BYTES}"), words.offsets
 
 
 def _cut_out(texts: pa.Array, removed_spans: pa.Array) -> pa.Array:

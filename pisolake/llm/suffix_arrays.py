@@ -13,14 +13,18 @@ _HEAD_BYTES = 8
 _PAIRS_AT_ONCE = 1024
 
 
-def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
-    """The positions of a non-empty text, ordered by the first `depth` bytes from there on.
+def suffix_array(text: np.ndarray, depth: int, starts: np.ndarray | None = None) -> np.ndarray:
+    """The `starts`, or all positions, of a non-empty text, ordered by their next `depth` bytes.
 
     Only the suffixes that are smaller than their successors are sorted. The order of the others
     follows from theirs.
     """
-    smaller = _smaller_than_successor(text)
-    return _induce(text, smaller, _sort_directly(text, np.flatnonzero(smaller), depth))
+    smaller, wanted = _smaller_than_successor(text), np.zeros(len(text), bool)
+    wanted[slice(None) if starts is None else starts] = True
+    needed = _with_inducers(wanted, smaller)
+    sorted_smaller = _sort_directly(text, np.flatnonzero(needed & smaller), depth)
+    order = _induce(text, needed & ~smaller, sorted_smaller)
+    return order[wanted[order]]
 
 
 def adjacent_common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
@@ -44,9 +48,19 @@ def adjacent_common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) ->
 
 def _smaller_than_successor(text: np.ndarray) -> np.ndarray:
     """Within a run of one byte, the first different byte after the run decides."""
-    run_ends = np.flatnonzero(np.append(text[:-1] != text[1:], True))
-    symbols = text[run_ends]
-    return np.repeat(np.append(symbols[:-1] < symbols[1:], False), np.diff(run_ends, prepend=-1))
+    smaller, ties = np.append(text[:-1] < text[1:], False), np.flatnonzero(text[:-1] == text[1:])
+    lasts = np.flatnonzero(np.diff(ties, append=-1) != 1)
+    smaller[ties] = np.repeat(smaller[ties[lasts] + 1], np.diff(lasts, prepend=-1))
+    return smaller
+
+
+def _with_inducers(wanted: np.ndarray, smaller: np.ndarray) -> np.ndarray:
+    """A larger suffix gets its place from its successor, and so on up to the next smaller one."""
+    needed, added = np.append(wanted, True), np.flatnonzero(wanted & ~smaller)
+    while len(added):
+        added = added[~smaller[added] & ~needed[added + 1]] + 1
+        needed[added] = True
+    return needed[:-1]
 
 
 def _sort_directly(text: np.ndarray, positions: np.ndarray, depth: int) -> np.ndarray:
@@ -61,18 +75,18 @@ def _sort_directly(text: np.ndarray, positions: np.ndarray, depth: int) -> np.nd
     return positions
 
 
-def _induce(text: np.ndarray, smaller: np.ndarray, sorted_smaller: np.ndarray) -> np.ndarray:
+def _induce(text: np.ndarray, larger: np.ndarray, sorted_smaller: np.ndarray) -> np.ndarray:
     """Scan the buckets of first bytes from left to right, placing each larger predecessor.
 
     The sorted suffixes fill the end of their buckets. A suffix that is larger than its successor
     comes after it, so it is in place by the time the scan arrives.
     """
-    sizes = np.bincount(text, minlength=_SYMBOLS)
     sorted_sizes = np.bincount(text[sorted_smaller], minlength=_SYMBOLS)
+    sizes = sorted_sizes + np.bincount(text.compress(larger), minlength=_SYMBOLS)
     ends = np.cumsum(sizes)
-    order, free = np.empty(len(text), np.int64), ends - sizes
+    order, free = np.empty(ends[-1], np.int64), ends - sizes
     order[ranges(ends - sorted_sizes, sorted_sizes)] = sorted_smaller
-    follows_larger = np.append(False, ~smaller)
+    follows_larger = np.append(False, larger)
 
     def place_predecessors(scanned: np.ndarray) -> None:
         positions = scanned[follows_larger[scanned]] - 1

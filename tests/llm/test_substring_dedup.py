@@ -30,6 +30,18 @@ def test_two_stage_sorting_equals_sorting_all_suffixes(symbols, depth):
     assert adjacent_common_prefixes(text, order, depth).tolist() == common
 
 
+@given(
+    st.lists(st.tuples(st.sampled_from([0, 1, 2, 255]), st.booleans()), min_size=1, max_size=90),
+    st.integers(1, 100),
+)
+def test_any_chosen_suffixes_are_sorted_without_the_rest(marked, depth):
+    symbols, chosen = zip(*marked, strict=True)
+    starts = np.flatnonzero(chosen)
+    order = suffix_array(np.array(symbols, np.uint8), depth, starts)
+    padded = [bytes(symbols[start : start + depth]).ljust(depth, b"\0") for start in order]
+    assert sorted(order) == starts.tolist() and padded == sorted(padded)
+
+
 def assert_matches_brute_force(spark, rows, min_bytes, **settings):
     result = remove_repeated_substrings(frame(spark, rows), min_bytes, **settings).collect()
     expected = brute_force.without_repeated_bytes([row["text"] for row in rows], min_bytes)
