@@ -1,14 +1,10 @@
 """From fetched pages to raw cards, next-page links and listing details, without a shuffle."""
 
 from collections.abc import Callable
-from functools import partial
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from pisolake.functions.adverts import AREA_MARKER
 from pisolake.functions.dates import update_date
@@ -82,8 +78,14 @@ def _parse_detail_pages(pages: DataFrame) -> DataFrame:
 
 
 def _read_html(pages: DataFrame, read_page: Callable[[str, str], tuple], fields: str) -> DataFrame:
-    found = StructType.fromDDL(fields)
-    arrow_fields = pa.struct(to_arrow_schema(found))
-    read = partial(markup.read_batches, read_page=read_page, fields=arrow_fields)
+    """Replace the `html` column by the `fields` that `read_page(url, html)` returns.
+
+    Without Arrow, Spark hands a worker a hundred pages at a time. An Arrow batch holds up to ten
+    thousand, which only a setting of the whole session could lower, and pages are parsed one by
+    one in either case.
+    """
+    # Spark would copy a deterministic call into filters on its result, and parse each page twice.
+    read = F.udf(read_page, fields, useArrow=False).asNondeterministic()
     decodable = pages.withColumns({name: F.make_valid_utf8(name) for name in ("url", "html")})
-    return decodable.mapInArrow(read, StructType([*pages.drop("html").schema, *found]))
+    found = read(F.coalesce("url", F.lit("")), F.coalesce("html", F.lit("")))
+    return decodable.withColumn("found", found).select(*pages.drop("html").columns, "found.*")
