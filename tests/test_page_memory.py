@@ -8,7 +8,7 @@ import sys
 import pytest
 
 from pisolake.operators import markup
-from pisolake.plans import ingest
+from pisolake.plans import crawls, ingest
 from pisolake.sources import tables
 from tests.comparison import assert_same_rows
 from tests.samples import SITE, card, listing, result_page
@@ -56,3 +56,9 @@ def test_loading_an_archive(spark, crowded_lake, assert_parsed_once_in_small_bat
     listings = ingest.ingest_result_pages(spark, crowded_lake)
     assert_same_rows(listings.select("p_id"), [(p_id,) for p_id in IDS])
     assert_parsed_once_in_small_batches()
+
+
+def test_retiring_listings(spark, crowded_lake, assert_parsed_once_in_small_batches):
+    verdicts = crawls.retire_withdrawn_listings(spark, crowded_lake)
+    assert_same_rows(verdicts.select("p_id", "searches", "availability"), [(1, 1, "listed")])
+    assert_parsed_once_in_small_batches()
