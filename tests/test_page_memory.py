@@ -8,7 +8,7 @@ import sys
 import pytest
 
 from pisolake.operators import markup
-from pisolake.plans import crawls, ingest
+from pisolake.plans import cards, crawls, ingest
 from pisolake.sources import tables
 from tests.comparison import assert_same_rows
 from tests.samples import SITE, card, listing, result_page
@@ -62,3 +62,9 @@ def test_retiring_listings(spark, crowded_lake, assert_parsed_once_in_small_batc
     verdicts = crawls.retire_withdrawn_listings(spark, crowded_lake)
     assert_same_rows(verdicts.select("p_id", "searches", "availability"), [(1, 1, "listed")])
     assert_parsed_once_in_small_batches()
+
+
+def test_extracting_cards(spark, crowded_lake, assert_parsed_once_in_small_batches):
+    counts = cards.extract_cards(spark, crowded_lake).groupBy("card_pos").count()
+    assert_same_rows(counts, [(position, COPIES) for position in range(len(IDS))])
+    assert_parsed_once_in_small_batches()
