@@ -10,6 +10,7 @@ import pytest
 from pisolake.operators import markup
 from pisolake.plans import cards, crawls, ingest
 from pisolake.sources import tables
+from pisolake.streaming import jobs
 from tests.comparison import assert_same_rows
 from tests.samples import SITE, card, listing, result_page
 
@@ -68,3 +69,9 @@ def test_extracting_cards(spark, crowded_lake, assert_parsed_once_in_small_batch
     counts = cards.extract_cards(spark, crowded_lake).groupBy("card_pos").count()
     assert_same_rows(counts, [(position, COPIES) for position in range(len(IDS))])
     assert_parsed_once_in_small_batches()
+
+
+def test_streaming_pages(spark, crowded_lake, assert_parsed_once_in_small_batches):
+    listings = jobs.ingest_pages_stream(spark, crowded_lake)
+    assert_same_rows(listings.select("p_id"), [(p_id,) for p_id in IDS])
+    assert_parsed_once_in_small_batches()
