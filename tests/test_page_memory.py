@@ -75,3 +75,9 @@ def test_streaming_pages(spark, crowded_lake, assert_parsed_once_in_small_batche
     listings = jobs.ingest_pages_stream(spark, crowded_lake)
     assert_same_rows(listings.select("p_id"), [(p_id,) for p_id in IDS])
     assert_parsed_once_in_small_batches()
+
+
+def test_the_daily_run(spark, crowded_lake, assert_parsed_once_in_small_batches):
+    listings = ingest.daily_crawl_run(spark, crowded_lake)
+    assert_same_rows(listings.select("p_id"), [(p_id,) for p_id in IDS])
+    assert_parsed_once_in_small_batches()
