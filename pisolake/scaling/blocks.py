@@ -7,13 +7,13 @@ one search do, so most connected parts fall into one block and are finished ther
 import math
 import sys
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
-from itertools import islice
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructField, StructType
 
 from pisolake.sources.scratch import write_scratch_table
 
@@ -24,6 +24,8 @@ BLOCK_ROWS = 100_000
 
 # Each edge is listed under both of its nodes, so a block sees every edge that touches it.
 _SOURCE, _LEAVING, _ARRIVING = range(3)
+_ENDS = ("node", "other")
+_FOUND_FIELDS = "node string, other string, role int, depth int"
 
 
 def search_blocks(
@@ -31,7 +33,8 @@ def search_blocks(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The `depth` of each reached `node` in finished parts, and the other sources and edges.
 
-    With `apart`, each `source` is searched from on its own, and a node has a row for each.
+    With `apart`, each `source` is searched from on its own, and a node has a row for each. Nodes
+    are numbers, texts or structs of them.
     """
     halves = F.array(
         F.struct(F.col("src").alias("node"), F.col("dst").alias("other"), _role(_LEAVING)),
@@ -39,19 +42,17 @@ def search_blocks(
     )
     rows = edges.select(F.inline(halves)).union(sources.select("node", "node", _role(_SOURCE)))
     blocks = max(1, math.ceil(rows.count() / block_rows))
-    names = [F.to_json(F.array(end)).alias(f"{end}_name") for end in ("node", "other")]
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        if batches := list(batches):
-            yield from _search_block(pa.concat_batches(batches), blocks, apart)
-
-    found = write_scratch_table(
+    kind = rows.schema.toNullable()["node"].dataType
+    # Rows stream past the worker, whereas Arrow batches would hold a node's text once per mention.
+    searched = (
         rows.distinct()
         .repartitionByRange(blocks, "node", "other")
         .sortWithinPartitions("node")
-        .select("*", *names, F.spark_partition_id().alias("block"))
-        .mapInArrow(search, rows.withColumn("depth", F.lit(None).cast("int")).schema.toNullable())
+        .withColumns({end: _to_name(end, kind) for end in _ENDS})
+        .rdd.mapPartitionsWithIndex(partial(_search_block, blocks=blocks, apart=apart))
     )
+    named = rows.sparkSession.createDataFrame(searched, _FOUND_FIELDS, verifySchema=False)
+    found = write_scratch_table(named.withColumns({end: _from_name(end, kind) for end in _ENDS}))
     finished, unfinished = found.where(F.isnotnull("depth")), found.where(F.isnull("depth"))
     return (
         finished.selectExpr(*["other AS source"] * apart, "node", "depth"),
@@ -64,33 +65,50 @@ def _role(role: int) -> Column:
     return F.lit(role).alias("role")
 
 
-def _search_block(block: pa.RecordBatch, blocks: int, apart: bool) -> Iterable[pa.RecordBatch]:
-    nodes, others, roles = (block[name].to_pylist() for name in ("node_name", "other_name", "role"))
+def _to_name(node: str, kind: DataType) -> Column:
+    return F.to_json(F.array(F.col(node).cast(_with_bytes(kind))))
+
+
+def _from_name(name: str, kind: DataType) -> Column:
+    return F.from_json(name, ArrayType(_with_bytes(kind)))[0].cast(kind)
+
+
+def _with_bytes(kind: DataType) -> DataType:
+    """The type with bytes in place of texts, so that invalid UTF-8 comes back unchanged."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(field.name, _with_bytes(field.dataType)) for field in kind])
+    return BinaryType() if isinstance(kind, StringType) else kind
+
+
+def _search_block(number: int, rows: Iterable[tuple], blocks: int, apart: bool) -> Iterator[tuple]:
+    nodes, others, roles = _read_block(rows)
     neighbours, successors = defaultdict(list), defaultdict(list)
     for node, other, role in zip(nodes, others, roles, strict=True):
         neighbours[other].append(node)
         if role == _LEAVING:
             successors[node].append(other)
-    row_of = {node: row for row, node in enumerate(nodes)}
     # The rows of the first and of the last node may go on in the next block.
-    number = block["block"][0].as_py()
     border = nodes[:1] * (number > 0) + nodes[-1:] * (number < blocks - 1)
-    unfinished = _depths([*border, *(neighbours.keys() - row_of.keys())], neighbours)
+    unfinished = _depths([*border, *(neighbours.keys() - nodes)], neighbours)
 
     starts = {node for node, role in zip(nodes, roles, strict=True) if role == _SOURCE}
     starts = sorted(starts - unfinished.keys())
-    reached = (
-        (row_of[node], row_of[origins[0]], depth)
-        for origins in ([[start] for start in starts] if apart else [starts])
-        for node, depth in _depths(origins, successors).items()
-    )
-    names = ["node", "other", "role", "depth"]
-    while some := list(islice(reached, BLOCK_ROWS)):
-        rows, origins, depths = (pa.array(values, pa.int32()) for values in zip(*some, strict=True))
-        ends = [block["node"].take(rows), block["node"].take(origins)]
-        yield pa.record_batch([*ends, block["role"].take(rows), depths], names)
-    passed_on = block.select(names[:-1]).filter([node in unfinished for node in nodes])
-    yield pa.record_batch([*passed_on.columns, pa.nulls(len(passed_on), pa.int32())], names)
+    for origins in [[start] for start in starts] if apart else [starts]:
+        for node, depth in _depths(origins, successors).items():
+            yield node, origins[0], None, depth
+    for node, other, role in zip(nodes, others, roles, strict=True):
+        if node in unfinished:
+            yield node, other, role, None
+
+
+def _read_block(rows: Iterable[tuple]) -> tuple[list[str], list[str], list[int]]:
+    """The columns of a block, in which all mentions of a node share one copy of its name."""
+    names, nodes, others, roles = {}, [], [], []
+    for node, other, role in rows:
+        nodes.append(names.setdefault(node, node))
+        others.append(names.setdefault(other, other))
+        roles.append(role)
+    return nodes, others, roles
 
 
 def _depths(starts: Iterable[str], successors: Mapping[str, list[str]]) -> dict[str, int]:
