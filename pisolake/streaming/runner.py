Write one file a day in stream_calculator_demand

Symptom: stream_calculator_demand spent most of its CPU writing 58,996 daily lookup rows, as a tiny file for every task and day.
Evidence: That write took 9 of 13 JVM CPU seconds. A stateful stream's session has adaptive execution off, so the rebalancing by day before the write was silently skipped.
Fix: Run each batch's changed rows in the lake's session, where the rebalancing applies and sizes the writing tasks by their data. stream_daily_activity shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1173 -> 358 s, shuffle 0.10 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 232 -> 232 MB; at 6 GB of input CPU 1238 -> 596 s, shuffle 0.50 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 591 -> 591 MB; with hot keys, at 1 GB of input CPU 1194 -> 339 s, shuffle 0.09 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 223 -> 223 MB.

@@ -59,8 +59,12 @@ def keep_summary_current(
     """
 
     def refresh(changed: DataFrame) -> None:
-        changed = checkpoint(changed)
-        rows = apply_changes(detail, [lake.read_or_empty(detail), changed], changed.count())
+        stored = lake.read_or_empty(detail)
+        # A stateful stream's session has adaptive execution off, so it would skip the rebalancing
+        # before a write, and every task would write a file for every day. A union runs in the
+        # session of its first part, which is the lake's.
+        changed = stored.limit(0).unionByName(checkpoint(changed))
+        rows = apply_changes(detail, [stored, changed], changed.count())
         lake.commit(upsert={detail: changed, summary: summarize(rows, changed)})
 
     drain(stream, lake, summary.name, refresh)

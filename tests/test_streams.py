@@ -117,6 +117,29 @@ def test_a_listing_leaves_the_price_cuts_when_it_returns_to_its_peak(spark, empt
     assert cuts == [[], [10_000], []]
 
 
+def lookup(request_id, p_id, requested_at=START):
+    """A made-up request for a listing by its id."""
+    return dict(request_id=request_id, requested_at=requested_at, http_method="GET", p_id=p_id)
+
+
+def test_a_small_batch_writes_one_file_for_each_day(spark, empty_lake, tmp_path):
+    job, table = jobs.stream_calculator_demand, tables.CALCULATOR_REQUESTS
+    inbox = Inbox(spark, job, empty_lake, table, tmp_path)
+    inbox.deliver([lookup(n, n, START + timedelta(days=n % 3)) for n in range(120)])
+    inbox.run()
+    files = Path(inbox.output).glob(f"{tables.DAILY_LOOKUPS.name}.versions/*/*/*.parquet")
+    assert [pq.read_metadata(file).num_rows for file in files] == [40, 40, 40]
+
+
+def test_empty_incomplete_and_repeated_requests_add_no_demand(spark, make_lake, tmp_path):
+    lake = make_lake({tables.LISTINGS: [listing(1), listing(2, poblacion=None)]})
+    inbox = Inbox(spark, jobs.stream_calculator_demand, lake, tables.CALCULATOR_REQUESTS, tmp_path)
+    inbox.deliver([])
+    inbox.deliver([lookup(1, 1), lookup(1, 1), lookup(2, None), lookup(3, 1, None), lookup(4, 2)])
+    inbox.deliver([lookup(1, 1)])
+    assert inbox.run().select("requests", "listings").collect() == [(1, 1)] * 7
+
+
 def test_a_mistyped_inbox_is_an_error_rather_than_an_empty_result(spark, empty_lake, tmp_path):
     with pytest.raises(FileNotFoundError):
         jobs.stream_price_cuts(spark, empty_lake, arrivals=str(tmp_path / "missing"))
