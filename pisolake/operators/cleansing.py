@@ -15,12 +15,18 @@ from pisolake.functions.text import strip
 from pisolake.functions.urls import last_segment_id, second_last_segment_id
 from pisolake.operators.validation import refused, violation
 from pisolake.scaling.rows import keep_where
-from pisolake.sources.tables import LISTINGS, REFUSED_CARDS
+from pisolake.sources.tables import LISTINGS, REFUSED_CARDS, SIGHTING_ORDER
 
 # Homes above this floor are not worth storing unless the building has a lift.
 HIGHEST_WALK_UP_FLOOR = 3
 
 _FIGURES = ("precio", "metros", "habitaciones", "planta")
+# These raw texts can only get a card refused by a limit, and only with at least so many bytes.
+_RISKY_LENGTHS = {
+    "title": min(LISTINGS.max_lengths["nombre"], LISTINGS.max_lengths["poblacion"]),
+    "description": LISTINGS.max_lengths["descripcion"],
+    "price_text": len(str(2**31)),
+}
 
 
 def derive_listing_ids(cards: DataFrame) -> DataFrame:
@@ -105,6 +111,19 @@ def check_cards(cards: DataFrame) -> DataFrame:
     return checked.withColumns({name: F.col(name).try_cast("int") for name in _FIGURES})
 
 
+def card_verdicts(cards: DataFrame) -> DataFrame:
+    """Each card's search, sighting and `reject_reason`, for jobs that need no cleaned value.
+
+    Texts that are too short to break a limit are left out instead of parsed.
+    """
+    risky = {
+        name: F.when(F.octet_length(name) >= length, F.col(name))
+        for name, length in _RISKY_LENGTHS.items()
+    }
+    checked = check_cards(cards.withColumns(risky))
+    return checked.select("municipio_id", *SIGHTING_ORDER, "reject_reason")
+
+
 def observations(
     cards: DataFrame, columns: Sequence[str], where: Column | None = None
 ) -> DataFrame:

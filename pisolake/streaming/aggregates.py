@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pisolake.operators.calculator import id_lookups
-from pisolake.operators.cleansing import check_cards, observations
+from pisolake.operators.cleansing import card_verdicts, observations
 from pisolake.operators.listings import SHORTLIST, Criteria, screen_listings
 from pisolake.operators.scoring import DEFAULTS, Assumptions, add_town_keys, score_homes
 from pisolake.scaling.probes import rows_with_keys
@@ -68,7 +68,7 @@ def fetch_verdicts(cards: DataFrame) -> DataFrame:
     """Which positions of each fetch held an `accepted` and which a `refused` card, as bit masks."""
     (block, bit), is_accepted = _block_and_bit("card_pos"), F.isnull("reject_reason")
     return (
-        check_cards(cards)
+        card_verdicts(cards)
         .groupBy("municipio_id", "page_url", "fetched_at", block)
         .agg(
             F.bit_or(F.when(is_accepted, bit).otherwise(0)).alias("accepted"),

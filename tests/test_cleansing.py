@@ -102,6 +102,32 @@ def test_cleaning_rules(spark, raw, cleaned, examples):
     assert checked.select(cleaned).collect() == [expected for _, expected in examples]
 
 
+def test_verdicts_alone_agree_with_the_whole_check_at_every_limit(spark):
+    reasons = [
+        ({"title": None, "price_text": None, "description": None}, None),
+        ({"title": "", "price_text": "", "description": ""}, None),
+        ({"title": "x" * 255}, None),
+        ({"title": "x" * 256}, "too_long"),
+        ({"title": "ß" + "x" * 254}, "too_long"),
+        ({"title": "," + "ñ" * 255}, None),
+        ({"title": "," + "x" * 256}, "too_long"),
+        ({"price_text": "2147483647"}, None),
+        ({"price_text": "2147483648"}, "out_of_range"),
+        ({"price_text": "-2.147.483.649"}, "out_of_range"),
+        ({"description": "x" * 4000}, None),
+        ({"description": "x" * 4001}, "too_long"),
+        ({"details": ["2147483648 m²"]}, "out_of_range"),
+        ({"details": ["Planta 4ª"]}, "walk_up"),
+        ({"details": None}, None),
+        ({"href": None}, "no_id"),
+    ]
+    rows = [card(card_pos=number, **values) for number, (values, _) in enumerate(reasons)]
+    cards = spark.createDataFrame(arrow_table(tables.CARDS, rows * 2), tables.CARDS.schema)
+    expected = sorted([(number, reason) for number, (_, reason) in enumerate(reasons)] * 2)
+    for check in (cleansing.check_cards, cleansing.card_verdicts):
+        assert sorted(check(cards).select("card_pos", "reject_reason").collect()) == expected
+
+
 def test_town_keys(spark):
     keys = {
         "Centre, Mataró": "mataro",

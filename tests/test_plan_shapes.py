@@ -36,6 +36,11 @@ def test_unused_cleaning_steps_are_skipped(spark, sample_lake, plan_of):
     assert "description" not in plan_of(cards.split_titles(spark, sample_lake))
 
 
+def test_counting_refusals_parses_only_long_titles_and_prices(spark, sample_lake, plan_of):
+    plan = plan_of(aggregates.fetch_verdicts(Lake(spark, sample_lake).read(tables.CARDS)))
+    assert "octet_length(title" in plan and "octet_length(price_text" in plan
+
+
 def test_scoring_leaves_listings_where_they_are(spark, sample_lake, plan_of):
     for job in (investing.investment_report, investing.score_scenarios, investing.investment_irr):
         plan = plan_of(job(spark, sample_lake))
